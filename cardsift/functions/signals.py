@@ -1,8 +1,8 @@
 """The business vocabulary: labels, periods, risk signals and bands of a transaction row."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.exact import money
@@ -101,15 +101,25 @@ def split_name(first_test_month: int = FIRST_TEST_MONTH) -> Column:
     return F.when(month < first_test_month, "train").when(month.isNotNull(), "test").otherwise("none")
 
 
-def derived_columns() -> dict[str, Column]:
-    """The calendar, signal and band columns that the processed copy adds to each transaction."""
-    return {
-        "txn_hour": txn_hour(),
-        "txn_month": txn_month(),
-        "txn_dow": F.dayofweek("transaction_ts"),
-        "txn_date": txn_date(),
-        "is_night": flag(at_night()),
-        "high_velocity": flag(at_high_velocity()),
-        "rapid_repeat": flag(is_rapid_repeat()),
-        "amount_band": amount_band(),
-    }
+# The columns that follow from a transaction's own, by name.
+DERIVED: dict[str, Callable[[], Column]] = {
+    "txn_hour": txn_hour,
+    "txn_month": txn_month,
+    "txn_dow": lambda: F.dayofweek("transaction_ts"),
+    "txn_date": txn_date,
+    "is_night": lambda: flag(at_night()),
+    "high_velocity": lambda: flag(at_high_velocity()),
+    "rapid_repeat": lambda: flag(is_rapid_repeat()),
+    "log_amount": lambda: F.log1p("amount"),
+    "amount_band": amount_band,
+    "age_group": age_group,
+    "velocity_flag": velocity_flag,
+}
+
+
+def dimension(rows: DataFrame, name: str) -> Column:
+    """The rows' own column of this name or, if they have none, its ``DERIVED`` expression.
+
+    A table that stores a derived column, such as its month partition, is thus read by it.
+    """
+    return F.col(name) if name in rows.columns else DERIVED[name]().alias(name)

@@ -1,6 +1,7 @@
 """The feature vector that all models share, and what it learns from the training rows."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -8,42 +9,43 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import signals
 from cardsift.operators.tallies import roll_up_each
-
+from cardsift.session import concurrently
+
+# The features in slot order. Ids and card profiles are never among them.
+NUMERIC_FEATURES = (
+    "log_amount",
+    "card_present",
+    "distance_from_home_km",
+    "txn_count_24h",
+    "minutes_since_last_txn",
+    "is_international",
+    "amount_vs_card_avg",
+    "is_night",
+    "rapid_repeat",
+    "high_velocity",
+    "customer_age",
+)
 CATEGORICAL_FEATURES = ("merchant_category", "channel")
 # A model has a weight per category value and must fit in one process, so fitting refuses more.
 MAX_CATEGORY_SLOTS = 200_000
 
-
-def numeric_features() -> dict[str, Column]:
-    """The numeric features in slot order. Ids and card profiles are never among them."""
-    return {
-        "log_amount": F.log1p("amount"),
-        "card_present": F.col("card_present"),
-        "distance_from_home_km": F.col("distance_from_home_km"),
-        "txn_count_24h": F.col("txn_count_24h"),
-        "minutes_since_last_txn": F.col("minutes_since_last_txn"),
-        "is_international": F.col("is_international"),
-        "amount_vs_card_avg": F.col("amount_vs_card_avg"),
-        "is_night": signals.flag(signals.at_night()),
-        "rapid_repeat": signals.flag(signals.is_rapid_repeat()),
-        "high_velocity": signals.flag(signals.at_high_velocity()),
-        "customer_age": F.col("customer_age"),
-    }
+Vocabularies = dict[str, dict[str, int]]
 
 
-def _month(transactions: DataFrame) -> Column:
-    """The month number, from the partition column where there is one so that scans are pruned."""
-    return F.col("txn_month") if "txn_month" in transactions.columns else signals.txn_month()
+def _numbers(transactions: DataFrame) -> dict[str, Column]:
+    return {name: signals.dimension(transactions, name).cast("double") for name in NUMERIC_FEATURES}
 
 
 def training_rows(transactions: DataFrame, first_test_month: int = signals.FIRST_TEST_MONTH) -> DataFrame:
     """The validly labelled rows of the months before the test period."""
-    return transactions.where(signals.is_labelled() & (_month(transactions) < first_test_month))
+    month = signals.dimension(transactions, "txn_month")
+    return transactions.where(signals.is_labelled() & (month < first_test_month))
 
 
 def held_out_rows(transactions: DataFrame, first_test_month: int = signals.FIRST_TEST_MONTH) -> DataFrame:
     """The validly labelled rows of the test period."""
-    return transactions.where(signals.is_labelled() & (_month(transactions) >= first_test_month))
+    month = signals.dimension(transactions, "txn_month")
+    return transactions.where(signals.is_labelled() & (month >= first_test_month))
 
 
 @dataclass(frozen=True)
@@ -58,21 +60,23 @@ class FeatureEncoding:
     frauds: int
     means: dict[str, float]
     constants: list[str]
-    vocabularies: dict[str, dict[str, int]]
+    vocabularies: Vocabularies
 
     @classmethod
     def fit(cls, training: DataFrame) -> "FeatureEncoding":
         """Learn the encoding from the training rows."""
-        features = {name: value.cast("double") for name, value in numeric_features().items()}
+        features = _numbers(training)
         spreads = (
             F.struct(F.min(value).alias("low"), F.avg(value).alias("mean"), F.max(value).alias("high")).alias(name)
             for name, value in features.items()
         )
         counts = (F.count("*").alias("rows"), F.count_if(signals.is_fraud()).alias("frauds"))
-        stats = training.agg(*counts, *spreads).first()
+        stats, vocabularies = concurrently(
+            training.sparkSession, [training.agg(*counts, *spreads).first, partial(learn_vocabularies, training)]
+        )
         constants = [name for name in features if stats[name].low == stats[name].high]
         means = {name: (stats[name].low or 0.0) if name in constants else stats[name].mean for name in features}
-        return cls(stats.rows, stats.frauds, means, constants, _learn_vocabularies(training))
+        return cls(stats.rows, stats.frauds, means, constants, vocabularies)
 
     @property
     def fraud_weight(self) -> float | None:
@@ -82,12 +86,7 @@ class FeatureEncoding:
     @property
     def slots(self) -> dict[str, int | None]:
         """The name of every slot of the vector, in order, with a category's training frequency."""
-        categories = {
-            f"{column}={value}": rows
-            for column, vocabulary in self.vocabularies.items()
-            for value, rows in vocabulary.items()
-        }
-        return dict.fromkeys(self.means) | categories
+        return slot_names(self.vocabularies)
 
     def encode(self, transactions: DataFrame) -> DataFrame:
         """Add the vector ``features``.
@@ -95,8 +94,7 @@ class FeatureEncoding:
         A missing number takes its training mean. A null or unseen category sets no slot.
         """
         numbers = {
-            f"_{name}": F.coalesce(value.cast("double"), F.lit(self.means[name]))
-            for name, value in numeric_features().items()
+            f"_{name}": F.coalesce(value, F.lit(self.means[name])) for name, value in _numbers(transactions).items()
         }
         frame, inputs = transactions.withColumns(numbers), list(numbers)
         for column, vocabulary in self.vocabularies.items():
@@ -107,7 +105,16 @@ class FeatureEncoding:
         return assembled.select(*transactions.columns, "features")
 
 
-def _learn_vocabularies(training: DataFrame) -> dict[str, dict[str, int]]:
+def slot_names(vocabularies: Vocabularies) -> dict[str, int | None]:
+    """The numeric features and then one ``column=value`` per category, with its training frequency."""
+    categories = {
+        f"{column}={value}": rows for column, vocabulary in vocabularies.items() for value, rows in vocabulary.items()
+    }
+    return dict.fromkeys(NUMERIC_FEATURES) | categories
+
+
+def learn_vocabularies(training: DataFrame) -> Vocabularies:
+    """Per categorical column, every non-null value with its frequency: most frequent first, ties by value."""
     columns = {name: F.col(name) for name in CATEGORICAL_FEATURES}
     counts = roll_up_each(training.withColumn("rows", F.lit(1)), columns, measures=["rows"])
     values = counts.dropna(subset="segment").limit(MAX_CATEGORY_SLOTS + 1).collect()

@@ -1,6 +1,7 @@
 """Fitting, applying and storing the three fraud models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from time import perf_counter
@@ -37,7 +38,7 @@ _RECIPES = {
     ),
 }
 
-# Fitting passes over the examples hundreds of times, so their partitions are evened out first:
+# Tree models pass over the examples hundreds of times, so their partitions are evened out first:
 # one per core, but within these bounds on the rows in each.
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 1_000_000
@@ -95,35 +96,23 @@ def weighted_examples(training: DataFrame, encoding: FeatureEncoding) -> DataFra
 
 
 def train_models(training: DataFrame, names: Sequence[str] = MODEL_NAMES) -> list[FraudModel]:
-    """Fit the named models side by side on all the given rows, which are encoded only once."""
-    spark = training.sparkSession
+    """Fit the named models side by side on all the given rows, with one shared encoding."""
     encoding = FeatureEncoding.fit(training)
     if not encoding.rows:
         raise ValueError("there are no labelled transactions in the training period")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(min(cores, encoding.rows // MIN_PARTITION_ROWS), encoding.rows // MAX_PARTITION_ROWS + 1)
-    # The order in which shuffled rows arrive varies; sorting them makes seeded fits repeatable.
-    examples = (
-        _without_constants(weighted_examples(training, encoding), encoding)
-        .repartition(partitions)
-        .sortWithinPartitions(F.xxhash64("features", "label"))
-        .persist()
-    )
-
-    def fit(name: str) -> FraudModel:
+    def fit(name: str, examples: DataFrame) -> FraudModel:
         estimator_class, _, settings = _RECIPES[name]
         started = perf_counter()
         classifier = estimator_class(weightCol="weight", **settings).fit(examples)
         return FraudModel(name, encoding, classifier, perf_counter() - started)
 
-    try:
-        examples.count()
-        return concurrently(spark, [partial(fit, name) for name in names])
-    finally:
-        examples.unpersist()
+    examples = _without_constants(weighted_examples(training, encoding), encoding)
+    if list(names) == [LOGISTIC]:
+        # The regression's passes are too light to repay a shuffle, and it keeps its own cache.
+        return [fit(LOGISTIC, examples)]
+    with _laid_out_for_trees(examples, encoding.rows) as shared:
+        return concurrently(training.sparkSession, [partial(fit, name, shared) for name in names])
 
 
 def train_model(training: DataFrame, name: str = LOGISTIC) -> FraudModel:
@@ -139,6 +128,23 @@ def score_with_each(models: Sequence[FraudModel], transactions: DataFrame, *keep
     return scored.unpivot(list(keep), [model.name for model in models], "model", "p")
 
 
+@contextmanager
+def _laid_out_for_trees(examples: DataFrame, rows: int) -> Iterator[DataFrame]:
+    """The examples cached in even partitions, with a shared folder for MLlib to cut its lineage in."""
+    spark = examples.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(spark))
+    partitions = max(min(context.defaultParallelism, rows // MIN_PARTITION_ROWS), rows // MAX_PARTITION_ROWS + 1)
+    # The order in which shuffled rows arrive varies; sorting them makes seeded fits repeatable.
+    cached = examples.repartition(partitions).sortWithinPartitions(F.xxhash64("features", "label")).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _without_constants(examples: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     """Zero the constant features: rounding could give them a tiny spread and so a huge coefficient."""
     if not encoding.constants:

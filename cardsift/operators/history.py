@@ -1,15 +1,31 @@
-"""What a card did before each of its payments."""
+"""What a card did before each of its payments.
 
-from pyspark.sql import Column, DataFrame, Window
+History is a window over the payments of a card. A card too busy for one task is cut into lanes by
+time of day, so that a payment and the instant 24 hours before it always share a lane. The same
+window then runs on every lane in parallel, and one lead-in row per lane and day supplies what
+happened in the other lanes.
+"""
+
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
 from cardsift.functions.exact import money, ratio
-from cardsift.operators.ordering import accumulate_preceding
+from cardsift.functions.signals import flag
+from cardsift.operators.ordering import with_band
 from cardsift.operators.skew import BUSY_ROWS, busy_keys
 
 HISTORY_INPUTS = ("transaction_id", "card_id", "transaction_ts", "amount")
 
+# A card that is only just busy gets this many lanes, and a larger one proportionally more.
+MIN_LANES = 16
+MAX_LANES = 10_000
+PROBES_PER_LANE = 8
+
+_LANE = ("card_id", "_band", "_id_range")
+
 
 def with_card_history(feed: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per distinct payment of a feed, with its card's history as of that payment.
@@ -21,91 +37,118 @@ def with_card_history(feed: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     - ``earlier_txns`` and ``card_avg``: count and mean of strictly earlier positive amounts;
     - ``amount_vs_card_avg``: this amount over that mean.
 
-    A payment without card or time has no history and is part of none. Ordinary cards cost one
-    shuffle. Cards with more than ``busy_rows`` rows are spread over many tasks.
+    A payment without card or time has no history and is part of none. Cards of up to about
+    ``busy_rows`` rows cost one shuffle, which also removes their copies; busier ones cost two.
     """
     timed = feed.withColumn("_at", epoch_micros(F.col("transaction_ts")))
     is_placed = F.col("card_id").isNotNull() & F.col("transaction_ts").isNotNull()
     placed = timed.where(is_placed)
     busy = busy_keys(placed, "card_id", busy_rows)
-    is_busy = F.col("card_id").isin(busy)
+    is_busy = F.col("card_id").isin(list(busy))
 
-    events = _look_back_by_window(placed.where(~is_busy))
+    events = _look_back(_as_steps(placed.where(~is_busy).repartition("card_id").distinct()), "card_id")
     if busy:
-        events = events.unionByName(_look_back_by_timeline(placed.where(is_busy)))
+        lanes = min(MIN_LANES * max(busy.values()) / busy_rows, MAX_LANES)
+        laned = _with_lanes(placed.where(is_busy), probe_share=lanes * PROBES_PER_LANE / sum(busy.values()))
+        events = events.unionByName(_look_back_across_lanes(_as_steps(laned.distinct())).select(*events.columns))
     events = events.unionByName(timed.where(~is_placed).distinct(), allowMissingColumns=True)
 
     card_avg = ratio(F.col("_spent"), F.col("_spends"))
     return events.select(
         *feed.columns,
-        F.col("_recent").cast("int").alias("txn_count_24h"),
-        F.col("_previous.transaction_id").alias("previous_id"),
-        ((F.col("_at") - F.col("_previous._at")) / MICROS_PER_MINUTE).alias("minutes_since_last_txn"),
+        F.col("_txns").cast("int").alias("txn_count_24h"),
+        F.col("_latest.transaction_id").alias("previous_id"),
+        ((F.col("_at") - F.col("_latest._at")) / MICROS_PER_MINUTE).alias("minutes_since_last_txn"),
         F.zeroifnull("_spends").alias("earlier_txns"),
         card_avg.alias("card_avg"),
         ratio(F.col("amount"), card_avg).alias("amount_vs_card_avg"),
     )
 
 
-def _spend() -> Column:
-    return F.when(F.col("amount") > 0, money(F.col("amount")))
+def _as_steps(payments: DataFrame) -> DataFrame:
+    """Add what each payment contributes to the history of its card."""
+    is_spend = F.col("amount") > 0
+    return payments.withColumns(
+        {
+            "_txns": F.lit(1),
+            "_spends": flag(is_spend),
+            "_spent": F.when(is_spend, money(F.col("amount"))),
+            "_latest": F.struct("_at", "transaction_id"),
+        }
+    )
 
 
-def _look_back_by_window(payments: DataFrame) -> DataFrame:
-    """History of cards that fit one task; removing copies shares the window's shuffle."""
-    card = Window.partitionBy("card_id")
+def _totals(group: WindowSpec) -> dict[str, Column]:
+    """The payments of the last 24 hours, and the count and sum of all strictly earlier spends."""
 
-    def through(offset: int) -> Window:
-        return card.orderBy("_at").rangeBetween(Window.unboundedPreceding, offset)
+    def through(name: str, offset: int) -> Column:
+        return F.zeroifnull(F.sum(name).over(group.orderBy("_at").rangeBetween(Window.unboundedPreceding, offset)))
 
     # Spark recounts a sliding frame for every row, but only extends a growing one.
-    recent = F.count("*").over(through(0)) - F.count("*").over(through(-MICROS_PER_DAY - 1))
-    previous = F.lag(F.struct("_at", "transaction_id")).over(card.orderBy("_at", "transaction_id"))
-    return (
-        payments.repartition("card_id")
-        .distinct()
-        .withColumn("_previous", previous)
-        .withColumns(
-            {
-                "_recent": recent,
-                "_spends": F.count_if(F.col("amount") > 0).over(through(-1)),
-                "_spent": F.sum(_spend()).over(through(-1)),
-            }
-        )
-    )
+    return {
+        "_txns": through("_txns", 0) - through("_txns", -MICROS_PER_DAY - 1),
+        "_spends": through("_spends", -1),
+        "_spent": through("_spent", -1),
+    }
+
+
+def _look_back(steps: DataFrame, *keys: str) -> DataFrame:
+    """Replace each step's own contribution by the history that the steps of its group give it."""
+    group = Window.partitionBy(*keys)
+    previous = F.lag("_latest").over(group.orderBy("_at", "transaction_id"))
+    return steps.withColumn("_latest", previous).withColumns(_totals(group))
 
 
-def _look_back_by_timeline(payments: DataFrame) -> DataFrame:
-    """History of cards of any size, as running totals over a timeline of changes.
+def _time_of_day() -> Column:
+    return F.pmod("_at", F.lit(MICROS_PER_DAY))
 
-    The payments of an instant raise the 24-hour count at that instant, enter the average just
-    after it, and leave the count just over a day later. Each payment is sorted in behind the
-    changes of its instant and reads the totals there.
+
+def _with_lanes(payments: DataFrame, probe_share: float) -> DataFrame:
+    """Assign lanes of similar size. A probe of the rows places the cuts, which never affect results.
+
+    An instant that would fill several lanes gets a band to itself, cut further by ranges of ids.
     """
-    events = payments.distinct()
-    instants = events.groupBy("card_id", "_at").agg(
-        F.count("*").alias("txns"), F.count(_spend()).alias("spends"), F.sum(_spend()).alias("spent")
-    )
+    probe = payments.select(_time_of_day(), "transaction_id").dropna().sample(min(probe_share, 1.0), seed=0)
+    cuts = sorted(probe.collect())[::PROBES_PER_LANE]
+    times = Counter(time for time, _ in cuts)
+    crowded = [time for time, count in times.items() if count > 1]
+    id_cuts = F.lit(sorted({first_id for time, first_id in cuts if times[time] > 1})).cast("array<string>")
+    id_range = F.size(F.filter(id_cuts, lambda first_id: first_id <= F.col("transaction_id")))
+    banded = with_band(payments, _time_of_day(), [*times, *(time + 1 for time in crowded)], "_band")
+    return banded.withColumn("_id_range", F.when(_time_of_day().isin(crowded), id_range))
 
-    def change(delay: int, **steps: Column) -> Column:
-        totals = (steps.get(name, F.lit(None)).alias(f"_{name}") for name in ("recent", "spends", "spent"))
-        return F.struct((F.col("_at") + delay).alias("_at"), *totals)
 
-    changes = F.array(
-        change(0, recent=F.col("txns")),
-        change(1, spends=F.col("spends"), spent=F.col("spent")),
-        change(MICROS_PER_DAY + 1, recent=-F.col("txns")),
+def _lead_ins(steps: DataFrame) -> DataFrame:
+    """One row ahead of each lane's payments of a day: the other lanes' totals and the payment before.
+
+    A card has at most one such row per lane and day, so the calendar bounds these windows.
+    """
+    card, lane = Window.partitionBy("card_id"), Window.partitionBy(*_LANE)
+    on_card, in_lane = _totals(card), _totals(lane)
+    # With the band in place of the time of day, a lane's days lie exactly 24 hours apart.
+    lane_days = steps.groupBy(*_LANE, (F.col("_at") - _time_of_day() + F.col("_band")).alias("_slot")).agg(
+        *(F.sum(name).alias(name) for name in on_card),
+        F.max("_latest").alias("_latest"),
+        F.min("_at").alias("_first"),
     )
-    readers = events.withColumns({"_reads": F.lit(True), "_previous": F.struct("_at", "transaction_id")})
-    timeline = readers.unionByName(
-        instants.select("card_id", F.inline(changes), F.lit(False).alias("_reads")),
-        allowMissingColumns=True,
+    return lane_days.withColumnRenamed("_slot", "_at").select(
+        *_LANE,
+        F.lag("_latest").over(card.orderBy("_at", "_id_range")).alias("_latest"),
+        *((on_card[name] - in_lane[name]).alias(f"{name}_elsewhere") for name in on_card),
+        F.col("_first").alias("_at"),
     )
-    totals = accumulate_preceding(
-        timeline,
-        by=["card_id"],
-        order=["_at", "_reads", "transaction_id"],
-        sums=["_recent", "_spends", "_spent"],
-        maxima=["_previous"],
+
+
+def _look_back_across_lanes(steps: DataFrame) -> DataFrame:
+    """``_look_back`` for cards whose steps lie in several lanes. Having no id, a lead-in sorts first."""
+    lane = Window.partitionBy(*_LANE)
+    so_far = lane.orderBy("_at", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    elsewhere = {name: f"{name}_elsewhere" for name in ("_txns", "_spends", "_spent")}
+    led = steps.unionByName(_lead_ins(steps), allowMissingColumns=True).withColumns(
+        {carried: F.last(carried, ignorenulls=True).over(so_far) for carried in elsewhere.values()}
+    )
+    return (
+        _look_back(led, *_LANE)
+        .withColumns({name: F.col(name) + F.col(carried) for name, carried in elsewhere.items()})
+        .where(F.col("transaction_ts").isNotNull())
     )
-    return totals.where("_reads").drop("_reads")

@@ -131,7 +131,8 @@ def segment_shares(transactions: DataFrame, dimensions: tuple[str, ...] = SEGMEN
     def share(measure: str) -> Column:
         return percent(F.col(measure), F.sum(measure).over(Window.partitionBy("dimension")))
 
-    segments = roll_up_each(as_tallies(transactions), {name: F.col(name) for name in dimensions})
+    by_name = {name: signals.dimension(transactions, name) for name in dimensions}
+    segments = roll_up_each(as_tallies(transactions), by_name)
     return _nulls_as_zero(segments).select(
         "dimension",
         "segment",
@@ -181,7 +182,8 @@ def headline_findings(transactions: DataFrame, min_txns: int = MIN_SEGMENT_TXNS)
     """The riskiest category, channel, period and signal combination of sufficient volume."""
 
     def pair(first: str, second: str) -> Column:
-        return F.concat(F.col(first).cast("string"), F.lit("/"), F.col(second).cast("string"))
+        left, right = (signals.dimension(transactions, name).cast("string") for name in (first, second))
+        return F.concat(left, F.lit("/"), right)
 
     findings = {
         "category": F.col("merchant_category"),

@@ -13,35 +13,58 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType, T
 
 from cardsift.functions.parsing import is_blank, is_malformed, typed
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
 # The types that a column can be inferred as, narrowest first. What fits none is a string.
 _TYPE_NAMES = {IntegerType(): "int", DoubleType(): "double", TimestampNTZType(): "timestamp"}
 
 
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank."""
+    return lines.where(~is_blank(F.col("line")))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a file's first nor blank."""
-    return lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
+    return filled_lines(lines.where(F.col("line_no") > 1))
+
+
+def _once(value: Column) -> Column:
+    """The value behind a generator, so that Spark does not copy its expression into later filters."""
+    return F.explode(F.array(value))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Behind a generator, the split is not copied into every filter that mentions a field.
-    return lines.withColumn("_fields", F.explode(F.array(F.split("line", ","))))
+    return lines.withColumn("_fields", _once(F.split("line", ",")))
 
 
 def _field(position: int) -> Column:
     return F.get("_fields", position)
 
 
+def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
+    values = {field.name: typed(_field(position), field.dataType) for position, field in enumerate(schema)}
+    return _with_fields(lines).withColumns(values)
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of ``schema`` and a ``reject_reason`` to each line.
+    """Add the columns of ``schema`` to each line, with whatever can be read.
+
+    Missing and malformed fields are null and surplus ones are ignored. Columns that the caller
+    does not use are never converted.
+    """
+    return _with_values(lines, schema).drop("_fields")
+
 
-    The columns hold whatever can be read: missing and malformed fields are null and surplus ones
-    are ignored. The reason is the first that applies of ``header``, ``field_count`` and
-    ``malformed``, and null for a sound line.
+def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """``parse_lines`` with a ``reject_reason``, which is null for a sound line.
+
+    The reason is the first that applies of ``header``, ``field_count`` and ``malformed``.
     """
-    values = {field.name: typed(_field(i), field.dataType) for i, field in enumerate(schema)}
     damage = [
-        (_field(i) != "") & F.col(field.name).isNull()
-        for i, field in enumerate(schema)
+        (_field(position) != "") & F.col(field.name).isNull()
+        for position, field in enumerate(schema)
         if field.dataType != StringType()
     ]
     reason = (
@@ -49,7 +72,22 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(F.size("_fields") != len(schema), "field_count")
         .when(reduce(or_, damage, F.lit(False)), "malformed")
     )
-    return _with_fields(lines).withColumns(values).withColumn("reject_reason", reason).drop("_fields")
+    return _with_values(lines, schema).withColumn("reject_reason", _once(reason)).drop("_fields")
+
+
+def triage_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Give each line an ``outcome`` to partition by, so that one pass fills table and quarantine.
+
+    An ``ACCEPTED`` line keeps only its typed values, a ``QUARANTINED`` one only its text and reason.
+    """
+    is_sound = F.col("reject_reason").isNull()
+    return check_lines(lines, schema).withColumns(
+        {
+            **{name: F.when(is_sound, F.col(name)) for name in schema.names},
+            "line": F.when(~is_sound, F.col("line")),
+            "outcome": F.when(is_sound, ACCEPTED).otherwise(QUARANTINED),
+        }
+    )
 
 
 def profile_column_types(lines: DataFrame, schema: StructType) -> DataFrame:

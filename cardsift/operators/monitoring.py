@@ -56,8 +56,8 @@ def period_drift(transactions: DataFrame, features: Sequence[str] = DRIFT_FEATUR
     Every value, null too, is a bucket. One row is added to each so that none has a share of zero.
     """
     periods = {name: signals.flag(signals.split_name() == name) for name in ("train", "test")}
-    rows = transactions.dropna(subset="transaction_ts").withColumns(signals.derived_columns() | periods)
-    buckets = roll_up_each(rows, {name: F.col(name) for name in features}, measures=list(periods))
+    rows = transactions.dropna(subset="transaction_ts").withColumns(periods)
+    buckets = roll_up_each(rows, {name: signals.dimension(rows, name) for name in features}, measures=list(periods))
 
     feature = Window.partitionBy("dimension")
     shares = {name: (F.col(name) + 1) / F.sum(F.col(name) + 1).over(feature) for name in periods}

@@ -1,12 +1,13 @@
-"""Row numbers and running aggregates over groups of any size.
+"""Sorting and numbering groups of any size.
 
 A window sends each group to one task. These operators instead cut the ordered rows into slices
 of similar size, work on every slice in parallel, and carry one small summary per slice forward.
 The ``by`` columns must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,32 +56,12 @@ def number_positions(positioned: DataFrame, name: str, by: Sequence[str] = ()) -
     )
 
 
-def accumulate_preceding(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Sequence[str] = (),
-    maxima: Sequence[str] = (),
-) -> DataFrame:
-    """Replace columns by their sum (0 at first) or maximum over the group's earlier rows."""
-    aggregates = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
-    sliced = materialize(in_order(rows, [*by, *order]).withColumn("_slice", F.spark_partition_id()))
-
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(value.over(earlier_slices).alias(name) for name, value in aggregates.items()))
-    carries = (
-        sliced.groupBy(*by, "_slice")
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
-        .select(*by, "_slice", carried.alias("_carried"))
-    )
-
-    earlier_rows = (
-        Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        sliced.withColumns({name: value.over(earlier_rows) for name, value in aggregates.items()})
-        .join(broadcast_if_small(carries), [*by, "_slice"])
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums})
-        .withColumns({name: F.greatest(name, f"_carried.{name}") for name in maxima})
-        .select(*rows.columns)
-    )
+def with_band(rows: DataFrame, value: Column, edges: Iterable[float], name: str) -> DataFrame:
+    """Add, as column ``name``, how many of the distinct edges lie at or below a non-null value."""
+    # Adding zero turns a negative zero into the ordinary one, which the binary search tells apart.
+    splits = sorted({edge + 0.0 for edge in edges})
+    if not splits:
+        return rows.withColumn(name, F.lit(0))
+    bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol="_value", outputCol="_bucket")
+    banded = bucketizer.transform(rows.withColumn("_value", value + 0.0))
+    return banded.select(*rows.columns, F.col("_bucket").cast("int").alias(name))

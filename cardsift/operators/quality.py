@@ -1,6 +1,6 @@
 """Checks that describe what is wrong with a transaction table without changing it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +50,22 @@ def quality_metrics(transactions: DataFrame) -> DataFrame:
     return _as_metrics(transactions, row_checks).unionByName(_as_metrics(transactions, id_check))
 
 
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """A 128-bit hash of a row. Spark's hash skips nulls, so their places are hashed as well."""
+    gaps = [F.isnull(name) for name in columns]
+    return [F.xxhash64(*columns, *gaps), F.xxhash64(*gaps, *reversed(columns))]
+
+
 def repeated_ids(transactions: DataFrame) -> DataFrame:
-    """Ids on several rows, with the number of copies and of differing versions among them."""
-    versions = transactions.groupBy(*transactions.columns).agg(F.count("*").alias("copies"))
+    """Ids on several rows, with the number of copies and of differing versions among them.
+
+    Versions are told apart by a fingerprint, so the shuffle carries a fraction of each row.
+    """
+    version = ["transaction_id", "transaction_ts", *_fingerprint(transactions.columns)]
     return (
-        versions.groupBy("transaction_id")
+        transactions.groupBy(*version)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("transaction_id")
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),

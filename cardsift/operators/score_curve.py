@@ -6,12 +6,12 @@ non-null ``by`` columns, and treat each ``by`` group, such as a model, on its ow
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
 from cardsift.functions.exact import total
+from cardsift.operators.ordering import with_band
 from cardsift.operators.skew import broadcast_if_small
 
 # Each measure of a step of the curve: its own, summed from the top through it, and in all.
@@ -71,9 +71,4 @@ def _with_bands(scores: DataFrame) -> DataFrame:
     """Add a ``band`` that rises with the score. The edges decide balance only, never results."""
     count = min(max(2 * scores.sparkSession.sparkContext.defaultParallelism, MIN_BANDS), MAX_BANDS)
     quantiles = scores.approxQuantile("p", [i / count for i in range(1, count)], 0.25 / count)
-    # Adding zero turns a negative zero into the ordinary one, which the band search tells apart.
-    edges = sorted({edge + 0.0 for edge in quantiles} or {0.0})
-    bucketizer = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="p", outputCol="band")
-    return bucketizer.transform(scores.withColumn("p", F.col("p") + 0.0)).withColumn(
-        "band", F.col("band").cast("int")
-    )
+    return with_band(scores, F.col("p"), quantiles, "band")

@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,43 +9,50 @@ from cardsift.sources.scratch import materialize
 
 BUSY_ROWS = 50_000
 MAX_BUSY_KEYS = 10_000
+# How often a key of exactly the busy size is expected to show up among the probed rows.
+BUSY_SIGHTINGS = 100
+
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
-def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> list:
-    """The keys, null included, that have more than ``busy_rows`` rows.
+def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> dict:
+    """The keys, null included, that have more than about ``busy_rows`` rows, with their estimated sizes.
 
-    Only the ``MAX_BUSY_KEYS`` largest are named, so any other key holds under a ten-thousandth of
-    the rows. The list picks between two exact ways of processing a key and never affects results.
+    Sizes come from a thin probe of the key column, so next to nothing is shuffled. Only the
+    ``MAX_BUSY_KEYS`` largest are named; any other key holds under a ten-thousandth of the rows.
+    The answer picks between two exact ways of processing a key and never affects results.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > busy_rows)
-    return [row[key] for row in sizes.orderBy(F.desc("_rows")).limit(MAX_BUSY_KEYS).collect()]
+    share = min(BUSY_SIGHTINGS / busy_rows, 1.0)
+    sizes = rows.select(key).sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("_rows"))
+    return dict(sizes.where(F.col("_rows") > busy_rows).orderBy(F.desc("_rows")).limit(MAX_BUSY_KEYS).collect())
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", busy: list | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", busy: Collection | None = None) -> DataFrame:
     """Join rows to a table of any size that has at most one row per key.
 
-    Rows of busy keys stay where they are and their table rows, one per key, are broadcast to
-    them. All other rows take an ordinary join. Pass ``busy`` if the ``busy_keys`` are known.
+    Rows of busy keys stay where they are and their table rows, at most ``MAX_BUSY_KEYS``, are
+    broadcast to them. All other rows take an ordinary join. Pass ``busy`` if those keys are known.
     """
     if busy is None:
         busy = busy_keys(rows, key)
     if not busy:
         return rows.join(table, key, how)
-    is_busy = F.col(key).isNull() | F.col(key).isin([value for value in busy if value is not None])
-    in_place = rows.where(is_busy).join(F.broadcast(table.where(is_busy)), key, how)
+    is_named = F.col(key).isin([value for value in busy if value is not None])
+    is_busy = F.col(key).isNull() | is_named
+    in_place = rows.where(is_busy).join(F.broadcast(table.where(is_named)), key, how)
     return rows.where(~is_busy).join(table, key, how).unionByName(in_place)
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Fix the rows of a narrow per-group summary and ready it for a join back to its source.
 
-    Up to ``max_rows`` it is broadcast. Beyond that it is written out, which lets adaptive
+    Within both limits it is broadcast. Beyond them it is written out, which lets adaptive
     execution split the large groups of the shuffled join.
     """
     head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > max_bytes:
         return materialize(summary)
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))

@@ -16,12 +16,9 @@ MEASURES = ("txns", "labels", "fraud_txns", "fraud_amount")
 
 
 def as_tallies(transactions: DataFrame) -> DataFrame:
-    """Each transaction as a tally of one, with the derived dimensions beside its own columns."""
+    """Each transaction as a tally of one."""
     return transactions.withColumns(
         {
-            **signals.derived_columns(),
-            "age_group": signals.age_group(),
-            "velocity_flag": signals.velocity_flag(),
             "txns": F.lit(1),
             "labels": signals.flag(F.col("is_fraud").isNotNull()),
             "fraud_txns": F.col("is_fraud"),
@@ -35,8 +32,9 @@ def _sums(measures: Sequence[str]) -> list[Column]:
 
 
 def roll_up(tallies: DataFrame, *keys: Column | str, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One tally per combination of the keys. Null is a value like any other."""
-    return tallies.groupBy(*keys).agg(*_sums(measures))
+    """One tally per combination of the keys, which may name derived columns. Null is a value too."""
+    columns = [signals.dimension(tallies, key) if isinstance(key, str) else key for key in keys]
+    return tallies.groupBy(*columns).agg(*_sums(measures))
 
 
 def roll_up_each(

@@ -47,14 +47,11 @@ def backfill_history(feed: DataFrame, path: str) -> DataFrame:
 def history_features_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Complete the feed into a transaction table and show its fraud by the derived signals."""
     path = f"{output_folder(spark, out)}/feed_transactions"
-    return (
-        backfill_history(read_table(spark, data_dir, "auth_events"), path)
-        .withColumns(signals.derived_columns())
-        .groupBy("is_international", "high_velocity", "rapid_repeat")
-        .agg(
-            F.count("*").alias("txns"),
-            F.count_if(signals.is_fraud()).alias("fraud_txns"),
-            F.max("txn_count_24h").alias("max_txn_24h"),
-            F.avg("amount_vs_card_avg").alias("avg_ratio"),
-        )
+    table = backfill_history(read_table(spark, data_dir, "auth_events"), path)
+    keys = (signals.dimension(table, name) for name in ("is_international", "high_velocity", "rapid_repeat"))
+    return table.groupBy(*keys).agg(
+        F.count("*").alias("txns"),
+        F.count_if(signals.is_fraud()).alias("fraud_txns"),
+        F.max("txn_count_24h").alias("max_txn_24h"),
+        F.avg("amount_vs_card_avg").alias("avg_ratio"),
     )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, TimestampNTZType
 
-from cardsift.functions.parsing import is_blank
 from cardsift.functions.signals import flag
 from cardsift.operators import profiles
-from cardsift.operators.lines import parse_lines
+from cardsift.operators.lines import check_lines, filled_lines
 from cardsift.schemas import CARD_PROFILE, FILE_LINE, schema_of
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import write_table
@@ -51,10 +50,10 @@ class CardStore(KeyedStore):
         Headers and blank lines are skipped. Other unusable lines go to ``quarantine``.
         """
         reason = F.coalesce("reject_reason", F.when(F.col("card_id").isNull(), "empty_key"))
-        parsed = parse_lines(lines.where(~is_blank(F.col("line"))), CARD_PROFILE).withColumn("reject_reason", reason)
-        rejected = parsed.where(F.col("reject_reason") != "header")
+        checked = check_lines(filled_lines(lines), CARD_PROFILE).withColumn("reject_reason", reason)
+        rejected = checked.where(F.col("reject_reason") != "header")
         write_table(rejected.select(*FILE_LINE.names, "reject_reason"), quarantine)
-        accepted = parsed.where(F.col("reject_reason").isNull())
+        accepted = checked.where(F.col("reject_reason").isNull())
         self.upsert(profiles.last_profile_per_card(accepted), profiles.replace_profiles)
 
     def apply_puts(self, puts: DataFrame, quarantine: str) -> None:

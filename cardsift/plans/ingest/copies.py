@@ -10,13 +10,24 @@ from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import publish_table, write_csv
 from cardsift.sources.tables import read_table
 
+PROCESSED_COLUMNS = (
+    "txn_hour",
+    "txn_month",
+    "txn_dow",
+    "txn_date",
+    "is_night",
+    "high_velocity",
+    "rapid_repeat",
+    "amount_band",
+)
 # Spark numbers its files with five digits; beyond that their names would sort out of order.
 MAX_ORDERED_FILES = 100_000
 
 
 def write_processed_copy(transactions: DataFrame, path: str) -> DataFrame:
     """Keep all rows with their derived columns as Parquet partitioned by month; return the copy."""
-    return publish_table(transactions.withColumns(signals.derived_columns()), path, "txn_month")
+    derived = {name: signals.DERIVED[name]() for name in PROCESSED_COLUMNS}
+    return publish_table(transactions.withColumns(derived), path, "txn_month")
 
 
 def processed_copy_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

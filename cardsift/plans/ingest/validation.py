@@ -1,35 +1,22 @@
 """Holding delivered lines to the declared transaction schema."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardsift.operators.lines import data_lines, parse_lines, profile_column_types
+from cardsift.operators.lines import data_lines, profile_column_types, triage_lines
 from cardsift.schemas import TRANSACTION
-from cardsift.session import concurrently
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import publish_table
 from cardsift.sources.tables import read_table
 
 
 def ingest_lines(lines: DataFrame, out: str) -> DataFrame:
-    """Load sound lines into ``transactions`` and the rest, with text and reason, into ``quarantine``.
+    """Load sound lines into a typed table and the rest, with text and reason, into a quarantine.
 
-    Both outputs are replaced. Every data line is returned as read back from the one that holds it.
+    These are ``validated/outcome=accepted`` and ``validated/outcome=quarantined``. One pass without
+    a shuffle replaces both together. Every data line is returned as read back from its folder.
     """
-    origin = ["file_name", "line_no"]
-    parsed = parse_lines(data_lines(lines), TRANSACTION)
-    is_sound = F.col("reject_reason").isNull()
-    outputs = {
-        "transactions": parsed.where(is_sound).select(*origin, *TRANSACTION.names),
-        "quarantine": parsed.where(~is_sound).select(*origin, "reject_reason", "line"),
-    }
-    accepted, rejected = concurrently(
-        lines.sparkSession, [partial(publish_table, rows, f"{out}/{name}") for name, rows in outputs.items()]
-    )
-    both = accepted.unionByName(rejected, allowMissingColumns=True)
-    return both.select(*origin, "reject_reason", *TRANSACTION.names)
+    written = publish_table(triage_lines(data_lines(lines), TRANSACTION), f"{out}/validated", "outcome")
+    return written.select("file_name", "line_no", "reject_reason", *TRANSACTION.names)
 
 
 def csv_validated_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -55,8 +55,7 @@ class Warehouse:
         )
         self.spark.catalog.refreshTable(self.external_table)
         rows = delimited.with_types(self.spark.table(self.external_table), TRANSACTION)
-        by_month = rows.withColumn("txn_month", signals.txn_month()).hint("rebalance", "txn_month")
-        by_month.write.insertInto(self.monthly_table, overwrite=True)
+        rows.withColumn("txn_month", signals.txn_month()).write.insertInto(self.monthly_table, overwrite=True)
 
     def partitions(self) -> DataFrame:
         """The partitions of the ORC table."""

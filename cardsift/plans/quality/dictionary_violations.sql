@@ -15,7 +15,7 @@ WITH verdicts AS (
     t.amount_vs_card_avg > 0 AS amount_vs_card_avg,
     (t.card_present = 0) = (t.channel = 'Online') AS presence_matches_channel
   FROM card_txns AS t
-)
-SELECT rule_name, count(holds) AS checked, count(*) FILTER (NOT holds) AS violations
-FROM verdicts UNPIVOT INCLUDE NULLS (holds FOR rule_name IN (COLUMNS(*)))
-GROUP BY rule_name
+),
+counts AS (SELECT [count(COLUMNS(*)), count(nullif(COLUMNS(*), true))] AS '\0' FROM verdicts)
+SELECT rule_name, counted[1] AS checked, counted[2] AS violations
+FROM counts UNPIVOT (counted FOR rule_name IN (COLUMNS(*)))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.exact import total
-from cardsift.functions.parsing import is_blank
 from cardsift.operators.crosscheck import compare_channels, recount_channels
-from cardsift.operators.lines import data_lines, parse_lines
+from cardsift.operators.lines import data_lines, filled_lines, parse_lines
 from cardsift.operators.monitoring import split_stats
 from cardsift.operators.summaries import by_channel, by_hour
 from cardsift.operators.tallies import as_tallies, roll_up
@@ -42,7 +41,7 @@ _CHECKED_RESULTS = {
 
 def _every_line(lines: DataFrame) -> DataFrame:
     """The recount's reading of the files, which does not trust a line's position."""
-    return parse_lines(lines.where(~is_blank(F.col("line"))), TRANSACTION)
+    return parse_lines(filled_lines(lines), TRANSACTION)
 
 
 def store_recount(rows: DataFrame, results: str) -> DataFrame:

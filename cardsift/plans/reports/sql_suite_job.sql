@@ -27,6 +27,8 @@ answers AS (
     END AS avg_amount
   FROM keyed
   GROUP BY query_name, key1, key2
+  UNION ALL
+  SELECT 'Q1', NULL, NULL, 0, NULL, NULL, 0, NULL WHERE NOT EXISTS (SELECT * FROM card_txns)
 )
 SELECT *
 FROM answers

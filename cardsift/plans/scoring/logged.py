@@ -7,7 +7,7 @@ from cardsift.functions import signals
 from cardsift.functions.clock import month_start
 from cardsift.operators import queues, ranking
 from cardsift.sources.scratch import output_folder, scratch_scope
-from cardsift.sources.sinks import publish_table
+from cardsift.sources.sinks import gathered, publish_table
 from cardsift.sources.tables import read_table
 
 BY_MODEL = ("model",)
@@ -64,7 +64,7 @@ def publish_daily_queues(scores: DataFrame, path: str, pct: int = 1) -> DataFram
             work_lists = queues.top_percent(candidates, day, pct).select(
                 *day, "queue_rank", "transaction_id", "p", F.col("candidates").alias("day_txns")
             )
-            return publish_table(work_lists, path, "txn_date", keep_others=True)
+            return publish_table(gathered(work_lists, "txn_date"), path, "txn_date", keep_others=True)
     finally:
         candidates.unpersist()
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.models.features import FeatureEncoding, training_rows
+from cardsift.models.features import FeatureEncoding, learn_vocabularies, slot_names, training_rows
 from cardsift.operators import monitoring
 from cardsift.session import local_frame
 from cardsift.sources.tables import read_table
@@ -23,8 +23,8 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each slot of the feature vector; a category's slot comes with its training frequency."""
-    encoding = FeatureEncoding.fit(training_rows(read_table(spark, data_dir, "card_txns")))
-    rows = [(slot, name, frequency) for slot, (name, frequency) in enumerate(encoding.slots.items())]
+    slots = slot_names(learn_vocabularies(training_rows(read_table(spark, data_dir, "card_txns"))))
+    rows = [(slot, name, frequency) for slot, (name, frequency) in enumerate(slots.items())]
     return local_frame(spark, rows, "slot int, feature string, train_rows bigint")
 
 

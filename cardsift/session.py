@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,20 +13,23 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Recording the Python line behind every column expression takes longer than building the plans.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def get_session(app_name: str = "cardsift") -> SparkSession:
     """The launcher's session. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     One action's last few tasks leave most cores idle; the others fill them. The threads inherit
-    the caller's job group, so cancelling it cancels them too.
+    the caller's scratch scope and job group, so cancelling that cancels them too.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

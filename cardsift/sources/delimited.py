@@ -47,17 +47,18 @@ def read_transactions(spark: SparkSession, source: str, source_format: str | Non
     return table.select(*(F.col(field.name).cast(field.dataType) for field in TRANSACTION))
 
 
-def delivered_name() -> Column:
-    """The name under which a scanned file was delivered: its raw-zone folder's, or else its own."""
+def delivered_name(path: str = "_metadata.file_path") -> Column:
+    """The name under which a scanned file was delivered: its raw-zone folder's, or else its own.
+
+    The path is a URI, and the name inside a folder name is escaped once more by Spark.
+    """
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    landed_as = unescaped(unescaped(F.substring_index(folder, "=", -1)))
-    return F.when(folder.startswith("file_name="), landed_as).otherwise(
-        unescaped(F.col("_metadata.file_name"))
-    )
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    landed_as = unescaped(F.substring_index(folder, "=", -1))
+    return unescaped(F.when(folder.startswith("file_name="), landed_as).otherwise(F.substring_index(path, "/", -1)))
 
 
 def read_data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

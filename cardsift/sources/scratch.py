@@ -14,12 +14,12 @@ _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsift-"))
     return context.getCheckpointDir()

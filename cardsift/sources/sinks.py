@@ -25,9 +25,7 @@ def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
     )
 
 
-def read_result(
-    spark: SparkSession, path: str, schema: str | StructType, header: bool = True
-) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: str | StructType, header: bool = True) -> DataFrame:
     """The rows that ``write_csv`` wrote."""
     return spark.read.options(**_CSV_DIALECT).csv(
         path, schema=schema, header=header, multiLine=True, nullValue=_UNUSED_NULL_MARKER
@@ -40,23 +38,24 @@ def publish(frame: DataFrame, path: str, header: bool = True) -> DataFrame:
     return read_result(frame.sparkSession, path, frame.schema, header)
 
 
+def gathered(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Shuffle rows so that a small partition becomes one file and a large one spreads over many tasks."""
+    return frame.hint("rebalance", *partition_by)
+
+
 def write_table(frame: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> None:
     """Write a Parquet table, replacing it whole or, with ``keep_others``, only the frame's partitions.
 
-    Rebalancing gathers a small partition into one file and spreads a large one over many tasks,
-    however few values the partition columns have.
+    Nothing is shuffled: each task writes one file per partition that it has rows of. That suits a
+    dozen months. Rows scattered over many partitions, such as days, should be ``gathered`` first.
     """
-    if partition_by:
-        frame = frame.hint("rebalance", *partition_by)
     overwrite = "dynamic" if keep_others else "static"
     frame.write.option("partitionOverwriteMode", overwrite).parquet(
         path, mode="overwrite", partitionBy=list(partition_by)
     )
 
 
-def publish_table(
-    frame: DataFrame, path: str, *partition_by: str, keep_others: bool = False
-) -> DataFrame:
+def publish_table(frame: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> DataFrame:
     """``write_table``, then the table read back with the frame's column order."""
     write_table(frame, path, *partition_by, keep_others=keep_others)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

@@ -41,11 +41,14 @@ class VersionedTable:
     absorbed, and so can tell after a restart whether that is still to do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self.version = self._latest_version()
         commit = filesystem.read_json(spark, self._commit(self.version)) if self.version else {}
         self.notes: dict = commit.get("notes", {})
@@ -74,15 +77,15 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable | None = None, sort_by: Sequence[str] = (), **notes
-    ) -> None:
-        """Commit ``rows`` as the new content of the given partitions, or of the whole table."""
+    def replace(self, rows: DataFrame, partitions: Iterable | None = None, **notes) -> None:
+        """Commit ``rows`` as the new content of the given partitions, or of the whole table.
+
+        The rows are not shuffled: each task writes one file per partition that it has rows of.
+        """
         write = filesystem.OwnFolder(self.spark, f"{self.path}/data", "write=w")
         (
             rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            .hint("rebalance", self.partition_by)
-            .sortWithinPartitions(self.partition_by, *sort_by)
+            .sortWithinPartitions(self.partition_by, *self.sort_by)
             .write.parquet(write.path, mode="append", partitionBy=self.partition_by)
         )
         written = {name for name in filesystem.entries(self.spark, write.path) if "=" in name}
@@ -131,12 +134,12 @@ class KeyedStore:
 
     Keys are hashed into bucket partitions and sorted inside the files. Reading one key opens one
     bucket and skips to the key by Parquet's statistics; an upsert rewrites only the buckets of
-    the changed keys. The number of buckets is fixed by the first write.
+    the changed keys. The first write sets the number of buckets, by default one per core.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int | None = None):
         self.key = schema.names[0]
-        self.table = VersionedTable(spark, path, schema_of(schema, bucket=IntegerType()), "bucket")
+        self.table = VersionedTable(spark, path, schema_of(schema, bucket=IntegerType()), "bucket", [self.key])
         self.buckets = self.table.notes.get("buckets", buckets or spark.sparkContext.defaultParallelism)
 
     def read(self) -> DataFrame:
@@ -144,28 +147,31 @@ class KeyedStore:
         return self.table.read().drop("bucket")
 
     def get(self, key: str) -> DataFrame:
-        """The row of one key, if there is one."""
-        is_wanted = (F.col("bucket") == self._bucket(F.lit(key))) & (F.col(self.key) == key)
-        return self.table.read().where(is_wanted).drop("bucket")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Commit ``rows`` as the whole store."""
-        self._replace(rows, None)
-
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **notes
-    ) -> None:
-        """Commit ``merge(stored, changes)`` for the buckets in which ``changes`` has keys."""
-        changes = changes.persist()
+        """The row of one key, if there is one. The other buckets are not even listed."""
+        bucket = local_frame(self.table.spark, [[key]], "key string").select(self._bucket("key")).first()[0]
+        return self.table.read([bucket]).where(F.col(self.key) == key).drop("bucket")
+
+    def overwrite(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Commit ``rows`` as the whole store, in a new number of buckets if it has outgrown the old."""
+        self.buckets = buckets or self.buckets
+        self._replace(self._by_bucket(rows), None)
+
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
+        """Commit ``merge(stored, changes)`` for the buckets in which ``changes``, one row per key, has keys."""
+        changes = self._by_bucket(changes).persist()
         try:
-            touched = distinct_values(changes, self._bucket(F.col(self.key)))
-            self._replace(merge(self.table.read(touched).drop("bucket"), changes), touched, **notes)
+            touched = distinct_values(changes, self._bucket(self.key))
+            stored = self._by_bucket(self.table.read(touched).drop("bucket"))
+            self._replace(merge(stored, changes), touched, **notes)
         finally:
             changes.unpersist()
 
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.hash(key), F.lit(self.buckets))
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """One bucket per task. Spark shuffles by the same hash, so merging by key needs no other shuffle."""
+        return rows.repartition(self.buckets, self.key)
 
     def _replace(self, rows: DataFrame, buckets: list[int] | None, **notes) -> None:
-        rows = rows.withColumn("bucket", self._bucket(F.col(self.key)))
-        self.table.replace(rows, buckets, sort_by=[self.key], buckets=self.buckets, **notes)
+        self.table.replace(rows.withColumn("bucket", self._bucket(self.key)), buckets, buckets=self.buckets, **notes)

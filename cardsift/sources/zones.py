@@ -2,15 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.exact import total
 from cardsift.functions.parsing import is_blank
 from cardsift.operators.skew import broadcast_if_small
 from cardsift.schemas import TRANSACTION
 from cardsift.sources import delimited, filesystem
+from cardsift.sources.scratch import materialize
 
-# A delivery is cut so that every core gets a part, within these bounds on the size of a part.
+# A delivery is cut so that every core gets a few parts, within these bounds on the size of a part.
+PARTS_PER_CORE = 4
 MIN_PART_LINES = 50_000
 MAX_PART_LINES = 2_000_000
 
@@ -42,13 +45,13 @@ class Zones:
         lines = delimited.read_lines(self.spark, source, skip=None if overwrite else self._landed())
         for zone in (self.raw, self.processed, self.results):
             filesystem.make_folder(self.spark, zone)
-        count = lines.count()
+        lengths = lines.groupBy("file_name").agg(F.max("line_no").alias("lines"))
+        files = materialize(lines.where(F.col("line_no") == 1).join(lengths, "file_name"))
+        count = files.agg(total("lines")).first()[0]
         if count:
-            per_core = count // self.spark.sparkContext.defaultParallelism
-            self._write(lines, part_lines or min(max(per_core, MIN_PART_LINES), MAX_PART_LINES))
-            names = lines.where(F.col("line_no") == 1)
-            receipts = self._stored_bytes().join(names, "file_name", "left_semi")
-            receipts.write.parquet(self.receipts, mode="append")
+            even_share = count // (PARTS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+            self._write(lines, files, part_lines or min(max(even_share, MIN_PART_LINES), MAX_PART_LINES))
+            self._stored_bytes().join(files, "file_name", "left_semi").write.parquet(self.receipts, mode="append")
         return count
 
     def inventory(self) -> DataFrame:
@@ -56,18 +59,16 @@ class Zones:
         line = F.col("value")
         in_first_block = F.col("_metadata.file_block_start") == 0
         parts = (
-            self.spark.read.schema("value string, file_name string")
-            .text(self.raw)
+            self.spark.read.text(self.raw, recursiveFileLookup=True)
             .select(
-                "file_name",
-                F.col("_metadata.file_name").alias("part"),
+                F.col("_metadata.file_path").alias("part"),
                 F.col("_metadata.file_size").alias("bytes"),
                 F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
                 (~is_blank(line)).alias("filled"),
                 (F.octet_length(line) + 1).alias("line_bytes"),
                 (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).alias("fields"),
             )
-            .groupBy("file_name", "part", "bytes")
+            .groupBy("part", "bytes")
             .agg(
                 (F.count_if("filled") - F.min_by("filled", "position").cast("int")).alias("data_rows"),
                 F.min_by("line_bytes", "position").alias("header_bytes"),
@@ -75,7 +76,7 @@ class Zones:
             )
         )
         repeated_headers = F.sum("header_bytes") - F.max("header_bytes")
-        return parts.groupBy("file_name").agg(
+        return parts.groupBy(delimited.delivered_name("part").alias("file_name")).agg(
             (F.sum("bytes") - repeated_headers).alias("size_bytes"),
             F.sum("data_rows").alias("data_rows"),
             F.max("column_count").alias("column_count"),
@@ -115,19 +116,18 @@ class Zones:
         receipts = self.spark.read.schema(_RECEIPT).parquet(self.receipts)
         return broadcast_if_small(self._stored_bytes().intersect(receipts).select("file_name"))
 
-    def _write(self, lines: DataFrame, part_lines: int) -> None:
-        part = F.greatest(F.floor((F.col("line_no") - 2) / part_lines), F.lit(0))
-        body = lines.where(F.col("line_no") > 1).withColumn("part", part)
-        lengths = lines.groupBy("file_name").agg(F.max(part).alias("part"))
-        headers = (
-            lines.where(F.col("line_no") == 1)
-            .join(lengths, "file_name")
-            .withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
-        )
+    def _write(self, lines: DataFrame, files: DataFrame, part_lines: int) -> None:
+        """Write the parts of all ``files``, each given as its first line and its number of ``lines``."""
+
+        def part_of(line_no: str) -> Column:
+            return F.greatest(F.floor((F.col(line_no) - 2) / part_lines), F.lit(0))
+
+        body = lines.where(F.col("line_no") > 1).withColumn("part", part_of("line_no"))
+        headers = files.withColumn("part", F.explode(F.sequence(F.lit(0), part_of("lines")))).drop("lines")
         # Every part but a file's last is full, so the record limit starts a new file at each header.
         (
             body.unionByName(headers)
-            .repartitionByRange("file_name", "part")
+            .repartition("file_name", "part")
             .sortWithinPartitions("file_name", "part", "line_no")
             .select("file_name", "line")
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=part_lines + 1)

@@ -14,6 +14,7 @@ from cardsift.operators.history import HISTORY_INPUTS, with_card_history
 from cardsift.operators.skew import lookup
 from cardsift.schemas import schema_of
 from cardsift.sources.scratch import output_folder
+from cardsift.sources.sinks import gathered
 from cardsift.sources.versioned import VersionedTable, distinct_values
 from cardsift.streaming.events import EventJob
 from cardsift.streaming.job import has_absorbed, payment_feed
@@ -60,7 +61,7 @@ class VelocityAlerts(EventJob):
             .groupBy("transaction_id", "card_id", "transaction_ts", "txn_date")
             .agg(F.max("txn_count_24h").alias("txn_count_24h"))
         )
-        self.table.replace(alerts, affected, batch_id=batch_id)
+        self.table.replace(gathered(alerts, "txn_date"), affected, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("txn_date")
@@ -95,7 +96,7 @@ class RapidRepeatBursts(EventJob):
         affected = {*days, *self._ends_of_runs_near(days)}
         pieces = run_pieces(self.arrivals(days, batch_id)).unionByName(self.table.read(affected).drop("last_date"))
         runs = merge_runs(pieces).withColumn("last_date", F.col("last_ts").cast("date"))
-        self.table.replace(runs, affected, batch_id=batch_id)
+        self.table.replace(gathered(runs, "last_date"), affected, batch_id=batch_id)
 
     def _ends_of_runs_near(self, days: list[date]) -> list[date]:
         """The partitions of the stored runs that a payment on one of these days could join."""

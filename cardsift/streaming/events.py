@@ -13,12 +13,12 @@ from cardsift.schemas import CARD_PROFILE, PAYMENT_EVENT, schema_of
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.tables import read_table
 from cardsift.sources.versioned import distinct_values
-from cardsift.streaming.job import BatchLog, StreamJob, payment_feed
+from cardsift.streaming.job import BatchLog, BatchwiseJob, payment_feed
 
 LATE_AFTER_SECONDS = 3600
 
 
-class EventJob(StreamJob):
+class EventJob(BatchwiseJob):
     """A job on the payment feed that logs each payment once, by the day it was made.
 
     Copies of a payment are identical and so fall on the same day. Looking at the logged ids of a
@@ -44,14 +44,13 @@ class EventJob(StreamJob):
         if not days:
             return
         logged = self.log.read(days).where(F.col("batch_id") < batch_id)
-        payments = batch.distinct()
         # Narrowing the log to this batch's ids first lets a small batch be the broadcast side.
-        repeats = logged.join(payments, "transaction_id", "left_semi")
-        self.log.append(self.enrich(payments.join(repeats, "transaction_id", "left_anti")), batch_id)
+        repeats = logged.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        self.log.append(self.enrich(batch).distinct().join(repeats, "transaction_id", "left_anti"), batch_id)
         self.update(days, batch_id)
 
     def enrich(self, payments: DataFrame) -> DataFrame:
-        """Give new payments the ``added`` columns before they are logged."""
+        """Give a batch's payments the ``added`` columns, the same on every copy."""
         return payments
 
     def update(self, days: list[date | None], batch_id: int) -> None:

@@ -1,21 +1,28 @@
 """Loading delivered CSV files as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StringType
 
 from cardsift.functions import signals
 from cardsift.functions.exact import money, total
-from cardsift.operators.lines import parse_lines
+from cardsift.operators.lines import ACCEPTED, QUARANTINED, triage_lines
 from cardsift.schemas import TRANSACTION, schema_of
-from cardsift.session import concurrently
 from cardsift.sources.delimited import read_data_lines
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.tables import table_path
 from cardsift.sources.zones import Zones
-from cardsift.streaming.job import BatchLog, StreamJob, file_stream
+from cardsift.streaming.job import StreamJob, file_stream
+
+_STORED = schema_of(
+    TRANSACTION,
+    file_name=StringType(),
+    line=StringType(),
+    reject_reason=StringType(),
+    outcome=StringType(),
+    txn_month=IntegerType(),
+)
 
 
 def line_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,30 +31,25 @@ def line_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
 
 
 class FileIngest(StreamJob):
-    """Appends sound lines to a month-partitioned table and the others to a quarantine."""
-
-    def __init__(self, spark: SparkSession, out: str):
-        super().__init__(spark, out)
-        accepted = schema_of(TRANSACTION, file_name=StringType(), txn_month=IntegerType())
-        rejected = schema_of(file_name=StringType(), line=StringType(), reject_reason=StringType())
-        self.table = BatchLog(spark, f"{out}/transactions", accepted, "txn_month")
-        self.quarantine = BatchLog(spark, f"{out}/quarantine", rejected)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream, TRANSACTION).withColumn("txn_month", signals.txn_month())
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_sound = F.col("reject_reason").isNull()
-        concurrently(
-            self.spark,
-            [
-                partial(self.table.append, batch.where(is_sound), batch_id),
-                partial(self.quarantine.append, batch.where(~is_sound), batch_id),
-            ],
-        )
+    """Appends sound lines to a month-partitioned table and the others to a quarantine.
+
+    Both are partitions of one file sink, so Spark commits a batch to both or to neither.
+    """
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        lines = triage_lines(stream, TRANSACTION).withColumn("txn_month", signals.txn_month())
+        return lines.writeStream.format("parquet").partitionBy("outcome", "txn_month").option("path", self._sink)
+
+    def table(self) -> DataFrame:
+        """The accepted rows, with the name of the file that each came in."""
+        return self._read(ACCEPTED).select(*TRANSACTION.names, "file_name", "txn_month")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines, with their file and the reason."""
+        return self._read(QUARANTINED).select("file_name", "line", "reject_reason")
 
     def result(self) -> DataFrame:
-        lines = self.table.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+        lines = self.table().unionByName(self.quarantine(), allowMissingColumns=True)
         return lines.groupBy("file_name").agg(
             F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
             F.count("reject_reason").alias("rejected"),
@@ -55,6 +57,13 @@ class FileIngest(StreamJob):
             total(money(F.col("amount"))).cast("double").alias("total_amount"),
         )
 
+    @property
+    def _sink(self) -> str:
+        return f"{self.out}/lines"
+
+    def _read(self, outcome: str) -> DataFrame:
+        return self.spark.read.schema(_STORED).parquet(self._sink).where(F.col("outcome") == outcome)
+
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the delivered files and load each one once from the raw zone; return totals per file."""

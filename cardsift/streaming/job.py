@@ -4,14 +4,14 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from cardsift.schemas import PAYMENT_EVENT, schema_of
 from cardsift.session import local_frame
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import scratch_scope
-from cardsift.sources.sinks import write_table
+from cardsift.sources.sinks import gathered, write_table
 from cardsift.sources.tables import table_path
 from cardsift.sources.versioned import VersionedTable, partition_folder
 
@@ -54,13 +54,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.out = out
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that needs no state. Its projections and filters reach the source."""
-        return stream
-
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Absorb one prepared micro-batch. After a stop, Spark offers the last one again."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on the stream, ending in its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -69,19 +65,28 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume the stream at an interval such as ``"1 minute"``, or until what is there is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self._absorb)
-            .option("checkpointLocation", f"{self.out}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        return self.writer(stream).option("checkpointLocation", f"{self.out}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume all input that is there now and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+
+class BatchwiseJob(StreamJob):
+    """A job that needs more than a built-in sink offers, and so takes each micro-batch as a DataFrame."""
+
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that needs no state. Its projections and filters reach the source."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Absorb one prepared micro-batch. After a stop, Spark offers the last one again."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.prepare(stream).writeStream.foreachBatch(self._absorb)
+
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -106,7 +111,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the rows of one micro-batch."""
         rows = rows.withColumn("batch_id", F.lit(batch_id)).select(*self.schema.names)
-        write_table(rows, self.path, *self.partition_by, keep_others=True)
+        write_table(gathered(rows, *self.partition_by), self.path, *self.partition_by, keep_others=True)
 
     def read(self, partitions: list | None = None) -> DataFrame:
         """The whole table, or the given partitions without so much as listing the others."""

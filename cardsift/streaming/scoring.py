@@ -13,7 +13,7 @@ from cardsift.schemas import TRANSACTION, schema_of
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.tables import read_table, table_path
-from cardsift.streaming.job import BatchLog, StreamJob, parquet_stream
+from cardsift.streaming.job import BatchLog, BatchwiseJob, parquet_stream
 
 REVIEW_QUANTILE = 0.99
 _THRESHOLD_FILE = "review_threshold.json"
@@ -35,7 +35,7 @@ def release_model(training: DataFrame, path: str, name: str = LOGISTIC) -> None:
     filesystem.write_json(training.sparkSession, f"{path}/{_THRESHOLD_FILE}", {"threshold": threshold})
 
 
-class ModelScoring(StreamJob):
+class ModelScoring(BatchwiseJob):
     """Scores transactions with a released model, adds the card's stored flag and marks them for review."""
 
     def __init__(self, spark: SparkSession, out: str, model_path: str, profiles: DataFrame):

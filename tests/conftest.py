@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cardsift.session import SESSION_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.maxMetadataStringLength", "2000")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

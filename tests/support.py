@@ -1,7 +1,8 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -80,7 +81,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sort_key(value):
@@ -110,14 +111,27 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the statement."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    columns = [[(field.name, str(field.type).partition("<")[0]) for field in table.schema] for table in (actual, expected)]
+    tables = (result.toArrow() if isinstance(result, DataFrame) else result, run_sql(sql, data_dir))
+    columns = [[(field.name, str(field.type).partition("<")[0]) for field in table.schema] for table in tables]
     assert columns[0] == columns[1], columns
-    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+    assert_same_rows(*(zip(*table.to_pydict().values()) for table in tables))
 
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardsift.definitions import sql_definition
@@ -8,7 +10,7 @@ from cardsift.sources.tables import TABLE_SCHEMAS
 from tests.support import assert_matches_sql, plan_of, write_tables
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
-NEEDS_TRAINING_ROWS = ["land_and_analyze"]
+REFUSE_EMPTY_INPUT = ["land_and_analyze"]
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
@@ -17,18 +19,29 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_supplied_tables(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, sql_definition(JOBS[name]), data_dir)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), sql_definition(JOBS[name]), awkward_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark, tables):
+    """Small jobs spend most of their time being planned, so the selected ones all run side by side."""
 
+    def run(name):
+        result = JOBS[name](spark, tables)
+        return result.toArrow(), plan_of(result)
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in NEEDS_TRAINING_ROWS])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), sql_definition(JOBS[name]), empty_dir)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in DEFINED if name in selected}
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_definition(runs, tables, empty_dir, name):
+    if tables == empty_dir and name in REFUSE_EMPTY_INPUT:
+        assert isinstance(runs[name].exception(), FileNotFoundError)
+        return
+    rows, plan = runs[name].result()
+    assert_matches_sql(rows, sql_definition(JOBS[name]), tables)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
