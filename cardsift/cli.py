@@ -24,7 +24,7 @@ from cardsift.plans.reports.sql_suite import answer_questions
 from cardsift.plans.scoring.trained import score_feed, select_best_model
 from cardsift.schemas import CARD_PROFILE, CELL_PUT, CORRECTION, PAYMENT_EVENT, TRANSACTION
 from cardsift.session import get_session
-from cardsift.sources.delimited import SOURCE_FORMATS, read_lines, read_transactions
+from cardsift.sources.delimited import SOURCE_FORMATS, read_lines, read_transactions, read_unnumbered_lines
 from cardsift.sources.sample_data import sample_transactions
 from cardsift.sources.sinks import publish_table, write_csv
 from cardsift.streaming import alerts, events, files, scoring, totals
@@ -73,7 +73,7 @@ def _questions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _recount(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recount the channels straight from delivered CSV files."""
-    return recount_lines(read_lines(spark, args.delivery), args.results)
+    return recount_lines(read_unnumbered_lines(spark, args.delivery), args.results)
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:

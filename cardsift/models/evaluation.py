@@ -27,6 +27,8 @@ def evaluate_models(models: Sequence[FraudModel], held_out: DataFrame) -> list[d
     reports = {
         model.name: {
             "model": model.name,
+            "scored": 0,
+            "frauds": 0,
             "auc_roc": None,
             "auc_pr": None,
             "queues": {},
@@ -36,7 +38,7 @@ def evaluate_models(models: Sequence[FraudModel], held_out: DataFrame) -> list[d
         for model in models
     }
     for row in aucs:
-        reports[row.model].update(auc_roc=row.auc_roc, auc_pr=row.auc_pr)
+        reports[row.model].update(row.asDict())
     for row in queue_metrics(cuts).orderBy("queue_pct").collect():
         queue = row.asDict() | {"confusion": {}}
         reports[queue.pop("model")]["queues"][f"top{queue.pop('queue_pct')}pct"] = queue

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from time import perf_counter
+from uuid import uuid4
 
 from pyspark.ml import classification as ml
 from pyspark.ml.feature import ElementwiseProduct
@@ -67,8 +68,8 @@ class FraudModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model. The description is written last and names the classifier it goes with."""
-        classifier = f"classifier-{self.classifier.uid}"
-        self.classifier.write().overwrite().save(f"{path}/{classifier}")
+        classifier = f"classifier-{uuid4().hex}"
+        self.classifier.save(f"{path}/{classifier}")
         description = {
             "name": self.name,
             "classifier": classifier,

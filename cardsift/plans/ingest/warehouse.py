@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsift.functions import signals
 from cardsift.functions.exact import money, total
 from cardsift.schemas import TRANSACTION
-from cardsift.sources import delimited
+from cardsift.sources import delimited, filesystem
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.tables import table_path
 from cardsift.sources.zones import Zones
@@ -28,31 +28,33 @@ class Warehouse:
         placement = "LOCATION :location" if location else ""
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted} COMMENT 'Card transactions' {placement}",
-            args={"location": location} if location else None,
+            args={"location": filesystem.qualified(spark, location)} if location else None,
         )
+        self._monthly_folder = f"{spark.catalog.getDatabase(quoted).locationUri}/transactions"
 
     def declare_external(self, raw_folder: str) -> None:
         """Declare the header CSV files under a folder as a table. Dropping it keeps the files.
 
         Its 16 columns are text, so that users can look at malformed values as they were sent.
         """
-        if not self.spark.catalog.tableExists(self.external_table):
-            self.spark.catalog.createTable(
-                self.external_table,
-                path=raw_folder,
-                source="csv",
-                schema=delimited.as_text(TRANSACTION),
-                header="true",
-                recursiveFileLookup="true",
-                **delimited.UNQUOTED,
-            )
+        folder = filesystem.qualified(self.spark, raw_folder)
+        if self.spark.catalog.tableExists(self.external_table):
+            self.spark.sql(f"ALTER TABLE {self.external_table} SET LOCATION :folder", args={"folder": folder})
+            return
+        self.spark.catalog.createTable(
+            self.external_table,
+            path=folder,
+            source="csv",
+            schema=delimited.as_text(TRANSACTION),
+            header="true",
+            recursiveFileLookup="true",
+            **delimited.UNQUOTED,
+        )
 
     def load(self) -> None:
         """Load the external table into the ORC table, overwriting only the months that it has."""
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.monthly_table} ({TRANSACTION.toDDL()}, txn_month INT)
-                USING ORC OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (txn_month)"""
-        )
+        if not self.spark.catalog.tableExists(self.monthly_table):
+            self._create_monthly_table()
         self.spark.catalog.refreshTable(self.external_table)
         rows = delimited.with_types(self.spark.table(self.external_table), TRANSACTION)
         rows.withColumn("txn_month", signals.txn_month()).write.insertInto(self.monthly_table, overwrite=True)
@@ -78,6 +80,17 @@ class Warehouse:
             )
         )
 
+    def _create_monthly_table(self) -> None:
+        """A catalog that lasts only one session forgets the table, so months on disk are taken up again."""
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.monthly_table} ({TRANSACTION.toDDL()}, txn_month INT)
+                USING ORC OPTIONS (partitionOverwriteMode 'dynamic')
+                PARTITIONED BY (txn_month) LOCATION :folder""",
+            args={"folder": self._monthly_folder},
+        )
+        if filesystem.exists(self.spark, self._monthly_folder):
+            self.spark.catalog.recoverPartitions(self.monthly_table)
+
 
 def load_warehouse(spark: SparkSession, raw_folder: str, database: str, location: str | None = None) -> DataFrame:
     """Declare and load both tables, log what the catalog now holds, and return the monthly totals."""

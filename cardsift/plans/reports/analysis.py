@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 from time import perf_counter
 
@@ -59,7 +60,11 @@ def analyze(transactions: DataFrame, base: str) -> Analysis:
     spark = transactions.sparkSession
     zones, stages, started = Zones(spark, base), _Stages(), perf_counter()
     metrics_path = f"{zones.results}/{METRICS_FILE}"
-    filesystem.write_json(spark, metrics_path, {"status": "running"})
+    run = {
+        "application_id": spark.sparkContext.applicationId,
+        "started_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
+    }
+    filesystem.write_json(spark, metrics_path, {"status": "running", "run": run})
 
     processed = stages.run("processed_copy", write_processed_copy, transactions, zones.processed)
 
@@ -77,6 +82,7 @@ def analyze(transactions: DataFrame, base: str) -> Analysis:
     )
     document = {
         "status": "complete",
+        "run": run,
         **checks,
         "distinct_cards": sum(cards.values()),
         "card_risk_distribution": cards,
@@ -114,6 +120,10 @@ def _summarize(processed: DataFrame, results: str) -> tuple[dict[str, DataFrame]
     return summaries, {row.risk_flag: row.cards for row in classes}
 
 
+def _recall(model: dict, queue: str) -> float | None:
+    return 100 * model["queues"][queue]["caught_fraud"] / model["frauds"] if model["frauds"] else None
+
+
 def model_overview(spark: SparkSession, metrics: dict) -> DataFrame:
     """One row per model of a metrics document: the run's counts, then the model's quality."""
     quality, split = metrics["quality"], metrics["split"]
@@ -129,7 +139,7 @@ def model_overview(spark: SparkSession, metrics: dict) -> DataFrame:
             *counts.values(),
             model["auc_roc"],
             model["auc_pr"],
-            *(model["queues"].get(queue, {}).get("recall_pct") for queue in ("top1pct", "top5pct")),
+            *(_recall(model, queue) for queue in ("top1pct", "top5pct")),
         )
         for model in metrics["models"]
     ]

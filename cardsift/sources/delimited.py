@@ -70,20 +70,25 @@ def read_data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> Da
     return reader.csv(path, schema="line string").select(delivered_name().alias("file_name"), "line")
 
 
-def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
-    """``(file_name, line_no, line)`` of text files, or of a Parquet table that holds their lines.
-
-    Files whose ``file_name`` is in ``skip`` are left out.
-    """
+def read_unnumbered_lines(spark: SparkSession, source: str) -> DataFrame:
+    """``(file_name, line)`` of text files, or of a Parquet table that holds their lines."""
     if not filesystem.exists(spark, source):
         raise FileNotFoundError(f"no delivery at {source}")
+    if source_format_of(source) == "parquet":
+        return spark.read.schema(FILE_LINE).parquet(source)
+    return spark.read.text(source, recursiveFileLookup=True).select(
+        delivered_name().alias("file_name"), F.col("value").alias("line")
+    )
+
+
+def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
+    """The same lines with their ``line_no``, leaving out files whose ``file_name`` is in ``skip``."""
 
     def wanted(lines: DataFrame) -> DataFrame:
         return lines if skip is None else lines.join(skip, "file_name", "left_anti")
 
-    if source_format_of(source) == "parquet":
-        return wanted(spark.read.schema(FILE_LINE).parquet(source))
-    text = spark.read.text(source).withColumn("file_name", delivered_name())
-    positioned = with_positions(text, F.col("_metadata.file_block_start"))
-    lines = number_positions(wanted(positioned), "line_no", by=["file_name"])
-    return lines.select("file_name", "line_no", F.col("value").alias("line"))
+    lines = read_unnumbered_lines(spark, source)
+    if "line_no" in lines.columns:
+        return wanted(lines)
+    positioned = with_positions(lines, F.col("_metadata.file_block_start"))
+    return number_positions(wanted(positioned), "line_no", by=["file_name"]).select(*FILE_LINE.names)

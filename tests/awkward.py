@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 from cardsift.schemas import CARD_PROFILE, PAYMENT_EVENT
-from tests.support import HEADER, file_lines
+from tests.support import HEADER, PROFILE_HEADER, file_lines
 
 BUSY_CARD = "C200000001"
 ODD_TEXT = ["", " ", "POS ", "pos", "Café", "Café", "Ａ", "\U0001f4b3", '"', "a\\", "#1", "null"]
@@ -76,7 +76,8 @@ def _delivery(rng: random.Random, header: str, rows: list[dict]) -> list[dict]:
         if rng.random() < 0.2:
             fields[rng.randrange(len(fields))] = rng.choice(MALFORMED)
         line = ",".join(fields)
-        return rng.choice([line] * 20 + ["", "  ", header, line + ",surplus", line + ",", line[: rng.randrange(len(line))]])
+        cut_short = line[: rng.randrange(len(line))]
+        return rng.choice([line] * 20 + ["", "  ", header, line + ",surplus", line + ",", cut_short])
 
     lines = [damaged(row) for row in rows]
     files = {"big.csv": lines, "_again +50%.csv": lines[:40], "grüße=1.csv": lines[40:45], "empty.csv": []}
@@ -136,7 +137,7 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
         "auth_events": _events(rng),
         "score_log": _scores(rng),
         "card_risk": [_profile(rng, card_id) for card_id in sorted({_card(rng) for _ in range(500)})],
-        "card_risk_lines": _delivery(rng, ",".join(CARD_PROFILE.names), [_profile(rng, _card(rng)) for _ in range(300)]),
+        "card_risk_lines": _delivery(rng, PROFILE_HEADER, [_profile(rng, _card(rng)) for _ in range(300)]),
         "card_risk_puts": [
             {
                 "put_id": serial,

@@ -1,7 +1,9 @@
 """Helpers shared by the tests."""
 
+import csv
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,11 +14,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cardsift.schemas import TRANSACTION
+from cardsift.schemas import CARD_PROFILE, TRANSACTION
 from cardsift.session import local_frame
 from cardsift.sources.tables import TABLE_SCHEMAS
 
 HEADER = ",".join(TRANSACTION.names)
+PROFILE_HEADER = ",".join(CARD_PROFILE.names)
 
 # An unremarkable payment. Like every card, merchant and payment in the tests, it is made up.
 ORDINARY = {
@@ -39,6 +42,15 @@ ORDINARY = {
 }
 
 
+class Stop(Exception):
+    """Stands for the application being killed at this point."""
+
+
+def stop(*args, **kwargs):
+    """A replacement for a function at which a test wants the run to end."""
+    raise Stop
+
+
 def txn(**changes) -> dict:
     """An ordinary payment with some values changed or added."""
     return ORDINARY | changes
@@ -73,6 +85,29 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
+    """Write text files, given by their lines, and return the folder's path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def csv_rows(folder: Path, columns: Sequence[str] | None = None) -> list[dict]:
+    """The rows of a folder's CSV files in name order, read without Spark. Name the columns if there is no header."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file, columns)
+    return rows
+
+
+def side_by_side(run: Callable, names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of ``run(name)`` for each name. Small jobs mostly wait for planning, so they overlap well."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

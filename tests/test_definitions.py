@@ -1,13 +1,11 @@
 """Every job that has a SQL definition returns exactly what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from cardsift.definitions import sql_definition
 from cardsift.jobs import JOBS
 from cardsift.sources.tables import TABLE_SCHEMAS
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests.support import assert_matches_sql, plan_of, side_by_side, write_tables
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 REFUSE_EMPTY_INPUT = ["land_and_analyze"]
@@ -26,15 +24,12 @@ def tables(request):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, tables):
-    """Small jobs spend most of their time being planned, so the selected ones all run side by side."""
-
     def run(name):
         result = JOBS[name](spark, tables)
         return result.toArrow(), plan_of(result)
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(run, name) for name in DEFINED if name in selected}
+    return side_by_side(run, [name for name in DEFINED if name in selected])
 
 
 @pytest.mark.parametrize("name", DEFINED)
