@@ -2,10 +2,11 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from inspect import signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs import JOBS
@@ -18,9 +19,9 @@ from cardsift.plans.ingest.landing import analyze_landed, land
 from cardsift.plans.ingest.validation import ingest_lines
 from cardsift.plans.ingest.warehouse import load_warehouse
 from cardsift.plans.quality.cleaning import clean
-from cardsift.plans.quality.reconciliation import reconcile, recount_lines
+from cardsift.plans.quality.reconciliation import CHECKS, reconcile, recount_lines
 from cardsift.plans.reports.analysis import analyze, model_overview
-from cardsift.plans.reports.sql_suite import answer_questions
+from cardsift.plans.reports.sql_suite import answer_questions, questions_in, run_suite_on
 from cardsift.plans.scoring.trained import score_feed, select_best_model
 from cardsift.schemas import CARD_PROFILE, CELL_PUT, CORRECTION, PAYMENT_EVENT, TRANSACTION
 from cardsift.session import get_session
@@ -39,6 +40,8 @@ FEED_JOBS = {
     "bursts": alerts.RapidRepeatBursts,
 }
 
+SHOWN_WIDTH = 60
+
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
@@ -71,6 +74,13 @@ def _questions(spark: SparkSession, args: Namespace) -> DataFrame:
     return answer_questions(spark, args.source, args.results, args.format)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run each .sql file of FOLDER on the table 'transactions', one CSV each."""
+    for name, answer in run_suite_on(spark, args.source, args.results, questions_in(args.folder), args.format).items():
+        print(name)
+        answer.show(args.show, truncate=SHOWN_WIDTH)
+
+
 def _recount(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recount the channels straight from delivered CSV files."""
     return recount_lines(read_unnumbered_lines(spark, args.delivery), args.results)
@@ -80,7 +90,8 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check that analyze, questions and recount wrote results that agree; exit with 1 if not."""
     checks = reconcile(_transactions(spark, args), args.results)
     if failed := checks.where("NOT ok").collect():
-        raise ChecksFailed("; ".join(f"{row.check_id}: {row.value_a} is not {row.value_b}" for row in failed))
+        reasons = (f"{row.check_id}, that {CHECKS[row.check_id]}: {row.value_a} is not {row.value_b}" for row in failed)
+        raise ChecksFailed("failed checks: " + "; ".join(reasons))
     return checks
 
 
@@ -134,15 +145,15 @@ def _store_refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _store_read(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Read one card, the cards with a flag or the first cards of a store; by default count them."""
-    store = CardStore(spark, args.store)
+    """Read one card, the cards with a flag or the first cards of a store; by default describe it."""
+    store = CardStore.existing(spark, args.store)
     if args.card is not None:
         return store.get(args.card).select(*CARD_PROFILE.names)
     if args.flag is not None:
         return store.flagged(args.flag).select(*CARD_PROFILE.names)
     if args.first is not None:
         return store.first(args.first).select(*CARD_PROFILE.names)
-    return store.read().groupBy().count()
+    return store.describe()
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -177,13 +188,13 @@ def _stream_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream_lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Attach the profiles of a card store to the payment feed."""
-    job = events.ProfileLookup(spark, args.out, CardStore(spark, args.store).read())
+    job = events.ProfileLookup(spark, args.out, CardStore.existing(spark, args.store).read())
     return _follow(job, parquet_stream(spark, args.feed), args)
 
 
 def _stream_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the Parquet transaction files that arrive in a folder with a released model."""
-    job = scoring.ModelScoring(spark, args.out, args.model, CardStore(spark, args.store).read())
+    job = scoring.ModelScoring(spark, args.out, args.model, CardStore.existing(spark, args.store).read())
     return _follow(job, parquet_stream(spark, args.inbox, TRANSACTION), args)
 
 
@@ -195,6 +206,11 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_table(result, f"{args.out}/{args.job}") if args.out and not takes_out else result
 
 
+def _catalogue(argument: str, choices: Mapping[str, Callable]) -> str:
+    entries = (f"  {name}\n      {choice.__doc__.splitlines()[0]}" for name, choice in choices.items())
+    return "\n".join([f"{argument.upper()} is one of:", *entries])
+
+
 def build_parser() -> ArgumentParser:
     """The command line. Each command is named after its handler and described by its docstring."""
     parser = ArgumentParser(prog="cardsift", description=__doc__)
@@ -203,11 +219,15 @@ def build_parser() -> ArgumentParser:
 
     def command(handler: Handler, *positionals: str) -> ArgumentParser:
         name = handler.__name__.strip("_").replace("_", "-")
-        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        sub = commands.add_parser(
+            name, help=handler.__doc__, description=handler.__doc__, formatter_class=RawDescriptionHelpFormatter
+        )
         sub.set_defaults(handler=handler)
         for positional in positionals:
             choices = {"job": JOBS, "kind": FEED_JOBS}.get(positional)
-            sub.add_argument(positional, metavar=positional.upper(), choices=choices, help=choices and "%(choices)s")
+            sub.add_argument(positional, metavar=positional.upper(), choices=choices)
+            if choices:
+                sub.epilog = _catalogue(positional, choices)
         if "source" in positionals:
             sub.add_argument("--format", choices=SOURCE_FORMATS, help="of SOURCE; by default taken from its suffix")
         if name.startswith("stream"):
@@ -222,6 +242,7 @@ def build_parser() -> ArgumentParser:
     landing.add_argument("--analyze", action="store_true", help="analyse the raw zone afterwards")
     command(_analyze, "source", "base")
     command(_questions, "source", "results")
+    command(_sql, "source", "folder", "results")
     command(_recount, "delivery", "results")
     command(_reconcile, "source", "results")
     command(_warehouse, "raw", "database").add_argument("--location", help="where a new database keeps its tables")
@@ -255,9 +276,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cardsift").setLevel(logging.INFO)
     try:
         result = args.handler(get_session(), args)
-    except (FileNotFoundError, ChecksFailed) as error:
+    except (AnalysisException, ChecksFailed, FileExistsError, FileNotFoundError) as error:
         print(f"cardsift: {error}", file=sys.stderr)
         return 1
     if result is not None:
-        result.show(args.show, truncate=60)
+        result.show(args.show, truncate=SHOWN_WIDTH)
     return 0

@@ -4,16 +4,24 @@ Amounts arrive as doubles with at most two decimals. Summed as doubles, their to
 with the order of the rows and halves would round either way, so money goes through decimals.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(24, 2)
+# Below this many rupees, a double is fine enough to be rounded to the right whole number of paise.
+_WHOLE_PAISE_LIMIT = 1e13
 
 
 def money(amount: Column) -> Column:
-    """An amount as an exact decimal."""
-    return amount.cast(MONEY)
+    """An amount as an exact decimal.
+
+    Spark casts a double to a decimal by way of its text. Whole paise get there several times faster.
+    """
+    paise = F.rint(amount * 100).cast("long")
+    return F.when(F.abs(amount) < _WHOLE_PAISE_LIMIT, paise * Decimal("0.01")).otherwise(amount.cast(MONEY))
 
 
 def total(value: Column | str) -> Column:

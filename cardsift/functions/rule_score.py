@@ -70,3 +70,12 @@ def rule_score() -> Column:
     """The scorecard's fraud probability for a transaction row."""
     log_odds = sum(rule_contributions().values(), F.lit(BASE_LOG_ODDS))
     return 1 / (1 + F.exp(-log_odds))
+
+
+def rule_reasons() -> Column:
+    """The parts of the scorecard that raise a row's score, as ``(reason, log_odds)``: strongest first, ties by name."""
+    parts = (
+        F.struct((-added).alias("order"), F.lit(name).alias("reason"), added.alias("log_odds"))
+        for name, added in rule_contributions().items()
+    )
+    return F.sort_array(F.filter(F.array(*parts), lambda part: part["log_odds"] > 0))

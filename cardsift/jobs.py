@@ -23,6 +23,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         risk.fraud_by_stored_risk_flag,
         risk.card_risk_migration,
         risk.fraud_linked_cards,
+        risk.compromise_points,
         store.card_store_bulk_load,
         store.card_store_apply_puts,
         store.card_profile_refresh,
@@ -30,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         copies.processed_copy_write,
         copies.time_ordered_export,
         corrections.corrections_merge,
+        corrections.correction_impact,
         landing.land_raw_files,
         landing.land_and_analyze,
         validation.csv_validated_ingest,
@@ -38,6 +40,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         checks.quality_report,
         checks.duplicate_id_report,
         checks.dictionary_violations,
+        checks.card_store_audit,
+        checks.redelivered_lines,
+        checks.feed_delivery_report,
         cleaning.clean_transactions,
         reconciliation.channel_crosscheck_job,
         reconciliation.channel_result_diff,
@@ -70,16 +75,19 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         summaries.daily_trend,
         logged.score_auc_exact,
         logged.approx_monthly_auc,
+        logged.score_calibration,
         logged.review_queue_metrics,
         logged.approx_queue_thresholds,
         logged.confusion_top1pct,
         logged.queue_size_for_recall,
+        logged.model_queue_overlap,
         logged.daily_review_queue,
         preparation.time_split_stats,
         preparation.train_test_drift,
         preparation.feature_slot_names,
         preparation.model_feature_vectors,
         rules.rule_risk_score,
+        rules.rule_score_reasons,
         rules.rule_score_backtest,
         trained.logistic_regression_scores,
         trained.random_forest_scores,
@@ -87,6 +95,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trained.logistic_coefficients,
         trained.tree_feature_importance,
         trained.best_model_selection,
+        trained.review_queue_blind_spots,
         trained.monthly_retrain_backtest,
         trained.score_new_events,
         alerts.stream_velocity_alerts,

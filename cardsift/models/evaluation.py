@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.exact import percent
 from cardsift.models.explain import LEADING_FEATURES, ranked_features
-from cardsift.models.training import FraudModel, score_with_each
+from cardsift.models.fitted import FraudModel, score_with_each
 from cardsift.operators.queues import confusion_counts, queue_cuts, queue_metrics
 from cardsift.operators.ranking import exact_auc
 from cardsift.session import concurrently

@@ -1,31 +1,29 @@
 """What a fitted model relies on, by the names of the vector's slots."""
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.models.training import LOGISTIC, FraudModel, weighted_examples
+from cardsift.models.fitted import FraudModel, RegressionModel
+from cardsift.models.training import L2_STRENGTH
 
 LEADING_FEATURES = 12
 
 
 def ranked_features(model: FraudModel) -> list[tuple[str, float]]:
     """Every slot with its coefficient or, for trees, its importance: largest first, ties by name."""
-    weights = model.classifier.coefficients if model.name == LOGISTIC else model.classifier.featureImportances
-    named = zip(model.encoding.slots, weights.toArray().tolist(), strict=True)
+    named = zip(model.encoding.slots, model.slot_weights, strict=True)
     return sorted(named, key=lambda slot: (-abs(slot[1]), slot[0]))
 
 
-def logistic_objective(model: FraudModel, training: DataFrame) -> float:
+def logistic_objective(model: RegressionModel, training: DataFrame) -> float:
     """What the fit minimises: weighted mean log loss plus the L2 penalty on standardised weights."""
-    log_odds = vector_to_array("rawPrediction")[1]
-    error = F.when(F.col("label") == 1, -log_odds).otherwise(log_odds)
+    error = model.log_odds(training) * (1 - 2 * F.col("is_fraud"))
     loss = F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))
-    weight = F.col("weight")
+    weight = model.encoding.row_weight()
     totals = (
-        model.classifier.transform(weighted_examples(training, model.encoding))
+        model.encoding.encode(training)
         .agg(
             F.sum(weight).alias("weight"),
             F.sum(weight * loss).alias("loss"),
@@ -34,5 +32,5 @@ def logistic_objective(model: FraudModel, training: DataFrame) -> float:
         .first()
     )
     variances = totals.slots.normL2.toArray() ** 2 / totals.weight - totals.slots.mean.toArray() ** 2
-    penalty = np.dot(model.classifier.coefficients.toArray() ** 2, variances)
-    return totals.loss / totals.weight + model.classifier.getRegParam() / 2 * float(penalty)
+    penalty = np.dot(np.square(model.coefficients), variances)
+    return totals.loss / totals.weight + L2_STRENGTH / 2 * float(penalty)

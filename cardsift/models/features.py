@@ -1,5 +1,7 @@
 """The feature vector that all models share, and what it learns from the training rows."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -88,14 +90,16 @@ class FeatureEncoding:
         """The name of every slot of the vector, in order, with a category's training frequency."""
         return slot_names(self.vocabularies)
 
+    def row_weight(self) -> Column:
+        """The weight of a training row: ``fraud_weight`` for a fraud and 1 for any other."""
+        return F.when(signals.is_fraud(), self.fraud_weight or 1.0).otherwise(1.0)
+
     def encode(self, transactions: DataFrame) -> DataFrame:
         """Add the vector ``features``.
 
         A missing number takes its training mean. A null or unseen category sets no slot.
         """
-        numbers = {
-            f"_{name}": F.coalesce(value, F.lit(self.means[name])) for name, value in _numbers(transactions).items()
-        }
+        numbers = {f"_{name}": value for name, value in self._filled_numbers(transactions).items()}
         frame, inputs = transactions.withColumns(numbers), list(numbers)
         for column, vocabulary in self.vocabularies.items():
             if vocabulary:
@@ -104,6 +108,18 @@ class FeatureEncoding:
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(frame)
         return assembled.select(*transactions.columns, "features")
 
+    def dot(self, transactions: DataFrame, slot_weights: Sequence[float]) -> Column:
+        """The dot product of one weight per slot with the vector that ``encode`` would give a row."""
+        weights = dict(zip(self.slots, slot_weights, strict=True))
+        terms = [weights[name] * value for name, value in self._filled_numbers(transactions).items()]
+        for column, vocabulary in self.vocabularies.items():
+            by_value = json.dumps({value: weights[f"{column}={value}"] for value in vocabulary})
+            terms.append(F.zeroifnull(F.from_json(F.lit(by_value), "map<string, double>")[F.col(column)]))
+        return sum(terms)
+
+    def _filled_numbers(self, transactions: DataFrame) -> dict[str, Column]:
+        return {name: F.coalesce(value, F.lit(self.means[name])) for name, value in _numbers(transactions).items()}
+
 
 def slot_names(vocabularies: Vocabularies) -> dict[str, int | None]:
     """The numeric features and then one ``column=value`` per category, with its training frequency."""

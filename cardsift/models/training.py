@@ -1,22 +1,20 @@
-"""Fitting, applying and storing the three fraud models."""
+"""Fitting the three class-weighted fraud models with MLlib."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from functools import partial
+from math import isfinite, log
 from time import perf_counter
-from uuid import uuid4
 
-from pyspark.ml import classification as ml
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.models.features import FeatureEncoding
-from cardsift.session import concurrently
-from cardsift.sources import filesystem
+from cardsift.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureEncoding
+from cardsift.models.fitted import FraudModel, RegressionModel, TreeModel
+from cardsift.session import cached, concurrently
 from cardsift.sources.scratch import shared_folder
 
 LOGISTIC = "Logistic Regression"
@@ -24,19 +22,12 @@ FOREST = "Random Forest"
 BOOSTED = "Gradient Boosted Trees"
 MODEL_NAMES = (LOGISTIC, FOREST, BOOSTED)
 
-# Each model's estimator, the class of its fitted form, and its settings.
-_RECIPES = {
-    LOGISTIC: (ml.LogisticRegression, ml.LogisticRegressionModel, {"maxIter": 40, "regParam": 0.001}),
-    FOREST: (
-        ml.RandomForestClassifier,
-        ml.RandomForestClassificationModel,
-        {"numTrees": 60, "maxDepth": 8, "seed": 7},
-    ),
-    BOOSTED: (
-        ml.GBTClassifier,
-        ml.GBTClassificationModel,
-        {"maxIter": 40, "maxDepth": 4, "stepSize": 0.1, "seed": 7},
-    ),
+# Each model's estimator with its settings.
+L2_STRENGTH = 0.001
+_ESTIMATORS = {
+    LOGISTIC: partial(LogisticRegression, maxIter=40, regParam=L2_STRENGTH),
+    FOREST: partial(RandomForestClassifier, numTrees=60, maxDepth=8, seed=7),
+    BOOSTED: partial(GBTClassifier, maxIter=40, maxDepth=4, stepSize=0.1, seed=7),
 }
 
 # Tree models pass over the examples hundreds of times, so their partitions are evened out first:
@@ -44,76 +35,23 @@ _RECIPES = {
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# Features with few values on which trees tend to split first.
+_COARSE_FEATURES = (*CATEGORICAL_FEATURES, "is_international", "is_night", "txn_count_24h", "amount_vs_card_avg")
+
 # Declaring both classes saves each estimator a scan, and holds even if one of them is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class FraudModel:
-    """A fitted classifier together with the feature encoding that it was fitted on."""
-
-    name: str
-    encoding: FeatureEncoding
-    classifier: ml.ProbabilisticClassificationModel
-    fit_seconds: float
-
-    def score(self, transactions: DataFrame) -> DataFrame:
-        """Add the fraud probability ``p``, which is never null."""
-        return self.score_encoded(self.encoding.encode(transactions), "p").drop("features")
-
-    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
-        """Add the fraud probability as column ``name`` to rows that have their ``features``."""
-        probability = vector_to_array("probability")[1].alias(name)
-        return self.classifier.transform(encoded).select(*encoded.columns, probability)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model. The description is written last and names the classifier it goes with."""
-        classifier = f"classifier-{uuid4().hex}"
-        self.classifier.save(f"{path}/{classifier}")
-        description = {
-            "name": self.name,
-            "classifier": classifier,
-            "fit_seconds": self.fit_seconds,
-            "encoding": asdict(self.encoding),
-        }
-        filesystem.write_json(spark, f"{path}/model.json", description)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FraudModel":
-        """The model that ``save`` stored."""
-        saved = filesystem.read_json(spark, f"{path}/model.json")
-        _, fitted_class, _ = _RECIPES[saved["name"]]
-        classifier = fitted_class.load(f"{path}/{saved['classifier']}")
-        return cls(saved["name"], FeatureEncoding(**saved["encoding"]), classifier, saved["fit_seconds"])
-
-
-def weighted_examples(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
-    """``(label, weight, features)``, with both classes weighing the same in total."""
-    return encoding.encode(training).select(
-        F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
-        F.when(signals.is_fraud(), encoding.fraud_weight or 1.0).otherwise(1.0).alias("weight"),
-        "features",
-    )
-
-
 def train_models(training: DataFrame, names: Sequence[str] = MODEL_NAMES) -> list[FraudModel]:
     """Fit the named models side by side on all the given rows, with one shared encoding."""
     encoding = FeatureEncoding.fit(training)
     if not encoding.rows:
         raise ValueError("there are no labelled transactions in the training period")
-
-    def fit(name: str, examples: DataFrame) -> FraudModel:
-        estimator_class, _, settings = _RECIPES[name]
-        started = perf_counter()
-        classifier = estimator_class(weightCol="weight", **settings).fit(examples)
-        return FraudModel(name, encoding, classifier, perf_counter() - started)
-
-    examples = _without_constants(weighted_examples(training, encoding), encoding)
     if list(names) == [LOGISTIC]:
         # The regression's passes are too light to repay a shuffle, and it keeps its own cache.
-        return [fit(LOGISTIC, examples)]
-    with _laid_out_for_trees(examples, encoding.rows) as shared:
-        return concurrently(training.sparkSession, [partial(fit, name, shared) for name in names])
+        return [_fit(LOGISTIC, weighted_examples(training, encoding), encoding)]
+    with _examples_for_trees(training, encoding) as examples:
+        return concurrently(training.sparkSession, [partial(_fit, name, examples, encoding) for name in names])
 
 
 def train_model(training: DataFrame, name: str = LOGISTIC) -> FraudModel:
@@ -121,36 +59,53 @@ def train_model(training: DataFrame, name: str = LOGISTIC) -> FraudModel:
     return train_models(training, [name])[0]
 
 
-def score_with_each(models: Sequence[FraudModel], transactions: DataFrame, *keep: str) -> DataFrame:
-    """``(*keep, model, p)`` per row and model, in one pass, for models that were trained together."""
-    scored = models[0].encoding.encode(transactions)
-    for model in models:
-        scored = model.score_encoded(scored, model.name)
-    return scored.unpivot(list(keep), [model.name for model in models], "model", "p")
+def weighted_examples(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    """``(label, weight, features)``, with both classes weighing the same in total."""
+    return _without_constants(encoding.encode(training), encoding).select(
+        F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
+        encoding.row_weight().alias("weight"),
+        "features",
+    )
+
+
+def _fit(name: str, examples: DataFrame, encoding: FeatureEncoding) -> FraudModel:
+    started = perf_counter()
+    fitted = _ESTIMATORS[name](weightCol="weight").fit(examples)
+    seconds = perf_counter() - started
+    if name != LOGISTIC:
+        return TreeModel(name, encoding, seconds, fitted)
+    # If only one class occurs, MLlib answers with an intercept of plus infinity, whichever class it is.
+    smoothed_log_odds = log((encoding.frauds + 0.5) / (encoding.rows - encoding.frauds + 0.5))
+    intercept = fitted.intercept if isfinite(fitted.intercept) else smoothed_log_odds
+    return RegressionModel(name, encoding, seconds, intercept, fitted.coefficients.toArray().tolist())
 
 
 @contextmanager
-def _laid_out_for_trees(examples: DataFrame, rows: int) -> Iterator[DataFrame]:
-    """The examples cached in even partitions, with a shared folder for MLlib to cut its lineage in."""
-    spark = examples.sparkSession
-    context = spark.sparkContext
+def _examples_for_trees(training: DataFrame, encoding: FeatureEncoding) -> Iterator[DataFrame]:
+    """The examples cached in even, sorted partitions, with a shared folder for MLlib to cut its lineage in.
+
+    The order in which shuffled rows arrive varies, so sorting them makes seeded fits repeatable.
+    It also makes a forest a quarter faster, as neighbouring rows then take the same branches.
+    """
+    context = training.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(spark))
-    partitions = max(min(context.defaultParallelism, rows // MIN_PARTITION_ROWS), rows // MAX_PARTITION_ROWS + 1)
-    # The order in which shuffled rows arrive varies; sorting them makes seeded fits repeatable.
-    cached = examples.repartition(partitions).sortWithinPartitions(F.xxhash64("features", "label")).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
-
-
-def _without_constants(examples: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+        context.setCheckpointDir(shared_folder(training.sparkSession))
+    one_per_core = min(context.defaultParallelism, encoding.rows // MIN_PARTITION_ROWS)
+    columns = dict.fromkeys([*_COARSE_FEATURES, *NUMERIC_FEATURES, "is_fraud"])
+    laid_out = (
+        training.select(*(signals.dimension(training, name) for name in columns))
+        .repartition(max(one_per_core, encoding.rows // MAX_PARTITION_ROWS + 1))
+        .sortWithinPartitions(*columns)
+    )
+    with cached(weighted_examples(laid_out, encoding)) as examples:
+        examples.count()
+        yield examples
+
+
+def _without_constants(encoded: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     """Zero the constant features: rounding could give them a tiny spread and so a huge coefficient."""
     if not encoding.constants:
-        return examples
+        return encoded
     mask = [float(name not in encoding.constants) for name in encoding.slots]
-    masked = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="masked").transform(examples)
-    features = F.col("masked").alias("features", metadata=examples.schema["features"].metadata)
-    return masked.select("label", "weight", features)
+    masked = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="masked").transform(encoded)
+    return masked.withColumn("features", F.col("masked")).withMetadata("features", encoded.schema["features"].metadata)

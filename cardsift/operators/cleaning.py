@@ -38,12 +38,19 @@ def earliest_per_id(transactions: DataFrame) -> DataFrame:
 def first_of_each_class(transactions: DataFrame, genuine: int = 3, fraudulent: int = 2) -> DataFrame:
     """The earliest genuine and fraudulent rows, with their ``rank_in_class``.
 
-    With only two classes, a top-k of each needs no sort of the table.
+    With only two classes, a top-k of each needs no sort of the table. A first look at the times
+    alone lets the scan of whole rows skip all files and row groups that start later.
     """
     order = _earliest_first()
+    time = F.col("transaction_ts")
 
     def first(label: int, count: int) -> DataFrame:
-        return transactions.where(F.col("is_fraud") == label).orderBy(order).limit(count)
+        rows = transactions.where(F.col("is_fraud") == label)
+        earliest = rows.select(time).dropna().orderBy(time).limit(count)
+        found, last_time = earliest.agg(F.count("*"), F.max(time).cast("string")).first()
+        if found == count:
+            rows = rows.where(time <= last_time)
+        return rows.orderBy(order).limit(count)
 
     rank = F.row_number().over(Window.partitionBy("is_fraud").orderBy(order))
     return first(0, genuine).unionByName(first(1, fraudulent)).withColumn("rank_in_class", rank)

@@ -108,8 +108,8 @@ def _with_lanes(payments: DataFrame, probe_share: float) -> DataFrame:
 
     An instant that would fill several lanes gets a band to itself, cut further by ranges of ids.
     """
-    probe = payments.select(_time_of_day(), "transaction_id").dropna().sample(min(probe_share, 1.0), seed=0)
-    cuts = sorted(probe.collect())[::PROBES_PER_LANE]
+    probe = payments.dropna(subset="transaction_id").sample(min(probe_share, 1.0), seed=0)
+    cuts = sorted(probe.select(_time_of_day(), "transaction_id").collect())[::PROBES_PER_LANE]
     times = Counter(time for time, _ in cuts)
     crowded = [time for time, count in times.items() if count > 1]
     id_cuts = F.lit(sorted({first_id for time, first_id in cuts if times[time] > 1})).cast("array<string>")

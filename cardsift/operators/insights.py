@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import signals
 from cardsift.functions.clock import month_start
+from cardsift.functions.confidence import Z_95, wilson_lower_pct
 from cardsift.functions.exact import money, percent, ratio, rounded_percent, rounded_ratio, total
 from cardsift.operators.tallies import as_tallies, roll_up, roll_up_each
 
@@ -81,9 +82,7 @@ def top_merchants(transactions: DataFrame, top: int = 10, min_txns: int = MIN_SE
     return _top(merchants, order, top, "merchant_rank").select("merchant_rank", *merchants.columns)
 
 
-def merchants_above_chance(
-    transactions: DataFrame, min_txns: int = MIN_SEGMENT_TXNS, z: float = 1.96
-) -> DataFrame:
+def merchants_above_chance(transactions: DataFrame, min_txns: int = MIN_SEGMENT_TXNS, z: float = Z_95) -> DataFrame:
     """Merchants whose fraud rate exceeds the overall rate even at its Wilson lower bound.
 
     A plain ranking by rate mostly finds small merchants that were unlucky. Only validly labelled
@@ -91,19 +90,16 @@ def merchants_above_chance(
     """
     labelled = transactions.where(signals.is_labelled())
     overall = labelled.agg(percent(F.sum("is_fraud"), F.count("*"))).scalar()
-    n, frauds = F.col("txns").cast("double"), F.col("fraud_txns")
-    rate = frauds / n
-    margin = z * F.sqrt(rate * (1 - rate) / n + z * z / (4 * n * n))
-    lower_bound = (rate + z * z / (2 * n) - margin) / (1 + z * z / n)
+    txns, frauds = F.col("txns"), F.col("fraud_txns")
     return (
         roll_up(as_tallies(labelled.dropna(subset="merchant_id")), "merchant_id")
-        .where((F.col("txns") >= min_txns) & (frauds > 0))
+        .where((txns >= min_txns) & (frauds > 0))
         .select(
             "merchant_id",
-            "txns",
-            "fraud_txns",
-            percent(frauds, n).alias("fraud_pct"),
-            (100 * lower_bound).alias("lower_pct"),
+            txns,
+            frauds,
+            percent(frauds, txns).alias("fraud_pct"),
+            wilson_lower_pct(frauds, txns, z).alias("lower_pct"),
             overall.alias("overall_pct"),
         )
         .where(F.col("lower_pct") > F.col("overall_pct"))

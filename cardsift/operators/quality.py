@@ -1,11 +1,14 @@
-"""Checks that describe what is wrong with a transaction table without changing it."""
+"""Checks that describe what is wrong with a table without changing it."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
+from cardsift.schemas import CARD_PROFILE
 
 # The value domains of the data dictionary.
 STATES = ("MH", "KA", "DL", "TN", "TG", "GJ", "WB", "UP", "RJ", "KL")
@@ -25,6 +28,7 @@ CATEGORIES = (
     "Online Services",
 )
 AGE_RANGE = (18, 85)
+RISK_FLAGS = ("LOW", "MEDIUM", "HIGH")
 
 
 def _as_metrics(rows: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
@@ -94,6 +98,19 @@ def dictionary_rules() -> dict[str, Column]:
     }
 
 
+def profile_rules() -> dict[str, Column]:
+    """What a stored card profile should satisfy. Each condition is null where it cannot be checked."""
+    flag, frauds = F.col("risk_flag"), F.col("fraud_txns")
+    is_known = flag.isin(*RISK_FLAGS)
+    return {
+        "all_cells_written": reduce(and_, (F.col(name).isNotNull() for name in CARD_PROFILE.names)),
+        "known_flag": is_known,
+        "flag_matches_frauds": F.when(is_known & frauds.isNotNull(), flag == signals.risk_flag(frauds)),
+        "frauds_within_txns": frauds <= F.col("txns"),
+        "positive_average": F.col("avg_amount") > 0,
+    }
+
+
 def rule_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Per rule, in one pass: the rows on which it could be checked and those that break it."""
     verdicts = (

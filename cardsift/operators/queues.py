@@ -1,6 +1,6 @@
 """Review queues: the highest-scoring payments, which analysts have time to look at."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from cardsift.functions.exact import ceil_percent, floor_percent, percent, round
 from cardsift.operators.ordering import numbered
 from cardsift.operators.score_curve import FROM_TOP, IN_ALL, judged, score_curve
 from cardsift.operators.skew import broadcast_if_small
+from cardsift.operators.tallies import roll_up_each
 
 QUEUE_PERCENTS = (1, 5)
 RECALL_TARGETS = tuple(range(10, 101, 10))
@@ -75,6 +76,38 @@ def confusion_counts(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
     return cuts.select(*by, F.inline(F.array(*rows))).where(F.col("txns") > 0)
 
 
+def queue_overlap(scores: DataFrame, pct: int = 1) -> DataFrame:
+    """Transactions and frauds by the exact set of models that have them in their top ``pct`` percent.
+
+    ``flagged_by`` joins the names with a plus. A transaction counts once, and as a fraud if any
+    of its flagged rows says so. Rows without an id cannot be matched and are left out.
+    """
+    thresholds = broadcast_if_small(queue_cuts(scores, ["model"], [pct]).select("model", "threshold"))
+    flagged = judged(scores).dropna(subset="transaction_id").join(thresholds, "model").where("p >= threshold")
+    queued = flagged.groupBy("transaction_id").agg(
+        F.sort_array(F.collect_set("model")).alias("names"), F.max("is_fraud").alias("is_fraud")
+    )
+    return (
+        queued.groupBy(F.array_join("names", "+").alias("flagged_by"), F.size("names").alias("models"))
+        .agg(F.count("*").alias("txns"), F.count_if(signals.is_fraud()).alias("frauds"))
+        .withColumn("precision_pct", percent(F.col("frauds"), F.col("txns")))
+    )
+
+
+def queue_coverage(scores: DataFrame, dimensions: Mapping[str, Column], pct: int = 1) -> DataFrame:
+    """Per ``dimension`` and ``segment``: how much of its fraud the one overall top ``pct`` percent catches."""
+    cut = queue_cuts(scores, (), [pct]).select("threshold").first()
+    is_flagged = F.col("p") >= (cut.threshold if cut else None)
+    measures = {
+        "txns": F.lit(1),
+        "frauds": F.col("is_fraud"),
+        "flagged": signals.flag(is_flagged),
+        "caught_fraud": signals.flag(is_flagged & signals.is_fraud()),
+    }
+    segments = roll_up_each(judged(scores).withColumns(measures), dimensions, list(measures))
+    return segments.withColumn("recall_pct", percent(F.col("caught_fraud"), F.col("frauds")))
+
+
 def queues_for_recall(scores: DataFrame, by: Sequence[str], targets: Sequence[int] = RECALL_TARGETS) -> DataFrame:
     """The smallest queue that catches each ``target_pct`` of a group's frauds."""
     caught, flagged = F.col("caught_fraud"), F.col("flagged")

@@ -1,11 +1,12 @@
-"""How well scores rank fraud above genuine payments: the areas under the ROC and PR curves."""
+"""How good scores are: the areas under their ROC and PR curves, and their calibration."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.exact import ratio
+from cardsift.functions import signals
+from cardsift.functions.exact import percent, ratio
 from cardsift.operators.score_curve import accumulate, judged, score_curve, step_measures
 from cardsift.operators.skew import broadcast_if_small
 
@@ -56,9 +57,8 @@ def exact_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def with_best(aucs: DataFrame) -> DataFrame:
     """Mark the ``model`` with the highest ``auc_roc``, the lowest name on a tie, as ``is_best``."""
-    contenders = aucs.dropna(subset="auc_roc")
-    best = contenders.agg(F.min_by("model", F.struct(-F.col("auc_roc"), "model"))).scalar()
-    return aucs.withColumn("is_best", F.col("model").eqNullSafe(best))
+    place = F.row_number().over(Window.orderBy(F.desc_nulls_last("auc_roc"), "model"))
+    return aucs.withColumn("is_best", (place == 1) & F.col("auc_roc").isNotNull())
 
 
 def approximate_auc(
@@ -93,3 +93,20 @@ def approximate_auc(
     if doubtful.isEmpty():
         return certain
     return certain.unionByName(exact_auc(rows.join(doubtful, list(by), "left_semi"), by))
+
+
+def calibration(scores: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per group and equally wide ``score_band``: the predicted and the observed fraud rate, and the Brier score."""
+    band = F.least(F.floor(F.col("p") * bands), F.lit(bands - 1)).cast("int")
+    frauds = F.count_if(signals.is_fraud())
+    return (
+        judged(scores)
+        .groupBy(*by, band.alias("score_band"))
+        .agg(
+            F.count("*").alias("scored"),
+            frauds.alias("frauds"),
+            (100 * F.avg("p")).alias("predicted_pct"),
+            percent(frauds, F.count("*")).alias("fraud_pct"),
+            F.avg((F.col("p") - F.col("is_fraud")) ** 2).alias("brier_score"),
+        )
+    )

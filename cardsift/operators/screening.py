@@ -14,7 +14,7 @@ RESALE_CATEGORIES = ("Gift Cards", "Jewelry", "Electronics")
 HIGH_VALUE_AMOUNT = 5000
 
 
-def _row_rules() -> dict[str, Column]:
+def screening_rules() -> dict[str, Column]:
     """The rules that a transaction decides by itself."""
     return {
         "online_not_present": (F.col("channel") == "Online") & (F.col("card_present") == 0),
@@ -37,7 +37,7 @@ def _first_high_value(tallies: DataFrame) -> DataFrame:
 
 def backtest_rules(transactions: DataFrame) -> DataFrame:
     """What each rule, and all together, would have flagged and caught among labelled rows."""
-    row_rules = {name: signals.flag(rule) == 1 for name, rule in _row_rules().items()}
+    row_rules = {name: signals.flag(rule) == 1 for name, rule in screening_rules().items()}
     row_rules["any"] = reduce(or_, row_rules.values())
     tallies = as_tallies(transactions.where(signals.is_labelled())).withColumns(row_rules)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import profiles
+from cardsift.operators.compromise import merchant_exposure
 from cardsift.operators.linking import fraud_cases
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import publish
@@ -38,3 +39,8 @@ def card_risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_linked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather defrauded cards that share a merchant and a day, directly or by a chain, into cases."""
     return fraud_cases(read_table(spark, data_dir, "card_txns"))
+
+
+def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find merchants that may have leaked cards: their customers are often defrauded within a month."""
+    return merchant_exposure(read_table(spark, data_dir, "card_txns"))

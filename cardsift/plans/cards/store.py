@@ -31,6 +31,14 @@ class CardStore(KeyedStore):
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         super().__init__(spark, path, _STORED, buckets)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "CardStore":
+        """A store for reading. A mistyped path is an error here, not a store that knows no card."""
+        store = cls(spark, path)
+        if not store.table.exists:
+            raise FileNotFoundError(f"no card store at {path}")
+        return store
+
     def create_if_absent(self, initial: DataFrame) -> None:
         """Start the store from a table of profiles unless it exists already."""
         if not self.table.exists:
@@ -44,6 +52,16 @@ class CardStore(KeyedStore):
         """The cards that carry exactly this flag."""
         return self.read().where(F.col("risk_flag") == risk_flag)
 
+    def describe(self) -> DataFrame:
+        """One row: the number of cards, the cells of each, and the store's version, buckets and periods."""
+        return self.read().agg(
+            F.count("*").alias("cards"),
+            F.lit(list(profiles.CELLS)).alias("cells"),
+            F.lit(self.table.version).alias("version"),
+            F.lit(self.buckets).alias("buckets"),
+            F.lit(self.table.notes.get("periods", [])).cast("array<string>").alias("periods"),
+        )
+
     def bulk_load(self, lines: DataFrame, quarantine: str) -> None:
         """Replace or add whole profiles from CSV lines; a card's last sound line wins.
 

@@ -1,10 +1,11 @@
 """The month-partitioned transaction table that takes late labels and corrected rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
 from cardsift.functions import signals
+from cardsift.operators.corrections import correction_version, latest_corrections, restated_months
 from cardsift.operators.skew import busy_keys, lookup
 from cardsift.schemas import TRANSACTION, schema_of
 from cardsift.sources.scratch import materialize, output_folder, scratch_scope
@@ -12,13 +13,7 @@ from cardsift.sources.sinks import write_table
 from cardsift.sources.tables import read_table
 from cardsift.sources.versioned import VersionedTable, distinct_values
 
-_STORED = schema_of(
-    TRANSACTION, txn_month=IntegerType(), correction_id=LongType(), corrected_ts=TimestampNTZType()
-)
-
-
-def _version() -> Column:
-    return F.struct("corrected_ts", "correction_id")
+_STORED = schema_of(TRANSACTION, txn_month=IntegerType(), correction_id=LongType(), corrected_ts=TimestampNTZType())
 
 
 class CorrectableTable:
@@ -43,10 +38,9 @@ class CorrectableTable:
         Only months that lose or gain a row are rewritten, and they change in a single commit.
         Corrections without a transaction id go to ``quarantine``.
         """
-        has_id = F.col("transaction_id").isNotNull()
-        write_table(corrections.where(~has_id), quarantine)
+        write_table(corrections.where(F.col("transaction_id").isNull()), quarantine)
         with scratch_scope():
-            winners = materialize(self._newer_than_stored(corrections.where(has_id)))
+            winners = materialize(self._newer_than_stored(corrections))
             ids = winners.select("transaction_id")
             busy = busy_keys(self.table.read(), "transaction_id")
             outdated = lookup(self.table.read(), ids, "transaction_id", "left_semi", busy)
@@ -58,15 +52,12 @@ class CorrectableTable:
 
     def _newer_than_stored(self, corrections: DataFrame) -> DataFrame:
         """Each id's latest correction, unless the table has that one or a later one already."""
-        latest = (
-            corrections.groupBy("transaction_id")
-            .agg(F.max_by(F.struct(*corrections.columns), _version()).alias("row"))
-            .select("transaction_id", *(f"row.{name}" for name in corrections.drop("transaction_id").columns))
-        )
-        applied = self.table.read().dropna(subset="correction_id").select("transaction_id", _version().alias("applied"))
+        corrected = self.table.read().where(F.col("correction_id").isNotNull())
+        applied = corrected.select("transaction_id", correction_version().alias("applied"))
         return (
-            latest.join(applied, "transaction_id", "left")
-            .where(F.col("applied").isNull() | (_version() > F.col("applied")))
+            latest_corrections(corrections)
+            .join(applied, "transaction_id", "left")
+            .where(F.col("applied").isNull() | (correction_version() > F.col("applied")))
             .drop("applied")
             .withColumn("txn_month", signals.txn_month())
         )
@@ -79,3 +70,8 @@ def corrections_merge(spark: SparkSession, data_dir: str, out: str | None = None
     target.create_if_absent(read_table(spark, data_dir, "card_txns"))
     target.merge(read_table(spark, data_dir, "txn_corrections"), f"{out}/rejected_corrections")
     return target.read()
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without writing anything, how the corrections would restate each month's reported fraud."""
+    return restated_months(read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "txn_corrections"))

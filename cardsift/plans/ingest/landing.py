@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.plans.reports.analysis import Analysis, analyze
+from cardsift.session import concurrently
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import publish, write_csv
 from cardsift.sources.tables import table_path
 from cardsift.sources.zones import Zones
 
+PREVIEW_ROWS = 5
+
 
 def land(spark: SparkSession, source: str, base: str, overwrite: bool = False) -> DataFrame:
     """Land a delivery under ``base`` and verify it.
 
-    The source is a CSV file, a folder of them, or a Parquet table of their lines. The files of
-    all zones are listed with their sizes in ``listing``. The landed content is then read back and
-    measured per delivered file; that ``inventory`` is saved and returned.
+    The source is a CSV file, a folder of them, or a Parquet table of their lines. Three reports
+    are saved beside the zones: ``listing`` has the files of every zone with their sizes,
+    ``preview`` a few landed rows read back as text columns, and ``inventory``, which is also
+    returned, the bytes, rows and columns of each delivered file as measured in the raw zone.
     """
     zones = Zones(spark, base)
     zones.land(source, overwrite)
-    write_csv(zones.listing(), f"{base}/listing")
-    return publish(zones.inventory(), f"{base}/inventory")
+    inventory, _, _ = concurrently(
+        spark,
+        [
+            lambda: publish(zones.inventory(), f"{base}/inventory"),
+            lambda: write_csv(zones.listing(), f"{base}/listing"),
+            lambda: write_csv(zones.read_text_columns().limit(PREVIEW_ROWS), f"{base}/preview"),
+        ],
+    )
+    return inventory
 
 
 def analyze_landed(spark: SparkSession, base: str) -> Analysis:

@@ -1,8 +1,8 @@
-"""Data-quality reports on the transaction table, to be read before any analysis."""
+"""Data-quality reports on the inputs, to be read before any analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import quality
+from cardsift.operators import deliveries, quality
 from cardsift.sources.tables import read_table
 
 
@@ -19,3 +19,18 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each rule of the data dictionary."""
     return quality.rule_violations(read_table(spark, data_dir, "card_txns"), quality.dictionary_rules())
+
+
+def card_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count stored profiles that screening should not trust: incomplete, hand-edited or contradictory ones."""
+    return quality.rule_violations(read_table(spark, data_dir, "card_risk"), quality.profile_rules())
+
+
+def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each delivered file is new, and how much would be counted twice."""
+    return deliveries.repeats_per_file(read_table(spark, data_dir, "txn_lines"))
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day how many live payments came twice, late or with an impossible time."""
+    return deliveries.feed_health(read_table(spark, data_dir, "auth_events"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.cleaning import OPTIONAL_COLUMNS, earliest_per_id, gap_profile, is_usable
+from cardsift.session import cached
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import publish_table
@@ -17,13 +18,10 @@ def clean(transactions: DataFrame, out: str) -> DataFrame:
     records what was dropped, removed and filled, and with which values.
     """
     counts = transactions.agg(F.count("*").alias("read"), F.count_if(is_usable()).alias("usable")).first()
-    kept = earliest_per_id(transactions.where(is_usable())).persist()
-    try:
+    with cached(earliest_per_id(transactions.where(is_usable()))) as kept:
         profile = gap_profile(kept).first()
         fills = {name: profile[name].fill for name in OPTIONAL_COLUMNS}
         cleaned = publish_table(kept.fillna(fills), f"{out}/clean_transactions")
-    finally:
-        kept.unpersist()
 
     record = {
         "rows_read": counts.read,

@@ -13,7 +13,7 @@ from cardsift.operators.lines import data_lines, filled_lines, parse_lines
 from cardsift.operators.monitoring import split_stats
 from cardsift.operators.summaries import by_channel, by_hour
 from cardsift.operators.tallies import as_tallies, roll_up
-from cardsift.plans.reports.sql_suite import run_suite
+from cardsift.plans.reports.sql_suite import run_suite, standing_questions
 from cardsift.schemas import TRANSACTION
 from cardsift.session import concurrently
 from cardsift.sources import filesystem
@@ -23,6 +23,19 @@ from cardsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# What each check asserts.
+CHECKS = {
+    "V1": "the SQL total counts every row that was read",
+    "V2": "the rows of the categories add up to the total",
+    "V3": "the frauds of the categories add up to the total",
+    "V4": "the frauds of the channel summary add up to the total",
+    "V5": "the rows of the hour summary add up to the total",
+    "V6": "SQL and the channel summary agree on the frauds of every channel",
+    "V7": "the rows of the months add up to the total",
+    "V8": "every row is in the training or the test period",
+    "V9": "the recount and the channel summary agree on the frauds of every channel",
+}
+
 RECOUNT = "channel_recount"
 _COUNTS = "txns bigint, fraud_txns bigint"
 
@@ -114,8 +127,8 @@ def reconcile(transactions: DataFrame, results: str) -> DataFrame:
     failed = [row.check_id for row in checks.where("NOT ok").collect()]
     verdict = {"status": "failed" if failed else "passed", "failed_checks": failed}
     filesystem.write_json(spark, f"{results}/reconciliation.json", verdict)
-    if failed:
-        log.warning("results in %s do not reconcile: %s", results, ", ".join(failed))
+    for check in failed:
+        log.warning("results in %s fail check %s, that %s", results, check, CHECKS[check])
     return checks
 
 
@@ -127,7 +140,7 @@ def reconcile_results(spark: SparkSession, data_dir: str, out: str | None = None
     concurrently(
         spark,
         [
-            partial(run_suite, transactions, results, ["Q1", "Q2", "Q3", "Q6"]),
+            partial(run_suite, transactions, results, standing_questions(["Q1", "Q2", "Q3", "Q6"])),
             partial(write_csv, by_channel(tallies), f"{results}/channel_summary"),
             partial(write_csv, by_hour(tallies), f"{results}/hour_summary"),
             partial(write_csv, split_stats(transactions), f"{results}/time_split_stats"),

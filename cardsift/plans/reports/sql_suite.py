@@ -1,8 +1,9 @@
 """The analysts' standing questions, kept as Spark SQL in the ``questions`` folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,25 +34,41 @@ _MEASURES = {
 }
 
 
-def question_sql(name: str) -> str:
-    """The statement of a named question."""
-    return files(__package__).joinpath("questions", f"{QUESTIONS[name]}.sql").read_text(encoding="utf-8")
+def standing_questions(names: Iterable[str] = QUESTIONS) -> dict[str, str]:
+    """The statement of each named question."""
+    folder = files(__package__) / "questions"
+    return {name: (folder / f"{QUESTIONS[name]}.sql").read_text(encoding="utf-8") for name in names}
 
 
-def run_suite(transactions: DataFrame, out: str, names: Iterable[str] = QUESTIONS) -> dict[str, DataFrame]:
-    """Expose the rows to SQL as ``transactions`` and publish each answer as CSV under its name."""
+def questions_in(folder: str) -> dict[str, str]:
+    """An analyst's own questions: one statement per ``.sql`` file of a local folder, named after the file."""
+    statements = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("*.sql"))}
+    if not statements:
+        raise FileNotFoundError(f"no .sql files in {folder}")
+    return statements
+
+
+def run_suite(transactions: DataFrame, out: str, statements: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Expose the rows to SQL as ``transactions`` and publish each statement's answer as CSV under its name."""
     spark = transactions.sparkSession
     transactions.createOrReplaceTempView(TABLE_NAME)
-    writes = {name: partial(publish, spark.sql(question_sql(name)), f"{out}/{name}") for name in names}
+    writes = {name: partial(publish, spark.sql(sql), f"{out}/{name}") for name, sql in statements.items()}
     return dict(zip(writes, concurrently(spark, writes.values())))
 
 
-def answer_questions(spark: SparkSession, source: str, out: str, source_format: str | None = None) -> DataFrame:
-    """Run the whole suite on a CSV source or table. CSV is parsed once, not once per question."""
+def run_suite_on(
+    spark: SparkSession, source: str, out: str, statements: Mapping[str, str], source_format: str | None = None
+) -> dict[str, DataFrame]:
+    """``run_suite`` on a CSV source or table. CSV is parsed once, not once per question."""
     source_format = source_format or source_format_of(source)
     transactions = read_transactions(spark, source, source_format)
     with scratch_scope():
-        return in_one_table(run_suite(materialize(transactions) if source_format == "csv" else transactions, out))
+        return run_suite(materialize(transactions) if source_format == "csv" else transactions, out, statements)
+
+
+def answer_questions(spark: SparkSession, source: str, out: str, source_format: str | None = None) -> DataFrame:
+    """Publish the answers to the eight standing questions for a source, and return them in one table."""
+    return in_one_table(run_suite_on(spark, source, out, standing_questions(), source_format))
 
 
 def in_one_table(answers: dict[str, DataFrame]) -> DataFrame:
@@ -75,4 +92,5 @@ def in_one_table(answers: dict[str, DataFrame]) -> DataFrame:
 
 def sql_suite_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Answer all eight questions, publish one CSV for each and return them in one table."""
-    return in_one_table(run_suite(read_table(spark, data_dir, "card_txns"), output_folder(spark, out)))
+    transactions = read_table(spark, data_dir, "card_txns")
+    return in_one_table(run_suite(transactions, output_folder(spark, out), standing_questions()))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.functions import signals
 from cardsift.functions.clock import month_start
 from cardsift.operators import queues, ranking
+from cardsift.session import cached
 from cardsift.sources.scratch import output_folder, scratch_scope
 from cardsift.sources.sinks import gathered, publish_table
 from cardsift.sources.tables import read_table
@@ -25,6 +26,11 @@ def approx_monthly_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.approximate_auc(monthly, [*BY_MODEL, "month_start"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each model's scores can be read as probabilities; class weights tend to inflate them."""
+    return ranking.calibration(read_table(spark, data_dir, "score_log"), BY_MODEL)
+
+
 def review_queue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what reviewing each model's top 1% and top 5% catches, in frauds and in money."""
     return queues.queue_metrics(queues.queue_cuts(read_table(spark, data_dir, "score_log"), BY_MODEL))
@@ -46,6 +52,11 @@ def queue_size_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.queues_for_recall(read_table(spark, data_dir, "score_log"), BY_MODEL)
 
 
+def model_queue_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the models' 1% queues agree, and which frauds only one of them finds."""
+    return queues.queue_overlap(read_table(spark, data_dir, "score_log"))
+
+
 def publish_daily_queues(scores: DataFrame, path: str, pct: int = 1) -> DataFrame:
     """Write each model's top transactions of each day, replacing only the dates in ``scores``.
 
@@ -57,16 +68,12 @@ def publish_daily_queues(scores: DataFrame, path: str, pct: int = 1) -> DataFram
         .withColumn("txn_date", signals.txn_date())
         .groupBy(*day, "transaction_id")
         .agg(F.max("p").alias("p"))
-        .persist()
     )
-    try:
-        with scratch_scope():
-            work_lists = queues.top_percent(candidates, day, pct).select(
-                *day, "queue_rank", "transaction_id", "p", F.col("candidates").alias("day_txns")
-            )
-            return publish_table(gathered(work_lists, "txn_date"), path, "txn_date", keep_others=True)
-    finally:
-        candidates.unpersist()
+    with cached(candidates), scratch_scope():
+        work_lists = queues.top_percent(candidates, day, pct).select(
+            *day, "queue_rank", "transaction_id", "p", F.col("candidates").alias("day_txns")
+        )
+        return publish_table(gathered(work_lists, "txn_date"), path, "txn_date", keep_others=True)
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,18 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.rule_score import rule_score
+from cardsift.functions.rule_score import rule_reasons, rule_score
 from cardsift.models.features import held_out_rows
 from cardsift.operators.queues import queue_cuts, queue_metrics
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
 
+REASONS_SHOWN = 3
+
 
 def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction the scorecard's fraud probability."""
     return read_table(spark, data_dir, "card_txns").select("transaction_id", rule_score().alias("risk_score"))
 
 
+def rule_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell analysts why a transaction scored as it did: its three strongest reasons and what each adds."""
+    explained = read_table(spark, data_dir, "card_txns").select("transaction_id", rule_reasons().alias("reasons"))
+    shown = (
+        F.get("reasons", place)[field].alias(f"{field}_{place + 1}")
+        for place in range(REASONS_SHOWN)
+        for field in ("reason", "log_odds")
+    )
+    return explained.select("transaction_id", *shown)
+
+
 def rule_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the scorecard's review queues on the test period: the mark for trained models to beat.
 

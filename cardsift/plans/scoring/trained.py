@@ -9,18 +9,12 @@ from cardsift.functions import signals
 from cardsift.models.evaluation import auc_and_top_recall
 from cardsift.models.explain import LEADING_FEATURES, logistic_objective, ranked_features
 from cardsift.models.features import held_out_rows, training_rows
-from cardsift.models.training import (
-    BOOSTED,
-    FOREST,
-    LOGISTIC,
-    FraudModel,
-    score_with_each,
-    train_model,
-    train_models,
-)
+from cardsift.models.fitted import load_model, score_with_each
+from cardsift.models.training import BOOSTED, FOREST, LOGISTIC, train_model, train_models
 from cardsift.operators.history import with_card_history
-from cardsift.operators.queues import top_percent
+from cardsift.operators.queues import queue_coverage, top_percent
 from cardsift.operators.ranking import exact_auc
+from cardsift.operators.screening import screening_rules
 from cardsift.schemas import HISTORY_COLUMNS
 from cardsift.session import concurrently, local_frame
 from cardsift.sources.scratch import materialize, output_folder
@@ -60,7 +54,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the regression's coefficients by size, with its intercept and the objective it reached."""
     training = training_rows(read_table(spark, data_dir, "card_txns"))
     model = train_model(training, LOGISTIC)
-    fit = (model.classifier.intercept, logistic_objective(model, training))
+    fit = (model.intercept, logistic_objective(model, training))
     rows = [(name, value, rank, *fit) for rank, (name, value) in enumerate(ranked_features(model), 1)]
     columns = "feature string, coefficient double, feature_rank int, intercept double, objective double"
     return local_frame(spark, rows, columns)
@@ -99,6 +93,19 @@ def best_model_selection(spark: SparkSession, data_dir: str, out: str | None = N
     return select_best_model(read_table(spark, data_dir, "card_txns"), f"{output_folder(spark, out)}/best_model")
 
 
+def review_queue_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which kinds of fraud the regression's 1% queue misses, and so where screening rules must help.
+
+    The test period is divided by category, channel and amount band, and by whether each rule applies.
+    """
+    transactions = read_table(spark, data_dir, "card_txns")
+    scored = train_model(training_rows(transactions), LOGISTIC).score(held_out_rows(transactions))
+    kinds = {name: signals.dimension(scored, name) for name in ("merchant_category", "channel", "amount_band")}
+    kinds |= {name: signals.flag(rule) for name, rule in screening_rules().items()}
+    scores = materialize(scored.withColumns(kinds).select(*kinds, "p", "is_fraud", "amount"))
+    return queue_coverage(scores, {name: F.col(name) for name in kinds})
+
+
 def replay_retraining(transactions: DataFrame) -> DataFrame:
     """For each month of the test period, fit a regression on all earlier months and judge it there."""
     spark = transactions.sparkSession
@@ -138,7 +145,7 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_feed(feed: DataFrame, model_path: str, path: str) -> DataFrame:
     """Derive the history that the feed lacks, score each payment with a saved model, and write that."""
-    scored = FraudModel.load(feed.sparkSession, model_path).score(with_card_history(feed))
+    scored = load_model(feed.sparkSession, model_path).score(with_card_history(feed))
     return publish_table(scored.select("transaction_id", *HISTORY_COLUMNS, "p"), path)
 
 

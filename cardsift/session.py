@@ -1,7 +1,8 @@
 """Getting a Spark session and keeping it busy."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,8 +14,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Recording the Python line behind every column expression takes longer than building the plans.
-SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes of its own, so all can share one class loader and its generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def get_session(app_name: str = "cardsift") -> SparkSession:
@@ -33,6 +39,16 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in running]
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a DataFrame for the length of a block. Its lineage stays, so a lost part is recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame whose size Spark knows and whose scan needs no Python worker."""
     if isinstance(schema, str):

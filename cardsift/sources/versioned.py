@@ -11,17 +11,20 @@ which folder holds each partition. Until that document exists, readers see the e
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from cardsift.schemas import schema_of
-from cardsift.session import local_frame
+from cardsift.session import cached, local_frame
 from cardsift.sources import filesystem
 
 # A reader may lag this many versions behind a running writer before its files are released.
 KEPT_VERSIONS = 20
+# One task merges and sorts a bucket of a keyed store, so the store adds buckets beyond this size.
+MAX_BUCKET_ROWS = 4_000_000
 
 
 def partition_folder(column: str, value: object) -> str:
@@ -134,13 +137,18 @@ class KeyedStore:
 
     Keys are hashed into bucket partitions and sorted inside the files. Reading one key opens one
     bucket and skips to the key by Parquet's statistics; an upsert rewrites only the buckets of
-    the changed keys. The first write sets the number of buckets, by default one per core.
+    the changed keys. A store starts with ``buckets``, by default one per core, and adds more as it grows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int | None = None):
         self.key = schema.names[0]
         self.table = VersionedTable(spark, path, schema_of(schema, bucket=IntegerType()), "bucket", [self.key])
-        self.buckets = self.table.notes.get("buckets", buckets or spark.sparkContext.defaultParallelism)
+        self._first_buckets = buckets or spark.sparkContext.defaultParallelism
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets that the keys are spread over."""
+        return self.table.notes.get("buckets", self._first_buckets)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -148,30 +156,36 @@ class KeyedStore:
 
     def get(self, key: str) -> DataFrame:
         """The row of one key, if there is one. The other buckets are not even listed."""
-        bucket = local_frame(self.table.spark, [[key]], "key string").select(self._bucket("key")).first()[0]
+        wanted = local_frame(self.table.spark, [[key]], f"{self.key} string")
+        bucket = wanted.select(self._bucket(self.buckets)).first()[0]
         return self.table.read([bucket]).where(F.col(self.key) == key).drop("bucket")
 
     def overwrite(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Commit ``rows`` as the whole store, in a new number of buckets if it has outgrown the old."""
-        self.buckets = buckets or self.buckets
-        self._replace(self._by_bucket(rows), None)
+        """Commit ``rows`` as the whole store, in as many buckets as are asked for or else needed."""
+        buckets = buckets or self._buckets_for(rows.count())
+        self._replace(self._by_bucket(rows, buckets), buckets)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
         """Commit ``merge(stored, changes)`` for the buckets in which ``changes``, one row per key, has keys."""
-        changes = self._by_bucket(changes).persist()
-        try:
-            touched = distinct_values(changes, self._bucket(self.key))
-            stored = self._by_bucket(self.table.read(touched).drop("bucket"))
-            self._replace(merge(stored, changes), touched, **notes)
-        finally:
-            changes.unpersist()
-
-    def _bucket(self, key: str) -> Column:
-        return F.pmod(F.hash(key), F.lit(self.buckets))
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        with cached(changes):
+            changed_keys = dict(changes.groupBy(self._bucket(self.buckets)).count().collect())
+            rows_in_touched = self.table.read(changed_keys).count() + sum(changed_keys.values())
+            buckets = self._buckets_for(rows_in_touched * self.buckets / max(len(changed_keys), 1))
+            touched = list(changed_keys) if buckets == self.buckets else None
+            stored = self.table.read(touched).drop("bucket")
+            merged = merge(self._by_bucket(stored, buckets), self._by_bucket(changes, buckets))
+            self._replace(merged, buckets, touched, **notes)
+
+    def _buckets_for(self, rows: float) -> int:
+        """The present number of buckets while they can hold the rows, or else enough to be half full."""
+        return self.buckets if rows <= self.buckets * MAX_BUCKET_ROWS else ceil(2 * rows / MAX_BUCKET_ROWS)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(buckets))
+
+    def _by_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
         """One bucket per task. Spark shuffles by the same hash, so merging by key needs no other shuffle."""
-        return rows.repartition(self.buckets, self.key)
+        return rows.repartition(buckets, self.key)
 
-    def _replace(self, rows: DataFrame, buckets: list[int] | None, **notes) -> None:
-        self.table.replace(rows.withColumn("bucket", self._bucket(self.key)), buckets, buckets=self.buckets, **notes)
+    def _replace(self, rows: DataFrame, buckets: int, touched: list[int] | None = None, **notes) -> None:
+        self.table.replace(rows.withColumn("bucket", self._bucket(buckets)), touched, buckets=buckets, **notes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructType
 
 from cardsift.functions import signals
-from cardsift.functions.clock import seconds_between
+from cardsift.operators.deliveries import delay_seconds, timeliness
 from cardsift.operators.skew import lookup
 from cardsift.schemas import CARD_PROFILE, PAYMENT_EVENT, schema_of
 from cardsift.sources.scratch import output_folder
@@ -15,8 +15,6 @@ from cardsift.sources.tables import read_table
 from cardsift.sources.versioned import distinct_values
 from cardsift.streaming.job import BatchLog, BatchwiseJob, payment_feed
 
-LATE_AFTER_SECONDS = 3600
-
 
 class EventJob(BatchwiseJob):
     """A job on the payment feed that logs each payment once, by the day it was made.
@@ -67,14 +65,9 @@ class EventLanding(EventJob):
     added = schema_of(delay_seconds=DoubleType(), timeliness=StringType())
 
     def enrich(self, payments: DataFrame) -> DataFrame:
-        delay = seconds_between(F.col("transaction_ts"), F.col("received_ts")).cast("double")
-        timeliness = (
-            F.when(delay.isNull(), "no_time")
-            .when(delay < 0, "early")
-            .when(delay > LATE_AFTER_SECONDS, "late")
-            .otherwise("on_time")
+        return payments.withColumn("delay_seconds", delay_seconds()).withColumn(
+            "timeliness", timeliness(F.col("delay_seconds"))
         )
-        return payments.withColumns({"delay_seconds": delay, "timeliness": timeliness})
 
     def result(self) -> DataFrame:
         return self.log.read().select("transaction_id", "card_id", "transaction_ts", "amount", *self.added.names)

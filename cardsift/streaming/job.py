@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import LongType, StructType
 
 from cardsift.schemas import PAYMENT_EVENT, schema_of
-from cardsift.session import local_frame
+from cardsift.session import cached, local_frame
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import scratch_scope
 from cardsift.sources.sinks import gathered, write_table
@@ -88,12 +88,8 @@ class BatchwiseJob(StreamJob):
         return self.prepare(stream).writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            with scratch_scope():
-                self.process(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with cached(batch), scratch_scope():
+            self.process(batch, batch_id)
 
 
 class BatchLog:

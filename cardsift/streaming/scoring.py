@@ -6,7 +6,8 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType
 
 from cardsift.functions import signals
 from cardsift.models.features import training_rows
-from cardsift.models.training import LOGISTIC, FraudModel, train_model
+from cardsift.models.fitted import load_model
+from cardsift.models.training import LOGISTIC, train_model
 from cardsift.operators.queues import SKETCH_ACCURACY
 from cardsift.operators.skew import lookup
 from cardsift.schemas import TRANSACTION, schema_of
@@ -27,12 +28,23 @@ _SCORED = schema_of(
 )
 
 
+def is_released(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a complete release: a model and its review threshold."""
+    return filesystem.exists(spark, f"{path}/{_THRESHOLD_FILE}")
+
+
 def release_model(training: DataFrame, path: str, name: str = LOGISTIC) -> None:
-    """Train and save a model, and last of all the score that its top 1% of training rows reach."""
+    """Train and save a model, and last of all the score that its top 1% of training rows reach.
+
+    A release is never replaced, so a stream that resumes from it scores exactly as before.
+    """
+    spark = training.sparkSession
+    if is_released(spark, path):
+        raise FileExistsError(f"a model has been released at {path} already")
     model = train_model(training, name)
     threshold = model.score(training).agg(F.percentile_approx("p", REVIEW_QUANTILE, SKETCH_ACCURACY)).first()[0]
-    model.save(training.sparkSession, path)
-    filesystem.write_json(training.sparkSession, f"{path}/{_THRESHOLD_FILE}", {"threshold": threshold})
+    model.save(spark, path)
+    filesystem.commit_json(spark, f"{path}/{_THRESHOLD_FILE}", {"threshold": threshold})
 
 
 class ModelScoring(BatchwiseJob):
@@ -40,7 +52,9 @@ class ModelScoring(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, out: str, model_path: str, profiles: DataFrame):
         super().__init__(spark, out)
-        self.model = FraudModel.load(spark, model_path)
+        if not is_released(spark, model_path):
+            raise FileNotFoundError(f"no model has been released at {model_path}")
+        self.model = load_model(spark, model_path)
         self.threshold = filesystem.read_json(spark, f"{model_path}/{_THRESHOLD_FILE}")["threshold"]
         self.flags = profiles.select("card_id", "risk_flag")
         self.scores = BatchLog(spark, f"{out}/scores", _SCORED)
@@ -60,7 +74,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out: str | None = N
     """Release the regression, unless an earlier run has, and score the test period as it streams in."""
     out = f"{output_folder(spark, out)}/model_scoring"
     model_path = f"{out}/model"
-    if not filesystem.exists(spark, f"{model_path}/{_THRESHOLD_FILE}"):
+    if not is_released(spark, model_path):
         release_model(training_rows(read_table(spark, data_dir, "card_txns")), model_path)
     transactions = parquet_stream(spark, table_path(data_dir, "card_txns"), TRANSACTION)
     job = ModelScoring(spark, out, model_path, read_table(spark, data_dir, "card_risk"))

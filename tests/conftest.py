@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardsift.session import SESSION_SETTINGS
+from cardsift.sources.tables import TABLE_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -48,3 +49,14 @@ def awkward():
 @pytest.fixture(scope="session")
 def awkward_dir(awkward, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def tables(request):
+    """Each data folder in turn: realistic tables, awkward ones and empty ones."""
+    return request.getfixturevalue(request.param)

@@ -85,6 +85,11 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
 def write_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
     """Write text files, given by their lines, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -9,7 +9,7 @@ from cardsift.jobs import JOBS
 from cardsift.plans.cards.risk import card_risk_profile
 from cardsift.plans.cards.store import CardStore, card_store_reads
 from cardsift.schemas import CARD_PROFILE
-from cardsift.sources import filesystem
+from cardsift.sources import filesystem, versioned
 from cardsift.sources.delimited import read_lines
 from tests.support import (
     PROFILE_HEADER,
@@ -79,6 +79,15 @@ def test_a_store_can_move_to_more_buckets(store):
     assert_same_rows(profiles(reopened(store).get("C7")), [CARDS[7]])
 
 
+def test_a_store_adds_buckets_when_they_fill_up(spark, store, quarantine, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_BUCKET_ROWS", 5)
+    store.apply_puts(puts(spark, (1, "profile:txns", "9")), quarantine)
+    grown = reopened(store)
+    assert grown.buckets > 4
+    assert_same_rows(profiles(grown.read()), [CARDS[0], ("C1", 9, *CARDS[1][2:]), *CARDS[2:]])
+    assert_same_rows(profiles(grown.get("C7")), [CARDS[7]])
+
+
 def test_an_older_put_loses_even_if_it_comes_in_a_later_call(spark, store, quarantine):
     store.apply_puts(puts(spark, (5, "profile:txns", "9")), quarantine)
     reopened(store).apply_puts(puts(spark, (4, "profile:txns", "8"), (3, "profile:risk_flag", "HIGH")), quarantine)

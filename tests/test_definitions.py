@@ -4,24 +4,13 @@ import pytest
 
 from cardsift.definitions import sql_definition
 from cardsift.jobs import JOBS
-from cardsift.sources.tables import TABLE_SCHEMAS
-from tests.support import assert_matches_sql, plan_of, side_by_side, write_tables
+from tests.support import assert_matches_sql, plan_of, side_by_side
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 REFUSE_EMPTY_INPUT = ["land_and_analyze"]
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
-
-
-@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def runs(request, spark, tables):
     def run(name):

@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from cardsift.definitions import sql_definition
 from cardsift.jobs import JOBS
+from cardsift.models.features import training_rows
+from cardsift.schemas import TRANSACTION
 from cardsift.sources.tables import read_table
-from cardsift.streaming import alerts, events, files, totals
+from cardsift.streaming import alerts, events, files, scoring, totals
 from cardsift.streaming.job import parquet_stream
 from tests.support import (
     HEADER,
@@ -77,6 +79,24 @@ def test_an_interrupted_stream_ends_with_the_batch_result(interrupted_runs, awkw
     assert_matches_sql(interrupted_runs[name].result(), sql_definition(JOBS[name]), awkward_dir)
 
 
+def test_an_interrupted_scoring_stream_scores_each_row_once(spark, awkward, awkward_dir, tmp_path):
+    transactions, model_path = read_table(spark, awkward_dir, "card_txns"), str(tmp_path / "model")
+    scoring.release_model(training_rows(transactions), model_path)
+
+    def restarted():
+        return scoring.ModelScoring(spark, str(tmp_path / "out"), model_path, read_table(spark, awkward_dir, "card_risk"))
+
+    def feed(part):
+        write_rows(tmp_path / "inbox" / f"{part}.parquet", "card_txns", awkward["card_txns"][part::2])
+        return parquet_stream(spark, str(tmp_path / "inbox"), TRANSACTION)
+
+    with pytest.raises(StreamingQueryException, match=Stop.__name__):
+        stopping_before_the_checkpoint(restarted()).catch_up(feed(0))
+    job = restarted()
+    streamed, in_batch = job.catch_up(feed(1)), job.model.score(transactions)
+    assert_same_rows(streamed.select("transaction_id", "p"), in_batch.select("transaction_id", "p"))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Send payments made so many minutes after midnight, and return what a restarted job then holds."""
