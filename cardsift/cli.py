@@ -1,4 +1,7 @@
-"""Card-fraud analytics on Apache Spark. Paths may be local or on any file system Spark can reach."""
+"""Card-fraud analytics on Apache Spark. Paths may be local or on any file system Spark can reach.
+
+A command never replaces a folder that is named as an argument, only its own outputs inside it.
+"""
 
 import logging
 import sys
@@ -54,8 +57,8 @@ def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sample(spark: SparkSession, args: Namespace) -> None:
-    """Write invented transactions as header CSV."""
-    write_csv(sample_transactions(spark, args.rows, args.seed), args.out)
+    """Write invented transactions as header CSV into OUT/transactions."""
+    write_csv(sample_transactions(spark, args.rows, args.seed), f"{args.out}/transactions")
 
 
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,17 +104,17 @@ def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Split delivered CSV files into a typed table and a quarantine."""
+    """Split delivered CSV files into a typed table and a quarantine under OUT/validated."""
     return ingest_lines(read_lines(spark, args.delivery), args.out).groupBy("reject_reason").count()
 
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a table without unusable rows, duplicate ids or gaps."""
+    """Write OUT/clean_transactions, a table without unusable rows, duplicate ids or gaps."""
     return clean(_transactions(spark, args), args.out)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export transactions as CSV in one overall time order."""
+    """Export transactions as CSV in one overall time order into OUT/export."""
     export_in_time_order(_transactions(spark, args), args.out)
 
 
@@ -124,7 +127,7 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Turn a Parquet payment feed into a transaction table by deriving its history columns."""
+    """Derive the history columns of a Parquet payment feed and write it as OUT/feed_transactions."""
     return backfill_history(spark.read.schema(PAYMENT_EVENT).parquet(args.feed), args.out)
 
 
@@ -162,7 +165,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score a Parquet payment feed with a saved model."""
+    """Score a Parquet payment feed with a saved model into OUT/event_scores."""
     return score_feed(spark.read.schema(PAYMENT_EVENT).parquet(args.feed), args.model, args.out)
 
 

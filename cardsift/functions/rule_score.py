@@ -73,9 +73,13 @@ def rule_score() -> Column:
 
 
 def rule_reasons() -> Column:
-    """The parts of the scorecard that raise a row's score, as ``(reason, log_odds)``: strongest first, ties by name."""
-    parts = (
-        F.struct((-added).alias("order"), F.lit(name).alias("reason"), added.alias("log_odds"))
-        for name, added in rule_contributions().items()
-    )
-    return F.sort_array(F.filter(F.array(*parts), lambda part: part["log_odds"] > 0))
+    """The scorecard's parts as ``(reason, log_odds)``, strongest first and ties by name.
+
+    Both fields are null for a part that does not raise the row's score.
+    """
+
+    def part(name: str, added: Column) -> Column:
+        reason, log_odds = F.when(added > 0, name), F.when(added > 0, added)
+        return F.struct((-added).alias("order"), reason.alias("reason"), log_odds.alias("log_odds"))
+
+    return F.sort_array(F.array(*(part(name, added) for name, added in rule_contributions().items())))

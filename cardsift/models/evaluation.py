@@ -1,51 +1,46 @@
 """Judging trained models on rows that they have not seen."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.exact import percent
 from cardsift.models.explain import LEADING_FEATURES, ranked_features
-from cardsift.models.fitted import FraudModel, score_with_each
+from cardsift.models.fitted import FraudModel
 from cardsift.operators.queues import confusion_counts, queue_cuts, queue_metrics
 from cardsift.operators.ranking import exact_auc
-from cardsift.session import concurrently
+from cardsift.session import concurrently, local_frame
 from cardsift.sources.scratch import materialize
 
 
-def evaluate_models(models: Sequence[FraudModel], held_out: DataFrame) -> list[dict]:
-    """Per model: both AUCs, each review queue with its confusion counts, and the leading features.
-
-    The rows are scored once for all models, and every figure is exact.
-    """
-    scores = materialize(score_with_each(models, held_out, "is_fraud", "amount"))
-    aucs, cuts = concurrently(
-        held_out.sparkSession,
-        [lambda: exact_auc(scores, ["model"]).collect(), lambda: materialize(queue_cuts(scores, ["model"]))],
-    )
-    reports = {
-        model.name: {
-            "model": model.name,
-            "scored": 0,
-            "frauds": 0,
-            "auc_roc": None,
-            "auc_pr": None,
-            "queues": {},
-            "leading_features": dict(ranked_features(model)[:LEADING_FEATURES]),
-            "fit_seconds": round(model.fit_seconds, 2),
-        }
-        for model in models
-    }
-    for row in aucs:
-        reports[row.model].update(row.asDict())
-    for row in queue_metrics(cuts).orderBy("queue_pct").collect():
-        queue = row.asDict() | {"confusion": {}}
-        reports[queue.pop("model")]["queues"][f"top{queue.pop('queue_pct')}pct"] = queue
-    for cell in confusion_counts(cuts, ["model", "queue_pct"]).collect():
-        confusion = reports[cell.model]["queues"][f"top{cell.queue_pct}pct"]["confusion"]
-        confusion[f"actual{cell.actual}_predicted{cell.predicted}"] = cell.txns
-    return list(reports.values())
+def held_out_scores(model: FraudModel, held_out: DataFrame, *keep: str) -> DataFrame:
+    """``(model, p, is_fraud, amount, *keep)``, written once for the several passes that judging them takes."""
+    return materialize(model.score(held_out).select(F.lit(model.name).alias("model"), "p", "is_fraud", "amount", *keep))
+
+
+def ranking_quality(scores: DataFrame) -> dict:
+    """``scored``, ``frauds``, ``auc_roc`` and ``auc_pr`` of one model's ``held_out_scores``."""
+    found = exact_auc(scores, ["model"]).drop("model").collect()
+    return found[0].asDict() if found else {"scored": 0, "frauds": 0, "auc_roc": None, "auc_pr": None}
+
+
+def evaluate_model(model: FraudModel, held_out: DataFrame) -> dict:
+    """Both AUCs, each review queue with its confusion counts, and the leading features. All are exact."""
+    scores = held_out_scores(model, held_out)
+    quality, queues = concurrently(scores.sparkSession, [partial(ranking_quality, scores), partial(_queues, scores)])
+    leading = dict(ranked_features(model)[:LEADING_FEATURES])
+    return {"model": model.name, **quality, "queues": queues, "leading_features": leading}
+
+
+def _queues(scores: DataFrame) -> dict[str, dict]:
+    cuts = queue_cuts(scores, ["model"]).drop("model")
+    cuts = local_frame(scores.sparkSession, cuts.collect(), cuts.schema)
+    queues = {row.queue_pct: row.asDict() | {"confusion": {}} for row in sorted(queue_metrics(cuts).collect())}
+    for cell in confusion_counts(cuts, ["queue_pct"]).collect():
+        queues[cell.queue_pct]["confusion"][f"actual{cell.actual}_predicted{cell.predicted}"] = cell.txns
+    return {f"top{pct}pct": queue for pct, queue in queues.items()}
 
 
 def auc_and_top_recall(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Fitted fraud models: applying them to transactions, saving them and loading them again."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -23,7 +22,6 @@ class FraudModel(ABC):
 
     name: str
     encoding: FeatureEncoding
-    fit_seconds: float
 
     @property
     @abstractmethod
@@ -31,8 +29,8 @@ class FraudModel(ABC):
         """How much each slot of the feature vector counts: its coefficient or its importance."""
 
     @abstractmethod
-    def score(self, transactions: DataFrame, name: str = "p") -> DataFrame:
-        """Add the fraud probability, which is never null, as column ``name``."""
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add the fraud probability ``p``, which is never null."""
 
     @abstractmethod
     def _save_parameters(self, path: str) -> dict:
@@ -40,7 +38,7 @@ class FraudModel(ABC):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder. Its description is written last, so it never names missing parts."""
-        description = {"name": self.name, "encoding": asdict(self.encoding), "fit_seconds": self.fit_seconds}
+        description = {"name": self.name, "encoding": asdict(self.encoding)}
         filesystem.write_json(spark, f"{path}/{_DESCRIPTION_FILE}", description | self._save_parameters(path))
 
 
@@ -59,8 +57,8 @@ class RegressionModel(FraudModel):
         """The log-odds of fraud for each of the rows."""
         return self.intercept + self.encoding.dot(transactions, self.coefficients)
 
-    def score(self, transactions: DataFrame, name: str = "p") -> DataFrame:
-        return transactions.withColumn(name, 1 / (1 + F.exp(-self.log_odds(transactions))))
+    def score(self, transactions: DataFrame) -> DataFrame:
+        return transactions.withColumn("p", 1 / (1 + F.exp(-self.log_odds(transactions))))
 
     def _save_parameters(self, path: str) -> dict:
         return {"intercept": self.intercept, "coefficients": self.coefficients}
@@ -68,7 +66,7 @@ class RegressionModel(FraudModel):
 
 @dataclass(frozen=True)
 class TreeModel(FraudModel):
-    """A random forest or boosted trees. Rows that have their ``features`` already are not encoded again."""
+    """A random forest or boosted trees, applied and stored by MLlib."""
 
     classifier: ProbabilisticClassificationModel
 
@@ -76,10 +74,9 @@ class TreeModel(FraudModel):
     def slot_weights(self) -> list[float]:
         return self.classifier.featureImportances.toArray().tolist()
 
-    def score(self, transactions: DataFrame, name: str = "p") -> DataFrame:
-        encoded = transactions if "features" in transactions.columns else self.encoding.encode(transactions)
-        probability = vector_to_array("probability")[1].alias(name)
-        return self.classifier.transform(encoded).select(*transactions.columns, probability)
+    def score(self, transactions: DataFrame) -> DataFrame:
+        probability = vector_to_array("probability")[1].alias("p")
+        return self.classifier.transform(self.encoding.encode(transactions)).select(*transactions.columns, probability)
 
     def _save_parameters(self, path: str) -> dict:
         folder = f"trees-{uuid4().hex}"
@@ -97,11 +94,3 @@ def load_model(spark: SparkSession, path: str) -> FraudModel:
         return RegressionModel(**saved)
     (classifier,) = PipelineModel.load(f"{path}/{saved.pop('trees')}").stages
     return TreeModel(classifier=classifier, **saved)
-
-
-def score_with_each(models: Sequence[FraudModel], transactions: DataFrame, *keep: str) -> DataFrame:
-    """``(*keep, model, p)`` per row and model, in one pass, for models that were trained together."""
-    scored = models[0].encoding.encode(transactions)
-    for model in models:
-        scored = model.score(scored, model.name)
-    return scored.unpivot(list(keep), [model.name for model in models], "model", "p")

@@ -1,18 +1,17 @@
 """Fitting the three class-weighted fraud models with MLlib."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from math import isfinite, log
-from time import perf_counter
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureEncoding
+from cardsift.models.features import CATEGORICAL_FEATURES, FeatureEncoding
 from cardsift.models.fitted import FraudModel, RegressionModel, TreeModel
 from cardsift.session import cached, concurrently
 from cardsift.sources.scratch import shared_folder
@@ -35,71 +34,85 @@ _ESTIMATORS = {
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 1_000_000
 
-# Features with few values on which trees tend to split first.
-_COARSE_FEATURES = (*CATEGORICAL_FEATURES, "is_international", "is_night", "txn_count_24h", "amount_vs_card_avg")
+# The features on which trees tend to split first, those with few values ahead.
+_SORT_FEATURES = (*CATEGORICAL_FEATURES, "is_international", "is_night", "txn_count_24h", "amount_vs_card_avg")
 
 # Declaring both classes saves each estimator a scan, and holds even if one of them is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@contextmanager
+def trainer(training: DataFrame) -> Iterator[Callable[[str], FraudModel]]:
+    """Encode the training rows once, and yield a function that fits a named model on all of them.
+
+    The function may be called from several threads, so that models train side by side.
+    """
+    encoding = _fit_encoding(training)
+    context = training.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        # Boosting cuts its own lineage every few trees, if it has a folder to do so in.
+        context.setCheckpointDir(shared_folder(training.sparkSession))
+    with cached(_examples_for_trees(training, encoding)) as examples:
+        examples.count()
+        yield partial(_fit, examples, encoding)
+
+
 def train_models(training: DataFrame, names: Sequence[str] = MODEL_NAMES) -> list[FraudModel]:
-    """Fit the named models side by side on all the given rows, with one shared encoding."""
-    encoding = FeatureEncoding.fit(training)
-    if not encoding.rows:
-        raise ValueError("there are no labelled transactions in the training period")
-    if list(names) == [LOGISTIC]:
-        # The regression's passes are too light to repay a shuffle, and it keeps its own cache.
-        return [_fit(LOGISTIC, weighted_examples(training, encoding), encoding)]
-    with _examples_for_trees(training, encoding) as examples:
-        return concurrently(training.sparkSession, [partial(_fit, name, examples, encoding) for name in names])
+    """Fit the named models side by side on all the given rows."""
+    with trainer(training) as fit:
+        return concurrently(training.sparkSession, [partial(fit, name) for name in names])
 
 
 def train_model(training: DataFrame, name: str = LOGISTIC) -> FraudModel:
     """Fit one model on all the given rows."""
-    return train_models(training, [name])[0]
+    if name != LOGISTIC:
+        return train_models(training, [name])[0]
+    # The regression's passes are too light to repay a shuffle, and it keeps its own cache.
+    encoding = _fit_encoding(training)
+    return _fit(_weighted_examples(training, encoding), encoding, LOGISTIC)
 
 
-def weighted_examples(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
-    """``(label, weight, features)``, with both classes weighing the same in total."""
-    return _without_constants(encoding.encode(training), encoding).select(
-        F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
-        encoding.row_weight().alias("weight"),
-        "features",
-    )
+def _fit_encoding(training: DataFrame) -> FeatureEncoding:
+    encoding = FeatureEncoding.fit(training)
+    if not encoding.rows:
+        raise ValueError("there are no labelled transactions in the training period")
+    return encoding
 
 
-def _fit(name: str, examples: DataFrame, encoding: FeatureEncoding) -> FraudModel:
-    started = perf_counter()
+def _fit(examples: DataFrame, encoding: FeatureEncoding, name: str) -> FraudModel:
     fitted = _ESTIMATORS[name](weightCol="weight").fit(examples)
-    seconds = perf_counter() - started
     if name != LOGISTIC:
-        return TreeModel(name, encoding, seconds, fitted)
+        return TreeModel(name, encoding, fitted)
     # If only one class occurs, MLlib answers with an intercept of plus infinity, whichever class it is.
     smoothed_log_odds = log((encoding.frauds + 0.5) / (encoding.rows - encoding.frauds + 0.5))
     intercept = fitted.intercept if isfinite(fitted.intercept) else smoothed_log_odds
-    return RegressionModel(name, encoding, seconds, intercept, fitted.coefficients.toArray().tolist())
+    return RegressionModel(name, encoding, intercept, fitted.coefficients.toArray().tolist())
 
 
-@contextmanager
-def _examples_for_trees(training: DataFrame, encoding: FeatureEncoding) -> Iterator[DataFrame]:
-    """The examples cached in even, sorted partitions, with a shared folder for MLlib to cut its lineage in.
+def _weighted_examples(training: DataFrame, encoding: FeatureEncoding, *keep: Column) -> DataFrame:
+    """``(label, weight, features, *keep)``, with both classes weighing the same in total."""
+    return _without_constants(encoding.encode(training), encoding).select(
+        F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
+        encoding.row_weight().alias("weight"),
+        "features",
+        *keep,
+    )
+
+
+def _examples_for_trees(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    """The examples in even, sorted partitions.
 
-    The order in which shuffled rows arrive varies, so sorting them makes seeded fits repeatable.
-    It also makes a forest a quarter faster, as neighbouring rows then take the same branches.
+    The order in which shuffled rows arrive varies, so sorting them makes a seeded fit on the same
+    files repeatable. It also speeds up the forest, as neighbouring rows then take the same branches.
     """
-    context = training.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(training.sparkSession))
-    one_per_core = min(context.defaultParallelism, encoding.rows // MIN_PARTITION_ROWS)
-    columns = dict.fromkeys([*_COARSE_FEATURES, *NUMERIC_FEATURES, "is_fraud"])
-    laid_out = (
-        training.select(*(signals.dimension(training, name) for name in columns))
-        .repartition(max(one_per_core, encoding.rows // MAX_PARTITION_ROWS + 1))
-        .sortWithinPartitions(*columns)
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(cores, encoding.rows // MIN_PARTITION_ROWS), encoding.rows // MAX_PARTITION_ROWS + 1)
+    return (
+        _weighted_examples(training, encoding, *(signals.dimension(training, name) for name in _SORT_FEATURES))
+        .repartition(partitions)
+        .sortWithinPartitions(*_SORT_FEATURES, F.xxhash64("features", "label"))
+        .drop(*_SORT_FEATURES)
     )
-    with cached(weighted_examples(laid_out, encoding)) as examples:
-        examples.count()
-        yield examples
 
 
 def _without_constants(encoded: DataFrame, encoding: FeatureEncoding) -> DataFrame:

@@ -28,7 +28,8 @@ def merchant_exposure(
     """
     time = F.col("transaction_ts")
     placed = transactions.dropna(subset=["card_id", "transaction_ts"])
-    first_frauds = materialize(placed.where(signals.is_fraud()).groupBy("card_id").agg(F.min(time).alias("first_fraud")))
+    frauds = placed.where(signals.is_fraud())
+    first_frauds = materialize(frauds.groupBy("card_id").agg(F.min(time).alias("first_fraud")))
     visits = placed.where(F.col("is_fraud") == 0).dropna(subset="merchant_id")
 
     window = F.make_dt_interval(days=F.lit(window_days))

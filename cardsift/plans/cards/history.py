@@ -38,16 +38,16 @@ def amount_vs_card_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_history(feed: DataFrame, path: str) -> DataFrame:
-    """Write the feed's payments as a full transaction table partitioned by month, and return it."""
-    transactions = with_card_history(feed.drop("received_ts")).select(*TRANSACTION.names)
-    return publish_table(transactions.withColumn("txn_month", signals.txn_month()), path, "txn_month")
+def backfill_history(feed: DataFrame, out: str) -> DataFrame:
+    """Write the feed's payments as ``out/feed_transactions``, a full transaction table by month, and return it."""
+    month = signals.txn_month().alias("txn_month")
+    transactions = with_card_history(feed.drop("received_ts")).select(*TRANSACTION.names, month)
+    return publish_table(transactions, f"{out}/feed_transactions", "txn_month")
 
 
 def history_features_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Complete the feed into a transaction table and show its fraud by the derived signals."""
-    path = f"{output_folder(spark, out)}/feed_transactions"
-    table = backfill_history(read_table(spark, data_dir, "auth_events"), path)
+    table = backfill_history(read_table(spark, data_dir, "auth_events"), output_folder(spark, out))
     keys = (signals.dimension(table, name) for name in ("is_international", "high_velocity", "rapid_repeat"))
     return table.groupBy(*keys).agg(
         F.count("*").alias("txns"),

@@ -65,22 +65,22 @@ class CardStore(KeyedStore):
     def bulk_load(self, lines: DataFrame, quarantine: str) -> None:
         """Replace or add whole profiles from CSV lines; a card's last sound line wins.
 
-        Headers and blank lines are skipped. Other unusable lines go to ``quarantine``.
+        Headers and blank lines are skipped. Other unusable lines replace ``quarantine/rejected_profiles``.
         """
         reason = F.coalesce("reject_reason", F.when(F.col("card_id").isNull(), "empty_key"))
         checked = check_lines(filled_lines(lines), CARD_PROFILE).withColumn("reject_reason", reason)
         rejected = checked.where(F.col("reject_reason") != "header")
-        write_table(rejected.select(*FILE_LINE.names, "reject_reason"), quarantine)
+        write_table(rejected.select(*FILE_LINE.names, "reject_reason"), f"{quarantine}/rejected_profiles")
         accepted = checked.where(F.col("reject_reason").isNull())
         self.upsert(profiles.last_profile_per_card(accepted), profiles.replace_profiles)
 
     def apply_puts(self, puts: DataFrame, quarantine: str) -> None:
         """Write single cells; the latest version wins, also across calls.
 
-        Puts for an unknown cell or with an unusable value go to ``quarantine``.
+        Puts for an unknown cell or with an unusable value replace ``quarantine/rejected_puts``.
         """
         checked = puts.withColumn("reject_reason", profiles.put_reject_reason())
-        write_table(checked.dropna(subset="reject_reason"), quarantine)
+        write_table(checked.dropna(subset="reject_reason"), f"{quarantine}/rejected_puts")
         self.upsert(profiles.latest_puts(checked.where(F.col("reject_reason").isNull())), profiles.write_cells)
 
     def refresh(self, transactions: DataFrame, period: str) -> bool:
@@ -103,7 +103,7 @@ def card_store_bulk_load(spark: SparkSession, data_dir: str, out: str | None = N
     """Load the exported profile files into the store; return it, marking the cards they supplied."""
     out = output_folder(spark, out)
     store = _open_store(spark, data_dir, out)
-    store.bulk_load(read_table(spark, data_dir, "card_risk_lines"), f"{out}/rejected_profiles")
+    store.bulk_load(read_table(spark, data_dir, "card_risk_lines"), out)
     return store.read().select(*CARD_PROFILE.names, F.col("loaded").isNotNull().alias("loaded"))
 
 
@@ -111,7 +111,7 @@ def card_store_apply_puts(spark: SparkSession, data_dir: str, out: str | None =
     """Apply the single-cell writes to the store; return it with each card's number of written cells."""
     out = output_folder(spark, out)
     store = _open_store(spark, data_dir, out)
-    store.apply_puts(read_table(spark, data_dir, "card_risk_puts"), f"{out}/rejected_puts")
+    store.apply_puts(read_table(spark, data_dir, "card_risk_puts"), out)
     written = sum(flag(F.col(version).isNotNull()) for version in _CELL_VERSIONS)
     return store.read().select(*CARD_PROFILE.names, written.alias("cells_written"))
 

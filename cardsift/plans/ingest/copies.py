@@ -39,15 +39,15 @@ def _time_order() -> list[Column]:
     return [F.asc_nulls_last("transaction_ts"), F.asc_nulls_last("transaction_id")]
 
 
-def export_in_time_order(transactions: DataFrame, path: str) -> None:
-    """Write header CSV files that, taken in name order, hold all rows by time and then id."""
+def export_in_time_order(transactions: DataFrame, out: str) -> None:
+    """Write ``out/export``: header CSV files that, taken in name order, hold all rows by time and then id."""
     files = min(int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_ORDERED_FILES)
-    write_csv(in_order(transactions.select(*TRANSACTION.names), _time_order(), files), path)
+    write_csv(in_order(transactions.select(*TRANSACTION.names), _time_order(), files), f"{out}/export")
 
 
 def time_ordered_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export all transactions in one overall time order; return the ``row_no`` of each."""
     transactions = read_table(spark, data_dir, "card_txns")
-    export_in_time_order(transactions, f"{output_folder(spark, out)}/export")
+    export_in_time_order(transactions, output_folder(spark, out))
     keys = transactions.select("transaction_ts", "transaction_id")
     return numbered(keys, _time_order(), "row_no").select("row_no", *keys.columns)

@@ -36,9 +36,9 @@ class CorrectableTable:
         """Let each transaction's latest correction replace all its rows; return the months rewritten.
 
         Only months that lose or gain a row are rewritten, and they change in a single commit.
-        Corrections without a transaction id go to ``quarantine``.
+        Corrections without a transaction id replace ``quarantine/rejected_corrections``.
         """
-        write_table(corrections.where(F.col("transaction_id").isNull()), quarantine)
+        write_table(corrections.where(F.col("transaction_id").isNull()), f"{quarantine}/rejected_corrections")
         with scratch_scope():
             winners = materialize(self._newer_than_stored(corrections))
             ids = winners.select("transaction_id")
@@ -68,7 +68,7 @@ def corrections_merge(spark: SparkSession, data_dir: str, out: str | None = None
     out = output_folder(spark, out)
     target = CorrectableTable(spark, f"{out}/corrected_transactions")
     target.create_if_absent(read_table(spark, data_dir, "card_txns"))
-    target.merge(read_table(spark, data_dir, "txn_corrections"), f"{out}/rejected_corrections")
+    target.merge(read_table(spark, data_dir, "txn_corrections"), out)
     return target.read()
 
 

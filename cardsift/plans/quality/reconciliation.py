@@ -1,10 +1,9 @@
 """Checking that independently computed results agree before they are released."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.exact import total
@@ -37,18 +36,20 @@ CHECKS = {
 }
 
 RECOUNT = "channel_recount"
-_COUNTS = "txns bigint, fraud_txns bigint"
+_RATE = "txns bigint, fraud_txns bigint, fraud_pct double"
 
-# The written results that the checks read, with their leading columns.
+# The written results that the checks read, with their columns.
 _CHECKED_RESULTS = {
-    "Q1": _COUNTS,
-    "Q2": f"merchant_category string, {_COUNTS}",
-    "Q3": f"channel string, card_present int, {_COUNTS}",
-    "Q6": f"txn_month int, {_COUNTS}",
-    "channel_summary": f"channel string, {_COUNTS}",
-    "hour_summary": f"txn_hour int, {_COUNTS}",
-    "time_split_stats": "split_name string, txns bigint",
-    RECOUNT: f"channel string, {_COUNTS}",
+    "Q1": "total_txns bigint, fraud_txns bigint, fraud_pct double, fraud_amount double, avg_amount double",
+    "Q2": f"merchant_category string, {_RATE}, fraud_amount double",
+    "Q3": f"channel string, card_present int, {_RATE}",
+    "Q6": f"txn_month int, {_RATE}",
+    "channel_summary": f"channel string, {_RATE}, fraud_amount double",
+    "hour_summary": f"txn_hour int, {_RATE}, fraud_amount double",
+    "time_split_stats": (
+        "split_name string, txns bigint, labelled bigint, frauds bigint, fraud_pct double, fraud_weight double"
+    ),
+    RECOUNT: "channel string, txns bigint, fraud_txns bigint, fraud_amount double",
 }
 
 
@@ -79,30 +80,42 @@ def channel_result_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_channels(main_reading, recount_channels(_every_line(lines)))
 
 
-def _checks(transactions: DataFrame, results: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each check, the two single values that must be equal."""
+def _counts_by_channel(transactions: DataFrame, results: str) -> DataFrame:
+    """Per channel, ``<result>_txns`` and ``<result>_frauds`` of the source and of each written result.
+
+    A result that has no channels puts all its counts in the row of the null channel.
+    """
+    stacked = transactions.agg(F.lit("source").alias("result"), F.count("*").alias("txns"))
+    for name, columns in _CHECKED_RESULTS.items():
+        rows = read_result(transactions.sparkSession, f"{results}/{name}", columns, header=name != RECOUNT)
+        named = rows.withColumnRenamed("total_txns", "txns").withColumn("result", F.lit(name))
+        stacked = stacked.unionByName(named, allowMissingColumns=True)
+    return (
+        stacked.where(~F.col("split_name").eqNullSafe("none"))
+        .groupBy("channel")
+        .pivot("result", ["source", *_CHECKED_RESULTS])
+        .agg(F.sum("txns").alias("txns"), F.sum("fraud_txns").alias("frauds"))
+    )
 
-    def summed(name: str, count: str) -> DataFrame:
-        return results[name].agg(total(count))
 
-    def channels_agreeing_with(other: DataFrame) -> DataFrame:
-        pairs = compare_channels(results["channel_summary"], other).where(F.col("status") != "only_b")
-        return pairs.agg(F.count_if(F.zeroifnull("fraud_txns_a") == F.zeroifnull("fraud_txns_b")))
+def _compared_values() -> dict[str, tuple[Column, Column]]:
+    """For each of the ``CHECKS``, the two aggregates of ``_counts_by_channel`` that must be equal."""
+    is_channel = F.col("channel_summary_txns").isNotNull()
 
-    all_txns, all_frauds = summed("Q1", "txns"), summed("Q1", "fraud_txns")
-    channels = results["channel_summary"].agg(F.count("*"))
-    suite_channels = roll_up(results["Q3"], "channel", measures=["txns", "fraud_txns"])
-    in_a_period = results["time_split_stats"].where(F.col("split_name") != "none")
+    def channels_agreeing_with(frauds: str) -> Column:
+        return F.count_if(is_channel & (F.zeroifnull("channel_summary_frauds") == F.zeroifnull(frauds)))
+
+    all_txns, all_frauds, channels = total("Q1_txns"), total("Q1_frauds"), F.count_if(is_channel)
     return {
-        "V1": (transactions.agg(F.count("*")), all_txns),
-        "V2": (summed("Q2", "txns"), all_txns),
-        "V3": (summed("Q2", "fraud_txns"), all_frauds),
-        "V4": (summed("channel_summary", "fraud_txns"), all_frauds),
-        "V5": (summed("hour_summary", "txns"), all_txns),
-        "V6": (channels_agreeing_with(suite_channels), channels),
-        "V7": (summed("Q6", "txns"), all_txns),
-        "V8": (in_a_period.agg(total("txns")), all_txns),
-        "V9": (channels_agreeing_with(results[RECOUNT]), channels),
+        "V1": (total("source_txns"), all_txns),
+        "V2": (total("Q2_txns"), all_txns),
+        "V3": (total("Q2_frauds"), all_frauds),
+        "V4": (total("channel_summary_frauds"), all_frauds),
+        "V5": (total("hour_summary_txns"), all_txns),
+        "V6": (channels_agreeing_with("Q3_frauds"), channels),
+        "V7": (total("Q6_txns"), all_txns),
+        "V8": (total("time_split_stats_txns"), all_txns),
+        "V9": (channels_agreeing_with(f"{RECOUNT}_frauds"), channels),
     }
 
 
@@ -113,15 +126,11 @@ def reconcile(transactions: DataFrame, results: str) -> DataFrame:
     ``reconciliation.json`` marks the run as passed or failed.
     """
     spark = transactions.sparkSession
-    written = {
-        name: read_result(spark, f"{results}/{name}", columns, header=name != RECOUNT)
-        for name, columns in _CHECKED_RESULTS.items()
-    }
     rows = (
-        F.struct(F.lit(check).alias("check_id"), a.scalar().alias("value_a"), b.scalar().alias("value_b"))
-        for check, (a, b) in _checks(transactions, written).items()
+        F.struct(F.lit(check).alias("check_id"), a.alias("value_a"), b.alias("value_b"))
+        for check, (a, b) in _compared_values().items()
     )
-    table = spark.range(1, numPartitions=1).select(F.array(*rows).alias("checks")).select(F.inline("checks"))
+    table = _counts_by_channel(transactions, results).agg(F.array(*rows).alias("checks")).select(F.inline("checks"))
     checks = publish(table.withColumn("ok", F.col("value_a") == F.col("value_b")), f"{results}/reconciliation")
 
     failed = [row.check_id for row in checks.where("NOT ok").collect()]

@@ -8,9 +8,9 @@ from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.models.evaluation import evaluate_models
+from cardsift.models.evaluation import evaluate_model
 from cardsift.models.features import held_out_rows, training_rows
-from cardsift.models.training import train_models
+from cardsift.models.training import MODEL_NAMES, trainer
 from cardsift.operators.monitoring import split_stats
 from cardsift.operators.profiles import card_profiles, risk_distribution
 from cardsift.operators.quality import quality_metrics
@@ -67,15 +67,10 @@ def analyze(transactions: DataFrame, base: str) -> Analysis:
     filesystem.write_json(spark, metrics_path, {"status": "running", "run": run})
 
     processed = stages.run("processed_copy", write_processed_copy, transactions, zones.processed)
-
-    def model_stages() -> list[dict]:
-        models = stages.run("training", train_models, training_rows(processed))
-        return stages.run("evaluation", evaluate_models, models, held_out_rows(processed))
-
     models, checks, (summaries, cards) = concurrently(
         spark,
         [
-            model_stages,
+            partial(_train_and_evaluate, processed, stages),
             partial(stages.run, "quality_checks", _check, processed, zones.results),
             partial(stages.run, "summaries", _summarize, processed, zones.results),
         ],
@@ -97,6 +92,18 @@ def analyze(transactions: DataFrame, base: str) -> Analysis:
     return Analysis(processed, summaries, filesystem.read_json(spark, metrics_path))
 
 
+def _train_and_evaluate(processed: DataFrame, stages: _Stages) -> list[dict]:
+    """The report of each model. One that is fitted is judged at once, while the slower ones still train."""
+    with trainer(training_rows(processed)) as fit:
+
+        def report(name: str) -> dict:
+            label = name.lower().replace(" ", "_")
+            model = stages.run(f"train_{label}", fit, name)
+            return stages.run(f"evaluate_{label}", evaluate_model, model, held_out_rows(processed))
+
+        return concurrently(processed.sparkSession, [partial(report, name) for name in MODEL_NAMES])
+
+
 def _check(processed: DataFrame, results: str) -> dict:
     """Publish the quality report and the time split, and return both for the metrics document."""
     report = publish(quality_metrics(processed.select(*TRANSACTION.names)), f"{results}/quality_report")

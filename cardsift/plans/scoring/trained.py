@@ -1,19 +1,19 @@
 """Training the models on the early months, and scoring, explaining and choosing among them."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.models.evaluation import auc_and_top_recall
+from cardsift.models.evaluation import auc_and_top_recall, held_out_scores, ranking_quality
 from cardsift.models.explain import LEADING_FEATURES, logistic_objective, ranked_features
 from cardsift.models.features import held_out_rows, training_rows
-from cardsift.models.fitted import load_model, score_with_each
-from cardsift.models.training import BOOSTED, FOREST, LOGISTIC, train_model, train_models
+from cardsift.models.fitted import FraudModel, load_model
+from cardsift.models.training import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, train_model, train_models, trainer
 from cardsift.operators.history import with_card_history
 from cardsift.operators.queues import queue_coverage, top_percent
-from cardsift.operators.ranking import exact_auc
 from cardsift.operators.screening import screening_rules
 from cardsift.schemas import HISTORY_COLUMNS
 from cardsift.session import concurrently, local_frame
@@ -29,7 +29,13 @@ _BACKTEST_COLUMNS = (
 )
 
 
-def _held_out_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+class _Candidate(NamedTuple):
+    model: FraudModel
+    scores: DataFrame
+    auc_roc: float | None
+
+
+def _score_test_period(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     transactions = read_table(spark, data_dir, "card_txns")
     model = train_model(training_rows(transactions), name)
     return model.score(held_out_rows(transactions)).select("transaction_id", "is_fraud", "p")
@@ -37,17 +43,17 @@ def _held_out_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test period with a class-weighted logistic regression."""
-    return _held_out_scores(spark, data_dir, LOGISTIC)
+    return _score_test_period(spark, data_dir, LOGISTIC)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test period with a class-weighted random forest."""
-    return _held_out_scores(spark, data_dir, FOREST)
+    return _score_test_period(spark, data_dir, FOREST)
 
 
 def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test period with class-weighted gradient-boosted trees."""
-    return _held_out_scores(spark, data_dir, BOOSTED)
+    return _score_test_period(spark, data_dir, BOOSTED)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +79,22 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(transactions: DataFrame, model_path: str) -> DataFrame:
     """Train all three models, save the one with the best test AUC-ROC and return its top 1%."""
-    models = train_models(training_rows(transactions))
-    scores = materialize(score_with_each(models, held_out_rows(transactions), "transaction_id", "is_fraud", "amount"))
-    aucs = {row.model: row.auc_roc for row in exact_auc(scores, ["model"]).collect()}
-    best = max(models, key=lambda model: aucs.get(model.name) or 0.0)
-    best.save(transactions.sparkSession, model_path)
-    return top_percent(scores.where(F.col("model") == best.name), ["model"]).select(
+    spark = transactions.sparkSession
+    with trainer(training_rows(transactions)) as fit:
+
+        def try_out(name: str) -> _Candidate:
+            model = fit(name)
+            scores = held_out_scores(model, held_out_rows(transactions), "transaction_id")
+            return _Candidate(model, scores, ranking_quality(scores)["auc_roc"])
+
+        candidates = concurrently(spark, [partial(try_out, name) for name in MODEL_NAMES])
+
+    best = max(candidates, key=lambda candidate: candidate.auc_roc or 0.0)
+    best.model.save(spark, model_path)
+    return top_percent(best.scores, ["model"]).select(
         "queue_rank",
         "model",
-        *(F.lit(aucs.get(name)).cast("double").alias(column) for name, column in _AUC_COLUMNS.items()),
+        *(F.lit(auc_roc).cast("double").alias(_AUC_COLUMNS[model.name]) for model, _, auc_roc in candidates),
         "transaction_id",
         "is_fraud",
         "p",
@@ -143,14 +156,14 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_retraining(read_table(spark, data_dir, "card_txns"))
 
 
-def score_feed(feed: DataFrame, model_path: str, path: str) -> DataFrame:
-    """Derive the history that the feed lacks, score each payment with a saved model, and write that."""
+def score_feed(feed: DataFrame, model_path: str, out: str) -> DataFrame:
+    """Derive the history that the feed lacks and score each payment with a saved model into ``out/event_scores``."""
     scored = load_model(feed.sparkSession, model_path).score(with_card_history(feed))
-    return publish_table(scored.select("transaction_id", *HISTORY_COLUMNS, "p"), path)
+    return publish_table(scored.select("transaction_id", *HISTORY_COLUMNS, "p"), f"{out}/event_scores")
 
 
 def score_new_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save the regression, then score the live feed with the model as reloaded."""
     out = output_folder(spark, out)
     train_model(training_rows(read_table(spark, data_dir, "card_txns")), LOGISTIC).save(spark, f"{out}/model")
-    return score_feed(read_table(spark, data_dir, "auth_events"), f"{out}/model", f"{out}/event_scores")
+    return score_feed(read_table(spark, data_dir, "auth_events"), f"{out}/model", out)

@@ -82,7 +82,10 @@ def read_unnumbered_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
-    """The same lines with their ``line_no``, leaving out files whose ``file_name`` is in ``skip``."""
+    """The same lines with their ``line_no``, leaving out files whose ``file_name`` is in ``skip``.
+
+    Files that share a name, such as the parts of a landed one, are numbered through in path order.
+    """
 
     def wanted(lines: DataFrame) -> DataFrame:
         return lines if skip is None else lines.join(skip, "file_name", "left_anti")
@@ -90,5 +93,5 @@ def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None)
     lines = read_unnumbered_lines(spark, source)
     if "line_no" in lines.columns:
         return wanted(lines)
-    positioned = with_positions(lines, F.col("_metadata.file_block_start"))
+    positioned = with_positions(lines, F.struct("_metadata.file_path", "_metadata.file_block_start"))
     return number_positions(wanted(positioned), "line_no", by=["file_name"]).select(*FILE_LINE.names)

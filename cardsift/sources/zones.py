@@ -1,6 +1,7 @@
 """The raw, processed and results zones under one base location."""
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ class Zones:
     """Delivered files, their columnar copy and the results made from them.
 
     A delivered file lands as the folder ``raw/file_name=<name>``. A short file is one part there,
-    byte for byte. A long one is cut at line ends so that many tasks write it, and each later part
-    repeats the header, so that any CSV reader can use the zone.
+    byte for byte. A long one is cut at line ends so that many tasks write it. Its parts are numbered
+    in their order, and each repeats the header, so that any CSV reader can use the zone.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -47,10 +48,12 @@ class Zones:
             filesystem.make_folder(self.spark, zone)
         lengths = lines.groupBy("file_name").agg(F.max("line_no").alias("lines"))
         files = materialize(lines.where(F.col("line_no") == 1).join(lengths, "file_name"))
-        count = files.agg(total("lines")).first()[0]
+        count, longest = files.agg(total("lines"), F.max("lines")).first()
         if count:
-            even_share = count // (PARTS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-            self._write(lines, files, part_lines or min(max(even_share, MIN_PART_LINES), MAX_PART_LINES))
+            cores = self.spark.sparkContext.defaultParallelism
+            part_lines = part_lines or min(max(count // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
+            parts = _in_parts(lines, files, part_lines)
+            self._write(parts, first_tasks=max(ceil(count / part_lines), cores), most_parts=ceil(longest / part_lines))
             self._stored_bytes().join(files, "file_name", "left_semi").write.parquet(self.receipts, mode="append")
         return count
 
@@ -116,22 +119,29 @@ class Zones:
         receipts = self.spark.read.schema(_RECEIPT).parquet(self.receipts)
         return broadcast_if_small(self._stored_bytes().intersect(receipts).select("file_name"))
 
-    def _write(self, lines: DataFrame, files: DataFrame, part_lines: int) -> None:
-        """Write the parts of all ``files``, each given as its first line and its number of ``lines``."""
+    def _write(self, parts: DataFrame, first_tasks: int, most_parts: int) -> None:
+        """Write each file's parts from consecutive tasks, starting at any of the ``first_tasks``.
 
-        def part_of(line_no: str) -> Column:
-            return F.greatest(F.floor((F.col(line_no) - 2) / part_lines), F.lit(0))
-
-        body = lines.where(F.col("line_no") > 1).withColumn("part", part_of("line_no"))
-        headers = files.withColumn("part", F.explode(F.sequence(F.lit(0), part_of("lines")))).drop("lines")
-        # Every part but a file's last is full, so the record limit starts a new file at each header.
+        Spark numbers an output file after its task, so the numbers keep the parts in order.
+        """
+        task = F.pmod(F.hash("file_name"), F.lit(first_tasks)) + F.col("part")
         (
-            body.unionByName(headers)
-            .repartition("file_name", "part")
-            .sortWithinPartitions("file_name", "part", "line_no")
+            parts.repartitionById(first_tasks + most_parts - 1, task)
+            .sortWithinPartitions("file_name", "line_no")
             .select("file_name", "line")
-            .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=part_lines + 1)
+            .write.option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")
             .mode("overwrite")
             .text(self.raw)
         )
+
+
+def _in_parts(lines: DataFrame, files: DataFrame, part_lines: int) -> DataFrame:
+    """Give each line its ``part`` and each part the header. ``files`` has each file's first line and its ``lines``."""
+
+    def part_of(line_no: str) -> Column:
+        return F.greatest(F.floor((F.col(line_no) - 2) / part_lines), F.lit(0)).cast("int")
+
+    body = lines.where(F.col("line_no") > 1).withColumn("part", part_of("line_no"))
+    headers = files.withColumn("part", F.explode(F.sequence(F.lit(0), part_of("lines")))).drop("lines")
+    return body.unionByName(headers)

@@ -17,13 +17,16 @@ from cardsift.sources.versioned import VersionedTable, partition_folder
 
 # A backlog is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 1 << 30
+# By default, Spark passes over a new file that was last modified a week before the newest it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose micro-batches are limited by file count or else by size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def parquet_stream(

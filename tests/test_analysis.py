@@ -25,7 +25,7 @@ def base(tmp_path_factory):
 def status_after_a_stop(spark, base):
     """Leaves the outputs of a killed run on other rows in the base folder."""
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(analysis, "train_models", stop)
+        patch.setattr(analysis, "trainer", stop)
         analysis.analyze(frame(spark, [txn(merchant_category="Left over")]), str(base))
     return saved_metrics(base)["status"]
 
@@ -54,7 +54,9 @@ def test_a_rerun_replaces_all_outputs_with_what_their_definitions_say(runs, awkw
 def test_the_metrics_document_is_whole(runs, base):
     metrics = saved_metrics(base)
     assert metrics == runs["rerun"].result().metrics and metrics["status"] == "complete"
-    stages = {"processed_copy", "quality_checks", "summaries", "training", "evaluation", "total"}
+    stages = {"processed_copy", "quality_checks", "summaries", "total"}
+    for model in ("logistic_regression", "random_forest", "gradient_boosted_trees"):
+        stages |= {f"train_{model}", f"evaluate_{model}"}
     assert set(metrics["timings_sec"]) == stages and min(metrics["partitions"].values()) >= 1
     assert sum(period["txns"] for period in metrics["split"].values()) == metrics["records"]
     assert tuple(model["model"] for model in metrics["models"]) == MODEL_NAMES
@@ -68,7 +70,8 @@ def test_the_overview_has_the_true_counts_and_useful_models(runs, data_dir):
     def defined(job, key, value):
         return {row[key]: row[value] for row in run_sql(sql_definition(JOBS[job]), data_dir).to_pylist()}
 
-    quality, split = defined("quality_report", "metric", "metric_value"), defined("time_split_stats", "split_name", "txns")
+    quality = defined("quality_report", "metric", "metric_value")
+    split = defined("time_split_stats", "split_name", "txns")
     counts = {name: count for name, count in quality.items() if not name.startswith("null:")} | {
         "distinct_cards": sum(defined("card_risk_distribution", "risk_flag", "cards").values()),
         "train_rows": split["train"],

@@ -95,8 +95,9 @@ def test_an_older_put_loses_even_if_it_comes_in_a_later_call(spark, store, quara
 
 
 def test_invalid_puts_are_quarantined_with_their_reason(spark, store, quarantine):
-    store.apply_puts(puts(spark, (1, "notes:text", "x"), (2, "profile:txns", ""), (3, "profile:txns", "1.5")), quarantine)
-    rejected = spark.read.parquet(quarantine).select("put_id", "reject_reason")
+    invalid = puts(spark, (1, "notes:text", "x"), (2, "profile:txns", ""), (3, "profile:txns", "1.5"))
+    store.apply_puts(invalid, quarantine)
+    rejected = spark.read.parquet(f"{quarantine}/rejected_puts").select("put_id", "reject_reason")
     assert_same_rows(rejected, [(1, "unknown_cell"), (2, "empty"), (3, "malformed")])
     assert_same_rows(profiles(store.read()), CARDS)
 
@@ -106,7 +107,8 @@ def test_rejected_lines_are_quarantined_with_their_origin(spark, store, quaranti
     lines = [PROFILE_HEADER, "C1,1,1", "", ",1,1,1.0,1,LOW", PROFILE_HEADER, "C1,many,1,1.0,1,LOW"]
     store.bulk_load(frame(spark, file_lines("p.csv", lines), "card_risk_lines"), quarantine)
     reasons = {2: "field_count", 4: "empty_key", 6: "malformed"}
-    assert_same_rows(spark.read.parquet(quarantine), [("p.csv", n, lines[n - 1], why) for n, why in reasons.items()])
+    rejected = spark.read.parquet(f"{quarantine}/rejected_profiles")
+    assert_same_rows(rejected, [("p.csv", n, lines[n - 1], why) for n, why in reasons.items()])
 
 
 def test_a_stopped_write_leaves_the_earlier_store_and_can_be_repeated(spark, store, monkeypatch):

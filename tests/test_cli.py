@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -21,9 +22,9 @@ def cardsift(*arguments):
 
 @pytest.fixture(scope="module")
 def delivery(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("cli") / "delivery"
+    folder = tmp_path_factory.mktemp("cli")
     assert cardsift("sample", folder, "--rows", ROWS) == 0
-    return folder
+    return folder / "transactions"
 
 
 @pytest.fixture
@@ -68,8 +69,9 @@ def test_own_sql_runs_on_the_warehouse_table(delivery, tmp_path):
 def test_validated_rows_are_cleaned_and_exported(delivery, tmp_path):
     assert cardsift("validate", delivery, tmp_path) == 0
     assert cardsift("clean", tmp_path / "validated" / "outcome=accepted", tmp_path, "--format", "parquet") == 0
-    assert cardsift("export", tmp_path / "clean_transactions", tmp_path / "export", "--format", "parquet") == 0
+    assert cardsift("export", tmp_path / "clean_transactions", tmp_path, "--format", "parquet") == 0
     assert csv_rows(tmp_path / "export") == csv_rows(delivery)
+    assert {"validated", "clean_transactions"} < {path.name for path in tmp_path.iterdir()}
 
 
 def test_corrections_are_merged_once(delivery, tmp_path, capsys):
@@ -86,7 +88,8 @@ def test_a_store_is_written_and_read(store, tmp_path, capsys):
     write_rows(tmp_path / "march.parquet", "card_txns", [txn()])
     assert cardsift("store-put", tmp_path / "puts.parquet", store, tmp_path / "rejected") == 0
     assert cardsift("store-refresh", tmp_path / "march.parquet", "March", store) == 0
-    for options, shown in [(["--card", "C1"], " 78|"), (["--flag", "LOW"], "C2|"), (["--first", 1], "C1|"), ([], "[March]")]:
+    reads = {("--card", "C1"): " 78|", ("--flag", "LOW"): "C2|", ("--first", 1): "C1|", (): "[March]"}
+    for options, shown in reads.items():
         capsys.readouterr()
         assert cardsift("store-read", store, *options) == 0
         assert shown in capsys.readouterr().out
@@ -97,8 +100,8 @@ def test_the_feed_is_completed_followed_and_scored(spark, delivery, feed, store,
     write_rows(tmp_path / "inbox" / "0.parquet", "card_txns", [txn()] * 3)
     assert [cardsift("release", delivery, model) for _ in range(2)] == [0, 1]
     commands = {
-        "completed": ["backfill", feed, tmp_path / "completed"],
-        "scored": ["score", feed, model, tmp_path / "scored"],
+        "feed_transactions": ["backfill", feed, tmp_path],
+        "event_scores": ["score", feed, model, tmp_path],
         "landed/events": ["stream", "landing", feed, tmp_path / "landed"],
         "enriched/events": ["stream-lookup", feed, store, tmp_path / "enriched"],
         "live/scores": ["stream-scores", tmp_path / "inbox", model, store, tmp_path / "live"],
@@ -127,6 +130,11 @@ def test_the_help_says_what_every_job_is_for(capsys):
     assert all(name in shown and job.__doc__.splitlines()[0] in shown for name, job in JOBS.items())
 
 
+def test_the_documentation_names_every_job():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in catalogue] == []
+
+
 @pytest.mark.parametrize("command", [["land", "{0}", "{0}"], ["analyze", "{0}", "{0}"], ["store-read", "{0}"]], ids=str)
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys, command):
     assert cardsift(*(argument.format(tmp_path / "absent") for argument in command)) == 1

@@ -28,6 +28,10 @@ from tests.support import (
     write_files,
 )
 
+MANY_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "1500",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 DELIVERY = {
     "long.csv": [HEADER, *(csv_line(transaction_id=f"T{number}") for number in range(200))],
     "rough +5%.csv": [HEADER, csv_line(channel='"Café '), "", "  ", HEADER, "T9,cut"],
@@ -62,11 +66,12 @@ def test_files_land_byte_for_byte_and_are_listed(spark, inbox, base):
     assert (base / "processed").is_dir() and (base / "results").is_dir()
     listed = [(row["zone"], int(row["size_bytes"])) for row in csv_rows(base / "listing")]
     assert_same_rows(listed, [("raw", size) for _, size, _, _ in measured(inbox)])
+    assert [",".join(row) for row in csv_rows(base / "preview")] == [HEADER] * 5
 
 
 def test_a_long_file_lands_in_ordered_parts_and_is_read_in_splits(spark, inbox, base):
     zones = Zones(spark, str(base))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with settings(spark, MANY_SMALL_TASKS):
         zones.land(str(inbox), part_lines=30)
         assert_same_rows(zones.inventory(), measured(inbox))
         assert zones.read_text_columns().count() == 203
@@ -76,11 +81,17 @@ def test_a_long_file_lands_in_ordered_parts_and_is_read_in_splits(spark, inbox,
 
 
 def test_lines_keep_their_numbers_across_splits(spark, inbox):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with settings(spark, MANY_SMALL_TASKS):
         lines = read_lines(spark, str(inbox))
     assert_same_rows(lines, [row.values() for name, body in DELIVERY.items() for row in file_lines(name, body)])
 
 
+def test_files_that_share_a_name_are_numbered_through(spark, tmp_path):
+    for folder, lines in {"monday": ["a"], "tuesday": ["b", "c", "d"]}.items():
+        write_files(tmp_path / folder, {"day.csv": lines})
+    assert_same_rows(read_lines(spark, str(tmp_path)), [row.values() for row in file_lines("day.csv", "abcd")])
+
+
 def test_landed_files_are_skipped_unless_overwrite_is_set(spark, inbox, base):
     zones = Zones(spark, str(base))
     zones.land(str(inbox))
@@ -167,7 +178,8 @@ def test_repeated_outdated_and_nameless_corrections_change_nothing(spark, target
     assert correct(target, 5, in_month(2, transaction_id="T2", is_fraud=1)) == []
     assert correct(target, 4, in_month(7, transaction_id="T2")) == []
     assert correct(target, 9, in_month(7, transaction_id=None)) == []
-    assert [row.correction_id for row in spark.read.parquet(f"{target.table.path}-rejected").collect()] == [9]
+    rejected = spark.read.parquet(f"{target.table.path}-rejected/rejected_corrections")
+    assert [row.correction_id for row in rejected.collect()] == [9]
 
 
 def test_a_stopped_merge_loses_and_doubles_no_row(spark, target, monkeypatch):

@@ -16,7 +16,12 @@ from tests.support import assert_same_rows, run_sql, side_by_side, table_rows
 
 SCORE_JOBS = {LOGISTIC: "logistic_regression_scores", FOREST: "random_forest_scores", BOOSTED: "boosted_trees_scores"}
 WRITING_JOBS = ("best_model_selection", "score_new_events", "stream_model_scoring")
-OTHER_JOBS = ("tree_feature_importance", "logistic_coefficients", "monthly_retrain_backtest", "review_queue_blind_spots")
+OTHER_JOBS = (
+    "tree_feature_importance",
+    "logistic_coefficients",
+    "monthly_retrain_backtest",
+    "review_queue_blind_spots",
+)
 GOOD_AUC = 0.7
 
 
@@ -151,8 +156,8 @@ def test_the_feed_is_scored_on_its_derived_history(data_dir, rows_of, defined_ro
         "amount_vs_card_avg": "amount_vs_card_average",
     }
     for column, job in history_jobs.items():
-        returned, defined = ([(row["transaction_id"], row[column]) for row in rows] for rows in (scores, defined_rows(job)))
-        assert_same_rows(returned, defined)
+        defined = [(row["transaction_id"], row[column]) for row in defined_rows(job)]
+        assert_same_rows([(row.transaction_id, row[column]) for row in scores], defined)
     labels = {row["transaction_id"]: row["is_fraud"] for row in table_rows(data_dir, "auth_events")}
     assert all(0 <= row.p <= 1 for row in scores)
     assert auc_roc([(row.p, labels[row.transaction_id]) for row in scores]) >= GOOD_AUC

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from cardsift.models.evaluation import evaluate_models
+from cardsift.models.evaluation import evaluate_model
 from cardsift.models.explain import ranked_features
 from cardsift.models.features import FeatureEncoding, held_out_rows, training_rows
-from cardsift.models.fitted import load_model, score_with_each
+from cardsift.models.fitted import load_model
 from cardsift.models.training import LOGISTIC, MODEL_NAMES, train_model, train_models
 from tests.awkward import ODD_TEXT, TEXT_UNFIT_FOR_LINES
 from tests.measures import auc_pr, auc_roc, queue_threshold
@@ -73,9 +73,10 @@ def test_any_row_gets_a_probability_and_a_reloaded_model_gives_the_same(spark, m
     assert_same_rows(load_model(spark, str(tmp_path)).score(strangers).select("transaction_id", "p"), scores)
 
 
-def test_ids_and_labels_do_not_affect_a_score(spark, models):
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_ids_and_labels_do_not_affect_a_score(spark, models, name):
     twins = frame(spark, [txn(), txn(transaction_id="T2", card_id="C2", merchant_id="M2", is_fraud=1)])
-    assert score_with_each(list(models.values()), twins).distinct().count() == len(models)
+    assert len({row.p for row in models[name].score(twins).collect()}) == 1
 
 
 def test_the_dot_product_expression_agrees_with_the_vector(spark, awkward, strangers):
@@ -94,16 +95,22 @@ def test_test_rows_and_invalid_labels_do_not_influence_a_model(spark, models):
     assert retrained.coefficients == pytest.approx(models[LOGISTIC].coefficients, abs=1e-6)
 
 
-def test_evaluation_equals_the_brute_force_measures(models, transactions):
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_evaluation_equals_the_brute_force_measures(models, transactions, name):
     held_out = held_out_rows(transactions)
-    for report in evaluate_models(list(models.values()), held_out):
-        scored = models[report["model"]].score(held_out).select("p", "is_fraud").collect()
-        assert [report["auc_roc"], report["auc_pr"]] == pytest.approx([auc_roc(scored), auc_pr(scored)])
-        for pct in (1, 5):
-            queue, threshold = report["queues"][f"top{pct}pct"], queue_threshold(scored, pct)
-            cells = [f"actual{label}_predicted{int(p >= threshold)}" for p, label in scored]
-            assert queue["threshold"] == threshold
-            assert queue["confusion"] == {cell: cells.count(cell) for cell in set(cells)}
+    report = evaluate_model(models[name], held_out)
+    scored = models[name].score(held_out).select("p", "is_fraud").collect()
+    assert [report["auc_roc"], report["auc_pr"]] == pytest.approx([auc_roc(scored), auc_pr(scored)])
+    for pct in (1, 5):
+        queue, threshold = report["queues"][f"top{pct}pct"], queue_threshold(scored, pct)
+        cells = [f"actual{label}_predicted{int(p >= threshold)}" for p, label in scored]
+        assert queue["threshold"] == threshold
+        assert queue["confusion"] == {cell: cells.count(cell) for cell in set(cells)}
+
+
+def test_an_empty_test_period_is_reported_as_such(spark, models):
+    report = evaluate_model(models[LOGISTIC], frame(spark, []))
+    assert (report["scored"], report["auc_roc"], report["queues"]) == (0, None, {})
 
 
 @pytest.mark.parametrize("label", [0, 1])

@@ -105,7 +105,8 @@ def test_the_sql_suite_answers_alike_from_csv_and_orders_its_files(spark, small_
 
 def test_new_daily_queues_replace_only_their_dates(spark, tmp_path):
     def publish_day(*scored):
-        rows = [txn(transaction_id=key, transaction_ts=datetime(2024, 10, day), model="m", p=0.5) for day, key in scored]
+        logged = {"model": "m", "p": 0.5}
+        rows = [txn(transaction_id=key, transaction_ts=datetime(2024, 10, day), **logged) for day, key in scored]
         return publish_daily_queues(frame(spark, rows, "score_log"), str(tmp_path))
 
     publish_day((1, "T1"), (2, "T2"))

@@ -1,5 +1,6 @@
 """Streaming results do not depend on arrival order, batching or restarts."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -84,7 +85,8 @@ def test_an_interrupted_scoring_stream_scores_each_row_once(spark, awkward, awkw
     scoring.release_model(training_rows(transactions), model_path)
 
     def restarted():
-        return scoring.ModelScoring(spark, str(tmp_path / "out"), model_path, read_table(spark, awkward_dir, "card_risk"))
+        profiles = read_table(spark, awkward_dir, "card_risk")
+        return scoring.ModelScoring(spark, str(tmp_path / "out"), model_path, profiles)
 
     def feed(part):
         write_rows(tmp_path / "inbox" / f"{part}.parquet", "card_txns", awkward["card_txns"][part::2])
@@ -161,3 +163,12 @@ def test_files_are_loaded_once_across_restarts(spark, tmp_path):
         job.quarantine().select("line", "reject_reason"),
         [(csv_line(amount="N/A"), "malformed"), (HEADER, "header"), ("T9,cut", "field_count")],
     )
+
+
+def test_a_file_is_loaded_however_long_ago_it_was_written(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", files.FileIngest(spark, str(tmp_path / "out"))
+    for name, written in [("fresh.csv", MIDNIGHT), ("held_up.csv", MIDNIGHT - timedelta(days=400))]:
+        write_files(inbox, {name: [HEADER, csv_line()]})
+        os.utime(inbox / name, (written.timestamp(), written.timestamp()))
+        job.catch_up(files.line_stream(spark, str(inbox)))
+    assert job.table().count() == 2
