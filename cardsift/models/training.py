@@ -7,12 +7,13 @@ from math import isfinite, log
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.models.features import CATEGORICAL_FEATURES, FeatureEncoding
+from cardsift.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureEncoding
 from cardsift.models.fitted import FraudModel, RegressionModel, TreeModel
+from cardsift.operators.skew import spread_by
 from cardsift.session import cached, concurrently
 from cardsift.sources.scratch import shared_folder
 
@@ -89,7 +90,7 @@ def _fit(examples: DataFrame, encoding: FeatureEncoding, name: str) -> FraudMode
     return RegressionModel(name, encoding, intercept, fitted.coefficients.toArray().tolist())
 
 
-def _weighted_examples(training: DataFrame, encoding: FeatureEncoding, *keep: Column) -> DataFrame:
+def _weighted_examples(training: DataFrame, encoding: FeatureEncoding, *keep: str) -> DataFrame:
     """``(label, weight, features, *keep)``, with both classes weighing the same in total."""
     return _without_constants(encoding.encode(training), encoding).select(
         F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
@@ -102,17 +103,16 @@ def _weighted_examples(training: DataFrame, encoding: FeatureEncoding, *keep: Co
 def _examples_for_trees(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     """The examples in even, sorted partitions.
 
-    The order in which shuffled rows arrive varies, so sorting them makes a seeded fit on the same
-    files repeatable. It also speeds up the forest, as neighbouring rows then take the same branches.
+    A seeded fit depends on where each row stands, so rows are placed by their content rather than by
+    the files they came from. Sorting also speeds up the forest: neighbours take the same branches.
     """
     cores = training.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, encoding.rows // MIN_PARTITION_ROWS), encoding.rows // MAX_PARTITION_ROWS + 1)
-    return (
-        _weighted_examples(training, encoding, *(signals.dimension(training, name) for name in _SORT_FEATURES))
-        .repartition(partitions)
-        .sortWithinPartitions(*_SORT_FEATURES, F.xxhash64("features", "label"))
-        .drop(*_SORT_FEATURES)
-    )
+    inputs = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "is_fraud")
+    rows = training.select(*(signals.dimension(training, name) for name in inputs))
+    order = [*_SORT_FEATURES, "_content"]
+    examples = _weighted_examples(rows.withColumn("_content", F.xxhash64(*inputs)), encoding, *order)
+    return spread_by(examples, "_content", partitions).sortWithinPartitions(*order, F.xxhash64("features")).drop(*order)
 
 
 def _without_constants(encoded: DataFrame, encoding: FeatureEncoding) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardsift.functions import signals
+from cardsift.operators.skew import for_sketching
 from cardsift.schemas import TRANSACTION
 
 ESSENTIAL_COLUMNS = ("transaction_id", "transaction_ts", "card_id", "amount", "is_fraud")
@@ -71,4 +72,4 @@ def gap_profile(transactions: DataFrame) -> DataFrame:
         F.struct((F.count("*") - F.count(name)).alias("gaps"), fill(name).alias("fill")).alias(name)
         for name in OPTIONAL_COLUMNS
     )
-    return transactions.agg(F.count("*").alias("rows"), *columns)
+    return for_sketching(transactions).agg(F.count("*").alias("rows"), *columns)

@@ -1,9 +1,13 @@
 """What a card did before each of its payments.
 
-History is a window over the payments of a card. A card too busy for one task is cut into lanes by
-time of day, so that a payment and the instant 24 hours before it always share a lane. The same
-window then runs on every lane in parallel, and one lead-in row per lane and day supplies what
-happened in the other lanes.
+History is a window over the payments of a card, and for nearly every card that is all there is to it.
+A card too busy for one task is cut into *lanes* by time of day: one lane might hold its payments
+from 09:00 to 09:10 of every day. The same window then runs on each lane in parallel.
+
+The window misses what happened in the other lanes, but that is the same for all payments of one
+lane and day. For any payment made on Tuesday in that lane, the last 24 hours take in all of
+Monday's later lanes and all of Tuesday's earlier ones. So these totals are computed once, from a
+small table of lanes by day, and put into the window as a *lead-in* row ahead of the day's payments.
 """
 
 from collections import Counter

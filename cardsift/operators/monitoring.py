@@ -9,6 +9,7 @@ from cardsift.functions import signals
 from cardsift.functions.clock import month_start
 from cardsift.functions.exact import ratio, rounded_percent
 from cardsift.operators.queues import SKETCH_ACCURACY
+from cardsift.operators.skew import for_sketching
 from cardsift.operators.tallies import roll_up_each
 
 DRIFT_FEATURES = (
@@ -81,7 +82,7 @@ def monthly_card_estimates(transactions: DataFrame) -> DataFrame:
     # Sketches skip an empty string, but not its hash.
     card = F.xxhash64("card_id")
     months = (
-        transactions.dropna(subset=["card_id", "transaction_ts"])
+        for_sketching(transactions.dropna(subset=["card_id", "transaction_ts"]))
         .groupBy(month_start(F.col("transaction_ts")).alias("month_start"))
         .agg(
             F.count("*").alias("txns"),
@@ -110,7 +111,7 @@ def class_quantiles(
 
     per_quantile = F.explode(F.map_from_arrays(F.lit(list(percents)), "values"))
     return (
-        transactions.where(signals.is_labelled())
+        for_sketching(transactions.where(signals.is_labelled()))
         .groupBy("is_fraud")
         .agg(F.array(*map(spread, features)).alias("spreads"))
         .select("is_fraud", F.inline("spreads"))

@@ -9,7 +9,7 @@ from cardsift.functions import signals
 from cardsift.functions.exact import ceil_percent, floor_percent, percent, rounded_percent
 from cardsift.operators.ordering import numbered
 from cardsift.operators.score_curve import FROM_TOP, IN_ALL, judged, score_curve
-from cardsift.operators.skew import broadcast_if_small
+from cardsift.operators.skew import broadcast_if_small, for_sketching
 from cardsift.operators.tallies import roll_up_each
 
 QUEUE_PERCENTS = (1, 5)
@@ -130,7 +130,7 @@ def approximate_cuts(scores: DataFrame, by: Sequence[str], percents: Sequence[in
     """Queue thresholds from a quantile sketch, with exact counts at them: two scans and no sort."""
     rows = judged(scores)
     quantiles = F.percentile_approx("p", [1 - pct / 100 for pct in percents], SKETCH_ACCURACY)
-    sketches = rows.groupBy(*by).agg(F.count("*").alias("scored"), quantiles.alias("thresholds"))
+    sketches = for_sketching(rows).groupBy(*by).agg(F.count("*").alias("scored"), quantiles.alias("thresholds"))
     per_queue = F.explode(F.map_from_arrays(F.lit(list(percents)), "thresholds")).alias("queue_pct", "threshold")
     return (
         rows.join(broadcast_if_small(sketches.select(*by, "scored", per_queue)), list(by))
@@ -147,7 +147,7 @@ def top_percent(scores: DataFrame, by: Sequence[str], pct: int = 1) -> DataFrame
     queue. It keeps one percent more than needed, ten times its rank error, so the queue is exact.
     """
     floor = F.percentile_approx("p", (99 - pct) / 100, 1000) if pct < 99 else F.min("p")
-    groups = scores.groupBy(*by).agg(F.count("*").alias("candidates"), floor.alias("_floor"))
+    groups = for_sketching(scores).groupBy(*by).agg(F.count("*").alias("candidates"), floor.alias("_floor"))
     shortlist = scores.join(broadcast_if_small(groups), list(by)).where(F.col("p") >= F.col("_floor"))
     ranked = numbered(shortlist.drop("_floor"), [F.desc("p"), "transaction_id"], "queue_rank", by)
     return ranked.where(F.col("queue_rank") <= ceil_percent(F.col("candidates"), pct))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cardsift.functions import signals
 from cardsift.functions.exact import total
 from cardsift.operators.ordering import with_band
-from cardsift.operators.skew import broadcast_if_small
+from cardsift.operators.skew import broadcast_if_small, for_sketching
+from cardsift.session import shuffle_partitions
 
 # Each measure of a step of the curve: its own, summed from the top through it, and in all.
 STEP = ("txns", "frauds", "fraud_amount")
@@ -69,6 +70,6 @@ def score_curve(scores: DataFrame, by: Sequence[str], wanted: Column) -> DataFra
 
 def _with_bands(scores: DataFrame) -> DataFrame:
     """Add a ``band`` that rises with the score. The edges decide balance only, never results."""
-    count = min(max(2 * scores.sparkSession.sparkContext.defaultParallelism, MIN_BANDS), MAX_BANDS)
-    quantiles = scores.approxQuantile("p", [i / count for i in range(1, count)], 0.25 / count)
+    count = min(max(shuffle_partitions(scores.sparkSession), MIN_BANDS), MAX_BANDS)
+    quantiles = for_sketching(scores).approxQuantile("p", [i / count for i in range(1, count)], 0.25 / count)
     return with_band(scores, F.col("p"), quantiles, "band")

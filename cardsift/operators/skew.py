@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins, shuffles and sketches that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Collection
 
@@ -15,6 +15,8 @@ BUSY_SIGHTINGS = 100
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 << 20
 
+MAX_SKETCHES_PER_GROUP = 10_000
+
 
 def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> dict:
     """The keys, null included, that have more than about ``busy_rows`` rows, with their estimated sizes.
@@ -44,6 +46,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", busy:
     return rows.where(~is_busy).join(table, key, how).unionByName(in_place)
 
 
+def spread_by(rows: DataFrame, key: str, partitions: int, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Hash rows into partitions by a key. A busy key's rows are divided by the partition they came from."""
+    is_busy = F.col(key).isin(list(busy_keys(rows, key, busy_rows))) | F.col(key).isNull()
+    return rows.repartition(partitions, key, F.when(is_busy, F.spark_partition_id()))
+
+
 def broadcast_if_small(
     summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -56,3 +64,12 @@ def broadcast_if_small(
     if head.num_rows > max_rows or head.nbytes > max_bytes:
         return materialize(summary)
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Ready rows for a quantile or distinct-count sketch, without shuffling them.
+
+    One task merges all of a group's sketches, of which every input partition sends one of up to
+    a megabyte. Letting tasks read several partitions each keeps that merge from growing with the table.
+    """
+    return rows.coalesce(MAX_SKETCHES_PER_GROUP)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.functions import signals
 from cardsift.operators.ordering import in_order, numbered
 from cardsift.schemas import TRANSACTION
+from cardsift.session import shuffle_partitions
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import publish_table, write_csv
 from cardsift.sources.tables import read_table
@@ -41,7 +42,7 @@ def _time_order() -> list[Column]:
 
 def export_in_time_order(transactions: DataFrame, out: str) -> None:
     """Write ``out/export``: header CSV files that, taken in name order, hold all rows by time and then id."""
-    files = min(int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_ORDERED_FILES)
+    files = min(shuffle_partitions(transactions.sparkSession), MAX_ORDERED_FILES)
     write_csv(in_order(transactions.select(*TRANSACTION.names), _time_order(), files), f"{out}/export")
 
 

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds classes of its own, so all can share one class loader and its generated code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Room for all the classes that a job generates, so that a stream does not compile them anew for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -28,6 +30,11 @@ def get_session(app_name: str = "cardsift") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to spread a large shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -12,7 +12,8 @@ from cardsift.sources import filesystem
 
 # Delivered files are never quoted. A quote character that no line can hold turns quoting off.
 UNQUOTED = {"quote": "\r"}
-QUOTED = {"escape": '"'}
+# Other CSV may be quoted. Its header is checked, so that columns in another order are not silently misread.
+QUOTED = {"escape": '"', "enforceSchema": False}
 SOURCE_FORMATS = ("csv", "parquet", "orc", "table")
 
 

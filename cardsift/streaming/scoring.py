@@ -9,7 +9,7 @@ from cardsift.models.features import training_rows
 from cardsift.models.fitted import load_model
 from cardsift.models.training import LOGISTIC, train_model
 from cardsift.operators.queues import SKETCH_ACCURACY
-from cardsift.operators.skew import lookup
+from cardsift.operators.skew import for_sketching, lookup
 from cardsift.schemas import TRANSACTION, schema_of
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import output_folder
@@ -42,7 +42,7 @@ def release_model(training: DataFrame, path: str, name: str = LOGISTIC) -> None:
     if is_released(spark, path):
         raise FileExistsError(f"a model has been released at {path} already")
     model = train_model(training, name)
-    threshold = model.score(training).agg(F.percentile_approx("p", REVIEW_QUANTILE, SKETCH_ACCURACY)).first()[0]
+    (threshold,) = for_sketching(model.score(training)).approxQuantile("p", [REVIEW_QUANTILE], 1 / SKETCH_ACCURACY)
     model.save(spark, path)
     filesystem.commit_json(spark, f"{path}/{_THRESHOLD_FILE}", {"threshold": threshold})
 

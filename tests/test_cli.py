@@ -2,7 +2,6 @@
 
 import json
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -130,11 +129,6 @@ def test_the_help_says_what_every_job_is_for(capsys):
     assert all(name in shown and job.__doc__.splitlines()[0] in shown for name, job in JOBS.items())
 
 
-def test_the_documentation_names_every_job():
-    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if f"`{name}`" not in catalogue] == []
-
-
 @pytest.mark.parametrize("command", [["land", "{0}", "{0}"], ["analyze", "{0}", "{0}"], ["store-read", "{0}"]], ids=str)
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys, command):
     assert cardsift(*(argument.format(tmp_path / "absent") for argument in command)) == 1

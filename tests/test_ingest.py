@@ -12,7 +12,7 @@ from cardsift.plans.ingest.landing import analyze_landed, land
 from cardsift.plans.ingest.validation import ingest_lines
 from cardsift.plans.ingest.warehouse import Warehouse, load_warehouse
 from cardsift.sources import filesystem
-from cardsift.sources.delimited import read_lines
+from cardsift.sources.delimited import read_lines, read_transactions
 from cardsift.sources.zones import Zones
 from tests.support import (
     HEADER,
@@ -115,6 +115,13 @@ def test_a_missing_source_and_an_empty_zone_fail_clearly(spark, tmp_path, base):
         analyze_landed(spark, str(base))
 
 
+def test_a_source_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    swapped = ",".join(reversed(HEADER.split(",")))
+    source = read_transactions(spark, write_files(tmp_path, {"a.csv": [swapped, csv_line()]}))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        source.collect()
+
+
 def test_validation_keeps_table_and_quarantine_apart_and_replaces_both(spark, inbox, base):
     lines = read_lines(spark, str(inbox / "rough +5%.csv"))
     for _ in range(2):

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
+from cardsift.models import training
 from cardsift.models.evaluation import evaluate_model
 from cardsift.models.explain import ranked_features
 from cardsift.models.features import FeatureEncoding, held_out_rows, training_rows
 from cardsift.models.fitted import load_model
-from cardsift.models.training import LOGISTIC, MODEL_NAMES, train_model, train_models
+from cardsift.models.training import FOREST, LOGISTIC, MODEL_NAMES, train_model, train_models
 from tests.awkward import ODD_TEXT, TEXT_UNFIT_FOR_LINES
 from tests.measures import auc_pr, auc_roc, queue_threshold
 from tests.support import ORDINARY, assert_same_rows, frame, txn
@@ -95,6 +96,13 @@ def test_test_rows_and_invalid_labels_do_not_influence_a_model(spark, models):
     assert retrained.coefficients == pytest.approx(models[LOGISTIC].coefficients, abs=1e-6)
 
 
+def test_a_forest_does_not_depend_on_the_order_or_layout_of_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 400)
+    layouts = [frame(spark, planted()), frame(spark, reversed(planted())).repartition(3)]
+    first, second = (train_model(training_rows(rows), FOREST).slot_weights for rows in layouts)
+    assert first == pytest.approx(second)
+
+
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_evaluation_equals_the_brute_force_measures(models, transactions, name):
     held_out = held_out_rows(transactions)

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.operators import skew
 from cardsift.operators.ordering import in_order, numbered, with_band
 from cardsift.operators.skew import broadcast_if_small, busy_keys, lookup
 from cardsift.session import local_frame
@@ -40,6 +41,12 @@ def test_lookup_keeps_a_busy_key_out_of_the_shuffle(spark, lopsided):
     assert len({row.task for row in joined if row.key == "busy"}) == lopsided.rdd.getNumPartitions()
 
 
+def test_spreading_divides_only_the_busy_keys(lopsided):
+    placed = skew.spread_by(lopsided.repartition(8), "key", 16, busy_rows=2_000).select("key", F.spark_partition_id())
+    divided = placed.distinct().groupBy("key").count().where("count > 1")
+    assert_same_rows(divided.select("key"), [("busy",), (None,)])
+
+
 @pytest.mark.parametrize(("limits", "broadcast"), [({}, True), ({"max_rows": 9}, False), ({"max_bytes": 50}, False)])
 def test_only_a_summary_within_the_limits_is_broadcast(spark, lopsided, limits, broadcast):
     with settings(spark, NO_AUTOMATIC_BROADCAST):
@@ -48,6 +55,12 @@ def test_only_a_summary_within_the_limits_is_broadcast(spark, lopsided, limits,
         assert joined.count() == 10
 
 
+def test_the_number_of_sketches_is_bounded_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SKETCHES_PER_GROUP", 3)
+    rows = skew.for_sketching(spark.range(100, numPartitions=20))
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (3, 100) and "Exchange" not in plan_of(rows)
+
+
 def test_equal_rows_are_sorted_by_several_tasks(spark):
     rows = spark.range(8_000, numPartitions=8).select(F.lit("same").alias("key"))
     sizes = in_order(rows, ["key"], slices=4).groupBy(F.spark_partition_id()).count().collect()
