@@ -31,8 +31,3 @@ def typed(text: Column, kind: DataType) -> Column:
     if kind == DoubleType():
         well_formed &= F.abs(value) < float("inf")
     return F.when(well_formed, value)
-
-
-def is_malformed(text: Column, kind: DataType) -> Column:
-    """Whether a field is filled with something that is not a value of its type."""
-    return (text != "") & typed(text, kind).isNull()

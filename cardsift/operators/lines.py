@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType, TimestampNTZType
 
-from cardsift.functions.parsing import is_blank, is_malformed, typed
+from cardsift.functions.parsing import is_blank, typed
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 # The types that a column can be inferred as, narrowest first. What fits none is a string.
 _TYPE_NAMES = {IntegerType(): "int", DoubleType(): "double", TimestampNTZType(): "timestamp"}
+# The narrowest types of the fields that a column of each type can hold.
+_HOLDS = {"int": ["int"], "double": ["int", "double"], "timestamp": ["timestamp"]}
 
 
 def filled_lines(lines: DataFrame) -> DataFrame:
@@ -96,18 +98,20 @@ def profile_column_types(lines: DataFrame, schema: StructType) -> DataFrame:
     Headers and lines with the wrong number of fields are left out, since their fields cannot be
     matched to columns.
     """
-    text = F.col("text")
+    text, field_type = F.col("text"), F.col("field_type")
+    fits = [F.when(typed(text, kind).isNotNull(), name) for kind, name in _TYPE_NAMES.items()]
     counts = (
         _with_fields(lines)
         .where((F.size("_fields") == len(schema)) & (_field(0) != schema.names[0]))
         .select("file_name", F.posexplode("_fields").alias("position", "text"))
+        .withColumn("field_type", F.when(text != "", F.coalesce(*fits, F.lit("string"))))
         .groupBy("file_name", "position")
         .agg(
-            F.count_if(text != "").alias("filled"),
-            *(F.count_if(is_malformed(text, kind)).alias(f"not_{name}") for kind, name in _TYPE_NAMES.items()),
+            F.count(field_type).alias("filled"),
+            *(F.count_if(~field_type.isin(held)).alias(f"not_{name}") for name, held in _HOLDS.items()),
         )
     )
-    misfits = {name: F.col(f"not_{name}") for name in _TYPE_NAMES.values()}
+    misfits = {name: F.col(f"not_{name}") for name in _HOLDS}
     declared = F.lit([_TYPE_NAMES.get(field.dataType, "string") for field in schema])[F.col("position")]
     fitting = [F.when((F.col("filled") > 0) & (count == 0), name) for name, count in misfits.items()]
     malformed = [F.when(declared == name, count) for name, count in misfits.items()]

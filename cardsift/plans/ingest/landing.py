@@ -12,8 +12,6 @@ from cardsift.sources.sinks import publish, write_csv
 from cardsift.sources.tables import table_path
 from cardsift.sources.zones import Zones
 
-PREVIEW_ROWS = 5
-
 
 def land(spark: SparkSession, source: str, base: str, overwrite: bool = False) -> DataFrame:
     """Land a delivery under ``base`` and verify it.
@@ -30,7 +28,7 @@ def land(spark: SparkSession, source: str, base: str, overwrite: bool = False) -
         [
             lambda: publish(zones.inventory(), f"{base}/inventory"),
             lambda: write_csv(zones.listing(), f"{base}/listing"),
-            lambda: write_csv(zones.read_text_columns().limit(PREVIEW_ROWS), f"{base}/preview"),
+            lambda: write_csv(zones.preview(), f"{base}/preview"),
         ],
     )
     return inventory

@@ -1,5 +1,6 @@
 """Working space on storage that every executor shares and that outlives any of them."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.sources.filesystem import OwnFolder
 
+log = logging.getLogger(__name__)
+
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
@@ -27,7 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """Where a job writes: the folder the caller chose, or else a new one in the shared folder."""
-    return out.rstrip("/") if out else f"{shared_folder(spark)}/cardsift-run-{uuid4().hex}"
+    if not out:
+        out = f"{shared_folder(spark)}/cardsift-run-{uuid4().hex}"
+        log.info("no output folder was given; writing to %s", out)
+    return out.rstrip("/")
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from cardsift.functions.exact import total
 from cardsift.functions.parsing import is_blank
 from cardsift.operators.skew import broadcast_if_small
 from cardsift.schemas import TRANSACTION
+from cardsift.session import local_frame
 from cardsift.sources import delimited, filesystem
 from cardsift.sources.scratch import materialize
 
@@ -102,6 +103,11 @@ class Zones:
         """Every landed data line as 16 text columns, whether sound or not."""
         return delimited.read_text_columns(self.spark, self.raw, TRANSACTION, delimited.UNQUOTED)
 
+    def preview(self, rows: int = 5) -> DataFrame:
+        """The first few landed rows as text columns. Reading stops as soon as they are found."""
+        landed = self.read_text_columns()
+        return local_frame(self.spark, landed.take(rows), landed.schema).coalesce(1)
+
     def read_transactions(self) -> DataFrame:
         """Every landed data line under the declared schema; what cannot be read is null."""
         return delimited.with_types(self.read_text_columns(), TRANSACTION)

@@ -16,15 +16,15 @@ from cardsift.schemas import schema_of
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import gathered
 from cardsift.sources.versioned import VersionedTable, distinct_values
-from cardsift.streaming.events import EventJob
-from cardsift.streaming.job import has_absorbed, payment_feed
+from cardsift.streaming.events import RevisingJob
+from cardsift.streaming.job import payment_feed
 
 
 def _with_neighbours(days: Iterable[date], step: int) -> list[date]:
     return sorted({day + timedelta(shift) for day in days for shift in (0, step)})
 
 
-class VelocityAlerts(EventJob):
+class VelocityAlerts(RevisingJob):
     """One alert per international payment made while its card was used five times in 24 hours.
 
     A payment changes the counts of its card on its own day and the next, so those are recounted.
@@ -45,14 +45,11 @@ class VelocityAlerts(EventJob):
         super().__init__(spark, out)
         self.table = VersionedTable(spark, f"{out}/alerts", self._stored, "txn_date")
 
-    def update(self, days: list[date], batch_id: int) -> None:
-        if has_absorbed(self.table, batch_id):
-            return
+    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
         affected = _with_neighbours(days, 1)
-        new = self.arrivals(days, batch_id)
         earlier = self.log.read(_with_neighbours(affected, -1)).where(F.col("batch_id") < batch_id)
-        same_cards = lookup(earlier, new.select("card_id").distinct(), "card_id", "left_semi")
-        recounted = with_card_history(new.unionByName(same_cards)).where(
+        same_cards = lookup(earlier, arrivals.select("card_id").distinct(), "card_id", "left_semi")
+        recounted = with_card_history(arrivals.unionByName(same_cards)).where(
             (F.col("is_international") == 1) & signals.at_high_velocity() & F.col("txn_date").isin(affected)
         )
         alerts = (
@@ -67,7 +64,7 @@ class VelocityAlerts(EventJob):
         return self.table.read().drop("txn_date")
 
 
-class RapidRepeatBursts(EventJob):
+class RapidRepeatBursts(RevisingJob):
     """Bursts of two or more payments on a card, each within five minutes of the one before.
 
     The table holds every run under the day on which it ends, single payments too, since a late
@@ -90,11 +87,9 @@ class RapidRepeatBursts(EventJob):
         super().__init__(spark, out)
         self.table = VersionedTable(spark, f"{out}/runs", self._stored, "last_date")
 
-    def update(self, days: list[date], batch_id: int) -> None:
-        if has_absorbed(self.table, batch_id):
-            return
+    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
         affected = {*days, *self._ends_of_runs_near(days)}
-        pieces = run_pieces(self.arrivals(days, batch_id)).unionByName(self.table.read(affected).drop("last_date"))
+        pieces = run_pieces(arrivals).unionByName(self.table.read(affected).drop("last_date"))
         runs = merge_runs(pieces).withColumn("last_date", F.col("last_ts").cast("date"))
         self.table.replace(gathered(runs, "last_date"), affected, batch_id=batch_id)
 

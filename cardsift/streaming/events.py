@@ -1,5 +1,6 @@
 """Turning the at-least-once payment feed into payments that count exactly once."""
 
+from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from cardsift.operators.skew import lookup
 from cardsift.schemas import CARD_PROFILE, PAYMENT_EVENT, schema_of
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.tables import read_table
-from cardsift.sources.versioned import distinct_values
+from cardsift.sources.versioned import VersionedTable, distinct_values
 from cardsift.streaming.job import BatchLog, BatchwiseJob, payment_feed
 
 
@@ -54,9 +55,22 @@ class EventJob(BatchwiseJob):
     def update(self, days: list[date | None], batch_id: int) -> None:
         """Bring other tables up to date with the payments that a batch has logged on these days."""
 
-    def arrivals(self, days: list[date | None], batch_id: int) -> DataFrame:
-        """The payments of these days that were new in a batch."""
-        return self.log.read(days).where(F.col("batch_id") == batch_id)
+
+class RevisingJob(EventJob):
+    """An event job that keeps a versioned ``table`` current.
+
+    Each revision commits its ``batch_id``, so a batch that Spark offers again is not added twice.
+    """
+
+    table: VersionedTable
+
+    @abstractmethod
+    def revise(self, arrivals: DataFrame, days: list[date | None], batch_id: int) -> None:
+        """Commit the effect of the payments that are new in a batch, which were made on these days."""
+
+    def update(self, days: list[date | None], batch_id: int) -> None:
+        if self.table.notes.get("batch_id", -1) < batch_id:
+            self.revise(self.log.read(days).where(F.col("batch_id") == batch_id), days, batch_id)
 
 
 class EventLanding(EventJob):

@@ -13,7 +13,7 @@ from cardsift.sources import filesystem
 from cardsift.sources.scratch import scratch_scope
 from cardsift.sources.sinks import gathered, write_table
 from cardsift.sources.tables import table_path
-from cardsift.sources.versioned import VersionedTable, partition_folder
+from cardsift.sources.versioned import partition_folder
 
 # A backlog is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 1 << 30
@@ -45,11 +45,6 @@ def payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_stream(spark, table_path(data_dir, "auth_events"))
 
 
-def has_absorbed(table: VersionedTable, batch_id: int) -> bool:
-    """Whether a table that commits ``batch_id`` with each revision holds this batch already."""
-    return table.notes.get("batch_id", -1) >= batch_id
-
-
 class StreamJob(ABC):
     """A stream consumer that keeps its tables and its checkpoint together under ``out``."""
 
@@ -105,18 +100,21 @@ class BatchLog:
         self.spark = spark
         self.path = path
         self.schema = schema_of(schema, batch_id=LongType())
-        self.partition_by = [partition_by, "batch_id"] if partition_by else ["batch_id"]
+        self.partition_by = partition_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the rows of one micro-batch."""
         rows = rows.withColumn("batch_id", F.lit(batch_id)).select(*self.schema.names)
-        write_table(gathered(rows, *self.partition_by), self.path, *self.partition_by, keep_others=True)
+        if self.partition_by:
+            write_table(gathered(rows, self.partition_by), self.path, self.partition_by, "batch_id", keep_others=True)
+        else:
+            write_table(rows, self.path, "batch_id", keep_others=True)
 
     def read(self, partitions: list | None = None) -> DataFrame:
         """The whole table, or the given partitions without so much as listing the others."""
         folders = [self.path]
         if partitions is not None:
-            folders = [f"{self.path}/{partition_folder(self.partition_by[0], value)}" for value in partitions]
+            folders = [f"{self.path}/{partition_folder(self.partition_by, value)}" for value in partitions]
         present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
         if not present:
             return local_frame(self.spark, [], self.schema)

@@ -18,11 +18,11 @@ from cardsift.operators.tallies import roll_up
 from cardsift.schemas import schema_of
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.versioned import KeyedStore, VersionedTable
-from cardsift.streaming.events import EventJob
-from cardsift.streaming.job import has_absorbed, payment_feed
+from cardsift.streaming.events import RevisingJob
+from cardsift.streaming.job import payment_feed
 
 
-class HourlyRates(EventJob):
+class HourlyRates(RevisingJob):
     """Fraud counts and rates per hour and channel. A late payment revises its hour."""
 
     columns = ("transaction_id", "transaction_ts", "channel", "amount", "is_fraud")
@@ -42,9 +42,7 @@ class HourlyRates(EventJob):
         super().__init__(spark, out)
         self.table = VersionedTable(spark, f"{out}/rates", self._stored, "month_start")
 
-    def update(self, days: list[date], batch_id: int) -> None:
-        if has_absorbed(self.table, batch_id):
-            return
+    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
         time = F.col("transaction_ts")
         keys = {"month_start": month_start(time), "hour_start": hour_start(time), "channel": F.col("channel")}
         measures = {
@@ -54,7 +52,7 @@ class HourlyRates(EventJob):
             "fraud_amount": F.zeroifnull(signals.fraud_money()),
         }
         months = {day.replace(day=1) for day in days}
-        new = self.arrivals(days, batch_id).withColumns(keys | measures)
+        new = arrivals.withColumns(keys | measures)
         hours = roll_up(self.table.read(months).unionByName(new, allowMissingColumns=True), *keys, measures=measures)
         rate = rounded_percent(F.col("fraud_txns"), F.col("labelled"))
         self.table.replace(hours.withColumn("fraud_pct", rate), months, batch_id=batch_id)
@@ -63,7 +61,7 @@ class HourlyRates(EventJob):
         return self.table.read().withColumn("fraud_amount", F.col("fraud_amount").cast("double")).drop("month_start")
 
 
-class DailyTrend(EventJob):
+class DailyTrend(RevisingJob):
     """Daily counts with their moving average. The table has one row a day, so it is revised whole."""
 
     columns = ("transaction_id", "transaction_ts", "is_fraud")
@@ -76,11 +74,9 @@ class DailyTrend(EventJob):
         super().__init__(spark, out)
         self.table = VersionedTable(spark, f"{out}/trend", self._stored, "year")
 
-    def update(self, days: list[date], batch_id: int) -> None:
-        if has_absorbed(self.table, batch_id):
-            return
+    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
         measures = {"txns": F.lit(1), "fraud_txns": signals.flag(signals.is_fraud())}
-        new = self.arrivals(days, batch_id).withColumns(measures)
+        new = arrivals.withColumns(measures)
         counts = roll_up(self.table.read().unionByName(new, allowMissingColumns=True), "txn_date", measures=measures)
         self.table.replace(with_moving_average(counts).withColumn("year", F.year("txn_date")), batch_id=batch_id)
 
@@ -88,7 +84,7 @@ class DailyTrend(EventJob):
         return self.table.read().drop("year")
 
 
-class LiveCardProfiles(EventJob):
+class LiveCardProfiles(RevisingJob):
     """A keyed store of card profiles. It keeps the exact sum behind each rounded average."""
 
     columns = ("transaction_id", "transaction_ts", "card_id", "amount", "is_fraud")
@@ -107,20 +103,15 @@ class LiveCardProfiles(EventJob):
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
         self.store = KeyedStore(spark, f"{out}/profiles", self._stored)
-
-    def update(self, days: list[date | None], batch_id: int) -> None:
-        if has_absorbed(self.store.table, batch_id):
-            return
-        activity = (
-            self.arrivals(days, batch_id)
-            .groupBy("card_id")
-            .agg(
-                F.count("*").alias("txns"),
-                F.count_if(signals.is_fraud()).alias("fraud_txns"),
-                F.sum(money(F.col("amount"))).alias("spent"),
-                F.count("amount").alias("amounts"),
-                F.max("transaction_ts").alias("last_ts"),
-            )
+        self.table = self.store.table
+
+    def revise(self, arrivals: DataFrame, days: list[date | None], batch_id: int) -> None:
+        activity = arrivals.groupBy("card_id").agg(
+            F.count("*").alias("txns"),
+            F.count_if(signals.is_fraud()).alias("fraud_txns"),
+            F.sum(money(F.col("amount"))).alias("spent"),
+            F.count("amount").alias("amounts"),
+            F.max("transaction_ts").alias("last_ts"),
         )
         self.store.upsert(activity, self._add, batch_id=batch_id)
 
