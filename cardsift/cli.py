@@ -119,7 +119,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
-    """Merge Parquet corrections into TABLE, which starts as SOURCE if it is new."""
+    """Merge Parquet corrections into TABLE, which starts as SOURCE; read it later with --format corrected."""
     table = CorrectableTable(spark, args.table)
     table.create_if_absent(_transactions(spark, args))
     months = table.merge(spark.read.schema(CORRECTION).parquet(args.corrections), args.quarantine)

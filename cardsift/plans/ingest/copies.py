@@ -8,7 +8,7 @@ from cardsift.operators.ordering import in_order, numbered
 from cardsift.schemas import TRANSACTION
 from cardsift.session import shuffle_partitions
 from cardsift.sources.scratch import output_folder
-from cardsift.sources.sinks import publish_table, write_csv
+from cardsift.sources.sinks import publish_table, require_apart, write_csv
 from cardsift.sources.tables import read_table
 
 PROCESSED_COLUMNS = (
@@ -27,6 +27,7 @@ MAX_ORDERED_FILES = 100_000
 
 def write_processed_copy(transactions: DataFrame, path: str) -> DataFrame:
     """Keep all rows with their derived columns as Parquet partitioned by month; return the copy."""
+    require_apart(transactions, path)
     derived = {name: signals.DERIVED[name]() for name in PROCESSED_COLUMNS}
     return publish_table(transactions.withColumns(derived), path, "txn_month")
 
@@ -42,8 +43,10 @@ def _time_order() -> list[Column]:
 
 def export_in_time_order(transactions: DataFrame, out: str) -> None:
     """Write ``out/export``: header CSV files that, taken in name order, hold all rows by time and then id."""
+    path = f"{out}/export"
+    require_apart(transactions, path)
     files = min(shuffle_partitions(transactions.sparkSession), MAX_ORDERED_FILES)
-    write_csv(in_order(transactions.select(*TRANSACTION.names), _time_order(), files), f"{out}/export")
+    write_csv(in_order(transactions.select(*TRANSACTION.names), _time_order(), files), path)
 
 
 def time_ordered_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from cardsift.operators.cleaning import OPTIONAL_COLUMNS, earliest_per_id, gap_p
 from cardsift.session import cached
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import output_folder
-from cardsift.sources.sinks import publish_table
+from cardsift.sources.sinks import publish_table, require_apart
 from cardsift.sources.tables import read_table
 
 
@@ -17,11 +17,13 @@ def clean(transactions: DataFrame, out: str) -> DataFrame:
     The table is written to ``clean_transactions`` and returned. ``cleaning_log.json`` beside it
     records what was dropped, removed and filled, and with which values.
     """
+    path = f"{out}/clean_transactions"
+    require_apart(transactions, path)
     counts = transactions.agg(F.count("*").alias("read"), F.count_if(is_usable()).alias("usable")).first()
     with cached(earliest_per_id(transactions.where(is_usable()))) as kept:
         profile = gap_profile(kept).first()
         fills = {name: profile[name].fill for name in OPTIONAL_COLUMNS}
-        cleaned = publish_table(kept.fillna(fills), f"{out}/clean_transactions")
+        cleaned = publish_table(kept.fillna(fills), path)
 
     record = {
         "rows_read": counts.read,

@@ -20,7 +20,7 @@ from cardsift.schemas import TRANSACTION
 from cardsift.session import concurrently, local_frame
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import output_folder, scratch_scope
-from cardsift.sources.sinks import publish
+from cardsift.sources.sinks import publish, require_apart
 from cardsift.sources.tables import read_table
 from cardsift.sources.zones import Zones
 
@@ -59,6 +59,7 @@ def analyze(transactions: DataFrame, base: str) -> Analysis:
     """
     spark = transactions.sparkSession
     zones, stages, started = Zones(spark, base), _Stages(), perf_counter()
+    require_apart(transactions, zones.processed)
     metrics_path = f"{zones.results}/{METRICS_FILE}"
     run = {
         "application_id": spark.sparkContext.applicationId,

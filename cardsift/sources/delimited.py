@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from cardsift.functions.parsing import typed
 from cardsift.operators.ordering import number_positions, with_positions
 from cardsift.schemas import FILE_LINE, TRANSACTION, schema_of
 from cardsift.sources import filesystem
+from cardsift.sources.versioned import VersionedTable
 
 # Delivered files are never quoted. A quote character that no line can hold turns quoting off.
 UNQUOTED = {"quote": "\r"}
 # Other CSV may be quoted. Its header is checked, so that columns in another order are not silently misread.
 QUOTED = {"escape": '"', "enforceSchema": False}
-SOURCE_FORMATS = ("csv", "parquet", "orc", "table")
+SOURCE_FORMATS = ("csv", "parquet", "orc", "table", "corrected")
 
 
 def as_text(schema: StructType) -> StructType:
@@ -40,11 +41,19 @@ def source_format_of(source: str) -> str:
 
 
 def read_transactions(spark: SparkSession, source: str, source_format: str | None = None) -> DataFrame:
-    """The 16 transaction columns from header CSV, Parquet, ORC or a table of the catalog."""
+    """The 16 transaction columns from header CSV, Parquet, ORC, a table of the catalog or a corrected table."""
     source_format = source_format or source_format_of(source)
     if source_format == "csv":
         return with_types(read_text_columns(spark, source, TRANSACTION, QUOTED), TRANSACTION)
-    table = spark.table(source) if source_format == "table" else spark.read.load(source, source_format)
+    if source_format == "table":
+        table = spark.table(source)
+    elif source_format == "corrected":
+        corrected = VersionedTable(spark, source, schema_of(TRANSACTION, txn_month=IntegerType()), "txn_month")
+        if not corrected.exists:
+            raise FileNotFoundError(f"no corrected table at {source}")
+        table = corrected.read()
+    else:
+        table = spark.read.load(source, source_format)
     return table.select(*(F.col(field.name).cast(field.dataType) for field in TRANSACTION))
 
 

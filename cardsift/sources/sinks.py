@@ -1,8 +1,13 @@
 """Writing results: CSV for people and other systems, partitioned Parquet for later jobs."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.sources import filesystem
+
 _CSV_DIALECT = {"escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # By default Spark reads a quoted empty string as null too. A null marker that no result holds
@@ -10,6 +15,16 @@ _CSV_DIALECT = {"escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-d
 _UNUSED_NULL_MARKER = "\ufffenull\ufffe"
 
 
+def require_apart(source: DataFrame, path: str) -> None:
+    """Refuse a destination that holds the source itself, which Spark would clear before reading it."""
+    spark = source.sparkSession
+    if not filesystem.exists(spark, path):
+        return
+    (file,) = source.select(F.input_file_name()).first() or [""]
+    if file and filesystem.qualified(spark, unquote(file)).startswith(f"{filesystem.qualified(spark, path)}/"):
+        raise FileExistsError(f"{path} holds the source, so it cannot take the output")
+
+
 def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
     """Write CSV files in the frame's order, replacing earlier ones.
 

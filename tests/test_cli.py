@@ -73,12 +73,24 @@ def test_validated_rows_are_cleaned_and_exported(delivery, tmp_path):
     assert {"validated", "clean_transactions"} < {path.name for path in tmp_path.iterdir()}
 
 
-def test_corrections_are_merged_once(delivery, tmp_path, capsys):
+def test_corrections_are_merged_once_into_a_table_that_other_commands_read(delivery, tmp_path, capsys):
     corrections = tmp_path / "corrections.parquet"
     write_rows(corrections, "txn_corrections", [txn(correction_id=1, corrected_ts=datetime(2026, 1, 5))])
     for months in ("[3]", "[]"):
         assert cardsift("correct", delivery, corrections, tmp_path / "table", tmp_path / "rejected") == 0
         assert f"months rewritten: {months}" in capsys.readouterr().out
+    assert cardsift("export", tmp_path / "table", tmp_path, "--format", "corrected") == 0
+    assert len(csv_rows(tmp_path / "export")) == ROWS + 1
+
+
+@pytest.mark.parametrize(
+    ("command", "output"), [("analyze", "processed"), ("clean", "clean_transactions"), ("export", "export")]
+)
+def test_a_command_does_not_replace_its_own_source(spark, tmp_path, capsys, command, output):
+    source = tmp_path / "100% mine" / output
+    write_rows(source / "rows.parquet", "card_txns", [txn()])
+    assert cardsift(command, source, source.parent, "--format", "parquet") == 1
+    assert "holds the source" in capsys.readouterr().err and (source / "rows.parquet").exists()
 
 
 def test_a_store_is_written_and_read(store, tmp_path, capsys):
