@@ -1,12 +1,14 @@
 """Whole copies of the transactions: Parquet for later jobs and time-ordered CSV for exchange."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
 from cardsift.operators.ordering import in_order, numbered
 from cardsift.schemas import TRANSACTION
-from cardsift.session import shuffle_partitions
+from cardsift.session import concurrently, shuffle_partitions
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.sinks import publish_table, require_apart, write_csv
 from cardsift.sources.tables import read_table
@@ -52,6 +54,7 @@ def export_in_time_order(transactions: DataFrame, out: str) -> None:
 def time_ordered_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export all transactions in one overall time order; return the ``row_no`` of each."""
     transactions = read_table(spark, data_dir, "card_txns")
-    export_in_time_order(transactions, output_folder(spark, out))
     keys = transactions.select("transaction_ts", "transaction_id")
-    return numbered(keys, _time_order(), "row_no").select("row_no", *keys.columns)
+    export = partial(export_in_time_order, transactions, output_folder(spark, out))
+    _, places = concurrently(spark, [export, partial(numbered, keys, _time_order(), "row_no")])
+    return places.select("row_no", *keys.columns)

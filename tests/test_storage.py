@@ -6,11 +6,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql.types import StructType
 
+from cardsift.definitions import sql_definition
+from cardsift.jobs import JOBS
 from cardsift.session import concurrently, local_frame
 from cardsift.sources import versioned
 from cardsift.sources.scratch import materialize, scratch_scope, shared_folder
 from cardsift.sources.versioned import VersionedTable
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 SCHEMA = StructType().add("value", "string").add("part", "integer")
 
@@ -40,6 +42,15 @@ def test_a_scope_releases_what_its_threads_wrote_and_nothing_else(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("name", ["time_ordered_export", "score_auc_exact", "fraud_linked_cards"])
+def test_a_result_outlives_the_shuffle_files_of_the_executor(spark, small_dir, name):
+    result = JOBS[name](spark, small_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, sql_definition(JOBS[name]), small_dir)
+
+
 @pytest.fixture
 def open_table(spark, tmp_path):
     return lambda: VersionedTable(spark, str(tmp_path), SCHEMA, "part")
