@@ -1,19 +1,13 @@
 """Grouping defrauded cards into cases for investigators."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
+from cardsift.operators.components import connected_components
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialize
 
-# Once this few links are left, one task settles them faster than another ten passes could start.
-LAST_LINKS = 100_000
-
 
 def fraud_cases(transactions: DataFrame) -> DataFrame:
     """One row per defrauded card, with the case it belongs to and that case's size.
@@ -45,61 +39,3 @@ def fraud_cases(transactions: DataFrame) -> DataFrame:
     return lookup(cards, cases, "component", "inner").select(
         "card_id", "case_id", "case_cards", "case_frauds"
     )
-
-
-def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
-    """``(node, component)`` for each node that the links ``(a, b)`` tie to another.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020). In each pass a node takes the name of whichever of itself and its
-    neighbours hashes lowest, and links within one name vanish. The graph shrinks by a constant
-    factor per pass, so even a long chain gets down to ``last_links`` in logarithmically many.
-    """
-    passes = []
-    edges = materialize(_undirected(links))
-    while edges.count() > last_links:
-        names = materialize(_lowest_neighbours(edges, seed=len(passes)))
-        for end in ("a", "b"):
-            renamed = lookup(edges, names.withColumnRenamed("node", end), end, "inner")
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        edges = materialize(_undirected(edges))
-        passes.append(names)
-
-    components = _settle(edges)
-    for names in reversed(passes):
-        followed = lookup(names, components.toDF("component", "later"), "component")
-        components = materialize(followed.select("node", F.coalesce("later", "component").alias("component")))
-    return components
-
-
-def _undirected(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.xxhash64(F.lit(seed), end)
-
-    lower_end = F.when(ticket("a") <= ticket("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", ticket("offer")).alias("component"))
-
-
-def _settle(edges: DataFrame) -> DataFrame:
-    """The components of a graph that has been counted and found small."""
-
-    def components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = list(zip(*(batch.columns for batch in batches)))
-        if not columns:
-            return
-        ends = pa.concat_arrays([*columns[0], *columns[1]]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(components, edges.toDF("node", "component").schema)
