@@ -14,6 +14,8 @@ from cardsift.llm.fitting import fit_logistic, population_weights, positive_shar
 
 LEVEL = 3
 FOLDS = 3
+# Texts are compressed in pieces. Within a long stream the text would soon serve as its own dictionary.
+PIECE_BYTES = 512
 # Bytes added to both sides of a ratio, so that the few bytes of a tiny text count as little evidence.
 SMOOTHING = 32
 
@@ -27,13 +29,14 @@ class CompressionClassifier:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
-        return sigmoid(size_differences(self.dictionaries, _encoded(texts)) @ self.calibration[:-1] + self.calibration[-1])
+        differences = size_differences(self.dictionaries, _encoded(texts))
+        return np.round(sigmoid(differences @ self.calibration[:-1] + self.calibration[-1]), 6)
 
 
 def fit_compression_classifier(
     docs: DataFrame,
     labels: DataFrame,
-    dictionary_bytes: int = 16 << 10,
+    dictionary_bytes: int = 64 << 10,
     max_rows: int = 6_000,
     max_bytes: int = 12 << 20,
 ) -> CompressionClassifier:
@@ -64,7 +67,7 @@ def fit_compression_classifier(
 def score_quality(docs: DataFrame, model: CompressionClassifier, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, the probability of good text, and ``predicted``, 1 from the threshold on, to every row.
 
-    Texts are compressed whole, however long. A null text is scored as an empty one, and equal texts get
+    Every byte of a text counts, however long. A null text is scored as an empty one, and equal texts get
     equal scores. The two columns replace any of the same name, and no row is shuffled.
     """
     scored = with_fields(docs, map_texts(lambda texts: [model.scores(texts)], "score double"))
@@ -90,16 +93,21 @@ def _compressed_sizes(dictionary: bytes, texts: np.ndarray) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
     )
-    return np.fromiter((len(compressor.compress(text)) for text in texts), float, len(texts))
+    return np.fromiter((sum(map(len, map(compressor.compress, _pieces(text)))) for text in texts), float, len(texts))
 
 
 def _dictionary(examples: np.ndarray, size: int) -> bytes:
+    pieces = [piece for text in examples for piece in _pieces(text)]
     try:
-        return zstandard.train_dictionary(size, list(examples), k=200, d=6, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=50, d=6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         # Too little text to choose passages from, so the text itself serves as the dictionary.
         return b"\n".join(examples)[-size:]
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+
+
 def _encoded(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

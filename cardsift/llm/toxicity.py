@@ -5,7 +5,7 @@ A sentence is as toxic as its worst word, so the machine is trained on labelled
 every word of a clean sentence is harmless, and one word of a toxic sentence is not.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,7 @@ class ToxicityClassifier:
         """Each text's score, and its worst word if the machine takes that for an insult."""
         words = readable_words(texts)
         margins, worst = _worst_margins(words, self.machine.margins(words.vocabulary))
-        scores = sigmoid(margins @ self.calibration[:-1] + self.calibration[-1])
+        scores = sigmoid(_text_features(margins, words.counts) @ self.calibration[:-1] + self.calibration[-1])
         return np.round(scores, 6), words.vocabulary.take(pa.array(worst, mask=margins[:, 0] <= 0))
 
 
@@ -77,7 +77,7 @@ def fit_on_sample(texts: pa.Array, labels: np.ndarray, share: float, landmarks:
     """Train on texts of which, in the population, ``share`` are toxic."""
     split = pc.split_pattern_regex(texts, r"[.!?]\s+|\n")
     sentences, text_of = readable_words(split.flatten()), split.value_parent_indices().to_numpy()
-    whole = Words(sentences.vocabulary, sentences.codes, sentences.offsets[offsets_of(split.value_lengths().to_numpy())])
+    whole = replace(sentences, offsets=sentences.offsets[offsets_of(split.value_lengths().to_numpy())])
     toxic_uses, clean_uses = (_texts_with_word(whole, labels == label) for label in (1, 0))
     witnesses = np.empty(0, int)
     if toxic_uses.any() and clean_uses.any():
@@ -86,11 +86,12 @@ def fit_on_sample(texts: pa.Array, labels: np.ndarray, share: float, landmarks:
     harmless = np.setdiff1d(np.flatnonzero(clean_uses), insults)
     if not len(insults) or not len(harmless):
         silent = KernelMachine(np.empty(0, int), np.empty(0), -1.0)
-        return ToxicityClassifier(silent, np.append(np.zeros(WORST_WORDS), np.log(share / (1 - share))))
+        return ToxicityClassifier(silent, np.append(np.zeros(WORST_WORDS + 1), np.log(share / (1 - share))))
 
-    machine = _mined_machine(whole.vocabulary.take(insults), sightings, whole.vocabulary.take(harmless), clean_uses[harmless], landmarks)
-    margins, _ = _worst_margins(whole, machine.margins(whole.vocabulary))
-    return ToxicityClassifier(machine, fit_logistic(margins, labels, population_weights(labels, share), penalty=0.3))
+    spelled = whole.vocabulary.take
+    machine = _mined_machine(spelled(insults), sightings, spelled(harmless), clean_uses[harmless], landmarks)
+    features = _text_features(_worst_margins(whole, machine.margins(whole.vocabulary))[0], whole.counts)
+    return ToxicityClassifier(machine, fit_logistic(features, labels, population_weights(labels, share), penalty=0.3))
 
 
 def readable_words(texts: pa.Array) -> Words:
@@ -148,7 +149,8 @@ def _witnesses(sentences: Words, text_of: np.ndarray, labels: np.ndarray, eviden
         edges = sentences.offsets[bounds[row] : bounds[row + 1] + 1]
         bags = (bag for bag in np.split(sentences.codes[edges[0] : edges[-1]], edges[1:-1] - edges[0]) if len(bag))
         suspects = sorted({bag[evidence[bag].argmax()] for bag in bags}, key=lambda word: (-evidence[word], word))
-        witnesses += [w for place, w in enumerate(suspects[:WORST_WORDS]) if evidence[w] > SUSPECT_EVIDENCE * 2 * (place > 0)]
+        witnesses += [word for word in suspects[:1] if evidence[word] > 0]
+        witnesses += [word for word in suspects[1:WORST_WORDS] if evidence[word] > 2 * SUSPECT_EVIDENCE]
     return np.array(witnesses, int)
 
 
@@ -161,11 +163,11 @@ def _mined_machine(
     """
     commonest = np.argsort(-sightings, kind="stable")
     insults, costs = insults.take(commonest), np.minimum(sightings[commonest], 10)
-    disguised = pa.array([f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in insults.to_pylist()], insults.type)
-    chosen = nearest = np.argsort(-uses, kind="stable")[:HARD_WORDS]
+    disguised = pa.array([f"{w[: len(w) // 2]}*{w[len(w) // 2 :]}" for w in insults.to_pylist()], insults.type)
+    own = insults[: landmarks // 2]
+    chosen = np.argsort(-uses, kind="stable")[:HARD_WORDS]
     anchors = np.empty(0, int)
     for _ in range(MINING_ROUNDS + 1):
-        own = insults[: landmarks // 2]
         machine = fit_kernel_machine(
             pa.concat_arrays([insults, disguised, harmless.take(chosen)]),
             np.repeat([1, -1], [2 * len(insults), len(chosen)]),
@@ -178,6 +180,11 @@ def _mined_machine(
     return machine
 
 
+def _text_features(margins: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """The worst margins, and the worst again weighed by length: among many words one may look bad by chance."""
+    return np.column_stack([margins, (margins[:, 0] + 1) * np.log((word_counts + 30) / 400)])
+
+
 def _worst_margins(words: Words, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text, its ``WORST_WORDS`` highest margins of different words, held within -1 and 1, and its worst word."""
     margins = np.minimum(margins, 1)
