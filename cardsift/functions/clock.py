@@ -4,6 +4,8 @@ Transaction times carry no zone. ``date_trunc`` and ``unix_micros`` would pass t
 session's zone and move those near a daylight-saving change; these expressions never do.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
+def wall_time(time: datetime) -> Column:
+    """A time as a literal. Spark would take a bare ``datetime`` to be in the zone of the machine."""
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact time from ``start`` to ``end`` in seconds, as a decimal."""
     return (end - start).cast("decimal(18,6)")
@@ -19,8 +26,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return (seconds_between(epoch, time) * MICROS_PER_SECOND).cast("long")
+    return (seconds_between(wall_time(datetime(1970, 1, 1)), time) * MICROS_PER_SECOND).cast("long")
 
 
 def hour_start(time: Column) -> Column:

@@ -10,18 +10,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(24, 2)
+MONEY = DecimalType(30, 2)
+MONEY_SUM = DecimalType(38, 2)
+_NUMERATOR = DecimalType(24, 2)
 # Below this many rupees, a double is fine enough to be rounded to the right whole number of paise.
 _WHOLE_PAISE_LIMIT = 1e13
 
 
 def money(amount: Column) -> Column:
-    """An amount as an exact decimal.
+    """An amount as an exact decimal. A number of 10^28 or more is no amount and counts as unknown.
 
     Spark casts a double to a decimal by way of its text. Whole paise get there several times faster.
     """
     paise = F.rint(amount * 100).cast("long")
-    return F.when(F.abs(amount) < _WHOLE_PAISE_LIMIT, paise * Decimal("0.01")).otherwise(amount.cast(MONEY))
+    return F.when(F.abs(amount) < _WHOLE_PAISE_LIMIT, paise * Decimal("0.01")).otherwise(amount.try_cast(MONEY))
+
+
+def is_money(amount: Column) -> Column:
+    """Whether ``money`` has a value for the amount, which is cheaper to tell than to compute."""
+    return F.abs(amount) < 10.0 ** (MONEY.precision - MONEY.scale)
 
 
 def total(value: Column | str) -> Column:
@@ -43,9 +50,10 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
     """A quotient of counts or money with halves rounded away from zero, null for a zero divisor.
 
     Narrowing the numerator first leaves Spark room for sixteen decimals in a quotient by a count;
-    a full-width sum would get only six and be rounded twice.
+    a full-width sum would get only six and be rounded twice. One too large for that is divided as a double.
     """
-    return F.round(F.try_divide(numerator.cast(MONEY), denominator), digits).cast("double")
+    exact = F.round(F.try_divide(numerator.try_cast(_NUMERATOR), denominator), digits).cast("double")
+    return F.coalesce(exact, F.round(ratio(numerator, denominator), digits))
 
 
 def rounded_percent(part: Column, whole: Column, digits: int = 3) -> Column:

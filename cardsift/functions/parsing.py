@@ -31,3 +31,12 @@ def typed(text: Column, kind: DataType) -> Column:
     if kind == DoubleType():
         well_formed &= F.abs(value) < float("inf")
     return F.when(well_formed, value)
+
+
+def typed_sql(text: str, kind: DataType) -> str:
+    """``typed`` as SQL, for views that the catalog stores."""
+    if kind == StringType():
+        return f"nullif({text}, '')"
+    value = f"try_cast({text} AS {kind.simpleString()})"
+    finite = f" AND abs({value}) < double('inf')" if kind == DoubleType() else ""
+    return rf"CASE WHEN {text} RLIKE r'\A{_SPELLINGS[kind]}\z'{finite} THEN {value} END"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsift.functions import signals
 from cardsift.functions.clock import month_start
 from cardsift.functions.confidence import Z_95, wilson_lower_pct
-from cardsift.functions.exact import money, percent, ratio, rounded_percent, rounded_ratio, total
+from cardsift.functions.exact import is_money, money, percent, ratio, rounded_percent, rounded_ratio, total
 from cardsift.operators.tallies import as_tallies, roll_up, roll_up_each
 
 MIN_SEGMENT_TXNS = 150
@@ -45,7 +45,7 @@ def overall_kpis(transactions: DataFrame) -> DataFrame:
         F.sum("is_fraud").alias("fraud_txns"),
         rounded_percent(F.sum("is_fraud"), F.count("*")).alias("fraud_pct"),
         total(signals.fraud_money()).cast("double").alias("fraud_amount"),
-        rounded_ratio(F.sum(money(F.col("amount"))), F.count("amount"), 2).alias("avg_amount"),
+        rounded_ratio(F.sum(money(F.col("amount"))), F.count_if(is_money(F.col("amount"))), 2).alias("avg_amount"),
     )
     fraud_ticket = ratio(F.col("fraud_amount"), F.col("fraud_txns"))
     return totals.withColumns(

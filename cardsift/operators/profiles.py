@@ -7,7 +7,7 @@ a large share of all payments weighs no more in a join than any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.exact import money, rounded_percent, rounded_ratio
+from cardsift.functions.exact import is_money, money, rounded_percent, rounded_ratio
 from cardsift.functions.parsing import typed
 from cardsift.functions.signals import risk_flag
 from cardsift.operators.tallies import as_tallies, roll_up
@@ -24,7 +24,7 @@ def card_activity(transactions: DataFrame) -> DataFrame:
         F.count("*").alias("txns"),
         F.sum("is_fraud").alias("fraud_txns"),
         F.sum(money(F.col("amount"))).alias("spent"),
-        F.count("amount").alias("amounts"),
+        F.count_if(is_money(F.col("amount"))).alias("amounts"),
         F.max("txn_count_24h").alias("max_txn_24h"),
     )
 

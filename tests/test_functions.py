@@ -10,9 +10,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZTyp
 
 from cardsift.functions import clock, signals
 from cardsift.functions.exact import MONEY, money, rounded_ratio
-from cardsift.functions.parsing import typed
+from cardsift.functions.parsing import typed, typed_sql
+from cardsift.jobs import JOBS
 from cardsift.session import local_frame
-from tests.support import frame, txn
+from tests.support import frame, txn, write_tables
 
 
 def at(clock_time):
@@ -51,11 +52,17 @@ def test_a_derived_column_changes_exactly_at_its_threshold(spark, name):
 def test_money_is_exact_at_every_magnitude(spark):
     rng = random.Random(6)
     amounts = [Decimal(rng.randrange(-(10**digits), 10**digits)) / 100 for digits in range(1, 16) for _ in range(200)]
-    amounts += [Decimal("9999999999999.99"), Decimal("1e13"), Decimal("-1e21")]
+    amounts += [Decimal("9999999999999.99"), Decimal("1e13"), Decimal("-1e21"), Decimal("1e27")]
     assert evaluate(spark, money(F.col("x")), "double", map(float, amounts)) == amounts
     assert spark.range(1).select(money(F.lit(1.0))).schema[0].dataType == MONEY
 
 
+def test_no_amount_is_too_large_for_a_report(spark, tmp_path):
+    data_dir = write_tables(tmp_path, card_txns=[txn(amount=amount, is_fraud=1) for amount in (1e22, 3e22, 1e300)])
+    report = JOBS["overall_fraud_kpis"](spark, data_dir).first()
+    assert (report.total_txns, report.fraud_amount, report.avg_amount) == (3, 4e22, 2e22)
+
+
 def test_halves_round_away_from_zero(spark):
     halved = rounded_ratio(money(F.col("x")), F.lit(2), 2)
     assert evaluate(spark, halved, "double", [2.01, -2.01, 0.01, 1.15]) == [1.01, -1.01, 0.01, 0.58]
@@ -72,7 +79,8 @@ SPELLINGS = {
 
 @pytest.mark.parametrize("kind", SPELLINGS, ids=str)
 def test_only_well_formed_text_becomes_a_value(spark, kind):
-    assert evaluate(spark, typed(F.col("x"), kind), "string", SPELLINGS[kind]) == list(SPELLINGS[kind].values())
+    for expression in (typed(F.col("x"), kind), F.expr(typed_sql("x", kind))):
+        assert evaluate(spark, expression, "string", SPELLINGS[kind]) == list(SPELLINGS[kind].values())
 
 
 def test_the_clock_ignores_daylight_saving(spark):

@@ -4,9 +4,8 @@ import random
 from collections import defaultdict
 from datetime import datetime
 
-import pytest
-
-from cardsift.operators.linking import connected_components, fraud_cases
+from cardsift.operators.components import connected_components
+from cardsift.operators.linking import fraud_cases
 from cardsift.session import local_frame
 from tests.support import assert_same_rows, frame, txn
 
@@ -28,10 +27,9 @@ def brute_force(links):
     return sorted(map(sorted, components))
 
 
-@pytest.mark.parametrize("last_links", [0, 100, 10_000])
-def test_components_do_not_depend_on_when_contraction_stops(spark, last_links):
+def test_contraction_finds_every_component(spark):
     members = defaultdict(list)
-    for row in connected_components(local_frame(spark, tangle(), "a string, b string"), last_links).collect():
+    for row in connected_components(local_frame(spark, tangle(), "a string, b string")).collect():
         members[row.component].append(row.node)
     assert sorted(map(sorted, members.values())) == brute_force(tangle())
 
