@@ -1,29 +1,38 @@
-"""Catalog tables for SQL users: the raw files in place, and a typed ORC copy by month."""
+"""Catalog relations for SQL users: the raw files in place, and a typed ORC copy by month."""
 
-import logging
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cardsift.functions import signals
 from cardsift.functions.exact import money, total
-from cardsift.schemas import TRANSACTION
+from cardsift.functions.parsing import typed_sql
+from cardsift.operators.statistics import column_statistics
+from cardsift.schemas import TRANSACTION, schema_of
 from cardsift.sources import delimited, filesystem
 from cardsift.sources.scratch import output_folder
+from cardsift.sources.sinks import gathered, publish
 from cardsift.sources.tables import table_path
 from cardsift.sources.zones import Zones
 
-log = logging.getLogger(__name__)
+# Outside a raw zone only the CSV reader can skip first lines. These options make it keep all others whole.
+_WHOLE_LINES = dict(header="true", multiLine="true", sep="\uffff", quote="\ufffe", recursiveFileLookup="true")
 
 
 class Warehouse:
-    """A database of the session's catalog, created if absent, with its two transaction tables."""
+    """A database of the session's catalog, created if absent.
+
+    ``transaction_lines`` is the external table of the raw files, where malformed values can be seen as they were
+    sent. ``transactions_raw`` shows its data lines as the 16 typed columns, and ``transactions`` is loaded from that.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         quoted = "`" + database.replace("`", "``") + "`"
-        self.external_table = f"{quoted}.transactions_raw"
+        self.external_table = f"{quoted}.transaction_lines"
+        self.raw_view = f"{quoted}.transactions_raw"
         self.monthly_table = f"{quoted}.transactions"
         placement = "LOCATION :location" if location else ""
         spark.sql(
@@ -33,39 +42,61 @@ class Warehouse:
         self._monthly_folder = f"{spark.catalog.getDatabase(quoted).locationUri}/transactions"
 
     def declare_external(self, raw_folder: str) -> None:
-        """Declare the header CSV files under a folder as a table. Dropping it keeps the files.
+        """Open a raw zone or a folder of delivered files to SQL, copying nothing. Dropping the table keeps the files.
 
-        Its 16 columns are text, so that users can look at malformed values as they were sent.
+        One task reads each file of a plain folder, so very large files should be landed first.
         """
-        folder = filesystem.qualified(self.spark, raw_folder)
+        is_zone = delimited.is_raw_zone(self.spark, raw_folder)
         if self.spark.catalog.tableExists(self.external_table):
-            self.spark.sql(f"ALTER TABLE {self.external_table} SET LOCATION :folder", args={"folder": folder})
-            return
+            if self.spark.catalog.getTable(self.external_table).tableType != "EXTERNAL":
+                raise FileExistsError(f"{self.external_table} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {self.external_table}")
         self.spark.catalog.createTable(
             self.external_table,
-            path=folder,
-            source="csv",
-            schema=delimited.as_text(TRANSACTION),
-            header="true",
-            recursiveFileLookup="true",
-            **delimited.UNQUOTED,
+            path=filesystem.qualified(self.spark, raw_folder),
+            source="text" if is_zone else "csv",
+            schema=schema_of(value=StringType()),
+            **(delimited.TEXT_LINES if is_zone else _WHOLE_LINES),
+        )
+        columns = (f"{typed_sql(f'get(fields, {i})', f.dataType)} AS {f.name}" for i, f in enumerate(TRANSACTION))
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.raw_view} AS
+                WITH lines AS (
+                  SELECT trim(TRAILING chr(13) FROM value) AS line FROM {self.external_table}
+                  WHERE {delimited.follows_first_line() if is_zone else "true"}
+                )
+                SELECT {", ".join(columns)}
+                FROM (SELECT split(line, ',') AS fields FROM lines WHERE trim(line) <> '')"""
         )
 
-    def load(self) -> None:
-        """Load the external table into the ORC table, overwriting only the months that it has."""
-        if not self.spark.catalog.tableExists(self.monthly_table):
-            self._create_monthly_table()
-        self.spark.catalog.refreshTable(self.external_table)
-        rows = delimited.with_types(self.spark.table(self.external_table), TRANSACTION)
-        rows.withColumn("txn_month", signals.txn_month()).write.insertInto(self.monthly_table, overwrite=True)
-
-    def partitions(self) -> DataFrame:
-        """The partitions of the ORC table."""
-        return self.spark.sql(f"SHOW PARTITIONS {self.monthly_table}")
+    def load(self, few_files: bool = False) -> None:
+        """Load the raw files into the ORC table, overwriting only the months that they have.
 
-    def describe_external(self) -> DataFrame:
-        """Columns, location and options of the external table."""
-        return self.spark.sql(f"DESCRIBE EXTENDED {self.external_table}")
+        Each task writes a file per month that it meets. ``few_files`` shuffles first, for input far out of time order.
+        """
+        self._create_monthly_table()
+        self.spark.catalog.refreshTable(self.external_table)
+        rows = self._raw_by_month()
+        (gathered(rows, "txn_month") if few_files else rows).write.insertInto(self.monthly_table, overwrite=True)
+
+    def description(self) -> dict:
+        """The ORC table's partitions, and the columns, location and options of each relation."""
+        self._create_monthly_table()
+        relations = {"external": self.external_table, "raw": self.raw_view, "loaded": self.monthly_table}
+        described = {name: self.spark.sql(f"DESCRIBE EXTENDED {table}").collect() for name, table in relations.items()}
+        partitions = [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.monthly_table}").collect()]
+        return {"partitions": partitions} | {
+            name: {row.col_name: row.data_type for row in rows if row.data_type and not row.col_name.startswith("#")}
+            for name, rows in described.items()
+        }
+
+    def statistics(self) -> DataFrame:
+        """``column_statistics`` per month of the ``raw`` and of the ``loaded`` relation, each read by itself."""
+        raw, loaded = (
+            column_statistics(rows, "txn_month").select(F.lit(name).alias("relation_name"), "*")
+            for name, rows in (("raw", self._raw_by_month()), ("loaded", self.spark.table(self.monthly_table)))
+        )
+        return raw.unionByName(loaded)
 
     def monthly_totals(self) -> DataFrame:
         """Rows, frauds, distinct cards and money in each partition of the ORC table."""
@@ -80,8 +111,13 @@ class Warehouse:
             )
         )
 
+    def _raw_by_month(self) -> DataFrame:
+        return self.spark.table(self.raw_view).withColumn("txn_month", signals.txn_month())
+
     def _create_monthly_table(self) -> None:
         """A catalog that lasts only one session forgets the table, so months on disk are taken up again."""
+        if self.spark.catalog.tableExists(self.monthly_table):
+            return
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.monthly_table} ({TRANSACTION.toDDL()}, txn_month INT)
                 USING ORC OPTIONS (partitionOverwriteMode 'dynamic')
@@ -92,23 +128,37 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.monthly_table)
 
 
-def load_warehouse(spark: SparkSession, raw_folder: str, database: str, location: str | None = None) -> DataFrame:
-    """Declare and load both tables, log what the catalog now holds, and return the monthly totals."""
+def load_warehouse(
+    spark: SparkSession,
+    raw_folder: str,
+    database: str,
+    location: str | None = None,
+    catalogue: str | None = None,
+    few_files: bool = False,
+) -> Warehouse:
+    """Declare the raw files, load them, and save what the catalog then holds as ``catalogue/tables.json``."""
     warehouse = Warehouse(spark, database, location)
     warehouse.declare_external(raw_folder)
-    warehouse.load()
-    log.info("partitions: %s", [row.partition for row in warehouse.partitions().collect()])
-    log.info("external table: %s", {row.col_name: row.data_type for row in warehouse.describe_external().collect()})
-    return warehouse.monthly_totals()
-
+    warehouse.load(few_files)
+    if catalogue:
+        filesystem.write_json(spark, f"{catalogue}/tables.json", warehouse.description())
+    return warehouse
 
-def warehouse_load_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land the delivered files and load them for SQL users; return the totals of each month.
 
-    The database is named after the output folder, so runs into different folders stay apart.
-    """
-    base = output_folder(spark, out)
+def _land_and_load(spark: SparkSession, data_dir: str, base: str) -> Warehouse:
+    """The database is named after the output folder, so runs into different folders stay apart."""
     zones = Zones(spark, base)
     zones.land(table_path(data_dir, "txn_lines"))
     database = f"cardsift_{sha256(base.encode()).hexdigest()[:12]}"
-    return load_warehouse(spark, zones.raw, database, f"{base}/warehouse")
+    return load_warehouse(spark, zones.raw, database, f"{base}/warehouse", f"{base}/catalogue")
+
+
+def warehouse_load_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Land the delivered files and load them for SQL users; return the totals of each month."""
+    return _land_and_load(spark, data_dir, output_folder(spark, out)).monthly_totals()
+
+
+def warehouse_catalog_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the warehouse and publish, beside its description, the statistics of every column and month."""
+    base = output_folder(spark, out)
+    return publish(_land_and_load(spark, data_dir, base).statistics(), f"{base}/catalogue/statistics")

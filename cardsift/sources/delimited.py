@@ -1,22 +1,34 @@
-"""Reading CSV files under a declared schema."""
+"""Reading CSV files under a declared schema.
 
+Delivered files are plain lines: each ends at a line feed, with or without a carriage return before it, and is
+split at every comma. The raw zone holds only such files and is always read as text, whichever job asks.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from cardsift.functions.parsing import typed
+from cardsift.operators.lines import filled_lines, parse_lines
 from cardsift.operators.ordering import number_positions, with_positions
 from cardsift.schemas import FILE_LINE, TRANSACTION, schema_of
 from cardsift.sources import filesystem
 from cardsift.sources.versioned import VersionedTable
 
-# Delivered files are never quoted. A quote character that no line can hold turns quoting off.
-UNQUOTED = {"quote": "\r"}
+TEXT_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Other CSV may be quoted. Its header is checked, so that columns in another order are not silently misread.
-QUOTED = {"escape": '"', "enforceSchema": False}
+QUOTED = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
 SOURCE_FORMATS = ("csv", "parquet", "orc", "table", "corrected")
 
+# The file that tells a raw zone from any other folder, and the folders in it that hold what follows a first line.
+ZONE_MARKER = "_raw_zone.json"
+REST = "rest"
+
 
 def as_text(schema: StructType) -> StructType:
     """The same columns, all as strings."""
@@ -28,23 +40,24 @@ def with_types(text_columns: DataFrame, schema: StructType) -> DataFrame:
     return text_columns.select(*(typed(F.col(f.name), f.dataType).alias(f.name) for f in schema))
 
 
-def read_text_columns(spark: SparkSession, path: str, schema: StructType, dialect: dict) -> DataFrame:
-    """The data lines of all header CSV files under a path, split into text columns."""
-    reader = spark.read.options(header=True, recursiveFileLookup=True, **dialect)
-    return reader.csv(path, schema=as_text(schema))
-
-
 def source_format_of(source: str) -> str:
     """Guess a source's format: Parquet and ORC by their suffix, anything else is CSV."""
     suffix = source.rstrip("/").rpartition(".")[2]
     return suffix if suffix in ("parquet", "orc") else "csv"
 
 
+def is_raw_zone(spark: SparkSession, folder: str) -> bool:
+    """Whether files have been landed in this folder."""
+    return filesystem.exists(spark, f"{folder}/{ZONE_MARKER}")
+
+
 def read_transactions(spark: SparkSession, source: str, source_format: str | None = None) -> DataFrame:
-    """The 16 transaction columns from header CSV, Parquet, ORC, a table of the catalog or a corrected table."""
+    """The 16 transaction columns from a raw zone, header CSV, Parquet, ORC, a catalog table or a corrected table."""
     source_format = source_format or source_format_of(source)
+    if source_format == "csv" and is_raw_zone(spark, source):
+        return parse_lines(read_data_lines(spark, source), TRANSACTION).select(*TRANSACTION.names)
     if source_format == "csv":
-        return with_types(read_text_columns(spark, source, TRANSACTION, QUOTED), TRANSACTION)
+        return with_types(spark.read.options(**QUOTED).csv(source, schema=as_text(TRANSACTION)), TRANSACTION)
     if source_format == "table":
         table = spark.table(source)
     elif source_format == "corrected":
@@ -57,51 +70,87 @@ def read_transactions(spark: SparkSession, source: str, source_format: str | Non
     return table.select(*(F.col(field.name).cast(field.dataType) for field in TRANSACTION))
 
 
-def delivered_name(path: str = "_metadata.file_path") -> Column:
-    """The name under which a scanned file was delivered: its raw-zone folder's, or else its own.
+def follows_first_line(path: str = "_metadata.file_path") -> str:
+    """SQL for whether a file of the raw zone holds later lines of its delivery rather than the first."""
+    return f"startswith(substring_index({path}, '/', -2), '{REST}=')"
 
-    The path is a URI, and the name inside a folder name is escaped once more by Spark.
-    """
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def landed_name(path: str = "_metadata.file_path") -> Column:
+    """The name under which a file of the raw zone was delivered. Spark escapes it for the folder, and the URI again."""
+    from_folder = F.when(F.expr(follows_first_line(path)), F.substring_index(path, "/", -3))
+    folder = F.substring_index(from_folder.otherwise(F.substring_index(path, "/", -2)), "/", 1)
+    return _unescaped(_unescaped(F.substring_index(folder, "=", -1)))
+
 
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    landed_as = unescaped(F.substring_index(folder, "=", -1))
-    return unescaped(F.when(folder.startswith("file_name="), landed_as).otherwise(F.substring_index(path, "/", -1)))
+def delivered_name(spark: SparkSession, source: str) -> Column:
+    """The name of a scanned file: its path below the source, so that ``mon/day.csv`` is not ``tue/day.csv``."""
+    if is_raw_zone(spark, source):
+        return landed_name()
+    above = len([step for step in filesystem.qualified(spark, source).split("/") if step])
+    above -= filesystem.is_file(spark, source)
+    return _unescaped(F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{above}}}", ""))
 
 
-def read_data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``(file_name, line)`` for the non-blank lines after each file's first, in batch or stream.
+def read_text_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str], name: Column) -> DataFrame:
+    """``(file_name, block, is_first, value)``: each line with its carriage return, and the offset of its split.
 
-    Only the CSV reader can skip a first line; with a line end as separator it leaves lines whole.
+    Spark's text reader does not number lines, but it yields a file's lines one after another. A line is
+    therefore the first if the row before it is from another split and its own begins the file.
     """
-    reader = reader.options(header=True, recursiveFileLookup=True, sep="\n", **UNQUOTED)
-    return reader.csv(path, schema="line string").select(delivered_name().alias("file_name"), "line")
 
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in filter(len, batches):
+            splits = batch["split"].to_numpy()
+            begins = np.append(splits[0] != previous, splits[1:] != splits[:-1])
+            previous = splits[-1]
+            yield batch.set_column(2, "is_first", pa.array(begins & (batch["block"].to_numpy() == 0)))
 
-def read_unnumbered_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``(file_name, line)`` of text files, or of a Parquet table that holds their lines."""
+    block = F.col("_metadata.file_block_start")
+    lines = reader.options(**TEXT_LINES).text(paths)
+    lines = lines.select(name, block, F.xxhash64("_metadata.file_path", block), "value")
+    marked = "file_name string, block bigint, is_first boolean, value string"
+    return lines.toDF("file_name", "block", "split", "value").mapInArrow(mark, marked)
+
+
+def read_data_lines(spark: SparkSession, source: str, reader: DataStreamReader | None = None) -> DataFrame:
+    """``(file_name, line)`` for the non-blank lines after each file's first; as a stream if a reader is given."""
+    reader = reader or spark.read
+    if is_raw_zone(spark, source):
+        later = reader.options(**TEXT_LINES).text(source).where(follows_first_line())
+        return filled_lines(later.select(landed_name().alias("file_name"), line_text()))
+    later = read_text_files(reader, source, delivered_name(spark, source)).where(~F.col("is_first"))
+    return filled_lines(later.select("file_name", line_text()))
+
+
+def line_text() -> Column:
+    """The ``line`` in a scanned ``value``, without the carriage return of a CRLF ending."""
+    return F.rtrim("value", F.lit("\r")).alias("line")
+
+
+def require_delivery(spark: SparkSession, source: str) -> None:
+    """Fail clearly if there is nothing at the source."""
     if not filesystem.exists(spark, source):
         raise FileNotFoundError(f"no delivery at {source}")
-    if source_format_of(source) == "parquet":
-        return spark.read.schema(FILE_LINE).parquet(source)
-    return spark.read.text(source, recursiveFileLookup=True).select(
-        delivered_name().alias("file_name"), F.col("value").alias("line")
-    )
-
 
-def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
-    """The same lines with their ``line_no``, leaving out files whose ``file_name`` is in ``skip``.
 
-    Files that share a name, such as the parts of a landed one, are numbered through in path order.
-    """
+def read_unnumbered_lines(spark: SparkSession, source: str) -> DataFrame:
+    """``(file_name, line)`` of text files, or of a Parquet table that holds their lines."""
+    require_delivery(spark, source)
+    if source_format_of(source) == "parquet":
+        return spark.read.schema(FILE_LINE).parquet(source)
+    scanned = spark.read.options(**TEXT_LINES).text(source)
+    return scanned.select(delivered_name(spark, source).alias("file_name"), line_text())
 
-    def wanted(lines: DataFrame) -> DataFrame:
-        return lines if skip is None else lines.join(skip, "file_name", "left_anti")
 
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The same lines with their ``line_no``. The parts of a landed file are numbered through."""
     lines = read_unnumbered_lines(spark, source)
     if "line_no" in lines.columns:
-        return wanted(lines)
+        return lines
     positioned = with_positions(lines, F.struct("_metadata.file_path", "_metadata.file_block_start"))
-    return number_positions(wanted(positioned), "line_no", by=["file_name"]).select(*FILE_LINE.names)
+    return number_positions(positioned, "line_no", by=["file_name"]).select(*FILE_LINE.names)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

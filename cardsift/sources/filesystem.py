@@ -4,6 +4,7 @@ They serve folders and small documents only. Table data always moves through Spa
 """
 
 import json
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)

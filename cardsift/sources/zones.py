@@ -1,33 +1,34 @@
 """The raw, processed and results zones under one base location."""
 
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.exact import total
 from cardsift.functions.parsing import is_blank
+from cardsift.operators.lines import parse_lines
 from cardsift.operators.skew import broadcast_if_small
 from cardsift.schemas import TRANSACTION
 from cardsift.session import local_frame
 from cardsift.sources import delimited, filesystem
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, scratch_scope
 
-# A delivery is cut so that every core gets a few parts, within these bounds on the size of a part.
-PARTS_PER_CORE = 4
-MIN_PART_LINES = 50_000
-MAX_PART_LINES = 2_000_000
+# The lines of a delivery in table form that one task sorts and writes together.
+PART_LINES = 1_000_000
 
-_RECEIPT = "file_name string, stored_bytes bigint"
+_RECEIPT = "file_name string, size_bytes bigint, parts_hash bigint, data_rows bigint, column_count int"
 
 
 class Zones:
     """Delivered files, their columnar copy and the results made from them.
 
-    A delivered file lands as the folder ``raw/file_name=<name>``. A short file is one part there,
-    byte for byte. A long one is cut at line ends so that many tasks write it. Its parts are numbered
-    in their order, and each repeats the header, so that any CSV reader can use the zone.
+    A delivered file is cut at line ends, so that many tasks can write it, and lands as
+
+        raw/file_name=<name>/part-*.txt                 its first line
+        raw/file_name=<name>/rest=<place>/part-*.txt    all later lines
+
+    Joined in the order of their paths, the parts are the file again, whatever its size and line ends. Only a
+    byte-order mark is dropped, and a last line without a line feed gets one.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -37,54 +38,32 @@ class Zones:
         self.results = f"{base}/results"
         self.receipts = f"{base}/receipts"
 
-    def land(self, source: str, overwrite: bool = False, part_lines: int | None = None) -> int:
-        """Copy the delivered files of ``source`` into the raw zone; return the lines copied.
+    def land(self, source: str, overwrite: bool = False, part_lines: int = PART_LINES) -> int:
+        """Copy the delivered files of ``source`` into the raw zone; return how many were copied.
 
         Files that are landed already are skipped unless ``overwrite`` is set. A file counts as
-        landed only while the zone holds as many bytes of it as a receipt says, and receipts are
-        written last, so the next run repairs whatever a stop left half done.
+        landed only while the zone holds exactly the parts that a receipt describes, and receipts are
+        written last, so the next run repairs whatever a stop left half done. Text is copied split by
+        split without a shuffle, and only the new files are read and measured.
         """
-        lines = delimited.read_lines(self.spark, source, skip=None if overwrite else self._landed())
-        for zone in (self.raw, self.processed, self.results):
+        delimited.require_delivery(self.spark, source)
+        for zone in (self.raw, self.processed, self.results, self.receipts):
             filesystem.make_folder(self.spark, zone)
-        lengths = lines.groupBy("file_name").agg(F.max("line_no").alias("lines"))
-        files = materialize(lines.where(F.col("line_no") == 1).join(lengths, "file_name"))
-        count, longest = files.agg(total("lines"), F.max("lines")).first()
-        if count:
-            cores = self.spark.sparkContext.defaultParallelism
-            part_lines = part_lines or min(max(count // (PARTS_PER_CORE * cores), MIN_PART_LINES), MAX_PART_LINES)
-            parts = _in_parts(lines, files, part_lines)
-            self._write(parts, first_tasks=max(ceil(count / part_lines), cores), most_parts=ceil(longest / part_lines))
-            self._stored_bytes().join(files, "file_name", "left_semi").write.parquet(self.receipts, mode="append")
-        return count
+        filesystem.write_json(self.spark, f"{self.raw}/{delimited.ZONE_MARKER}", {"layout": 2})
+        is_first_landing = not filesystem.entries(self.spark, self.receipts)
+        with scratch_scope():
+            landed = self.inventory().select("file_name")
+            skipped = None if overwrite or is_first_landing else broadcast_if_small(landed)
+            in_table_form = delimited.source_format_of(source) == "parquet" or delimited.is_raw_zone(self.spark, source)
+            if in_table_form:
+                return self._write(*self._table_parts(source, skipped, part_lines))
+            lines = self._text_parts(source, skipped)
+            return 0 if lines is None else self._write(*lines)
 
     def inventory(self) -> DataFrame:
-        """Bytes, data rows and columns of each delivered file, measured from what was landed."""
-        line = F.col("value")
-        in_first_block = F.col("_metadata.file_block_start") == 0
-        parts = (
-            self.spark.read.text(self.raw, recursiveFileLookup=True)
-            .select(
-                F.col("_metadata.file_path").alias("part"),
-                F.col("_metadata.file_size").alias("bytes"),
-                F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
-                (~is_blank(line)).alias("filled"),
-                (F.octet_length(line) + 1).alias("line_bytes"),
-                (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).alias("fields"),
-            )
-            .groupBy("part", "bytes")
-            .agg(
-                (F.count_if("filled") - F.min_by("filled", "position").cast("int")).alias("data_rows"),
-                F.min_by("line_bytes", "position").alias("header_bytes"),
-                F.min_by("fields", "position").alias("column_count"),
-            )
-        )
-        repeated_headers = F.sum("header_bytes") - F.max("header_bytes")
-        return parts.groupBy(delimited.delivered_name("part").alias("file_name")).agg(
-            (F.sum("bytes") - repeated_headers).alias("size_bytes"),
-            F.sum("data_rows").alias("data_rows"),
-            F.max("column_count").alias("column_count"),
-        )
+        """Bytes, data rows and columns of each landed file, as measured in the zone when it was landed."""
+        receipts = self.spark.read.schema(_RECEIPT).parquet(self.receipts)
+        return receipts.join(self._stored(), ["file_name", "size_bytes", "parts_hash"], "left_semi").drop("parts_hash")
 
     def listing(self) -> DataFrame:
         """``(zone, path, size_bytes)`` of every file in the three zones. No content is read."""
@@ -101,7 +80,8 @@ class Zones:
 
     def read_text_columns(self) -> DataFrame:
         """Every landed data line as 16 text columns, whether sound or not."""
-        return delimited.read_text_columns(self.spark, self.raw, TRANSACTION, delimited.UNQUOTED)
+        lines = delimited.read_data_lines(self.spark, self.raw)
+        return parse_lines(lines, delimited.as_text(TRANSACTION)).select(*TRANSACTION.names)
 
     def preview(self, rows: int = 5) -> DataFrame:
         """The first few landed rows as text columns. Reading stops as soon as they are found."""
@@ -110,44 +90,78 @@ class Zones:
 
     def read_transactions(self) -> DataFrame:
         """Every landed data line under the declared schema; what cannot be read is null."""
-        return delimited.with_types(self.read_text_columns(), TRANSACTION)
+        return delimited.read_transactions(self.spark, self.raw, "csv")
 
     def _files(self, folder: str) -> DataFrame:
         return self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
 
-    def _stored_bytes(self) -> DataFrame:
-        parts = self._files(self.raw).select(delimited.delivered_name().alias("file_name"), "length")
-        return parts.groupBy("file_name").agg(F.sum("length").alias("stored_bytes"))
-
-    def _landed(self) -> DataFrame | None:
-        if not (filesystem.exists(self.spark, self.receipts) and filesystem.exists(self.spark, self.raw)):
+    def _stored(self) -> DataFrame:
+        """Each file's folder and size, and a hash of the names of its parts, which no two landings share."""
+        folder = F.regexp_replace("path", f"/(?:{delimited.REST}=[0-9]+/)?[^/]+$", "")
+        parts = self._files(self.raw).select(delimited.landed_name().alias("file_name"), "path", "length")
+        files = parts.groupBy("file_name", folder.alias("folder"))
+        return files.agg(F.sum("length").alias("size_bytes"), _parts_hash())
+
+    def _table_parts(self, source: str, skipped: DataFrame | None, part_lines: int) -> tuple[DataFrame, DataFrame]:
+        """The first lines and the sorted later ones of a delivery that comes as numbered rows."""
+        lines = _without(delimited.read_lines(self.spark, source), skipped).withColumnRenamed("line", "value")
+        later = _placed(lines.where(F.col("line_no") > 1).withColumn("block", F.floor(F.col("line_no") / part_lines)))
+        part = ["file_name", delimited.REST]
+        return lines.where(F.col("line_no") == 1), later.repartition(*part).sortWithinPartitions(*part, "line_no")
+
+    def _text_parts(self, source: str, skipped: DataFrame | None) -> tuple[DataFrame, DataFrame] | None:
+        """The same for text files. Their paths, which Spark's file index holds anyway, are all that is collected."""
+        name = delimited.delivered_name(self.spark, source)
+        files = _without(self._files(source).select(name.alias("file_name"), "path"), skipped)
+        if not (paths := [filesystem.literal(row.path) for row in files.select("path").collect()]):
             return None
-        receipts = self.spark.read.schema(_RECEIPT).parquet(self.receipts)
-        return broadcast_if_small(self._stored_bytes().intersect(receipts).select("file_name"))
+        lines = delimited.read_text_files(self.spark.read, paths, name)
+        return lines.where("is_first"), _placed(lines.where(~F.col("is_first")))
+
+    def _write(self, first: DataFrame, later: DataFrame) -> int:
+        """Writing a file's first line replaces its folder; the later lines are then added, and last the receipt."""
+        first = materialize(first.select("file_name", "value"))
+        replacing = first.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        replacing.partitionBy("file_name").text(self.raw)
+        part = ["file_name", delimited.REST]
+        later.select(*part, "value").write.partitionBy(*part).mode("append").text(self.raw)
+
+        written = self._stored().join(first, "file_name", "left_semi").select("folder").collect()
+        if written:
+            self._measured([filesystem.literal(row.folder) for row in written]).write.parquet(self.receipts, "append")
+        return len(written)
+
+    def _measured(self, folders: list[str]) -> DataFrame:
+        """The receipts of the files in these folders of the zone."""
+        is_later = F.expr(delimited.follows_first_line("path"))
+        parts = (
+            self.spark.read.options(**delimited.TEXT_LINES)
+            .text(folders)
+            .select("_metadata.file_path", "_metadata.file_size", delimited.line_text())
+            .toDF("path", "bytes", "line")
+            .groupBy("path", "bytes")
+            .agg(
+                F.count_if(~is_blank(F.col("line"))).alias("filled"),
+                F.max(F.when(~is_later, F.size(F.split("line", ",")))).alias("fields"),
+            )
+        )
+        return parts.groupBy(delimited.landed_name("path").alias("file_name")).agg(
+            F.sum("bytes").alias("size_bytes"),
+            _parts_hash(),
+            F.sum(F.when(is_later, F.col("filled")).otherwise(0)).alias("data_rows"),
+            F.max("fields").alias("column_count"),
+        )
 
-    def _write(self, parts: DataFrame, first_tasks: int, most_parts: int) -> None:
-        """Write each file's parts from consecutive tasks, starting at any of the ``first_tasks``.
 
-        Spark numbers an output file after its task, so the numbers keep the parts in order.
-        """
-        task = F.pmod(F.hash("file_name"), F.lit(first_tasks)) + F.col("part")
-        (
-            parts.repartitionById(first_tasks + most_parts - 1, task)
-            .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", "line")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .mode("overwrite")
-            .text(self.raw)
-        )
+def _without(files: DataFrame, skipped: DataFrame | None) -> DataFrame:
+    return files if skipped is None else files.join(skipped, "file_name", "left_anti")
 
 
-def _in_parts(lines: DataFrame, files: DataFrame, part_lines: int) -> DataFrame:
-    """Give each line its ``part`` and each part the header. ``files`` has each file's first line and its ``lines``."""
+def _placed(lines: DataFrame) -> DataFrame:
+    """Name each line's folder after its block, padded so that the names sort like the numbers."""
+    return lines.withColumn(delimited.REST, F.lpad(F.col("block").cast("string"), 15, "0"))
 
-    def part_of(line_no: str) -> Column:
-        return F.greatest(F.floor((F.col(line_no) - 2) / part_lines), F.lit(0)).cast("int")
 
-    body = lines.where(F.col("line_no") > 1).withColumn("part", part_of("line_no"))
-    headers = files.withColumn("part", F.explode(F.sequence(F.lit(0), part_of("lines")))).drop("lines")
-    return body.unionByName(headers)
+def _parts_hash() -> Column:
+    part = F.regexp_extract("path", f"(?:{delimited.REST}=[0-9]+/)?[^/]+$", 0)
+    return F.bit_xor(F.xxhash64(part)).alias("parts_hash")

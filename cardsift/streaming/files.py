@@ -27,7 +27,7 @@ _STORED = schema_of(
 
 def line_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The data lines of the header CSV files that appear in a folder or raw zone, as a stream."""
-    return read_data_lines(file_stream(spark, files_per_batch), inbox)
+    return read_data_lines(spark, inbox, file_stream(spark, files_per_batch))
 
 
 class FileIngest(StreamJob):

@@ -3,17 +3,21 @@
 The damaged lines in this module are made up for the tests.
 """
 
+import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from cardsift.plans.ingest.corrections import CorrectableTable
 from cardsift.plans.ingest.landing import analyze_landed, land
 from cardsift.plans.ingest.validation import ingest_lines
 from cardsift.plans.ingest.warehouse import Warehouse, load_warehouse
+from cardsift.plans.reports.sql_suite import answer_questions
 from cardsift.sources import filesystem
 from cardsift.sources.delimited import read_lines, read_transactions
 from cardsift.sources.zones import Zones
+from cardsift.streaming.files import FileIngest, line_stream
 from tests.support import (
     HEADER,
     Stop,
@@ -34,7 +38,7 @@ MANY_SMALL_TASKS = {
 }
 DELIVERY = {
     "long.csv": [HEADER, *(csv_line(transaction_id=f"T{number}") for number in range(200))],
-    "rough +5%.csv": [HEADER, csv_line(channel='"Café '), "", "  ", HEADER, "T9,cut"],
+    "rough +5%.csv": [HEADER, csv_line(channel='"Café '), "", "  ", HEADER, "T9,cut", "\t"],
     "bare.csv": [HEADER],
 }
 
@@ -51,33 +55,72 @@ def base(tmp_path):
 
 
 def parts_of(base, name):
-    return sorted((base / "raw" / f"file_name={name.replace('%', '%25')}").glob("part-*"))
+    return sorted((base / "raw" / f"file_name={name.replace('%', '%25').replace('/', '%2F')}").rglob("part-*"))
+
+
+def landed_bytes(base, name):
+    return b"".join(part.read_bytes() for part in parts_of(base, name))
 
 
 def measured(inbox):
-    rows = {name: sum(bool(line.strip()) for line in lines[1:]) for name, lines in DELIVERY.items()}
+    rows = {name: sum(bool(line.strip(" ")) for line in lines[1:]) for name, lines in DELIVERY.items()}
     return [(name, (inbox / name).stat().st_size, count, 16) for name, count in rows.items()]
 
 
 def test_files_land_byte_for_byte_and_are_listed(spark, inbox, base):
     assert_same_rows(land(spark, str(inbox), str(base)), measured(inbox))
     for name in DELIVERY:
-        assert [part.read_bytes() for part in parts_of(base, name)] == [(inbox / name).read_bytes()]
+        assert landed_bytes(base, name) == (inbox / name).read_bytes()
     assert (base / "processed").is_dir() and (base / "results").is_dir()
     listed = [(row["zone"], int(row["size_bytes"])) for row in csv_rows(base / "listing")]
-    assert_same_rows(listed, [("raw", size) for _, size, _, _ in measured(inbox)])
+    assert_same_rows(listed, [("raw", part.stat().st_size) for name in DELIVERY for part in parts_of(base, name)])
     assert [",".join(row) for row in csv_rows(base / "preview")] == [HEADER] * 5
 
 
-def test_a_long_file_lands_in_ordered_parts_and_is_read_in_splits(spark, inbox, base):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_the_parts_of_a_long_file_are_the_file(spark, tmp_path, base, line_end):
+    content = line_end.join([HEADER, *(f"T{n},,,,,,,,,,,,,,,1" for n in range(120_000)), ""]).encode()
+    (tmp_path / "long.csv").write_bytes(content)
+    zones = Zones(spark, str(base))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "250000"}):
+        zones.land(str(tmp_path / "long.csv"))
+    assert len(parts_of(base, "long.csv")) > 10 and landed_bytes(base, "long.csv") == content
+    assert_same_rows(zones.inventory(), [("long.csv", len(content), 120_000, 16)])
+    assert zones.read_transactions().where("is_fraud = 1").count() == 120_000
+
+
+def test_a_table_of_lines_lands_in_ordered_parts(spark, inbox, base, tmp_path):
+    rows = [row for name, body in DELIVERY.items() for row in file_lines(name, body)]
+    frame(spark, rows[::-1], "txn_lines").write.parquet(str(tmp_path / "lines.parquet"))
     zones = Zones(spark, str(base))
     with settings(spark, MANY_SMALL_TASKS):
-        zones.land(str(inbox), part_lines=30)
+        zones.land(str(tmp_path / "lines.parquet"), part_lines=15)
         assert_same_rows(zones.inventory(), measured(inbox))
-        assert zones.read_text_columns().count() == 203
-    parts = [part.read_text().splitlines() for part in parts_of(base, "long.csv")]
-    assert [lines[0] for lines in parts] == [HEADER] * 7
-    assert [line for lines in parts for line in lines[1:]] == DELIVERY["long.csv"][1:]
+        assert_same_rows(read_lines(spark, zones.raw), [row.values() for row in rows])
+    assert len(parts_of(base, "long.csv")) == 15 and landed_bytes(base, "long.csv") == (inbox / "long.csv").read_bytes()
+
+
+def test_every_reader_of_the_zone_finds_the_same_data_lines(spark, inbox, base):
+    inventory, raw = land(spark, str(inbox), str(base)), str(base / "raw")
+    streamed = FileIngest(spark, str(base / "streamed")).catch_up(line_stream(spark, raw)).collect()
+    loaded = spark.table(load_warehouse(spark, raw, "same_lines", str(base / "db")).monthly_table).drop("txn_month")
+    counts = [sum(row.data_rows for row in inventory.collect()), sum(row.accepted + row.rejected for row in streamed)]
+    assert [*counts, ingest_lines(read_lines(spark, raw), str(base)).count(), loaded.count()] == [204] * 4
+    assert_same_rows(read_transactions(spark, raw), loaded)
+    assert loaded.where("channel = '\"Café ' AND is_fraud = 0").count() == 1
+
+
+def test_landing_one_new_file_reads_the_text_of_no_other(spark, inbox, base, monkeypatch):
+    zones, opened, text = Zones(spark, str(base)), [], DataFrameReader.text
+    zones.land(str(inbox))
+
+    def recording(reader, paths):
+        opened.extend(text(reader, paths).inputFiles())
+        return text(reader, paths)
+
+    monkeypatch.setattr(DataFrameReader, "text", recording)
+    assert zones.land(write_files(inbox, {"fresh [1].csv": [HEADER, csv_line()]})) == 1
+    assert zones.inventory().count() == 4 and opened and all("fresh" in path for path in opened)
 
 
 def test_lines_keep_their_numbers_across_splits(spark, inbox):
@@ -86,10 +129,12 @@ def test_lines_keep_their_numbers_across_splits(spark, inbox):
     assert_same_rows(lines, [row.values() for name, body in DELIVERY.items() for row in file_lines(name, body)])
 
 
-def test_files_that_share_a_name_are_numbered_through(spark, tmp_path):
-    for folder, lines in {"monday": ["a"], "tuesday": ["b", "c", "d"]}.items():
-        write_files(tmp_path / folder, {"day.csv": lines})
-    assert_same_rows(read_lines(spark, str(tmp_path)), [row.values() for row in file_lines("day.csv", "abcd")])
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, base):
+    for folder, rows in {"mon": 1, "tue": 2}.items():
+        write_files(tmp_path / "week" / folder, {"day.csv": [HEADER, *[csv_line()] * rows]})
+    landed = land(spark, str(tmp_path / "week"), str(base))
+    assert_same_rows(landed.select("file_name", "data_rows"), [("mon/day.csv", 1), ("tue/day.csv", 2)])
+    assert landed_bytes(base, "tue/day.csv") == (tmp_path / "week" / "tue" / "day.csv").read_bytes()
 
 
 def test_landed_files_are_skipped_unless_overwrite_is_set(spark, inbox, base):
@@ -99,7 +144,7 @@ def test_landed_files_are_skipped_unless_overwrite_is_set(spark, inbox, base):
     for overwrite, long_rows in [(False, 200), (True, 1)]:
         zones.land(str(inbox), overwrite)
         rows = dict(zones.inventory().select("file_name", "data_rows").collect())
-        assert rows == {"long.csv": long_rows, "rough +5%.csv": 3, "bare.csv": 0, "new.csv": 1}
+        assert rows == {"long.csv": long_rows, "rough +5%.csv": 4, "bare.csv": 0, "new.csv": 1}
 
 
 def test_a_half_landed_file_is_landed_again(spark, inbox, base):
@@ -130,8 +175,8 @@ def test_validation_keeps_table_and_quarantine_apart_and_replaces_both(spark, in
     quarantined = spark.read.parquet(f"{base}/validated/outcome=quarantined")
     assert_same_rows(accepted.select("line_no", "channel", "amount"), [(2, '"Café ', 100.0)])
     assert_same_rows(
-        quarantined.select("file_name", "line_no", "line", "reject_reason"),
-        [("rough +5%.csv", 5, HEADER, "header"), ("rough +5%.csv", 6, "T9,cut", "field_count")],
+        quarantined.where("file_name = 'rough +5%.csv'").select("line_no", "line", "reject_reason"),
+        [(5, HEADER, "header"), (6, "T9,cut", "field_count"), (7, "\t", "field_count")],
     )
 
 
@@ -143,7 +188,8 @@ def test_a_load_overwrites_only_its_own_months_even_in_a_fresh_catalog(spark, tm
     def load(database, *months):
         lines = [HEADER, *(csv_line(**in_month(month)) for month in months)]
         raw = write_files(tmp_path / f"raw {len(months)}", {"a.csv": lines})
-        return dict(load_warehouse(spark, raw, database, str(tmp_path / "db")).select("txn_month", "txns").collect())
+        totals = load_warehouse(spark, raw, database, str(tmp_path / "db")).monthly_totals()
+        return dict(totals.select("txn_month", "txns").collect())
 
     assert load("first_session", 1, 2, None) == {1: 1, 2: 1, None: 1}
     assert load("first_session", 2, 2) == {1: 1, 2: 2, None: 1}
@@ -153,12 +199,21 @@ def test_a_load_overwrites_only_its_own_months_even_in_a_fresh_catalog(spark, tm
 def test_dropping_the_external_table_keeps_the_files(spark, inbox):
     warehouse = Warehouse(spark, "short_lived")
     warehouse.declare_external(str(inbox))
-    assert dict(warehouse.describe_external().select("col_name", "data_type").collect())["Type"] == "EXTERNAL"
-    assert spark.table(warehouse.external_table).count() == 203
+    assert warehouse.description()["external"]["Type"] == "EXTERNAL"
+    assert spark.table(warehouse.raw_view).count() == 204
     spark.sql(f"DROP TABLE {warehouse.external_table}")
     assert {path.name for path in inbox.iterdir()} == set(DELIVERY)
 
 
+def test_the_questions_run_on_the_raw_files_and_the_catalogue_is_kept(spark, inbox, base):
+    Zones(spark, str(base)).land(str(inbox))
+    warehouse = load_warehouse(spark, str(base / "raw"), "described", str(base / "db"), str(base / "catalogue"))
+    relations = warehouse.raw_view, warehouse.monthly_table
+    assert_same_rows(*(answer_questions(spark, name, str(base / name[-3:]), "table") for name in relations))
+    kept = json.loads((base / "catalogue" / "tables.json").read_text())
+    assert (len(kept["partitions"]), kept["raw"]["amount"], kept["loaded"]["Provider"].lower()) == (2, "double", "orc")
+
+
 @pytest.fixture
 def target(spark, tmp_path):
     table = CorrectableTable(spark, str(tmp_path / "table"))
