@@ -1,16 +1,14 @@
 """Whole copies of the transactions: Parquet for later jobs and time-ordered CSV for exchange."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.operators.ordering import in_order, numbered
+from cardsift.operators.ordering import in_order, number_positions, with_positions
 from cardsift.schemas import TRANSACTION
-from cardsift.session import concurrently, shuffle_partitions
+from cardsift.session import cached, shuffle_partitions
 from cardsift.sources.scratch import output_folder
-from cardsift.sources.sinks import publish_table, require_apart, write_csv
+from cardsift.sources.sinks import gathered, publish_table, require_apart, write_csv
 from cardsift.sources.tables import read_table
 
 PROCESSED_COLUMNS = (
@@ -27,11 +25,14 @@ PROCESSED_COLUMNS = (
 MAX_ORDERED_FILES = 100_000
 
 
-def write_processed_copy(transactions: DataFrame, path: str) -> DataFrame:
-    """Keep all rows with their derived columns as Parquet partitioned by month; return the copy."""
+def write_processed_copy(transactions: DataFrame, path: str, few_files: bool = False) -> DataFrame:
+    """Keep all rows with their derived columns as Parquet partitioned by month; return the copy.
+
+    Each task writes a file per month that it meets. ``few_files`` shuffles first, for input far out of time order.
+    """
     require_apart(transactions, path)
-    derived = {name: signals.DERIVED[name]() for name in PROCESSED_COLUMNS}
-    return publish_table(transactions.withColumns(derived), path, "txn_month")
+    rows = transactions.withColumns({name: signals.DERIVED[name]() for name in PROCESSED_COLUMNS})
+    return publish_table(gathered(rows, "txn_month") if few_files else rows, path, "txn_month")
 
 
 def processed_copy_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -39,22 +40,25 @@ def processed_copy_write(spark: SparkSession, data_dir: str, out: str | None = N
     return write_processed_copy(read_table(spark, data_dir, "card_txns"), f"{output_folder(spark, out)}/processed")
 
 
-def _time_order() -> list[Column]:
-    return [F.asc_nulls_last("transaction_ts"), F.asc_nulls_last("transaction_id")]
+def _by_time(transactions: DataFrame, path: str) -> DataFrame:
+    require_apart(transactions, path)
+    files = min(shuffle_partitions(transactions.sparkSession), MAX_ORDERED_FILES)
+    order = [F.asc_nulls_last("transaction_ts"), F.asc_nulls_last("transaction_id")]
+    return in_order(transactions.select(*TRANSACTION.names), order, files)
 
 
 def export_in_time_order(transactions: DataFrame, out: str) -> None:
     """Write ``out/export``: header CSV files that, taken in name order, hold all rows by time and then id."""
-    path = f"{out}/export"
-    require_apart(transactions, path)
-    files = min(shuffle_partitions(transactions.sparkSession), MAX_ORDERED_FILES)
-    write_csv(in_order(transactions.select(*TRANSACTION.names), _time_order(), files), path)
+    write_csv(_by_time(transactions, f"{out}/export"), f"{out}/export")
 
 
 def time_ordered_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export all transactions in one overall time order; return the ``row_no`` of each."""
-    transactions = read_table(spark, data_dir, "card_txns")
-    keys = transactions.select("transaction_ts", "transaction_id")
-    export = partial(export_in_time_order, transactions, output_folder(spark, out))
-    _, places = concurrently(spark, [export, partial(numbered, keys, _time_order(), "row_no")])
-    return places.select("row_no", *keys.columns)
+    """Export all transactions in one overall time order; return the ``row_no`` of each.
+
+    The rows are sorted once, and their numbers follow from the sizes of the slices that became the files.
+    """
+    path, keys = f"{output_folder(spark, out)}/export", ["transaction_ts", "transaction_id"]
+    with cached(_by_time(read_table(spark, data_dir, "card_txns"), path)) as exported:
+        write_csv(exported, path)
+        places = number_positions(with_positions(exported.select(*keys), F.spark_partition_id()), "row_no")
+    return places.select("row_no", *keys)

@@ -64,3 +64,10 @@ def test_regions_are_broadcast_to_states_that_are_aggregated_already(transaction
 def test_copies_of_an_id_are_thinned_before_the_shuffle(transactions):
     below_the_shuffle = plan_of(earliest_per_id(transactions)).partition("Exchange")[2]
     assert re.search("WindowGroupLimit .* Partial", below_the_shuffle)
+
+
+def test_the_export_is_sorted_once(spark, small_dir, monkeypatch):
+    frame_class, sorts = type(spark.range(0)), []
+    by_range = frame_class.repartitionByRange
+    monkeypatch.setattr(frame_class, "repartitionByRange", lambda *arguments: sorts.append(1) or by_range(*arguments))
+    assert "rangepartitioning" not in plan_of(JOBS["time_ordered_export"](spark, small_dir)) and len(sorts) == 1
