@@ -1,5 +1,6 @@
 """The card store: one risk profile per card, readable by key and revised in atomic steps."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ from cardsift.operators import profiles
 from cardsift.operators.lines import check_lines, filled_lines
 from cardsift.schemas import CARD_PROFILE, FILE_LINE, schema_of
 from cardsift.sources.scratch import output_folder
-from cardsift.sources.sinks import write_table
-from cardsift.sources.tables import read_table, table_path
+from cardsift.sources.sinks import read_result, write_table
+from cardsift.sources.tables import read_table
 from cardsift.sources.versioned import KeyedStore
 
+log = logging.getLogger(__name__)
+
 # Beside its profile, a card records whether a bulk load supplied it and which put last set each cell.
 _CELL_VERSIONS = {
     f"{cell}_version": schema_of(put_ts=TimestampNTZType(), put_id=LongType()) for cell in profiles.CELLS
@@ -74,6 +77,16 @@ class CardStore(KeyedStore):
         accepted = checked.where(F.col("reject_reason").isNull())
         self.upsert(profiles.last_profile_per_card(accepted), profiles.replace_profiles)
 
+    def load_published(self, path: str) -> None:
+        """Replace or add whole profiles from the quoted CSV that this library publishes.
+
+        The profile of the transactions without a card has no key and is left out.
+        """
+        published = read_result(self.table.spark, path, CARD_PROFILE).withColumns(
+            {"file_name": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id()}
+        )
+        self.upsert(profiles.last_profile_per_card(published.dropna(subset="card_id")), profiles.replace_profiles)
+
     def apply_puts(self, puts: DataFrame, quarantine: str) -> None:
         """Write single cells; the latest version wins, also across calls.
 
@@ -83,16 +96,28 @@ class CardStore(KeyedStore):
         write_table(checked.dropna(subset="reject_reason"), f"{quarantine}/rejected_puts")
         self.upsert(profiles.latest_puts(checked.where(F.col("reject_reason").isNull())), profiles.write_cells)
 
-    def refresh(self, transactions: DataFrame, period: str) -> bool:
-        """Add a named period's transactions to the profiles; return False if it was added before."""
+    def refresh(self, transactions: DataFrame, period: str | None = None) -> bool:
+        """Add a period's transactions to the profiles; return False if it was added before.
+
+        A period without a name is known by its rows, wherever they lie and in whatever order.
+        """
+        period = period or _content_name(transactions)
         periods = self.table.notes.get("periods", [])
         if period in periods:
+            log.info("the period %s is in the store already and was skipped", period)
             return False
         activity = profiles.card_activity(transactions.dropna(subset="card_id"))
         self.upsert(activity, profiles.add_activity, periods=[*periods, period])
         return True
 
 
+def _content_name(rows: DataFrame) -> str:
+    """The row count and an order-free hash. Spark's hash passes over nulls, so their places are hashed too."""
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first()
+    return f"{count} rows {int(digest or 0) % (1 << 64):016x}"
+
+
 def _open_store(spark: SparkSession, data_dir: str, out: str) -> CardStore:
     store = CardStore(spark, f"{out}/card_store")
     store.create_if_absent(read_table(spark, data_dir, "card_risk"))
@@ -121,10 +146,10 @@ def card_profile_refresh(
 ) -> DataFrame:
     """Fold the transaction table into the stored profiles, once, and return the store.
 
-    Without a name, the period is known by the path of its table.
+    Without a name, the period is known by its content.
     """
     store = _open_store(spark, data_dir, output_folder(spark, out))
-    store.refresh(read_table(spark, data_dir, "card_txns"), period or table_path(data_dir, "card_txns"))
+    store.refresh(read_table(spark, data_dir, "card_txns"), period)
     return store.read().select(*CARD_PROFILE.names)
 
 
@@ -138,6 +163,7 @@ def card_store_reads(
 ) -> DataFrame:
     """Serve three reads of the store, each row with its size: one card, the first cards, one flag."""
     store = _open_store(spark, data_dir, output_folder(spark, out))
-    answers = {"get": store.get(card_id), "first": store.first(limit), risk_flag.lower(): store.flagged(risk_flag)}
-    labelled = (rows.select(F.lit(name).alias("request"), *CARD_PROFILE.names) for name, rows in answers.items())
+    answers = [store.get(card_id), store.first(limit), store.flagged(risk_flag)]
+    requests = zip(["get", "first", risk_flag.lower()], answers)
+    labelled = (rows.select(F.lit(name).alias("request"), *CARD_PROFILE.names) for name, rows in requests)
     return reduce(DataFrame.unionByName, labelled).withColumn("store_rows", store.read().agg(F.count("*")).scalar())

@@ -7,10 +7,9 @@ import pytest
 from cardsift.definitions import sql_definition
 from cardsift.jobs import JOBS
 from cardsift.plans.cards.risk import card_risk_profile
-from cardsift.plans.cards.store import CardStore, card_store_reads
+from cardsift.plans.cards.store import CardStore, card_profile_refresh, card_store_reads
 from cardsift.schemas import CARD_PROFILE
 from cardsift.sources import filesystem, versioned
-from cardsift.sources.delimited import read_lines
 from tests.support import (
     PROFILE_HEADER,
     Stop,
@@ -20,6 +19,7 @@ from tests.support import (
     frame,
     stop,
     txn,
+    write_tables,
 )
 
 CARDS = [(f"C{number}", 2, 0, 50.0, 1, "LOW") for number in range(40)]
@@ -129,12 +129,26 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert reopened(store).get("C1").first().txns == 3
 
 
-def test_published_profiles_bulk_load_into_a_new_store(spark, small_dir, tmp_path, quarantine):
-    published = card_risk_profile(spark, small_dir, str(tmp_path))
+def test_a_period_without_a_name_is_known_by_its_rows(spark, tmp_path):
+    def payments_after(rows, spelling=""):
+        data_dir = write_tables(tmp_path / "tables", card_txns=rows, card_risk=[])
+        return card_profile_refresh(spark, data_dir + spelling, str(tmp_path / "out")).first().txns
+
+    march, april = [txn(), txn(amount=5.0)], [txn(), txn(amount=6.0)]
+    runs = [(march,), (march[::-1], "/"), (april,), (april,), (march,)]
+    assert [payments_after(*run) for run in runs] == [2, 2, 4, 4, 4]
+
+
+def test_published_profiles_load_back_whatever_their_keys(spark, awkward_dir, tmp_path):
+    published = card_risk_profile(spark, awkward_dir, str(tmp_path))
     store = CardStore(spark, str(tmp_path / "store"))
-    store.bulk_load(read_lines(spark, str(tmp_path / "card_risk_profile")), quarantine)
-    has_plain_key = "card_id RLIKE '[0-9]'"
-    assert_same_rows(profiles(store.read()).where(has_plain_key), published.where(has_plain_key))
+    store.load_published(str(tmp_path / "card_risk_profile"))
+    assert_same_rows(profiles(store.read()), published.dropna(subset="card_id"))
+    assert not store.get("").isEmpty()
+
+
+def test_a_flag_named_like_a_request_does_not_erase_it(spark, awkward_dir):
+    assert card_store_reads(spark, awkward_dir, limit=2, risk_flag="FIRST").where("request = 'first'").count() == 2
 
 
 def test_key_limit_and_flag_are_parameters(spark, awkward, awkward_dir):
