@@ -13,3 +13,17 @@ def wilson_lower_pct(hits: Column, trials: Column, z: float = Z_95) -> Column:
     rate = hits / n
     margin = z * F.sqrt(rate * (1 - rate) / n + z * z / (4 * n * n))
     return 100 * ((rate + z * z / (2 * n) - margin) / (1 + z * z / n))
+
+
+def binomial_surprise(hits: Column, trials: Column, rate: Column) -> Column:
+    """Minus the decimal logarithm of the chance of so many hits or more at this rate; 0 unless they exceed it.
+
+    The chance is never understated. The first term of the tail is bounded by Stirling's formula and the rest by a
+    geometric series, which is within a few percent where it matters, far out in the tail.
+    """
+    n, misses = trials.cast("double"), trials - hits
+    divergence = hits * F.log(hits / (n * rate)) + F.zeroifnull(misses * F.log(misses / (n * (1 - rate))))
+    first_term = F.when(misses > 0, 1 / F.sqrt(2 * F.pi() * hits * misses / n)).otherwise(1)
+    series = (hits + 1) * (1 - rate) / (hits + 1 - (n + 1) * rate)
+    surprise = divergence / F.log(F.lit(10)) - F.log10(F.least(first_term * series, F.lit(1)))
+    return F.when(hits / n > rate, surprise).otherwise(0.0)

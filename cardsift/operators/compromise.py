@@ -8,23 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.functions.confidence import wilson_lower_pct
+from cardsift.functions.confidence import binomial_surprise
 from cardsift.functions.exact import percent
 from cardsift.operators.skew import lookup
 from cardsift.sources.scratch import materialize
 
 LEAK_WINDOW_DAYS = 30
 MIN_MERCHANT_CARDS = 20
+FALSE_ALARM_CHANCE = 0.05
 
 
 def merchant_exposure(
-    transactions: DataFrame, window_days: int = LEAK_WINDOW_DAYS, min_cards: int = MIN_MERCHANT_CARDS
+    transactions: DataFrame,
+    window_days: int = LEAK_WINDOW_DAYS,
+    min_cards: int = MIN_MERCHANT_CARDS,
+    false_alarm_chance: float = FALSE_ALARM_CHANCE,
 ) -> DataFrame:
     """Per merchant with genuine payments by at least ``min_cards`` cards: how many were defrauded soon after.
 
     A card counts as defrauded for a merchant if its first fraud came after a genuine payment there,
-    by at most ``window_days``. A merchant ``is_suspect`` if even the Wilson lower bound of that
-    share exceeds the share over all merchants.
+    by at most ``window_days``. ``surprise`` is 3 if the share over all merchants would give that many
+    once in a thousand times. Among thousands of merchants some must be that unlucky, so the mark for
+    ``is_suspect`` rises with their number: without a leak, the chance that any is accused stays below
+    ``false_alarm_chance``.
     """
     time = F.col("transaction_ts")
     placed = transactions.dropna(subset=["card_id", "transaction_ts"])
@@ -44,8 +50,10 @@ def merchant_exposure(
 
     cards, defrauded = F.col("cards"), F.col("defrauded_cards")
     overall_pct = merchants.agg(percent(F.sum(defrauded), F.sum(cards))).scalar()
+    tested = merchants.agg(F.count_if(cards >= min_cards)).scalar()
+    surprise = binomial_surprise(defrauded, cards, F.col("overall_pct") / 100)
     return (
         merchants.where(cards >= min_cards)
         .withColumns({"defrauded_pct": percent(defrauded, cards), "overall_pct": overall_pct})
-        .withColumn("is_suspect", (defrauded > 0) & (wilson_lower_pct(defrauded, cards) > F.col("overall_pct")))
+        .withColumns({"surprise": F.round(surprise, 3), "is_suspect": surprise > F.log10(tested / false_alarm_chance)})
     )
