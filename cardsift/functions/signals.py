@@ -1,10 +1,12 @@
 """The business vocabulary: labels, periods, risk signals and bands of a transaction row."""
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.clock import wall_time
 from cardsift.functions.exact import money
 
 NIGHT_HOURS = (23, 0, 1, 2, 3, 4)
@@ -95,10 +97,20 @@ def risk_flag(fraud_txns: Column) -> Column:
     return F.when(fraud_txns >= 2, "HIGH").when(fraud_txns == 1, "MEDIUM").otherwise("LOW")
 
 
-def split_name(first_test_month: int = FIRST_TEST_MONTH) -> Column:
-    """``train`` for the early months, ``test`` for the late ones, ``none`` without a time."""
-    month = txn_month()
-    return F.when(month < first_test_month, "train").when(month.isNotNull(), "test").otherwise("none")
+def in_test_period(test_from: int | datetime = FIRST_TEST_MONTH, month: Column | None = None) -> Column:
+    """Whether the payment was made in or after a month number, whatever the year, or at or after a time.
+
+    Give a time if the rows span several years. ``month`` names a stored month, by which a scan can skip partitions.
+    """
+    if isinstance(test_from, datetime):
+        return F.col("transaction_ts") >= wall_time(test_from)
+    return (txn_month() if month is None else month) >= test_from
+
+
+def split_name(test_from: int | datetime = FIRST_TEST_MONTH) -> Column:
+    """``train`` before the test period, ``test`` within it, ``none`` without a time."""
+    is_test = in_test_period(test_from)
+    return F.when(is_test, "test").when(~is_test, "train").otherwise("none")
 
 
 # The columns that follow from a transaction's own, by name.

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -28,7 +29,7 @@ NUMERIC_FEATURES = (
     "customer_age",
 )
 CATEGORICAL_FEATURES = ("merchant_category", "channel")
-# A model has a weight per category value and must fit in one process, so fitting refuses more.
+# A model has a weight per category value and must fit in one process, so by default fitting refuses more.
 MAX_CATEGORY_SLOTS = 200_000
 
 Vocabularies = dict[str, dict[str, int]]
@@ -38,16 +39,16 @@ def _numbers(transactions: DataFrame) -> dict[str, Column]:
     return {name: signals.dimension(transactions, name).cast("double") for name in NUMERIC_FEATURES}
 
 
-def training_rows(transactions: DataFrame, first_test_month: int = signals.FIRST_TEST_MONTH) -> DataFrame:
-    """The validly labelled rows of the months before the test period."""
+def training_rows(transactions: DataFrame, test_from: int | datetime = signals.FIRST_TEST_MONTH) -> DataFrame:
+    """The validly labelled rows before the test period, which starts with a month number or at a time."""
     month = signals.dimension(transactions, "txn_month")
-    return transactions.where(signals.is_labelled() & (month < first_test_month))
+    return transactions.where(signals.is_labelled() & ~signals.in_test_period(test_from, month))
 
 
-def held_out_rows(transactions: DataFrame, first_test_month: int = signals.FIRST_TEST_MONTH) -> DataFrame:
+def held_out_rows(transactions: DataFrame, test_from: int | datetime = signals.FIRST_TEST_MONTH) -> DataFrame:
     """The validly labelled rows of the test period."""
     month = signals.dimension(transactions, "txn_month")
-    return transactions.where(signals.is_labelled() & (month >= first_test_month))
+    return transactions.where(signals.is_labelled() & signals.in_test_period(test_from, month))
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class FeatureEncoding:
     vocabularies: Vocabularies
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "FeatureEncoding":
+    def fit(cls, training: DataFrame, max_category_slots: int = MAX_CATEGORY_SLOTS) -> "FeatureEncoding":
         """Learn the encoding from the training rows."""
         features = _numbers(training)
         spreads = (
@@ -73,9 +74,8 @@ class FeatureEncoding:
             for name, value in features.items()
         )
         counts = (F.count("*").alias("rows"), F.count_if(signals.is_fraud()).alias("frauds"))
-        stats, vocabularies = concurrently(
-            training.sparkSession, [training.agg(*counts, *spreads).first, partial(learn_vocabularies, training)]
-        )
+        learn = partial(learn_vocabularies, training, max_category_slots)
+        stats, vocabularies = concurrently(training.sparkSession, [training.agg(*counts, *spreads).first, learn])
         constants = [name for name in features if stats[name].low == stats[name].high]
         means = {name: (stats[name].low or 0.0) if name in constants else stats[name].mean for name in features}
         return cls(stats.rows, stats.frauds, means, constants, vocabularies)
@@ -88,7 +88,9 @@ class FeatureEncoding:
     @property
     def slots(self) -> dict[str, int | None]:
         """The name of every slot of the vector, in order, with a category's training frequency."""
-        return slot_names(self.vocabularies)
+        return dict.fromkeys(NUMERIC_FEATURES) | {
+            f"{column}={value}": rows for column, values in self.vocabularies.items() for value, rows in values.items()
+        }
 
     def row_weight(self) -> Column:
         """The weight of a training row: ``fraud_weight`` for a fraud and 1 for any other."""
@@ -121,23 +123,19 @@ class FeatureEncoding:
         return {name: F.coalesce(value, F.lit(self.means[name])) for name, value in _numbers(transactions).items()}
 
 
-def slot_names(vocabularies: Vocabularies) -> dict[str, int | None]:
-    """The numeric features and then one ``column=value`` per category, with its training frequency."""
-    categories = {
-        f"{column}={value}": rows for column, vocabulary in vocabularies.items() for value, rows in vocabulary.items()
-    }
-    return dict.fromkeys(NUMERIC_FEATURES) | categories
+def category_counts(training: DataFrame) -> DataFrame:
+    """``(dimension, segment, rows)``: the frequency of every non-null value of each categorical column."""
+    columns = {name: F.col(name) for name in CATEGORICAL_FEATURES}
+    return roll_up_each(training.withColumn("rows", F.lit(1)), columns, measures=["rows"]).dropna(subset="segment")
 
 
-def learn_vocabularies(training: DataFrame) -> Vocabularies:
+def learn_vocabularies(training: DataFrame, max_slots: int = MAX_CATEGORY_SLOTS) -> Vocabularies:
     """Per categorical column, every non-null value with its frequency: most frequent first, ties by value."""
-    columns = {name: F.col(name) for name in CATEGORICAL_FEATURES}
-    counts = roll_up_each(training.withColumn("rows", F.lit(1)), columns, measures=["rows"])
-    values = counts.dropna(subset="segment").limit(MAX_CATEGORY_SLOTS + 1).collect()
-    if len(values) > MAX_CATEGORY_SLOTS:
-        raise ValueError(f"{CATEGORICAL_FEATURES} have over {MAX_CATEGORY_SLOTS} distinct values")
+    values = category_counts(training).limit(max_slots + 1).collect()
+    if len(values) > max_slots:
+        raise ValueError(f"{CATEGORICAL_FEATURES} have over {max_slots} distinct values")
     values.sort(key=lambda row: (-row.rows, row.segment))
-    return {name: {row.segment: row.rows for row in values if row.dimension == name} for name in columns}
+    return {name: {row.segment: row.rows for row in values if row.dimension == name} for name in CATEGORICAL_FEATURES}
 
 
 def _one_hot(frame: DataFrame, column: str, values: list[str], output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from math import isfinite, log
 
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureEncoding
+from cardsift.models.features import CATEGORICAL_FEATURES, MAX_CATEGORY_SLOTS, NUMERIC_FEATURES, FeatureEncoding
 from cardsift.models.fitted import FraudModel, RegressionModel, TreeModel
+from cardsift.operators.ordering import numbered
 from cardsift.operators.skew import spread_by
 from cardsift.session import cached, concurrently
 from cardsift.sources.scratch import shared_folder
@@ -42,13 +44,27 @@ _SORT_FEATURES = (*CATEGORICAL_FEATURES, "is_international", "is_night", "txn_co
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class TrainingLimits:
+    """Training fails beyond ``max_category_slots`` category values; it never drops any.
+
+    ``max_tree_rows`` is off by default. If set, models that share the trees' examples learn from a draw of at
+    most that many rows, frauds first up to half of them. Scoring always covers every row.
+    """
+
+    max_category_slots: int = MAX_CATEGORY_SLOTS
+    max_tree_rows: int | None = None
+
+
 @contextmanager
-def trainer(training: DataFrame) -> Iterator[Callable[[str], FraudModel]]:
+def trainer(training: DataFrame, limits: TrainingLimits = TrainingLimits()) -> Iterator[Callable[[str], FraudModel]]:
     """Encode the training rows once, and yield a function that fits a named model on all of them.
 
     The function may be called from several threads, so that models train side by side.
     """
-    encoding = _fit_encoding(training)
+    if limits.max_tree_rows:
+        training = _bounded_draw(training, limits.max_tree_rows)
+    encoding = _fit_encoding(training, limits)
     context = training.sparkSession.sparkContext
     if not context.getCheckpointDir():
         # Boosting cuts its own lineage every few trees, if it has a folder to do so in.
@@ -58,23 +74,36 @@ def trainer(training: DataFrame) -> Iterator[Callable[[str], FraudModel]]:
         yield partial(_fit, examples, encoding)
 
 
-def train_models(training: DataFrame, names: Sequence[str] = MODEL_NAMES) -> list[FraudModel]:
+def train_models(
+    training: DataFrame, names: Sequence[str] = MODEL_NAMES, limits: TrainingLimits = TrainingLimits()
+) -> list[FraudModel]:
     """Fit the named models side by side on all the given rows."""
-    with trainer(training) as fit:
+    with trainer(training, limits) as fit:
         return concurrently(training.sparkSession, [partial(fit, name) for name in names])
 
 
-def train_model(training: DataFrame, name: str = LOGISTIC) -> FraudModel:
+def train_model(training: DataFrame, name: str = LOGISTIC, limits: TrainingLimits = TrainingLimits()) -> FraudModel:
     """Fit one model on all the given rows."""
     if name != LOGISTIC:
-        return train_models(training, [name])[0]
+        return train_models(training, [name], limits)[0]
     # The regression's passes are too light to repay a shuffle, and it keeps its own cache.
-    encoding = _fit_encoding(training)
+    encoding = _fit_encoding(training, limits)
     return _fit(_weighted_examples(training, encoding), encoding, LOGISTIC)
 
 
-def _fit_encoding(training: DataFrame) -> FeatureEncoding:
-    encoding = FeatureEncoding.fit(training)
+def _bounded_draw(training: DataFrame, max_rows: int) -> DataFrame:
+    """Thin each class at random. The class weights are learned afterwards, so both still weigh the same."""
+    rows, frauds = training.agg(F.count("*"), F.count_if(signals.is_fraud())).first()
+    if rows <= max_rows:
+        return training
+    wanted = min(frauds, max(max_rows // 2, max_rows - (rows - frauds)))
+    shares = {1: wanted / max(frauds, 1), 0: (max_rows - wanted) / max(rows - frauds, 1)}
+    drawn = training.sampleBy("is_fraud", shares, seed=7).withColumn("_ticket", F.xxhash64(*training.columns))
+    return numbered(drawn, ["_ticket"], "_place").where(F.col("_place") <= max_rows).select(*training.columns)
+
+
+def _fit_encoding(training: DataFrame, limits: TrainingLimits) -> FeatureEncoding:
+    encoding = FeatureEncoding.fit(training, limits.max_category_slots)
     if not encoding.rows:
         raise ValueError("there are no labelled transactions in the training period")
     return encoding

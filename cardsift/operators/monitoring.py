@@ -1,6 +1,7 @@
 """Cheap, regular measurements of the transaction population."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +33,11 @@ SPREAD_FEATURES = (
 DISTINCT_SKETCH_BITS = 15
 
 
-def split_stats(transactions: DataFrame, first_test_month: int = signals.FIRST_TEST_MONTH) -> DataFrame:
+def split_stats(transactions: DataFrame, test_from: int | datetime = signals.FIRST_TEST_MONTH) -> DataFrame:
     """Size and fraud rate of the training and test periods, and the class weight of training."""
     labelled, frauds = F.col("labelled"), F.col("frauds")
     return (
-        transactions.groupBy(signals.split_name(first_test_month).alias("split_name"))
+        transactions.groupBy(signals.split_name(test_from).alias("split_name"))
         .agg(
             F.count("*").alias("txns"),
             F.count_if(signals.is_labelled()).alias("labelled"),

@@ -8,9 +8,10 @@ from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.functions.signals import FIRST_TEST_MONTH
 from cardsift.models.evaluation import evaluate_model
 from cardsift.models.features import held_out_rows, training_rows
-from cardsift.models.training import MODEL_NAMES, trainer
+from cardsift.models.training import MODEL_NAMES, TrainingLimits, trainer
 from cardsift.operators.monitoring import split_stats
 from cardsift.operators.profiles import card_profiles, risk_distribution
 from cardsift.operators.quality import quality_metrics
@@ -50,7 +51,13 @@ class _Stages:
         return result
 
 
-def analyze(transactions: DataFrame, base: str) -> Analysis:
+def analyze(
+    transactions: DataFrame,
+    base: str,
+    test_from: int | datetime = FIRST_TEST_MONTH,
+    limits: TrainingLimits = TrainingLimits(),
+    few_files: bool = False,
+) -> Analysis:
     """Analyse all rows into ``base/processed`` and ``base/results``, replacing earlier outputs.
 
     The source is read once, into the processed copy. The other stages run side by side on that
@@ -67,12 +74,12 @@ def analyze(transactions: DataFrame, base: str) -> Analysis:
     }
     filesystem.write_json(spark, metrics_path, {"status": "running", "run": run})
 
-    processed = stages.run("processed_copy", write_processed_copy, transactions, zones.processed)
+    processed = stages.run("processed_copy", write_processed_copy, transactions, zones.processed, few_files)
     models, checks, (summaries, cards) = concurrently(
         spark,
         [
-            partial(_train_and_evaluate, processed, stages),
-            partial(stages.run, "quality_checks", _check, processed, zones.results),
+            partial(_train_and_evaluate, processed, stages, test_from, limits),
+            partial(stages.run, "quality_checks", _check, processed, zones.results, test_from),
             partial(stages.run, "summaries", _summarize, processed, zones.results),
         ],
     )
@@ -93,22 +100,25 @@ def analyze(transactions: DataFrame, base: str) -> Analysis:
     return Analysis(processed, summaries, filesystem.read_json(spark, metrics_path))
 
 
-def _train_and_evaluate(processed: DataFrame, stages: _Stages) -> list[dict]:
+def _train_and_evaluate(
+    processed: DataFrame, stages: _Stages, test_from: int | datetime, limits: TrainingLimits
+) -> list[dict]:
     """The report of each model. One that is fitted is judged at once, while the slower ones still train."""
-    with trainer(training_rows(processed)) as fit:
+    held_out = held_out_rows(processed, test_from)
+    with trainer(training_rows(processed, test_from), limits) as fit:
 
         def report(name: str) -> dict:
             label = name.lower().replace(" ", "_")
             model = stages.run(f"train_{label}", fit, name)
-            return stages.run(f"evaluate_{label}", evaluate_model, model, held_out_rows(processed))
+            return stages.run(f"evaluate_{label}", evaluate_model, model, held_out)
 
         return concurrently(processed.sparkSession, [partial(report, name) for name in MODEL_NAMES])
 
 
-def _check(processed: DataFrame, results: str) -> dict:
+def _check(processed: DataFrame, results: str, test_from: int | datetime) -> dict:
     """Publish the quality report and the time split, and return both for the metrics document."""
     report = publish(quality_metrics(processed.select(*TRANSACTION.names)), f"{results}/quality_report")
-    periods = publish(split_stats(processed), f"{results}/time_split_stats")
+    periods = publish(split_stats(processed, test_from), f"{results}/time_split_stats")
     quality = dict(report.collect())
     null_counts = {name: quality.pop(f"null:{name}") for name in TRANSACTION.names}
     split = [row.asDict() for row in periods.collect()]

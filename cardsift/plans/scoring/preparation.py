@@ -5,8 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
-from cardsift.models.features import FeatureEncoding, learn_vocabularies, slot_names, training_rows
+from cardsift.models.features import (
+    CATEGORICAL_FEATURES,
+    NUMERIC_FEATURES,
+    FeatureEncoding,
+    category_counts,
+    training_rows,
+)
 from cardsift.operators import monitoring
+from cardsift.operators.ordering import numbered
 from cardsift.session import local_frame
 from cardsift.sources.tables import read_table
 
@@ -23,9 +30,13 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each slot of the feature vector; a category's slot comes with its training frequency."""
-    slots = slot_names(learn_vocabularies(training_rows(read_table(spark, data_dir, "card_txns"))))
-    rows = [(slot, name, frequency) for slot, (name, frequency) in enumerate(slots.items())]
-    return local_frame(spark, rows, "slot int, feature string, train_rows bigint")
+    numeric = [(slot, name, None) for slot, name in enumerate(NUMERIC_FEATURES)]
+    counts = category_counts(training_rows(read_table(spark, data_dir, "card_txns")))
+    order = [F.array_position(F.lit(list(CATEGORICAL_FEATURES)), F.col("dimension")), F.desc("rows"), "segment"]
+    categories = numbered(counts, order, "place").select(
+        (F.col("place") + len(numeric) - 1).cast("int"), F.concat_ws("=", "dimension", "segment"), "rows"
+    )
+    return local_frame(spark, numeric, "slot int, feature string, train_rows bigint").union(categories)
 
 
 def model_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

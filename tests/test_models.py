@@ -12,7 +12,7 @@ from cardsift.models.evaluation import evaluate_model
 from cardsift.models.explain import ranked_features
 from cardsift.models.features import FeatureEncoding, held_out_rows, training_rows
 from cardsift.models.fitted import load_model
-from cardsift.models.training import FOREST, LOGISTIC, MODEL_NAMES, train_model, train_models
+from cardsift.models.training import FOREST, LOGISTIC, MODEL_NAMES, TrainingLimits, train_model, train_models
 from tests.awkward import ODD_TEXT, TEXT_UNFIT_FOR_LINES
 from tests.measures import auc_pr, auc_roc, queue_threshold
 from tests.support import ORDINARY, assert_same_rows, frame, txn
@@ -132,3 +132,15 @@ def test_an_empty_training_period_and_a_missing_model_fail_clearly(spark, tmp_pa
         train_model(frame(spark, []))
     with pytest.raises(FileNotFoundError, match="no model"):
         load_model(spark, str(tmp_path))
+
+
+def test_a_bound_on_the_rows_of_trees_keeps_the_frauds_and_scores_everything(spark):
+    rows = frame(spark, planted())
+    model = train_model(rows, FOREST, TrainingLimits(max_tree_rows=400))
+    assert 300 < model.encoding.rows <= 400 and model.encoding.frauds >= 0.8 * rows.where("is_fraud = 1").count()
+    assert model.score(rows).dropna(subset="p").count() == 1500
+
+
+def test_training_refuses_more_categories_than_its_limit(spark):
+    with pytest.raises(ValueError, match="over 3 distinct values"):
+        train_model(frame(spark, planted()), LOGISTIC, TrainingLimits(max_category_slots=3))
