@@ -1,8 +1,9 @@
 """Review queues: the highest-scoring payments, which analysts have time to look at."""
 
 from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
@@ -13,6 +14,7 @@ from cardsift.operators.skew import broadcast_if_small, for_sketching
 from cardsift.operators.tallies import roll_up_each
 
 QUEUE_PERCENTS = (1, 5)
+REVIEW_COST = 250
 RECALL_TARGETS = tuple(range(10, 101, 10))
 # Quantile sketches are asked for a rank error of one in this many rows.
 SKETCH_ACCURACY = 10_000
@@ -126,6 +128,43 @@ def queues_for_recall(scores: DataFrame, by: Sequence[str], targets: Sequence[in
     )
 
 
+def cost_curve(scores: DataFrame, by: Sequence[str], review_cost: int | float | Decimal = REVIEW_COST) -> DataFrame:
+    """What each top ``queue_pct`` from 1 to 100 saves after paying for its reviews, beside the best queue of all.
+
+    A reviewed fraud saves its amount, if that is positive. Every distinct score is tried as a threshold, and so is
+    reviewing nothing. Of equally good queues the smallest wins.
+    """
+    flagged, scored = F.col("flagged"), F.col("scored")
+
+    def first_pct_beyond(rows: Column) -> Column:
+        return F.call_function("div", 100 * rows + scored - 1, scored)
+
+    # A step serves the percentages whose threshold it is, and stands for the best queue under percentage 0.
+    low = F.greatest(first_pct_beyond(flagged - F.col("txns")), F.lit(1))
+    high = F.when(flagged == scored, 100).otherwise(first_pct_beyond(flagged) - 1)
+    served = F.when(low <= high, F.array_append(F.sequence(low, high), F.lit(0).cast("long"))).otherwise(F.lit([0]))
+    net = F.col("caught_amount") - flagged * Decimal(str(review_cost))
+    queues = (
+        score_curve(scores.withColumn("amount", F.greatest("amount", F.lit(0.0))), by, F.lit(True))
+        .select(*by, F.explode(served).alias("queue_pct"), F.struct(net.alias("net"), "p", *FROM_TOP).alias("queue"))
+        .groupBy(*by, "queue_pct")
+        .agg(F.max("queue").alias("queue"))
+        .withColumn("best", F.max(F.when(F.col("queue.net") > 0, F.col("queue"))).over(Window.partitionBy(*by)))
+    )
+    return queues.where(F.col("queue_pct") > 0).select(
+        *by,
+        F.col("queue_pct").cast("int"),
+        F.col("queue.p").alias("threshold"),
+        "queue.flagged",
+        "queue.caught_fraud",
+        F.col("queue.caught_amount").cast("double").alias("saved_amount"),
+        F.col("queue.net").cast("double").alias("net_saving"),
+        F.col("best.p").alias("best_threshold"),
+        F.zeroifnull("best.flagged").alias("best_flagged"),
+        F.zeroifnull("best.net").cast("double").alias("best_net_saving"),
+    )
+
+
 def approximate_cuts(scores: DataFrame, by: Sequence[str], percents: Sequence[int] = QUEUE_PERCENTS) -> DataFrame:
     """Queue thresholds from a quantile sketch, with exact counts at them: two scans and no sort."""
     rows = judged(scores)

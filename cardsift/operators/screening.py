@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import signals
 from cardsift.functions.exact import percent, total
+from cardsift.operators.ordering import numbered
+from cardsift.operators.skew import lookup
 from cardsift.operators.tallies import MEASURES, as_tallies, roll_up
+from cardsift.sources.scratch import materialize
 
 RESALE_CATEGORIES = ("Gift Cards", "Jewelry", "Electronics")
 HIGH_VALUE_AMOUNT = 5000
@@ -68,3 +71,47 @@ def backtest_rules(transactions: DataFrame) -> DataFrame:
         )
         .drop("all_frauds")
     )
+
+
+def with_rule_hit(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``rule_hit``: whether any rule flags the row. ``history``, which includes the rows, tells what came first."""
+    category = F.col("merchant_category")
+    is_resale = category.isin(*RESALE_CATEGORIES) & F.col("card_id").isNotNull()
+    earliest = (F.min(F.when(category == name, F.col("transaction_ts"))) for name in RESALE_CATEGORIES)
+    first_uses = F.map_from_arrays(F.lit(list(RESALE_CATEGORIES)), F.array(*earliest)).alias("first_uses")
+    cards = history.where(is_resale).groupBy("card_id").agg(first_uses)
+
+    # Only the few large purchases need their card's history; all other rows stay where they are.
+    is_large = signals.flag(is_resale & (F.col("amount") >= HIGH_VALUE_AMOUNT)) == 1
+    joined = rows.where(~is_large).unionByName(lookup(rows.where(is_large), cards, "card_id"), allowMissingColumns=True)
+    hit = reduce(or_, screening_rules().values(), F.col("first_uses")[category] == F.col("transaction_ts"))
+    return joined.select(*rows.columns, (signals.flag(hit) == 1).alias("rule_hit"))
+
+
+def compare_policies(scored: DataFrame, pct: int = 1) -> DataFrame:
+    """What five review policies catch among labelled rows with a score ``p`` and a ``rule_hit``.
+
+    They are the top ``pct`` percent (``model``), the ``rules``, ``both``, ``either``, and the model's queue
+    lengthened to the size of that union (``model_same_size``), which is what combining has to beat.
+    """
+    rows = materialize(scored.select("p", "rule_hit", "is_fraud", signals.fraud_money().alias("lost")))
+    ranked = numbered(rows, [F.desc("p"), F.xxhash64(*rows.columns)], "place")
+    queued, by_rule = F.col("place") <= (rows.count() * pct + 99) // 100, F.col("rule_hit")
+    policies = {"model": queued, "rules": by_rule, "both": queued & by_rule, "either": queued | by_rule}
+    policies["model_same_size"] = F.col("place") <= ranked.where(policies["either"]).count()
+
+    def outcome(policy: str, flags: Column) -> Column:
+        return F.struct(
+            F.lit(policy).alias("policy"),
+            F.count("*").alias("test_rows"),
+            F.count_if(signals.is_fraud()).alias("test_frauds"),
+            F.count_if(flags).alias("flagged"),
+            F.count_if(flags & signals.is_fraud()).alias("caught_fraud"),
+            total(F.when(flags, F.col("lost"))).cast("double").alias("caught_amount"),
+        )
+
+    outcomes = ranked.agg(F.array(*(outcome(*policy) for policy in policies.items())).alias("outcomes"))
+    caught = F.col("caught_fraud")
+    return outcomes.select(F.inline("outcomes")).withColumns(
+        {"precision_pct": percent(caught, F.col("flagged")), "recall_pct": percent(caught, F.col("test_frauds"))}
+    )

@@ -52,6 +52,11 @@ def queue_size_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.queues_for_recall(read_table(spark, data_dir, "score_log"), BY_MODEL)
 
 
+def review_cost_curve(spark: SparkSession, data_dir: str, review_cost: float = queues.REVIEW_COST) -> DataFrame:
+    """Show what each queue size saves after the cost of its reviews, and each model's most profitable queue."""
+    return queues.cost_curve(read_table(spark, data_dir, "score_log"), BY_MODEL, review_cost)
+
+
 def model_queue_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the models' 1% queues agree, and which frauds only one of them finds."""
     return queues.queue_overlap(read_table(spark, data_dir, "score_log"))

@@ -1,5 +1,6 @@
 """Training the models on the early months, and scoring, explaining and choosing among them."""
 
+from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,10 +12,19 @@ from cardsift.models.evaluation import auc_and_top_recall, held_out_scores, rank
 from cardsift.models.explain import LEADING_FEATURES, logistic_objective, ranked_features
 from cardsift.models.features import held_out_rows, training_rows
 from cardsift.models.fitted import FraudModel, load_model
-from cardsift.models.training import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, train_model, train_models, trainer
+from cardsift.models.training import (
+    BOOSTED,
+    FOREST,
+    LOGISTIC,
+    MODEL_NAMES,
+    TrainingLimits,
+    train_model,
+    train_models,
+    trainer,
+)
 from cardsift.operators.history import with_card_history
 from cardsift.operators.queues import queue_coverage, top_percent
-from cardsift.operators.screening import screening_rules
+from cardsift.operators.screening import compare_policies, screening_rules, with_rule_hit
 from cardsift.schemas import HISTORY_COLUMNS
 from cardsift.session import concurrently, local_frame
 from cardsift.sources.scratch import materialize, output_folder
@@ -77,14 +87,19 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "model string, feature_rank int, feature string, importance double")
 
 
-def select_best_model(transactions: DataFrame, model_path: str) -> DataFrame:
+def select_best_model(
+    transactions: DataFrame,
+    model_path: str,
+    test_from: int | datetime = signals.FIRST_TEST_MONTH,
+    limits: TrainingLimits = TrainingLimits(),
+) -> DataFrame:
     """Train all three models, save the one with the best test AUC-ROC and return its top 1%."""
     spark = transactions.sparkSession
-    with trainer(training_rows(transactions)) as fit:
+    with trainer(training_rows(transactions, test_from), limits) as fit:
 
         def try_out(name: str) -> _Candidate:
             model = fit(name)
-            scores = held_out_scores(model, held_out_rows(transactions), "transaction_id")
+            scores = held_out_scores(model, held_out_rows(transactions, test_from), "transaction_id")
             return _Candidate(model, scores, ranking_quality(scores)["auc_roc"])
 
         candidates = concurrently(spark, [partial(try_out, name) for name in MODEL_NAMES])
@@ -119,13 +134,20 @@ def review_queue_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_coverage(scores, {name: F.col(name) for name in kinds})
 
 
+def queue_and_rules_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the regression's 1% queue and the screening rules alone, together, and against a longer queue."""
+    transactions = read_table(spark, data_dir, "card_txns")
+    scored = train_model(training_rows(transactions), LOGISTIC).score(held_out_rows(transactions))
+    return compare_policies(with_rule_hit(scored, transactions.where(signals.is_labelled())))
+
+
 def replay_retraining(transactions: DataFrame) -> DataFrame:
     """For each month of the test period, fit a regression on all earlier months and judge it there."""
     spark = transactions.sparkSession
     held_out = held_out_rows(transactions).withColumn("test_month", signals.txn_month())
 
     def score_month(month: int) -> DataFrame:
-        model = train_model(training_rows(transactions, first_test_month=month), LOGISTIC)
+        model = train_model(training_rows(transactions, test_from=month), LOGISTIC)
         return model.score(held_out.where(F.col("test_month") == month)).select(
             "test_month",
             F.struct(

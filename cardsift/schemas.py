@@ -58,6 +58,10 @@ LOGGED_SCORE = schema_of(
     is_fraud=IntegerType(),
 )
 
+LABEL_EVENT = schema_of(
+    label_id=LongType(), transaction_id=StringType(), labelled_ts=TimestampNTZType(), is_fraud=IntegerType()
+)
+
 CARD_PROFILE = schema_of(
     card_id=StringType(),
     txns=LongType(),

@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "card_risk": schemas.CARD_PROFILE,
     "card_risk_lines": schemas.FILE_LINE,
     "card_risk_puts": schemas.CELL_PUT,
+    "label_events": schemas.LABEL_EVENT,
 }
 
 

@@ -77,7 +77,7 @@ def _delivery(rng: random.Random, header: str, rows: list[dict]) -> list[dict]:
             fields[rng.randrange(len(fields))] = rng.choice(MALFORMED)
         line = ",".join(fields)
         cut_short = line[: rng.randrange(len(line))]
-        return rng.choice([line] * 20 + ["", "  ", header, line + ",surplus", line + ",", cut_short])
+        return rng.choice([line] * 20 + ["", "  ", "\t", header, line + ",surplus", line + ",", cut_short])
 
     lines = [damaged(row) for row in rows]
     files = {"big.csv": lines, "_again +50%.csv": lines[:40], "grüße=1.csv": lines[40:45], "empty.csv": []}
@@ -120,8 +120,17 @@ def _scores(rng: random.Random) -> list[dict]:
     return _with_copies(rng, rows + [busy_day | {"model": "never scored", "p": None}])
 
 
+def _label_event(rng: random.Random, serial: int) -> dict:
+    verdict = {
+        "transaction_id": rng.choice(["T0", f"T{rng.randrange(330)}", rng.choice(ODD_TEXT)]),
+        "is_fraud": rng.choice([0, 0, 1, 1, 2, -1]),
+    }
+    known = datetime.fromisoformat(f"{rng.choice(_DAYS)} {rng.choice(_CLOCK)}")
+    return {"label_id": serial, "labelled_ts": known, **_with_gaps(rng, verdict)}
+
+
 def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
-    """The rows of all eight input tables."""
+    """The rows of all nine input tables."""
     rng = random.Random(seed)
     any_text = ODD_TEXT + TEXT_UNFIT_FOR_LINES
     nights = [datetime(2026, 1, day) for day in (5, 6, 7)]
@@ -148,4 +157,5 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
             }
             for serial in range(1200)
         ],
+        "label_events": [_label_event(rng, serial) for serial in range(900)],
     }
