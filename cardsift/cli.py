@@ -7,13 +7,16 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from inspect import signature
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.functions.signals import FIRST_TEST_MONTH
 from cardsift.jobs import JOBS
-from cardsift.models.features import training_rows
+from cardsift.models.features import MAX_CATEGORY_SLOTS, training_rows
+from cardsift.models.training import TrainingLimits
 from cardsift.plans.cards.history import backfill_history
 from cardsift.plans.cards.store import CardStore
 from cardsift.plans.ingest.copies import export_in_time_order
@@ -26,12 +29,12 @@ from cardsift.plans.quality.reconciliation import CHECKS, reconcile, recount_lin
 from cardsift.plans.reports.analysis import analyze, model_overview
 from cardsift.plans.reports.sql_suite import answer_questions, questions_in, run_suite_on
 from cardsift.plans.scoring.trained import score_feed, select_best_model
-from cardsift.schemas import CARD_PROFILE, CELL_PUT, CORRECTION, PAYMENT_EVENT, TRANSACTION
+from cardsift.schemas import CARD_PROFILE, CELL_PUT, CORRECTION, LABEL_EVENT, PAYMENT_EVENT, TRANSACTION
 from cardsift.session import get_session
 from cardsift.sources.delimited import SOURCE_FORMATS, read_lines, read_transactions, read_unnumbered_lines
 from cardsift.sources.sample_data import sample_transactions
 from cardsift.sources.sinks import publish_table, write_csv
-from cardsift.streaming import alerts, events, files, scoring, totals
+from cardsift.streaming import alerts, events, files, labels, scoring, totals
 from cardsift.streaming.job import StreamJob, parquet_stream
 
 FEED_JOBS = {
@@ -56,6 +59,10 @@ def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_transactions(spark, args.source, args.format)
 
 
+def _limits(args: Namespace) -> TrainingLimits:
+    return TrainingLimits(args.max_category_slots, args.max_tree_rows)
+
+
 def _sample(spark: SparkSession, args: Namespace) -> None:
     """Write invented transactions as header CSV into OUT/transactions."""
     write_csv(sample_transactions(spark, args.rows, args.seed), f"{args.out}/transactions")
@@ -69,7 +76,8 @@ def _land(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the full analysis into BASE/processed and BASE/results."""
-    return model_overview(spark, analyze(_transactions(spark, args), args.base).metrics)
+    analysis = analyze(_transactions(spark, args), args.base, args.test_from, _limits(args), args.few_files)
+    return model_overview(spark, analysis.metrics)
 
 
 def _questions(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -99,8 +107,9 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Declare a folder of CSV files as a table and load it into a month-partitioned ORC table."""
-    return load_warehouse(spark, args.raw, args.database, args.location)
+    """Open a raw zone or folder of CSV files to SQL and load it into a month-partitioned ORC table."""
+    warehouse = load_warehouse(spark, args.raw, args.database, args.location, args.catalogue, args.few_files)
+    return warehouse.monthly_totals()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,7 +142,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _store_load(spark: SparkSession, args: Namespace) -> None:
     """Bulk load profile CSV files into a card store."""
-    CardStore(spark, args.store).bulk_load(read_lines(spark, args.delivery), args.quarantine)
+    store = CardStore(spark, args.store)
+    if args.quoted:
+        store.load_published(args.delivery)
+    else:
+        store.bulk_load(read_lines(spark, args.delivery), args.quarantine)
 
 
 def _store_put(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +174,8 @@ def _store_read(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the three models and save the best."""
-    return select_best_model(_transactions(spark, args), args.model).orderBy("queue_rank")
+    queue = select_best_model(_transactions(spark, args), args.model, args.test_from, _limits(args))
+    return queue.orderBy("queue_rank")
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -171,7 +185,7 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Train the regression and save it with its review threshold, for stream-scores."""
-    scoring.release_model(training_rows(_transactions(spark, args)), args.model)
+    scoring.release_model(training_rows(_transactions(spark, args), args.test_from), args.model)
 
 
 def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame:
@@ -195,6 +209,12 @@ def _stream_lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(job, parquet_stream(spark, args.feed), args)
 
 
+def _stream_labels(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Match the Parquet files of transactions and of labels that arrive in two folders."""
+    streams = parquet_stream(spark, args.inbox, TRANSACTION), parquet_stream(spark, args.labels, LABEL_EVENT)
+    return _follow(labels.LabelMatching(spark, args.out), labels.payments_and_labels(*streams), args)
+
+
 def _stream_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the Parquet transaction files that arrive in a folder with a released model."""
     job = scoring.ModelScoring(spark, args.out, args.model, CardStore.existing(spark, args.store).read())
@@ -233,6 +253,14 @@ def build_parser() -> ArgumentParser:
                 sub.epilog = _catalogue(positional, choices)
         if "source" in positionals:
             sub.add_argument("--format", choices=SOURCE_FORMATS, help="of SOURCE; by default taken from its suffix")
+        if name in ("analyze", "warehouse"):
+            sub.add_argument("--few-files", action="store_true", help="shuffle by month before writing the copy")
+        if name in ("analyze", "train"):
+            sub.add_argument("--max-tree-rows", type=int, help="train on a draw of at most this many rows")
+            sub.add_argument("--max-category-slots", type=int, default=MAX_CATEGORY_SLOTS)
+        if name in ("analyze", "train", "release"):
+            about = "the time at which the test period starts; by default October of any year"
+            sub.add_argument("--test-from", type=datetime.fromisoformat, default=FIRST_TEST_MONTH, help=about)
         if name.startswith("stream"):
             sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
         return sub
@@ -248,13 +276,16 @@ def build_parser() -> ArgumentParser:
     command(_sql, "source", "folder", "results")
     command(_recount, "delivery", "results")
     command(_reconcile, "source", "results")
-    command(_warehouse, "raw", "database").add_argument("--location", help="where a new database keeps its tables")
+    warehouse = command(_warehouse, "raw", "database")
+    warehouse.add_argument("--location", help="where a new database keeps its tables")
+    warehouse.add_argument("--catalogue", help="a folder for the partition list and the table descriptions")
     command(_validate, "delivery", "out")
     command(_clean, "source", "out")
     command(_export, "source", "out")
     command(_correct, "source", "corrections", "table", "quarantine")
     command(_backfill, "feed", "out")
-    command(_store_load, "delivery", "store", "quarantine")
+    loading = command(_store_load, "delivery", "store", "quarantine")
+    loading.add_argument("--quoted", action="store_true", help="the files are profiles that cardsift published")
     command(_store_put, "puts", "store", "quarantine")
     command(_store_refresh, "source", "period", "store")
     reads = command(_store_read, "store").add_mutually_exclusive_group()
@@ -267,6 +298,7 @@ def build_parser() -> ArgumentParser:
     command(_stream, "kind", "feed", "out")
     command(_stream_files, "inbox", "out")
     command(_stream_lookup, "feed", "store", "out")
+    command(_stream_labels, "inbox", "labels", "out")
     command(_stream_scores, "inbox", "model", "store", "out")
     command(_run, "job", "data_dir").add_argument("--out", help="where to keep the job's outputs")
     return parser

@@ -8,8 +8,8 @@ from cardsift.plans.cards import history, risk, store
 from cardsift.plans.ingest import copies, corrections, landing, validation, warehouse
 from cardsift.plans.quality import checks, cleaning, reconciliation
 from cardsift.plans.reports import analysis, findings, sql_suite, summaries
-from cardsift.plans.scoring import logged, preparation, rules, trained
-from cardsift.streaming import alerts, events, files, scoring, totals
+from cardsift.plans.scoring import delayed_labels, logged, preparation, rules, trained
+from cardsift.streaming import alerts, events, files, labels, scoring, totals
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         validation.csv_validated_ingest,
         validation.csv_schema_check,
         warehouse.warehouse_load_job,
+        warehouse.warehouse_catalog_job,
         checks.quality_report,
         checks.duplicate_id_report,
         checks.dictionary_violations,
@@ -80,6 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         logged.approx_queue_thresholds,
         logged.confusion_top1pct,
         logged.queue_size_for_recall,
+        logged.review_cost_curve,
         logged.model_queue_overlap,
         logged.daily_review_queue,
         preparation.time_split_stats,
@@ -96,13 +98,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trained.tree_feature_importance,
         trained.best_model_selection,
         trained.review_queue_blind_spots,
+        trained.queue_and_rules_backtest,
         trained.monthly_retrain_backtest,
         trained.score_new_events,
+        delayed_labels.label_delay_report,
+        delayed_labels.card_profile_as_of,
+        delayed_labels.as_of_training_job,
         alerts.stream_velocity_alerts,
         alerts.stream_rapid_repeat_bursts,
         events.stream_event_landing,
         events.stream_profile_lookup,
         files.stream_file_ingest,
+        labels.stream_label_matching,
         scoring.stream_model_scoring,
         totals.stream_hourly_fraud_rates,
         totals.stream_daily_trend,

@@ -1,9 +1,9 @@
 """Structured Streaming jobs.
 
 The feed delivers at least once and up to days late, and no payment may be lost or counted twice.
-A watermark would drop late payments and state without one would grow for ever, so these jobs keep
-their state in partitioned tables instead. A micro-batch reads and rewrites only the partitions
-that its payments fall in, and repeating it after a stop changes nothing.
+A watermark would drop late payments, so these jobs have none. They recognise copies in Spark's
+keyed state, kept on disk by RocksDB, and write only the rows that a micro-batch changes.
+Repeating a batch after a stop changes nothing.
 
 A function of ``(spark, data_dir)`` catches up with all input that is there and returns the result.
 Called again with the same ``out``, it resumes. ``StreamJob.start`` keeps a job running.

@@ -5,26 +5,25 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from cardsift.functions import signals
-from cardsift.functions.exact import MONEY
+from cardsift.functions.exact import MONEY_SUM
 from cardsift.operators.bursts import merge_runs, run_pieces
 from cardsift.operators.history import HISTORY_INPUTS, with_card_history
-from cardsift.operators.skew import lookup
-from cardsift.schemas import schema_of
-from cardsift.sources.scratch import output_folder
-from cardsift.sources.sinks import gathered
-from cardsift.sources.versioned import VersionedTable, distinct_values
-from cardsift.streaming.events import RevisingJob
+from cardsift.schemas import PAYMENT_EVENT, schema_of
+from cardsift.sources.scratch import materialize, output_folder
+from cardsift.sources.versioned import distinct_values
+from cardsift.streaming.events import EventJob
 from cardsift.streaming.job import payment_feed
+from cardsift.streaming.logs import BatchLog, ChangeLog
 
 
 def _with_neighbours(days: Iterable[date], step: int) -> list[date]:
     return sorted({day + timedelta(shift) for day in days for shift in (0, step)})
 
 
-class VelocityAlerts(RevisingJob):
+class VelocityAlerts(EventJob):
     """One alert per international payment made while its card was used five times in 24 hours.
 
     A payment changes the counts of its card on its own day and the next, so those are recounted.
@@ -43,28 +42,26 @@ class VelocityAlerts(RevisingJob):
 
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
-        self.table = VersionedTable(spark, f"{out}/alerts", self._stored, "txn_date")
-
-    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
-        affected = _with_neighbours(days, 1)
-        earlier = self.log.read(_with_neighbours(affected, -1)).where(F.col("batch_id") < batch_id)
-        same_cards = lookup(earlier, arrivals.select("card_id").distinct(), "card_id", "left_semi")
-        recounted = with_card_history(arrivals.unionByName(same_cards)).where(
+        logged = schema_of(StructType([PAYMENT_EVENT[name] for name in self.columns]), txn_date=DateType())
+        self.payments = BatchLog(spark, f"{out}/events", logged, "txn_date", key="card_id")
+        identity = ["card_id", "transaction_id", "txn_date"]
+        self.alerts = ChangeLog(spark, f"{out}/alerts", self._stored, identity, "txn_date")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        affected = _with_neighbours(distinct_values(batch, "txn_date"), 1)
+        same_cards = materialize(self.payments.earlier(batch, batch_id, _with_neighbours(affected, -1)))
+        recounted = with_card_history(batch.unionByName(same_cards.drop("batch_id"))).where(
             (F.col("is_international") == 1) & signals.at_high_velocity() & F.col("txn_date").isin(affected)
         )
-        alerts = (
-            self.table.read(affected)
-            .unionByName(recounted.select(*self._stored.names))
-            .groupBy("transaction_id", "card_id", "transaction_ts", "txn_date")
-            .agg(F.max("txn_count_24h").alias("txn_count_24h"))
-        )
-        self.table.replace(gathered(alerts, "txn_date"), affected, batch_id=batch_id)
+        known = self.alerts.earlier(batch, batch_id, affected)
+        self.alerts.upsert(recounted.join(known, ["transaction_id", "txn_count_24h"], "left_anti"), batch_id)
+        self.payments.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("txn_date")
+        return self.alerts.latest().drop("txn_date")
 
 
-class RapidRepeatBursts(RevisingJob):
+class RapidRepeatBursts(EventJob):
     """Bursts of two or more payments on a card, each within five minutes of the one before.
 
     The table holds every run under the day on which it ends, single payments too, since a late
@@ -79,30 +76,23 @@ class RapidRepeatBursts(RevisingJob):
         last_ts=TimestampNTZType(),
         txns=LongType(),
         fraud_txns=LongType(),
-        total_amount=MONEY,
+        total_amount=MONEY_SUM,
         last_date=DateType(),
     )
 
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
-        self.table = VersionedTable(spark, f"{out}/runs", self._stored, "last_date")
-
-    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
-        affected = {*days, *self._ends_of_runs_near(days)}
-        pieces = run_pieces(arrivals).unionByName(self.table.read(affected).drop("last_date"))
-        runs = merge_runs(pieces).withColumn("last_date", F.col("last_ts").cast("date"))
-        self.table.replace(gathered(runs, "last_date"), affected, batch_id=batch_id)
-
-    def _ends_of_runs_near(self, days: list[date]) -> list[date]:
-        """The partitions of the stored runs that a payment on one of these days could join."""
-        gap = F.make_dt_interval(mins=F.lit(signals.RAPID_REPEAT_MINUTES))
-        reach = ((F.col("first_ts") - gap).cast("date"), (F.col("last_ts") + gap).cast("date"))
-        ends = map(date.fromisoformat, self.table.partitions)
-        runs = self.table.read(end for end in ends if end >= min(days) - timedelta(1))
-        return distinct_values(runs.where(F.exists(F.lit(days), lambda day: day.between(*reach))), "last_date")
+        self.runs = ChangeLog(spark, f"{out}/runs", self._stored, ["card_id", "first_ts", "last_date"], "last_date")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.agg(F.min("txn_date")).first()[0]
+        within_reach = [end for end in self.runs.partitions if (earliest - date.fromisoformat(end)).days <= 1]
+        stored = materialize(self.runs.latest(self.runs.earlier(batch, batch_id, within_reach)))
+        merged = merge_runs(run_pieces(batch).unionByName(stored.drop("last_date")))
+        self.runs.replace(stored, merged.withColumn("last_date", F.col("last_ts").cast("date")), batch_id)
 
     def result(self) -> DataFrame:
-        bursts = self.table.read().where(F.col("txns") > 1).drop("last_date")
+        bursts = self.runs.latest().where(F.col("txns") > 1).drop("last_date")
         return bursts.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 

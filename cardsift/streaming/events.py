@@ -1,7 +1,6 @@
 """Turning the at-least-once payment feed into payments that count exactly once."""
 
 from abc import abstractmethod
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,67 +12,44 @@ from cardsift.operators.skew import lookup
 from cardsift.schemas import CARD_PROFILE, PAYMENT_EVENT, schema_of
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.tables import read_table
-from cardsift.sources.versioned import VersionedTable, distinct_values
-from cardsift.streaming.job import BatchLog, BatchwiseJob, payment_feed
+from cardsift.streaming.job import BatchwiseJob, payment_feed
+from cardsift.streaming.logs import BatchLog
 
 
 class EventJob(BatchwiseJob):
-    """A job on the payment feed that logs each payment once, by the day it was made.
+    """A job on the payment feed that is given each payment once.
 
-    Copies of a payment are identical and so fall on the same day. Looking at the logged ids of a
-    batch's days alone therefore recognises them, however long after the original they come.
+    Spark's state holds the id of every payment seen, so a copy costs one lookup however late it comes.
     """
 
-    # The feed columns that the job keeps, those without which it leaves a payment out, and the
-    # columns that ``enrich`` adds.
+    # The feed columns that the job keeps, and those without which it leaves a payment out.
     columns: tuple[str, ...] = tuple(PAYMENT_EVENT.names)
     required: tuple[str, ...] = ("transaction_id",)
-    added = StructType()
-
-    def __init__(self, spark: SparkSession, out: str):
-        super().__init__(spark, out)
-        kept = StructType([PAYMENT_EVENT[name] for name in self.columns])
-        self.log = BatchLog(spark, f"{out}/events", schema_of(kept, self.added, txn_date=DateType()), "txn_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=self.required).select(*self.columns, signals.txn_date().alias("txn_date"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = distinct_values(batch, "txn_date")
-        if not days:
-            return
-        logged = self.log.read(days).where(F.col("batch_id") < batch_id)
-        # Narrowing the log to this batch's ids first lets a small batch be the broadcast side.
-        repeats = logged.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        self.log.append(self.enrich(batch).distinct().join(repeats, "transaction_id", "left_anti"), batch_id)
-        self.update(days, batch_id)
-
-    def enrich(self, payments: DataFrame) -> DataFrame:
-        """Give a batch's payments the ``added`` columns, the same on every copy."""
-        return payments
+        payments = stream.dropna(subset=self.required).select(*self.columns).dropDuplicates(["transaction_id"])
+        return payments.withColumn("txn_date", signals.txn_date())
 
-    def update(self, days: list[date | None], batch_id: int) -> None:
-        """Bring other tables up to date with the payments that a batch has logged on these days."""
 
+class LandingJob(EventJob):
+    """An event job that logs each payment, by the day it was made, with the ``added`` columns."""
 
-class RevisingJob(EventJob):
-    """An event job that keeps a versioned ``table`` current.
+    added: StructType
 
-    Each revision commits its ``batch_id``, so a batch that Spark offers again is not added twice.
-    """
-
-    table: VersionedTable
+    def __init__(self, spark: SparkSession, out: str):
+        super().__init__(spark, out)
+        stored = schema_of(PAYMENT_EVENT, self.added, txn_date=DateType())
+        self.log = BatchLog(spark, f"{out}/events", stored, "txn_date")
 
     @abstractmethod
-    def revise(self, arrivals: DataFrame, days: list[date | None], batch_id: int) -> None:
-        """Commit the effect of the payments that are new in a batch, which were made on these days."""
+    def enrich(self, payments: DataFrame) -> DataFrame:
+        """Give a batch's payments the ``added`` columns."""
 
-    def update(self, days: list[date | None], batch_id: int) -> None:
-        if self.table.notes.get("batch_id", -1) < batch_id:
-            self.revise(self.log.read(days).where(F.col("batch_id") == batch_id), days, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.append(self.enrich(batch), batch_id)
 
 
-class EventLanding(EventJob):
+class EventLanding(LandingJob):
     """Lands every payment with all its columns, and marks how late it reached the gateway."""
 
     added = schema_of(delay_seconds=DoubleType(), timeliness=StringType())
@@ -87,7 +63,7 @@ class EventLanding(EventJob):
         return self.log.read().select("transaction_id", "card_id", "transaction_ts", "amount", *self.added.names)
 
 
-class ProfileLookup(EventJob):
+class ProfileLookup(LandingJob):
     """Lands every payment together with what the card store knows of its card."""
 
     _cells = ("risk_flag", "fraud_txns", "avg_amount")

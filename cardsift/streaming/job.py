@@ -1,24 +1,29 @@
-"""What all streaming jobs share: sources, triggers, checkpoints and repeatable appends."""
+"""What all streaming jobs share: sources, triggers, checkpoints and state."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from cardsift.schemas import PAYMENT_EVENT, schema_of
-from cardsift.session import cached, local_frame
+from cardsift.schemas import PAYMENT_EVENT
+from cardsift.session import cached
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import scratch_scope
-from cardsift.sources.sinks import gathered, write_table
 from cardsift.sources.tables import table_path
-from cardsift.sources.versioned import partition_folder
 
 # A backlog is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 1 << 30
 # By default, Spark passes over a new file that was last modified a week before the newest it has seen.
 _ANY_FILE_AGE = "36500d"
+# State without a watermark only grows. It is therefore kept on disk, and a checkpoint uploads only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -61,7 +66,12 @@ class StreamJob(ABC):
         """What the job has made of everything absorbed so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume the stream at an interval such as ``"1 minute"``, or until what is there is done."""
+        """Consume the stream at an interval such as ``"1 minute"``, or until what is there is done.
+
+        The session takes on those ``STATE_SETTINGS`` that it has no value of its own for.
+        """
+        for setting, value in STATE_SETTINGS.items():
+            self.spark.conf.set(setting, self.spark.conf.get(setting, value))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self.writer(stream).option("checkpointLocation", f"{self.out}/checkpoint").trigger(**trigger).start()
 
@@ -74,49 +84,21 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that needs more than a built-in sink offers, and so takes each micro-batch as a DataFrame."""
 
+    output_mode = "append"
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that needs no state. Its projections and filters reach the source."""
+        """The part of the work that runs in the stream itself, on the source and in Spark's keyed state."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Absorb one prepared micro-batch. After a stop, Spark offers the last one again."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self._absorb)
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch), scratch_scope():
-            self.process(batch, batch_id)
-
-
-class BatchLog:
-    """An append-only Parquet table in which each micro-batch owns its ``batch_id`` partitions.
-
-    A repeated batch therefore replaces its earlier rows instead of adding to them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema_of(schema, batch_id=LongType())
-        self.partition_by = partition_by
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows of one micro-batch."""
-        rows = rows.withColumn("batch_id", F.lit(batch_id)).select(*self.schema.names)
-        if self.partition_by:
-            write_table(gathered(rows, self.partition_by), self.path, self.partition_by, "batch_id", keep_others=True)
-        else:
-            write_table(rows, self.path, "batch_id", keep_others=True)
-
-    def read(self, partitions: list | None = None) -> DataFrame:
-        """The whole table, or the given partitions without so much as listing the others."""
-        folders = [self.path]
-        if partitions is not None:
-            folders = [f"{self.path}/{partition_folder(self.partition_by, value)}" for value in partitions]
-        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        if not present:
-            return local_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*present).select(*self.schema.names)
+            # Counting also runs every partition, without which Spark would not commit their state.
+            if batch.count():
+                self.process(batch, batch_id)

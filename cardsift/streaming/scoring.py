@@ -14,7 +14,8 @@ from cardsift.schemas import TRANSACTION, schema_of
 from cardsift.sources import filesystem
 from cardsift.sources.scratch import output_folder
 from cardsift.sources.tables import read_table, table_path
-from cardsift.streaming.job import BatchLog, BatchwiseJob, parquet_stream
+from cardsift.streaming.job import BatchwiseJob, parquet_stream
+from cardsift.streaming.logs import BatchLog
 
 REVIEW_QUANTILE = 0.99
 _THRESHOLD_FILE = "review_threshold.json"

@@ -1,10 +1,9 @@
 """Running totals of the payment feed: per hour, per day and per card.
 
-Each job adds a batch's new payments to the stored totals and commits the batch id with them, so a
-repeated batch is recognised and old payments are never aggregated again.
+Each job adds a batch's new payments to its totals, so old payments are never aggregated again.
 """
 
-from datetime import date
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +11,35 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from cardsift.functions import signals
 from cardsift.functions.clock import hour_start, month_start
-from cardsift.functions.exact import MONEY, money, rounded_percent, rounded_ratio
+from cardsift.functions.exact import MONEY_SUM, is_money, money, rounded_percent, rounded_ratio
 from cardsift.operators.summaries import with_moving_average
 from cardsift.operators.tallies import roll_up
 from cardsift.schemas import schema_of
 from cardsift.sources.scratch import output_folder
-from cardsift.sources.versioned import KeyedStore, VersionedTable
-from cardsift.streaming.events import RevisingJob
+from cardsift.sources.versioned import VersionedTable, distinct_values
+from cardsift.streaming.events import EventJob
 from cardsift.streaming.job import payment_feed
+from cardsift.streaming.logs import ChangeLog
 
 
-class HourlyRates(RevisingJob):
+class CalendarTotals(EventJob):
+    """Keeps a versioned ``table`` current whose size the calendar bounds.
+
+    Each revision commits its ``batch_id``, so a batch that Spark offers again is not added twice.
+    """
+
+    table: VersionedTable
+
+    @abstractmethod
+    def revise(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Commit the effect of a batch's payments."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.notes.get("batch_id", -1) < batch_id:
+            self.revise(batch, batch_id)
+
+
+class HourlyRates(CalendarTotals):
     """Fraud counts and rates per hour and channel. A late payment revises its hour."""
 
     columns = ("transaction_id", "transaction_ts", "channel", "amount", "is_fraud")
@@ -34,7 +51,7 @@ class HourlyRates(RevisingJob):
         labelled=LongType(),
         fraud_txns=LongType(),
         fraud_pct=DoubleType(),
-        fraud_amount=MONEY,
+        fraud_amount=MONEY_SUM,
         month_start=DateType(),
     )
 
@@ -42,7 +59,7 @@ class HourlyRates(RevisingJob):
         super().__init__(spark, out)
         self.table = VersionedTable(spark, f"{out}/rates", self._stored, "month_start")
 
-    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
+    def revise(self, arrivals: DataFrame, batch_id: int) -> None:
         time = F.col("transaction_ts")
         keys = {"month_start": month_start(time), "hour_start": hour_start(time), "channel": F.col("channel")}
         measures = {
@@ -51,7 +68,7 @@ class HourlyRates(RevisingJob):
             "fraud_txns": signals.flag(signals.is_fraud()),
             "fraud_amount": F.zeroifnull(signals.fraud_money()),
         }
-        months = {day.replace(day=1) for day in days}
+        months = distinct_values(arrivals, month_start(time))
         new = arrivals.withColumns(keys | measures)
         hours = roll_up(self.table.read(months).unionByName(new, allowMissingColumns=True), *keys, measures=measures)
         rate = rounded_percent(F.col("fraud_txns"), F.col("labelled"))
@@ -61,7 +78,7 @@ class HourlyRates(RevisingJob):
         return self.table.read().withColumn("fraud_amount", F.col("fraud_amount").cast("double")).drop("month_start")
 
 
-class DailyTrend(RevisingJob):
+class DailyTrend(CalendarTotals):
     """Daily counts with their moving average. The table has one row a day, so it is revised whole."""
 
     columns = ("transaction_id", "transaction_ts", "is_fraud")
@@ -74,7 +91,7 @@ class DailyTrend(RevisingJob):
         super().__init__(spark, out)
         self.table = VersionedTable(spark, f"{out}/trend", self._stored, "year")
 
-    def revise(self, arrivals: DataFrame, days: list[date], batch_id: int) -> None:
+    def revise(self, arrivals: DataFrame, batch_id: int) -> None:
         measures = {"txns": F.lit(1), "fraud_txns": signals.flag(signals.is_fraud())}
         new = arrivals.withColumns(measures)
         counts = roll_up(self.table.read().unionByName(new, allowMissingColumns=True), "txn_date", measures=measures)
@@ -84,11 +101,12 @@ class DailyTrend(RevisingJob):
         return self.table.read().drop("year")
 
 
-class LiveCardProfiles(RevisingJob):
-    """A keyed store of card profiles. It keeps the exact sum behind each rounded average."""
+class LiveCardProfiles(EventJob):
+    """A store of profiles by card. The exact sums are Spark's state, and a batch writes only the cards it changes."""
 
     columns = ("transaction_id", "transaction_ts", "card_id", "amount", "is_fraud")
     required = ("card_id",)
+    output_mode = "update"
     _stored = schema_of(
         card_id=StringType(),
         txns=LongType(),
@@ -96,38 +114,26 @@ class LiveCardProfiles(RevisingJob):
         avg_amount=DoubleType(),
         last_ts=TimestampNTZType(),
         risk_flag=StringType(),
-        spent=MONEY,
-        amounts=LongType(),
     )
 
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
-        self.store = KeyedStore(spark, f"{out}/profiles", self._stored)
-        self.table = self.store.table
+        self.store = ChangeLog(spark, f"{out}/profiles", self._stored, ["card_id"])
 
-    def revise(self, arrivals: DataFrame, days: list[date | None], batch_id: int) -> None:
-        activity = arrivals.groupBy("card_id").agg(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        cards, amount = super().prepare(stream).groupBy("card_id"), F.col("amount")
+        return cards.agg(
             F.count("*").alias("txns"),
             F.count_if(signals.is_fraud()).alias("fraud_txns"),
-            F.sum(money(F.col("amount"))).alias("spent"),
-            F.count("amount").alias("amounts"),
+            rounded_ratio(F.sum(money(amount)), F.count_if(is_money(amount)), 2).alias("avg_amount"),
             F.max("transaction_ts").alias("last_ts"),
-        )
-        self.store.upsert(activity, self._add, batch_id=batch_id)
-
-    @staticmethod
-    def _add(stored: DataFrame, activity: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("txns", "fraud_txns", "spent", "amounts"))
-        return (
-            stored.unionByName(activity, allowMissingColumns=True)
-            .groupBy("card_id")
-            .agg(*sums, F.max("last_ts").alias("last_ts"))
-            .withColumn("avg_amount", rounded_ratio(F.col("spent"), F.col("amounts"), 2))
-            .withColumn("risk_flag", signals.risk_flag(F.col("fraud_txns")))
-        )
+        ).withColumn("risk_flag", signals.risk_flag(F.col("fraud_txns")))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read().drop("spent", "amounts")
+        return self.store.latest()
 
 
 def stream_hourly_fraud_rates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,16 +3,18 @@
 import os
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsift.definitions import sql_definition
 from cardsift.jobs import JOBS
 from cardsift.models.features import training_rows
-from cardsift.schemas import TRANSACTION
+from cardsift.schemas import LABEL_EVENT, TRANSACTION
 from cardsift.sources.tables import read_table
-from cardsift.streaming import alerts, events, files, scoring, totals
+from cardsift.streaming import alerts, events, files, labels, scoring, totals
 from cardsift.streaming.job import parquet_stream
+from cardsift.streaming.logs import BatchLog
 from tests.support import (
     HEADER,
     Stop,
@@ -39,7 +41,7 @@ FEED_JOBS = {
 
 
 def stopping_before_its_update(job):
-    job.update = stop
+    job.process = stop
     return job
 
 
@@ -80,6 +82,56 @@ def test_an_interrupted_stream_ends_with_the_batch_result(interrupted_runs, awkw
     assert_matches_sql(interrupted_runs[name].result(), sql_definition(JOBS[name]), awkward_dir)
 
 
+def test_payments_and_labels_meet_in_any_order_across_restarts(spark, awkward, awkward_dir, tmp_path):
+    def arrived(**parts):
+        for table in ("card_txns", "label_events"):
+            (tmp_path / table).mkdir(exist_ok=True)
+        for table, part in parts.items():
+            write_rows(tmp_path / table / f"{part}.parquet", table, awkward[table][part::3])
+        payments = parquet_stream(spark, str(tmp_path / "card_txns"), TRANSACTION)
+        return labels.payments_and_labels(payments, parquet_stream(spark, str(tmp_path / "label_events"), LABEL_EVENT))
+
+    def restarted():
+        return labels.LabelMatching(spark, str(tmp_path / "out"))
+
+    restarted().catch_up(arrived(label_events=0))
+    with pytest.raises(StreamingQueryException, match=Stop.__name__):
+        stopping_before_the_checkpoint(restarted()).catch_up(arrived(card_txns=0, label_events=1))
+    restarted().catch_up(arrived(card_txns=1))
+    result = restarted().catch_up(arrived(card_txns=2, label_events=2))
+    assert_matches_sql(result, sql_definition(JOBS["stream_label_matching"]), awkward_dir)
+
+
+def test_a_small_batch_after_a_large_history_reads_and_writes_little(spark, awkward_dir, tmp_path, monkeypatch):
+    def payment(number):
+        made = MIDNIGHT + timedelta(minutes=number // 2000, hours=number % 3)
+        return txn(transaction_id=f"T{number}", card_id=f"C{number % 2000}", transaction_ts=made, is_international=1)
+
+    looked_up, earlier = [], BatchLog.earlier
+
+    def counting(log, *arguments):
+        looked_up.append(earlier(log, *arguments).count())
+        return earlier(log, *arguments)
+
+    def run(name):
+        feed, out = tmp_path / name / "feed", tmp_path / name / "out"
+        inputs = [read_table(spark, awkward_dir, "card_risk")] if name == "stream_profile_lookup" else []
+        for part, numbers in enumerate([range(20_000), range(19_998, 20_003)]):
+            before = set(out.rglob("*.parquet"))
+            write_rows(feed / f"{part}.parquet", "auth_events", map(payment, numbers))
+            query = FEED_JOBS[name](spark, str(out), *inputs).start(parquet_stream(spark, str(feed)))
+            query.awaitTermination()
+        written = sum(pq.read_metadata(path).num_rows for path in set(out.rglob("*.parquet")) - before)
+        return written, max(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+
+    monkeypatch.setattr(BatchLog, "earlier", counting)
+    # Three payments are new. They fall on one day, and they create or raise 13 alerts.
+    rows = dict.fromkeys(FEED_JOBS, 3) | {"stream_daily_trend": 1, "stream_velocity_alerts": 3 + 13}
+    for name, done in side_by_side(run, FEED_JOBS).items():
+        assert done.result() == (rows[name], 3), name
+    assert max(looked_up) == 30
+
+
 def test_an_interrupted_scoring_stream_scores_each_row_once(spark, awkward, awkward_dir, tmp_path):
     transactions, model_path = read_table(spark, awkward_dir, "card_txns"), str(tmp_path / "model")
     scoring.release_model(training_rows(transactions), model_path)
@@ -155,13 +207,13 @@ def test_files_are_loaded_once_across_restarts(spark, tmp_path):
 
     # The damaged lines are made up for the test.
     restarted({"a 1.csv": [HEADER, csv_line(is_fraud=1), "  ", csv_line(amount="N/A")], "empty.csv": [HEADER]})
-    restarted({"b.csv": [HEADER, csv_line(is_fraud=1), HEADER, csv_line(transaction_ts=None), "T9,cut"]})
+    restarted({"b.csv": [HEADER, csv_line(is_fraud=1), HEADER, csv_line(transaction_ts=None), "T9,cut", "\t"]})
     job = restarted({})
-    assert_same_rows(job.result(), [("a 1.csv", 1, 1, 1, 100.0), ("b.csv", 2, 2, 1, 200.0)])
+    assert_same_rows(job.result(), [("a 1.csv", 1, 1, 1, 100.0), ("b.csv", 2, 3, 1, 200.0)])
     assert_same_rows(job.table().select("file_name", "txn_month"), [("a 1.csv", 3), ("b.csv", 3), ("b.csv", None)])
     assert_same_rows(
         job.quarantine().select("line", "reject_reason"),
-        [(csv_line(amount="N/A"), "malformed"), (HEADER, "header"), ("T9,cut", "field_count")],
+        [(csv_line(amount="N/A"), "malformed"), (HEADER, "header"), ("T9,cut", "field_count"), ("\t", "field_count")],
     )
 
 
