@@ -8,16 +8,32 @@ from tests.support import assert_matches_sql, plan_of, side_by_side
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 REFUSE_EMPTY_INPUT = ["land_and_analyze"]
-UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
+UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InArrow", "InPandas"]
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, tables):
+def written_plans(spark, tables, awkward_dir):
+    """The plan of everything that is written while the jobs run on the awkward tables."""
+    plans, frame_class = [], type(spark.range(0))
+    write = frame_class.write.fget
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return write(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        if tables == awkward_dir:
+            patch.setattr(frame_class, "write", property(recording))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, tables, written_plans):
     def run(name):
         result = JOBS[name](spark, tables)
         return result.toArrow(), plan_of(result)
 
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params.get("name") for item in request.session.items if item.module is request.module}
     return side_by_side(run, [name for name in DEFINED if name in selected])
 
 
@@ -29,3 +45,7 @@ def test_job_matches_its_definition(runs, tables, empty_dir, name):
     rows, plan = runs[name].result()
     assert_matches_sql(rows, sql_definition(JOBS[name]), tables)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def test_nothing_is_written_through_an_unscalable_plan(runs, written_plans):
+    assert not [plan for plan in written_plans if any(operator in plan for operator in UNSCALABLE_OPERATORS)]
