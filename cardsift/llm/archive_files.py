@@ -27,7 +27,9 @@ LONGEST_LINE = 1 << 20
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
-def read_records(spark: SparkSession, path: str, frame: Callable[[BinaryIO], Iterator[tuple]], schema: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, frame: Callable[[BinaryIO], Iterator[tuple]], schema: str
+) -> DataFrame:
     """``file``, ``position`` (counted in records) and the columns that ``frame`` cuts from each file under a path.
 
     Files may be plain or gzipped. One task streams each, holding a few megabytes or one record at a time.
@@ -53,7 +55,9 @@ def read_records(spark: SparkSession, path: str, frame: Callable[[BinaryIO], Ite
     return spark.read.format("binaryFile").load(path).select("path").mapInArrow(read, result)
 
 
-def write_records(records: DataFrame, folder: str, suffix: str, opening: Callable[[str], bytes], level: int) -> DataFrame:
+def write_records(
+    records: DataFrame, folder: str, suffix: str, opening: Callable[[str], bytes], level: int
+) -> DataFrame:
     """Write the binary column ``record``, one gzip member each, and return ``(file, records, bytes)`` per file.
 
     Each partition with rows becomes a new file that starts with ``opening(name)``. It gets its name only once

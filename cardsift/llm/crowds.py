@@ -80,10 +80,12 @@ def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
 
 def _spanning_links(pair: pa.Table, threshold_pct: int) -> pa.Table:
     left, right = (pair.filter(pc.equal(pair["block"], pair[side])) for side in ("low", "high"))
-    sizes = np.add.outer(*(pc.list_value_length(side["shingles"]).to_numpy().astype(np.int64) for side in (left, right)))
-    i, j = np.nonzero((100 + threshold_pct) * _intersections(left["shingles"], right["shingles"]) >= threshold_pct * sizes)
+    sets = left["shingles"], right["shingles"]
+    sizes = np.add.outer(*(pc.list_value_length(side).to_numpy().astype(np.int64) for side in sets))
+    i, j = np.nonzero((100 + threshold_pct) * _intersections(*sets) >= threshold_pct * sizes)
 
-    names, nodes = np.unique(np.append(left["component"].to_numpy(), right["component"].to_numpy()), return_inverse=True)
+    components = np.append(left["component"].to_numpy(), right["component"].to_numpy())
+    names, nodes = np.unique(components, return_inverse=True)
     a, b, root = nodes[i], nodes[len(left) + j], np.arange(len(names))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -96,7 +98,10 @@ def _intersections(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """The number of common elements of each set on the left and each on the right."""
     sides = [sets.combine_chunks() for sets in (left, right)]
     common = pa.array(np.intersect1d(*(sets.flatten().to_numpy() for sets in sides)))
-    cells = [(s.value_parent_indices().to_numpy(), pc.index_in(s.flatten(), common).fill_null(-1).to_numpy()) for s in sides]
+    cells = [
+        (sets.value_parent_indices().to_numpy(), pc.index_in(sets.flatten(), common).fill_null(-1).to_numpy())
+        for sets in sides
+    ]
     counts = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, len(common), MATRIX_COLUMNS):
         matrices = [np.zeros((len(sets), min(MATRIX_COLUMNS, len(common) - start)), np.float32) for sets in sides]

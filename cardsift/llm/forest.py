@@ -126,7 +126,8 @@ def _linked_groups(docs: DataFrame, distinct: DataFrame, forest: Forest) -> Data
     pairs = candidates.select("doc_id", F.explode("partners").alias("partner"))
     pairs = pairs.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct()
     compared = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    common, sizes = F.size(F.array_intersect("left", "right")).cast("long"), F.size("left").cast("long") + F.size("right")
+    common = F.size(F.array_intersect("left", "right")).cast("long")
+    sizes = F.size("left").cast("long") + F.size("right")
     links = compared.where((100 + forest.threshold_pct) * common >= forest.threshold_pct * sizes)
     groups = connected_components(links).toDF("doc_id", "component")
 
@@ -144,7 +145,7 @@ def _linked_groups(docs: DataFrame, distinct: DataFrame, forest: Forest) -> Data
 
 
 def _candidates(distinct: DataFrame, forest: Forest) -> DataFrame:
-    """``(doc_id, partners, regions)``, where ``regions`` lists the dense regions of a crowded document and is else null."""
+    """``(doc_id, partners, regions)``: ``regions`` are the dense ones of a crowded document, and else null."""
 
     def labels(first: int, last: int):
         start = (F.col("tree") * forest.min_depth + first) * LABEL_BYTES + 1
@@ -185,7 +186,7 @@ def _candidates(distinct: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _leaf_mates(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
-    """For each entry of a sorted run, the earlier ones of its leaf, and whether its region was too dense for one leaf."""
+    """For each entry of a sorted run, the earlier ones of its leaf, and whether its region overflowed one leaf."""
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -33,7 +33,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the base spans, and all spans as ``kind:start:end`` with commas between."""
+    """Per document, the counts and a digest of the base spans, and a list of all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -85,7 +85,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, the verdict at 0.7, and the word most to blame."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = fit_toxicity_classifier(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD))
-    return score_toxicity(docs, model, 0.7).select("doc_id", held_out(*TOXICITY_FOLD), "score", "predicted", "worst_word")
+    scored = score_toxicity(docs, model, 0.7)
+    return scored.select("doc_id", held_out(*TOXICITY_FOLD), "score", "predicted", "worst_word")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ GIVEN_NAMES = """
     Rahul Richard Robert Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 # Words that announce an identifier of a thing rather than of a person.
-IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn md5 order release serial sha1 sha256 sku version".split()
+IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn md5 order release serial sha1 sha256 sku version"
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class Detector:
         return [
             F.coalesce(2 * self.well_formed(span).cast("int") - 1, F.lit(0)),
             span.rlike(self.gazetteer).cast("int"),
-            F.when(announced(self.cues), 1).when(announced("|".join(IMPERSONAL_CUES)), -1).otherwise(0),
+            F.when(announced(self.cues), 1).when(announced(_one_of(IMPERSONAL_CUES.split())), -1).otherwise(0),
             -embedded.cast("int"),
         ]
 

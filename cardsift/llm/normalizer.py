@@ -27,7 +27,10 @@ class AligningNormalizer:
 
     def __init__(self, model: bytes):
         fields = list(_fields(model))
-        spec, trainer = (dict(_fields(b"".join(v for n, v in fields if n == f))) for f in (NORMALIZER_SPEC, TRAINER_SPEC))
+        spec, trainer = (
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+            for wanted in (NORMALIZER_SPEC, TRAINER_SPEC)
+        )
         self._adds_space = spec.get(ADD_DUMMY_PREFIX, True)
         self._adds_it_last = trainer.get(WHITESPACE_AS_SUFFIX, False)
         self._squeezes = spec.get(REMOVE_EXTRA_WHITESPACES, True)
@@ -45,7 +48,7 @@ class AligningNormalizer:
 
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised UTF-8 text, and the source offset of each of its bytes and of its end."""
-        text, origins = self._rewrite(source)
+        text, origins, indent = self._rewrite(source)
         if self._squeezes:
             values = np.frombuffer(text, np.uint8)
             run_starts = np.maximum.accumulate(np.where(values == SPACE, 0, np.arange(1, len(values) + 1)))
@@ -56,7 +59,7 @@ class AligningNormalizer:
 
         origins = np.append(origins, np.int32(len(source)))
         if self._adds_space and not self._adds_it_last:
-            text, origins = b" " + text, np.append(origins[0] if self._squeezes else np.int32(0), origins)
+            text, origins = b" " + text, np.append(np.int32(indent if self._squeezes else 0), origins)
         widths = np.append(np.where(np.frombuffer(text, np.uint8) == SPACE, len(self._space), 1), 1)
         text, origins = text.replace(b" ", self._space), np.repeat(origins, widths)
         end = len(text)
@@ -66,8 +69,8 @@ class AligningNormalizer:
             return text[:end] + self._space, np.pad(origins[: end + 1], (0, len(self._space)), "edge")
         return text[:end], origins[: end + 1]
 
-    def _rewrite(self, source: bytes) -> tuple[bytes, np.ndarray]:
-        """Apply the longest rule at each place from left to right. Characters without one stay."""
+    def _rewrite(self, source: bytes) -> tuple[bytes, np.ndarray, int]:
+        """Apply the longest rule at each place, left to right: the text, its origins and where leading spaces end."""
         values = np.frombuffer(source, np.uint8)
         begins = (values & 0xC0) != 0x80
         unchanged = np.maximum.accumulate(np.arange(len(values), dtype=np.int32) * begins)
@@ -81,7 +84,10 @@ class AligningNormalizer:
                 parts += [source[done:start], replacement]
                 origins += [unchanged[done:start], np.full(len(replacement), start, np.int32)]
                 done = start + length
-        return b"".join([*parts, source[done:]]), np.concatenate([*origins, unchanged[done:]])
+        indent = 0
+        while (step := rules.get(indent, (1, source[indent : indent + 1])))[1] == b" ":
+            indent += step[0]
+        return b"".join([*parts, source[done:]]), np.concatenate([*origins, unchanged[done:]]), indent
 
     def _longest_rules(self, values: np.ndarray, starts: np.ndarray) -> dict[int, tuple[int, bytes]]:
         """Walk the trie from all starts at once: the matched length and the replacement of each that has a rule."""

@@ -163,11 +163,14 @@ def _matches(text: Column, index: int) -> Column:
 
     def locate(matches: Column, gaps: Column) -> Column:
         def ends(size) -> Column:
-            return let(F.transform(matches, lambda match, i: size(gaps[i]) + size(match)), lambda steps: running(steps, add))
+            steps = F.transform(matches, lambda match, i: size(gaps[i]) + size(match))
+            return let(steps, lambda lengths: running(lengths, add))
 
         return let(F.array(ends(F.length), ends(F.octet_length)), lambda both: describe(matches, gaps, both))
 
     return let(
         F.regexp_extract_all(text, F.lit(detector.pattern), 0),
-        lambda matches: F.when(F.size(matches) > 0, let(F.split(text, detector.pattern), lambda gaps: locate(matches, gaps))),
+        lambda matches: F.when(
+            F.size(matches) > 0, let(F.split(text, detector.pattern), lambda gaps: locate(matches, gaps))
+        ),
     )

@@ -56,7 +56,8 @@ def apply_quality_rules(docs: DataFrame, spreads: float = 3.0, min_documents: in
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * words)
     outliers = F.array_compact(F.array(*map(outlier, SIGNALS)))
     kept = ~base_failed & (F.size(outliers) == 0)
-    return joined.select("doc_id", *COUNTS, base_failed.alias("base_failed"), kept.alias("kept"), outliers.alias("outliers"))
+    verdict = {"base_failed": base_failed, "kept": kept, "outliers": outliers}
+    return joined.withColumns(verdict).select("doc_id", *COUNTS, *verdict)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def signal_sketches(counted: DataFrame) -> DataFrame:
 
 
 def signal_limits(sketches: DataFrame, spreads: float = 3.0, min_documents: int = 50) -> DataFrame:
-    """``(lang, source, limits)``: per signal a ``low`` and ``high``, ``spreads`` interquartile ranges outside the quartiles.
+    """``(lang, source, limits)``: each signal's ``low`` and ``high``, ``spreads`` quartile ranges beyond the quartiles.
 
     A group of fewer than ``min_documents`` takes the merged sketch of its language, and a language that
     small takes the merged sketch of the whole corpus.
@@ -169,7 +170,8 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start"))))
+        placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
+        ordered = F.sort_array(placed)
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(let(ordered, twinned_starts), covered))
 

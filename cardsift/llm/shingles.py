@@ -32,7 +32,8 @@ def min_hash(width: int, labels: int) -> Column:
         if not len(shingles):
             return 0, None, None
         short = shingles.astype(np.uint32)
-        least = np.min([(orders * short[at : at + HASH_BLOCK]).min(axis=1) for at in range(0, len(short), HASH_BLOCK)], 0)
+        blocks = (short[at : at + HASH_BLOCK] for at in range(0, len(short), HASH_BLOCK))
+        least = np.min([(orders * block).min(axis=1) for block in blocks], axis=0)
         return len(shingles), xxhash.xxh3_128_hexdigest(shingles), scramble(least).astype(f"<u{LABEL_BYTES}").tobytes()
 
     schema = "n_shingles bigint, fingerprint string, signature binary"
@@ -40,7 +41,7 @@ def min_hash(width: int, labels: int) -> Column:
 
 
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's sorted distinct shingle hashes, with A-Z in lower case. Fewer than ``width`` words are one shingle."""
+    """Each text's sorted distinct shingle hashes, with A-Z in lower case. Too few words make a single shingle."""
     words = Words.split(pc.ascii_lower(texts))
     spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]

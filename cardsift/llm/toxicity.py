@@ -25,6 +25,8 @@ SPACED_LETTERS = 4
 STEM_LETTERS = 5
 # The words that decide a text's score, and the sentences that a toxic document may give for training.
 WORST_WORDS = 3
+# Lengths well below this many words count as alike.
+SHORT_TEXT_WORDS = 30
 # The assumed share of the texts with an insult that are labelled clean, and the log odds that make a word suspect.
 LABEL_NOISE = 0.05
 SUSPECT_EVIDENCE = 6.0
@@ -40,12 +42,15 @@ class ToxicityClassifier:
 
     machine: KernelMachine
     calibration: np.ndarray
+    # The least, median and greatest number of words in the training texts.
+    lengths: tuple[float, float, float] = (0, 0, 0)
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's score, and its worst word if the machine takes that for an insult."""
         words = readable_words(texts)
         margins, worst = _worst_margins(words, self.machine.margins(words.vocabulary))
-        scores = sigmoid(_text_features(margins, words.counts) @ self.calibration[:-1] + self.calibration[-1])
+        features = _text_features(margins, words.counts, self.lengths)
+        scores = sigmoid(features @ self.calibration[:-1] + self.calibration[-1])
         return np.round(scores, 6), words.vocabulary.take(pa.array(worst, mask=margins[:, 0] <= 0))
 
 
@@ -90,8 +95,10 @@ def fit_on_sample(texts: pa.Array, labels: np.ndarray, share: float, landmarks:
 
     spelled = whole.vocabulary.take
     machine = _mined_machine(spelled(insults), sightings, spelled(harmless), clean_uses[harmless], landmarks)
-    features = _text_features(_worst_margins(whole, machine.margins(whole.vocabulary))[0], whole.counts)
-    return ToxicityClassifier(machine, fit_logistic(features, labels, population_weights(labels, share), penalty=0.3))
+    lengths = tuple(np.quantile(whole.counts, [0, 0.5, 1]))
+    features = _text_features(_worst_margins(whole, machine.margins(whole.vocabulary))[0], whole.counts, lengths)
+    calibration = fit_logistic(features, labels, population_weights(labels, share), penalty=0.3)
+    return ToxicityClassifier(machine, calibration, lengths)
 
 
 def readable_words(texts: pa.Array) -> Words:
@@ -180,9 +187,11 @@ def _mined_machine(
     return machine
 
 
-def _text_features(margins: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+def _text_features(margins: np.ndarray, word_counts: np.ndarray, lengths: tuple[float, float, float]) -> np.ndarray:
     """The worst margins, and the worst again weighed by length: among many words one may look bad by chance."""
-    return np.column_stack([margins, (margins[:, 0] + 1) * np.log((word_counts + 30) / 400)])
+    shortest, usual, longest = lengths
+    stretch = np.log((np.clip(word_counts, shortest, longest) + SHORT_TEXT_WORDS) / (usual + SHORT_TEXT_WORDS))
+    return np.column_stack([margins, (margins[:, 0] + 1) * stretch])
 
 
 def _worst_margins(words: Words, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

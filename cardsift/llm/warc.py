@@ -39,7 +39,7 @@ def sha1_base32(content: Column) -> Column:
     """The SHA-1 digest in upper-case base 32, converted 40 bits at a time."""
     digits = let(
         F.sha1(content),
-        lambda digest: F.concat(*(F.lpad(F.conv(F.substring(digest, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31))),
+        lambda hexed: F.concat(*(F.lpad(F.conv(F.substring(hexed, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31))),
     )
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
