@@ -63,8 +63,8 @@ def to_warc_records(arc: DataFrame) -> DataFrame:
     files gives the same ones. ARC times are UTC; a missing or impossible one becomes the start of 1970.
     """
     unreadable = F.col("length").isNull()
-    is_metadata = unreadable | F.col("header").startswith(VERSION_BLOCK)
     is_http = F.length("http_head") > 0
+    is_metadata = unreadable | (F.col("header").startswith(VERSION_BLOCK) & ~is_http)
     stamp = F.regexp_replace(F.rpad("date", 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z")
     payload = F.when(unreadable, F.col("header").cast("binary")).otherwise(F.col("payload"))
     declared_type = F.coalesce(F.nullif("content_type", F.lit("")), F.lit("application/octet-stream"))
@@ -90,6 +90,6 @@ def _frame(stream: BinaryIO) -> Iterator[tuple]:
         declares = len(fields) >= 4 and length.isascii() and length.isdigit() and len(length) <= 18
         is_header = declares and any(f.isascii() and f.isdigit() and 8 <= len(f) <= 17 for f in fields[2:-1])
         head, payload = read_block(stream, int(length) if is_header else 0)
-        if header.startswith(VERSION_BLOCK):
+        if header.startswith(VERSION_BLOCK) and not head:
             version = 2 if payload.startswith(b"2 ") else 1
         yield version, header, head, payload
