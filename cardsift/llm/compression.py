@@ -16,8 +16,8 @@ LEVEL = 3
 FOLDS = 3
 # Texts are compressed in pieces. Within a long stream the text would soon serve as its own dictionary.
 PIECE_BYTES = 512
-# Bytes added to both sides of a ratio, so that the few bytes of a tiny text count as little evidence.
-SMOOTHING = 32
+# Bytes added to each divisor, so that the few bytes of a tiny text count as little evidence.
+SMOOTHING = 64
 
 
 @dataclass(frozen=True)
@@ -26,11 +26,13 @@ class CompressionClassifier:
 
     dictionaries: tuple[bytes, bytes]
     calibration: np.ndarray
+    # By how much the good dictionary shrinks the median good text.
+    usual_gain: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
-        differences = size_differences(self.dictionaries, _encoded(texts))
-        return np.round(sigmoid(differences @ self.calibration[:-1] + self.calibration[-1]), 6)
+        features = _beyond_usual(size_differences(self.dictionaries, _encoded(texts)), self.usual_gain)
+        return np.round(sigmoid(features @ self.calibration[:-1] + self.calibration[-1]), 6)
 
 
 def fit_compression_classifier(
@@ -51,7 +53,7 @@ def fit_compression_classifier(
     texts, classes = training_sample(docs, labels, max_rows, max_bytes)
     examples = [_encoded(texts.filter(classes == label)) for label in (0, 1)]
     if min(map(len, examples)) < 2:
-        return CompressionClassifier((b"", b""), np.array([0, 0, np.log(share / (1 - share))]))
+        return CompressionClassifier((b"", b""), np.array([0, 0, 0, np.log(share / (1 - share))]))
 
     features, targets = [], []
     for fold in range(FOLDS):
@@ -59,9 +61,11 @@ def fit_compression_classifier(
         for label, side in enumerate(examples):
             features.append(size_differences(others, side[fold::FOLDS]))
             targets += [label] * len(features[-1])
-    targets = np.array(targets)
-    calibration = fit_logistic(np.vstack(features), targets, population_weights(targets, share), penalty=1e-3)
-    return CompressionClassifier(tuple(_dictionary(side, dictionary_bytes) for side in examples), calibration)
+    features, targets = np.vstack(features), np.array(targets)
+    usual_gain = np.median(features[targets == 1, 1])
+    calibration = fit_logistic(_beyond_usual(features, usual_gain), targets, population_weights(targets, share), 1e-3)
+    dictionaries = tuple(_dictionary(side, dictionary_bytes) for side in examples)
+    return CompressionClassifier(dictionaries, calibration, usual_gain)
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier, threshold: float = 0.3) -> DataFrame:
@@ -80,13 +84,20 @@ def drop_low_quality(docs: DataFrame, model: CompressionClassifier, threshold: f
 
 
 def size_differences(dictionaries: tuple[bytes, bytes], texts: np.ndarray) -> np.ndarray:
-    """Per text, by how much the good dictionary beats the bad one and beats no compression, each from -1 to 1.
+    """Per text: by what share the good dictionary beats the bad one and no compression, and how short the text is.
 
-    The second exposes good words repeated over and over, which either dictionary shrinks about equally.
+    The first is the main evidence. The second exposes good words repeated over and over, which either dictionary
+    shrinks about equally. The third tells when there are too few bytes for either to say much.
     """
     bad, good = (_compressed_sizes(dictionary, texts) for dictionary in dictionaries)
     plain = np.fromiter(map(len, texts), float, len(texts))
-    return np.column_stack([(other - good) / (other + good + 2 * SMOOTHING) for other in (bad, plain)])
+    gains = ((other - good) / (other + good + SMOOTHING) for other in (bad, plain))
+    return np.column_stack([*gains, SMOOTHING / (plain + SMOOTHING)])
+
+
+def _beyond_usual(differences: np.ndarray, usual_gain: float) -> np.ndarray:
+    """Count only unusual compressibility. Random bytes cannot be shrunk, and that is no virtue."""
+    return np.column_stack([differences[:, 0], np.maximum(differences[:, 1] - usual_gain, 0), differences[:, 2]])
 
 
 def _compressed_sizes(dictionary: bytes, texts: np.ndarray) -> np.ndarray:
