@@ -7,6 +7,7 @@ import gzip
 import io
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -85,18 +86,22 @@ def write_records(
 
 
 def next_line(stream: BinaryIO) -> bytes:
-    """The next line that is not blank, with its line end; empty at the end of the file."""
-    while (line := stream.readline(LONGEST_LINE)).isspace():
-        pass
+    """The next line that is not blank, with its line end; empty where the file ends or breaks off."""
+    try:
+        while (line := stream.readline(LONGEST_LINE)).isspace():
+            pass
+    except EOFError:
+        return b""
     return line
 
 
 def read_block(stream: BinaryIO, length: int) -> tuple[bytes, bytes]:
     """Up to ``length`` bytes, as the HTTP head with its blank line (empty if there is none) and the payload."""
     pieces = []
-    while length > 0 and (piece := stream.read(min(length, SLICE_BYTES))):
-        pieces.append(piece)
-        length -= len(piece)
+    with suppress(EOFError):
+        while length > 0 and (piece := stream.read1(min(length, SLICE_BYTES))):
+            pieces.append(piece)
+            length -= len(piece)
     block = b"".join(pieces)
     if not block.startswith(b"HTTP/"):
         return b"", block

@@ -56,6 +56,14 @@ def test_header_lines_are_read_by_their_version(spark, source):
     assert [url for url, row in rows.items() if row.truncated] == ["http://a.example/cut"]
 
 
+def test_a_gzipped_file_that_breaks_off_keeps_what_it_has(spark, tmp_path):
+    whole = gzip.compress(record("http://a.example/ 192.0.2.1 19990102030405 image/png", HEAD + LARGE))
+    (tmp_path / "broken.arc.gz").write_bytes(whole + whole[: len(whole) // 2])
+    first, second = read_arc(spark, str(tmp_path)).collect()
+    assert (first.truncated, second.truncated) == (False, True)
+    assert second.payload and LARGE.startswith(second.payload)
+
+
 def test_every_record_has_its_equivalent(spark, source, tmp_path):
     manifest = convert_arc_to_warc(spark, source, str(tmp_path / "new files")).collect()
     records = read_warc(spark, str(tmp_path / "new files")).where("record_type <> 'warcinfo'").collect()
