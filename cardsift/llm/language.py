@@ -148,14 +148,17 @@ def forward_backward(
     packed[slots] = codes
     potentials = np.exp(emissions - emissions.max(axis=1, keepdims=True)).take(packed, axis=0)
     moves, total = np.exp(transitions), np.ones_like(transitions)
-    edges = edges.tolist()
-    links = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+
+    def link(step: int) -> tuple[slice, slice]:
+        """The words of a step whose sequences go on, and the words that follow them."""
+        start, middle, end = edges[step : step + 3].tolist()
+        return slice(start, start + end - middle), slice(middle, end)
 
     forward, backward = potentials / (potentials @ total), np.ones_like(potentials)
-    for before, here in links:
+    for before, here in map(link, range(len(edges) - 2)):
         reached = (forward[before] @ moves) * potentials[here]
         forward[here] = reached / (reached @ total)
-    for before, here in reversed(links):
+    for before, here in map(link, reversed(range(len(edges) - 2))):
         ahead = (potentials[here] * backward[here]) @ moves.T
         backward[before] = ahead / (ahead @ total)
     backward *= forward

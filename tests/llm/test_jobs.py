@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from cardsift.llm import jobs
+from cardsift.llm.__main__ import main
 from cardsift.llm.pieces import PieceTokenizer
 from cardsift.llm.quality_rules import COUNTS
 from cardsift.sources.scratch import materialize
@@ -76,6 +77,11 @@ def test_every_quoted_benchmark_item_is_reported(spark, data_dir, docs):
     assert quoting and quoting <= reported and len(reported) < 2 * len(quoting)
 
 
+def test_the_command_line_saves_a_result(spark, data_dir, docs, tmp_path):
+    main(["benchmark_contamination", data_dir, str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/benchmark_contamination").count() == len(docs)
+
+
 def test_each_stage_takes_effect(spark, data_dir, docs):
     good = {row["doc_id"] for row in table_rows(data_dir, "labels") if row["quality"] == 1}
     english = " ".join(doc["text"] for doc in docs if doc["doc_id"] in good and doc["lang"] == "en")
