@@ -6,4 +6,4 @@ and ``streaming`` the continuous ones. ``cardsift.jobs`` lists every job that ru
 of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -47,15 +47,17 @@ class Zones:
         split without a shuffle, and only the new files are read and measured.
         """
         delimited.require_delivery(self.spark, source)
+        is_first_landing = not filesystem.entries(self.spark, self.receipts)
+        if not is_first_landing and not delimited.is_raw_zone(self.spark, self.raw) and self.has_deliveries():
+            raise FileExistsError(f"{self.raw} has the layout of cardsift 0.1; land the files under a new base")
         for zone in (self.raw, self.processed, self.results, self.receipts):
             filesystem.make_folder(self.spark, zone)
         filesystem.write_json(self.spark, f"{self.raw}/{delimited.ZONE_MARKER}", {"layout": 2})
-        is_first_landing = not filesystem.entries(self.spark, self.receipts)
         with scratch_scope():
-            landed = self.inventory().select("file_name")
-            skipped = None if overwrite or is_first_landing else broadcast_if_small(landed)
-            in_table_form = delimited.source_format_of(source) == "parquet" or delimited.is_raw_zone(self.spark, source)
-            if in_table_form:
+            skipped = None
+            if not (overwrite or is_first_landing):
+                skipped = broadcast_if_small(self.inventory().select("file_name"))
+            if delimited.source_format_of(source) == "parquet" or delimited.is_raw_zone(self.spark, source):
                 return self._write(*self._table_parts(source, skipped, part_lines))
             lines = self._text_parts(source, skipped)
             return 0 if lines is None else self._write(*lines)

@@ -58,6 +58,19 @@ def test_from_delivery_to_reconciled_results(delivery, tmp_path, capsys):
     assert "V1, that the SQL total counts every row" in capsys.readouterr().err
 
 
+def test_an_analysis_splits_at_a_time_and_its_profiles_load_into_a_store(delivery, tmp_path, capsys):
+    options = ["--test-from", "2025-07-15", "--max-tree-rows", 500, "--few-files"]
+    assert cardsift("analyze", delivery, tmp_path, *options) == 0
+    metrics = json.loads((tmp_path / "results" / "metrics.json").read_text())
+    later = sum(row["transaction_ts"] >= "2025-07-15" for row in csv_rows(delivery))
+    assert {metrics["split"]["test"]["txns"], *(model["scored"] for model in metrics["models"])} == {later}
+    assert len(list((tmp_path / "processed").rglob("*.parquet"))) == 12
+
+    profiles, store = tmp_path / "results" / "card_risk_profile", tmp_path / "store"
+    assert [cardsift("store-load", profiles, store, tmp_path, "--quoted"), cardsift("store-read", store)] == [0, 0]
+    assert f" {metrics['distinct_cards']}|" in capsys.readouterr().out
+
+
 def test_own_sql_runs_on_the_warehouse_table(delivery, tmp_path):
     folder = write_files(tmp_path / "sql", {"volume.sql": ["-- How many?", "SELECT count(*) AS n FROM transactions;"]})
     assert cardsift("warehouse", delivery, "from_cli") == 0
@@ -109,6 +122,7 @@ def test_a_store_is_written_and_read(store, tmp_path, capsys):
 def test_the_feed_is_completed_followed_and_scored(spark, delivery, feed, store, tmp_path):
     model = tmp_path / "model"
     write_rows(tmp_path / "inbox" / "0.parquet", "card_txns", [txn()] * 3)
+    write_rows(tmp_path / "labels" / "0.parquet", "label_events", [txn(label_id=1, labelled_ts=datetime(2025, 4, 1))])
     assert [cardsift("release", delivery, model) for _ in range(2)] == [0, 1]
     commands = {
         "feed_transactions": ["backfill", feed, tmp_path],
@@ -116,6 +130,7 @@ def test_the_feed_is_completed_followed_and_scored(spark, delivery, feed, store,
         "landed/events": ["stream", "landing", feed, tmp_path / "landed"],
         "enriched/events": ["stream-lookup", feed, store, tmp_path / "enriched"],
         "live/scores": ["stream-scores", tmp_path / "inbox", model, store, tmp_path / "live"],
+        "matched/labelled": ["stream-labels", tmp_path / "inbox", tmp_path / "labels", tmp_path / "matched"],
     }
     for output, arguments in commands.items():
         assert cardsift(*arguments) == 0

@@ -153,6 +153,13 @@ def test_a_half_landed_file_is_landed_again(spark, inbox, base):
     assert Zones(spark, str(base)).land(str(inbox)) == 0
 
 
+def test_a_zone_in_the_earlier_layout_is_refused(spark, inbox, base):
+    write_files(base / "raw" / "file_name=old.csv", {"part-00000.txt": [HEADER, csv_line()]})
+    write_files(base / "receipts", {"_SUCCESS": []})
+    with pytest.raises(FileExistsError, match="under a new base"):
+        land(spark, str(inbox), str(base))
+
+
 def test_a_missing_source_and_an_empty_zone_fail_clearly(spark, tmp_path, base):
     with pytest.raises(FileNotFoundError, match="no delivery"):
         land(spark, str(tmp_path / "absent"), str(base))
