@@ -58,14 +58,14 @@ def gathered(frame: DataFrame, *partition_by: str) -> DataFrame:
     return frame.hint("rebalance", *partition_by)
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> None:
+def write_table(frame: DataFrame, path: str, *partition_by: str, keep_others: bool = False, **options: str) -> None:
     """Write a Parquet table, replacing it whole or, with ``keep_others``, only the frame's partitions.
 
     Nothing is shuffled: each task writes one file per partition that it has rows of. That suits a
     dozen months. Rows scattered over many partitions, such as days, should be ``gathered`` first.
     """
     overwrite = "dynamic" if keep_others else "static"
-    frame.write.option("partitionOverwriteMode", overwrite).parquet(
+    frame.write.options(partitionOverwriteMode=overwrite, **options).parquet(
         path, mode="overwrite", partitionBy=list(partition_by)
     )
 

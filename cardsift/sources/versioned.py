@@ -64,11 +64,6 @@ class VersionedTable:
         """Whether any version has been committed."""
         return self.version > 0
 
-    @property
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as spelled in their folder names."""
-        return sorted(name.partition("=")[2] for name in self._writes)
-
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The whole table, or only the partitions with the given values."""
         folders = [

@@ -13,8 +13,9 @@ from cardsift.sources import filesystem
 from cardsift.sources.sinks import gathered, write_table
 from cardsift.sources.versioned import partition_folder
 
-# Up to this many keys are handed to the Parquet reader as a filter. More would be found in every page anyway.
-MAX_PUSHED_KEYS = 1_000
+# Up to this many keys are handed to the Parquet reader as a filter, and each then costs one small page per file.
+MAX_PUSHED_KEYS = 500
+SMALL_PAGES = {"parquet.page.row.count.limit": "200"}
 
 
 class BatchLog:
@@ -54,7 +55,7 @@ class BatchLog:
             rows = gathered(rows, self.partition_by)
         if self.key:
             rows = rows.sortWithinPartitions(*folders, self.key)
-        write_table(rows, self.path, *folders, keep_others=True)
+        write_table(rows, self.path, *folders, keep_others=True, **(SMALL_PAGES if self.key else {}))
 
     def read(self, partitions: list | None = None) -> DataFrame:
         """The whole table, or the given partitions without so much as listing the others."""
@@ -71,8 +72,10 @@ class BatchLog:
         """What the batches before this one logged under the keys that it has. A null key finds nothing."""
         logged = self.read(partitions).where(F.col("batch_id") < batch_id)
         keys = batch.select(self.key).dropna().distinct()
-        if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
-            return logged.where(F.col(self.key).isin([key for (key,) in few]))
+        few = [key for (key,) in keys.take(MAX_PUSHED_KEYS + 1)]
+        if len(few) <= MAX_PUSHED_KEYS:
+            # The second condition lets Parquet skip pages; the first is far quicker on the rows that are read.
+            return logged.where(F.col(self.key).isin(few) & F.expr(_any_of(self.key, few)))
         return lookup(logged, keys, self.key, "left_semi")
 
 
@@ -113,3 +116,11 @@ class ChangeLog(BatchLog):
         changed = sides.groupBy(*self.identity).agg(F.max("old").alias("old"), F.max("new").alias("new"))
         changed = changed.where(~F.col("old").eqNullSafe(F.col("new")))
         self.append(changed.select(*self.identity, "new.*", F.col("new").isNull().alias("withdrawn")), batch_id)
+
+
+def _any_of(column: str, texts: Sequence[str]) -> str:
+    """SQL for ``IN`` as a balanced tree of equalities. Given a list, Parquet skips only pages beyond both its ends."""
+    if len(texts) <= 1:
+        return f"{column} = string(X'{texts[0].encode().hex()}')" if texts else "false"
+    middle = len(texts) // 2
+    return f"({_any_of(column, texts[:middle])} OR {_any_of(column, texts[middle:])})"

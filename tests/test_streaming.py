@@ -14,7 +14,7 @@ from cardsift.schemas import LABEL_EVENT, TRANSACTION
 from cardsift.sources.tables import read_table
 from cardsift.streaming import alerts, events, files, labels, scoring, totals
 from cardsift.streaming.job import parquet_stream
-from cardsift.streaming.logs import BatchLog
+from cardsift.streaming.logs import MAX_PUSHED_KEYS, BatchLog
 from tests.support import (
     HEADER,
     Stop,
@@ -132,6 +132,17 @@ def test_a_small_batch_after_a_large_history_reads_and_writes_little(spark, awkw
     assert max(looked_up) == 30
 
 
+def test_a_log_reads_only_the_pages_of_the_keys_asked_for(spark, tmp_path):
+    rows = spark.range(1_000_000, numPartitions=1).selectExpr("md5(string(id)) AS card_id", "id % 2 AS day")
+    log = BatchLog(spark, str(tmp_path), rows.schema, "day", key="card_id")
+    log.append(rows, 0)
+    found = log.earlier(rows.limit(MAX_PUSHED_KEYS), 1)
+    assert len(found.collect()) == MAX_PUSHED_KEYS
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    rows_read = scan.metrics().apply("numOutputRows").value()
+    assert rows_read <= 200 * MAX_PUSHED_KEYS * len(found.inputFiles()) <= 400_000
+
+
 def test_an_interrupted_scoring_stream_scores_each_row_once(spark, awkward, awkward_dir, tmp_path):
     transactions, model_path = read_table(spark, awkward_dir, "card_txns"), str(tmp_path / "model")
     scoring.release_model(training_rows(transactions), model_path)
