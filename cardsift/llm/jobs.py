@@ -7,7 +7,7 @@ from cardsift.llm.compression import CompressionClassifier, fit_compression_clas
 from cardsift.llm.forest import Forest, near_duplicate_groups
 from cardsift.llm.labelers import DETECTORS
 from cardsift.llm.language import fit_language_tagger, tag_languages
-from cardsift.llm.pieces import PieceTokenizer, decode_pieces, encode_pieces
+from cardsift.llm.pieces import PieceTokenizer, encode_pieces
 from cardsift.llm.pii import find_personal_data, fit_span_classifier
 from cardsift.llm.quality_rules import apply_quality_rules
 from cardsift.llm.tables import read_corpus_table
@@ -71,9 +71,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    tokenizer = PieceTokenizer.load(model_path)
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer)
-    return decode_pieces(encoded.select("doc_id", "ids"), tokenizer).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_pieces(docs, PieceTokenizer.load(model_path), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -35,7 +35,7 @@ class PieceTokenizer:
     def encode(self, source: bytes, add_end: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a UTF-8 text, and the source offsets between which their pieces lie."""
         text, origins = self.normalizer.normalize(source)
-        ids = np.array(self.segmenter.encode(text), np.int32)
+        ids = self.segmenter.encode_as_numpy(text)
         widths = self.widths[ids]
         if self.segmenter.unk_id() in ids:
             widths = [len(piece.encode()) for piece in self.segmenter.encode(text.decode(), out_type=str)]
@@ -44,21 +44,29 @@ class PieceTokenizer:
             return np.append(ids, np.int32(self.segmenter.eos_id())), np.append(bounds, bounds[-1])
         return ids, bounds
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that some ids spell."""
+        return self.decoder.decode(ids) if len(ids) else ""
 
-def encode_pieces(docs: DataFrame, tokenizer: PieceTokenizer, add_end: bool = True) -> DataFrame:
+
+def encode_pieces(
+    docs: DataFrame, tokenizer: PieceTokenizer, add_end: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids`` and ``bounds`` to every row: piece ``i`` came from bytes ``bounds[i]`` up to ``bounds[i + 1]``.
 
     The ids are those that the sentencepiece library gives for the whole text. Where several pieces share a
     character, the last has its span and the others an empty one, as do the added space and the end id. A null
-    text is empty and has the end id alone. The two columns replace any of the same name, and repeated rows
-    stay repeated.
+    text is empty and has the end id alone. The columns replace any of the same name, and repeated rows
+    stay repeated. ``round_trip`` also adds what ``decode_pieces`` would, without a second Python worker per task.
     """
 
     def encode(texts: pa.Array) -> list:
         sources = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return list(zip(*(tokenizer.encode(source, add_end) for source in sources)))
+        ids, bounds = zip(*(tokenizer.encode(source, add_end) for source in sources))
+        return [ids, bounds, list(map(tokenizer.decode, ids))] if round_trip else [ids, bounds]
 
-    return with_fields(docs, map_texts(encode, "ids array<int>, bounds array<int>", slice_bytes=1 << 20))
+    schema = "ids array<int>, bounds array<int>" + (", decoded string" if round_trip else "")
+    return with_fields(docs, map_texts(encode, schema, slice_bytes=1 << 20))
 
 
 def decode_pieces(encoded: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
@@ -66,8 +74,7 @@ def decode_pieces(encoded: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = (ids.values.drop_null().to_numpy().tolist() for ids in batch)
-            yield pa.array((tokenizer.decoder.decode(ids) if ids else "" for ids in rows), pa.string())
+            yield pa.array((tokenizer.decode(ids.values.drop_null().to_numpy()) for ids in batch), pa.string())
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
