@@ -50,18 +50,15 @@ def format_preferences(
         turns.dropna(subset="conv_id").select("conv_id", part.alias("part"), message.alias(side))
         for side, turns in zip(SIDES, (chosen, rejected))
     )
-    gathered = (
-        first.unionByName(second, allowMissingColumns=True)
-        .groupBy("conv_id", "part")
-        .agg(*(F.transform(F.sort_array(F.collect_set(s)), lambda m: m.dropFields("turn")).alias(s) for s in SIDES))
-    )
-    differences = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
-    parts = materialize(gathered.withColumn("fork", F.nullif(F.array_position(differences, True), F.lit(0))))
-
-    # Only a part after the first can lie wholly behind the point where the two conversations fork.
-    forks = parts.dropna(subset="fork").groupBy("conv_id").agg(F.min("part").alias("forked_part"))
-    later = lookup(parts.where(F.col("part") > 0), forks, "conv_id")
-    placed = parts.where(F.col("part") == 0).unionByName(later, allowMissingColumns=True)
+    turns = first.unionByName(second, allowMissingColumns=True)
+
+    # Only a part after the first can lie wholly behind the fork, so only long conversations need a second look.
+    placed = _compared_parts(turns.where(F.col("part") == 0)).withColumn("forked_part", F.lit(0))
+    long_pairs = materialize(turns.where(F.col("part") > 0).select("conv_id").distinct())
+    if not long_pairs.isEmpty():
+        parts = materialize(_compared_parts(lookup(turns, long_pairs, "conv_id", "left_semi")))
+        forks = parts.dropna(subset="fork").groupBy("conv_id").agg(F.min("part").alias("forked_part"))
+        placed = placed.unionByName(lookup(parts.where(F.col("part") > 0), forks, "conv_id"))
     shared = F.when(F.col("part") > F.col("forked_part"), 0).otherwise(F.coalesce(F.col("fork") - 1, F.size("chosen")))
     shared = shared.cast("int")
     rendered = placed.select(
@@ -82,6 +79,14 @@ def format_preferences(
     )
 
 
+def _compared_parts(turns: DataFrame) -> DataFrame:
+    """Per part of a pair, the messages of each side in order, and as ``fork`` the first place at which they differ."""
+    sides = (F.transform(F.sort_array(F.collect_set(s)), lambda m: m.dropFields("turn")).alias(s) for s in SIDES)
+    differences = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
+    fork = F.nullif(F.array_position(differences, True), F.lit(0))
+    return turns.groupBy("conv_id", "part").agg(*sides).withColumn("fork", fork)
+
+
 def _render(messages: Column, template: ChatTemplate) -> Column:
     """A struct of the rendered ``text`` and the ``mask`` of its trained spans."""
 
