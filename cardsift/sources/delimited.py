@@ -4,6 +4,7 @@ Delivered files are plain lines: each ends at a line feed, with or without a car
 split at every comma. The raw zone holds only such files and is always read as text, whichever job asks.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,8 +48,9 @@ def source_format_of(source: str) -> str:
 
 
 def is_raw_zone(spark: SparkSession, folder: str) -> bool:
-    """Whether files have been landed in this folder."""
-    return filesystem.exists(spark, f"{folder}/{ZONE_MARKER}")
+    """Whether files have been landed in this folder, or it is the folder of one such file."""
+    zone = re.sub("/file_name=[^/]*/?$", "", folder)
+    return filesystem.exists(spark, f"{zone}/{ZONE_MARKER}")
 
 
 def read_transactions(spark: SparkSession, source: str, source_format: str | None = None) -> DataFrame:
@@ -83,12 +85,12 @@ def landed_name(path: str = "_metadata.file_path") -> Column:
 
 
 def delivered_name(spark: SparkSession, source: str) -> Column:
-    """The name of a scanned file: its path below the source, so that ``mon/day.csv`` is not ``tue/day.csv``."""
-    if is_raw_zone(spark, source):
-        return landed_name()
+    """A scanned file's ``landed_name`` or else its path below the source, as in ``mon/day.csv``."""
     above = len([step for step in filesystem.qualified(spark, source).split("/") if step])
     above -= filesystem.is_file(spark, source)
-    return _unescaped(F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{above}}}", ""))
+    path = F.col("_metadata.file_path")
+    below = _unescaped(F.regexp_replace(path, f"^(?:[^/]+/+){{{above}}}", ""))
+    return F.when(path.contains("/file_name="), landed_name()).otherwise(below)
 
 
 def read_text_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str], name: Column) -> DataFrame:
@@ -106,7 +108,8 @@ def read_text_files(reader: DataFrameReader | DataStreamReader, paths: str | lis
             previous = splits[-1]
             yield batch.set_column(2, "is_first", pa.array(begins & (batch["block"].to_numpy() == 0)))
 
-    block = F.col("_metadata.file_block_start")
+    # A stream may have been started on a folder that only later became a raw zone.
+    block = F.col("_metadata.file_block_start") + F.expr(follows_first_line()).cast("long")
     lines = reader.options(**TEXT_LINES).text(paths)
     lines = lines.select(name, block, F.xxhash64("_metadata.file_path", block), "value")
     marked = "file_name string, block bigint, is_first boolean, value string"

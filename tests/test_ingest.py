@@ -101,8 +101,11 @@ def test_a_table_of_lines_lands_in_ordered_parts(spark, inbox, base, tmp_path):
 
 
 def test_every_reader_of_the_zone_finds_the_same_data_lines(spark, inbox, base):
-    inventory, raw = land(spark, str(inbox), str(base)), str(base / "raw")
+    raw = write_files(base / "raw", {})
+    opened_early, inventory = line_stream(spark, raw), land(spark, str(inbox), str(base))
     streamed = FileIngest(spark, str(base / "streamed")).catch_up(line_stream(spark, raw)).collect()
+    assert_same_rows(FileIngest(spark, str(base / "early")).catch_up(opened_early), streamed)
+    assert read_transactions(spark, f"{raw}/file_name=long.csv").count() == 200
     loaded = spark.table(load_warehouse(spark, raw, "same_lines", str(base / "db")).monthly_table).drop("txn_month")
     counts = [sum(row.data_rows for row in inventory.collect()), sum(row.accepted + row.rejected for row in streamed)]
     assert [*counts, ingest_lines(read_lines(spark, raw), str(base)).count(), loaded.count()] == [204] * 4
