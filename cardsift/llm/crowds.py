@@ -5,6 +5,8 @@ of near copies costs nothing by itself. Groups with too little in common with th
 pages that merely share a template, are ruled out by counting. What is left is compared in blocks of bounded size.
 """
 
+from math import sqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,10 +15,13 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.components import connected_components
 from cardsift.operators.skew import lookup
+from cardsift.session import shuffle_partitions
 from cardsift.sources.scratch import materialize
 
 BLOCK_SHINGLES = 250_000
 BLOCK_DOCUMENTS = 1_000
+# While full blocks would leave tasks idle, smaller ones are used, down to this share of the size.
+SMALLEST_BLOCK = 1 / 16
 # Shingles whose incidence matrices are multiplied at a time.
 MATRIX_COLUMNS = 4_096
 
@@ -58,21 +63,26 @@ def _within_reach(members: DataFrame, threshold_pct: int) -> DataFrame:
 def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
     """Each member once for every pair of blocks it is in. Two blocks of a crowd's largest component make no pair."""
     weight = F.greatest(F.size("shingles") / block_shingles, F.lit(1 / BLOCK_DOCUMENTS))
-    layout = (
+    weights = materialize(
         members.groupBy("crowd", "component")
         .agg(F.sum(weight).alias("weight"))
         .groupBy("crowd")
-        .agg(
-            F.max(F.struct("weight", "component")).component.alias("core"),
-            F.ceil(F.max("weight")).alias("core_blocks"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
-        )
-        .where(F.col("stray_blocks") > 0)
+        .agg(F.max(F.struct("weight", "component")).alias("core"), F.sum("weight").alias("total"))
+        .withColumn("stray_weight", F.col("total") - F.col("core.weight"))
+        .where(F.col("stray_weight") > 0)
+    )
+    full_pairs = weights.agg(F.sum(F.col("stray_weight") * F.col("total"))).first()[0] or 0
+    size = min(max(sqrt(full_pairs / shuffle_partitions(members.sparkSession)), SMALLEST_BLOCK), 1)
+    layout = weights.select(
+        "crowd",
+        F.col("core.component").alias("core"),
+        F.ceil(F.col("core.weight") / size).alias("core_blocks"),
+        F.ceil(F.col("stray_weight") / size).alias("stray_blocks"),
     )
     in_core, strays, ticket = F.col("component") == F.col("core"), F.col("stray_blocks"), F.xxhash64("doc_id")
     block = F.when(in_core, strays + F.pmod(ticket, "core_blocks")).otherwise(F.pmod(ticket, strays))
     partners = F.sequence(F.lit(0), strays + F.when(in_core, 0).otherwise(F.col("core_blocks")) - 1)
-    dealt = lookup(members, materialize(layout), "crowd", "inner").select(
+    dealt = lookup(members, layout, "crowd", "inner").select(
         "crowd", F.col("component").cast("long"), "shingles", block.alias("block"), F.explode(partners).alias("partner")
     )
     return dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
