@@ -8,11 +8,11 @@ import numpy as np
 SPACE = ord(" ")
 SPACE_SYMBOL = "▁".encode()
 
-# Field numbers of the SentencePiece model file, a protocol buffer, and the type code of a user-defined piece.
+# Field numbers of the SentencePiece model file, a protocol buffer, and the codes of user-defined pieces and BPE.
 PIECES, TRAINER_SPEC, NORMALIZER_SPEC = 1, 2, 3
 PIECE_TEXT, PIECE_TYPE, USER_DEFINED = 1, 3, 4
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES = 2, 3, 4, 5
-WHITESPACE_AS_SUFFIX = 24
+MODEL_TYPE, BPE, WHITESPACE_AS_SUFFIX = 3, 2, 24
 
 
 def without_normalizer(model: bytes) -> bytes:
@@ -22,15 +22,21 @@ def without_normalizer(model: bytes) -> bytes:
     return model + bytes([NORMALIZER_SPEC << 3 | 2, len(spec)]) + spec
 
 
+def merges_within_words(model: bytes) -> bool:
+    """Whether the model is BPE and has the space as a piece, but no piece in which a space follows anything else."""
+    fields = list(_fields(model))
+    pieces = [dict(_fields(value))[PIECE_TEXT].decode() for number, value in fields if number == PIECES]
+    space = SPACE_SYMBOL.decode()
+    is_bpe = _message(fields, TRAINER_SPEC).get(MODEL_TYPE) == BPE
+    return is_bpe and space in pieces and not any(space in piece.lstrip(space) for piece in pieces)
+
+
 class AligningNormalizer:
     """The normalisation rules of one model: its compiled character map and its handling of spaces."""
 
     def __init__(self, model: bytes):
         fields = list(_fields(model))
-        spec, trainer = (
-            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
-            for wanted in (NORMALIZER_SPEC, TRAINER_SPEC)
-        )
+        spec, trainer = _message(fields, NORMALIZER_SPEC), _message(fields, TRAINER_SPEC)
         self._adds_space = spec.get(ADD_DUMMY_PREFIX, True)
         self._adds_it_last = trainer.get(WHITESPACE_AS_SUFFIX, False)
         self._squeezes = spec.get(REMOVE_EXTRA_WHITESPACES, True)
@@ -110,6 +116,11 @@ class AligningNormalizer:
         return rules
 
 
+def _message(fields: list[tuple[int, int | bytes]], wanted: int) -> dict:
+    """The fields of a nested message, merged over all its occurrences."""
+    return dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and raw value of each field of a protocol buffer message."""
     at = 0

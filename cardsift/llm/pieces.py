@@ -1,7 +1,7 @@
 """SentencePiece encoding that keeps each piece's span in the original text, and decoding."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cardsift.llm.batches import map_texts
+from cardsift.llm.batches import SLICE_BYTES, map_texts, offsets_of
 from cardsift.llm.expressions import with_fields
-from cardsift.llm.normalizer import AligningNormalizer, without_normalizer
+from cardsift.llm.normalizer import SPACE_SYMBOL, AligningNormalizer, merges_within_words, without_normalizer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -24,6 +24,7 @@ class PieceTokenizer:
         self.normalizer = AligningNormalizer(model)
         self.segmenter = SentencePieceProcessor(model_proto=without_normalizer(model))
         self.decoder = SentencePieceProcessor(model_proto=model)
+        self.by_word = merges_within_words(model)
         ids = list(range(self.decoder.get_piece_size()))
         self.widths = np.where(self.decoder.is_byte(ids), 1, [len(p.encode()) for p in self.decoder.id_to_piece(ids)])
 
@@ -32,22 +33,38 @@ class PieceTokenizer:
         """Read a model file, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
-    def encode(self, source: bytes, add_end: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and the source offsets between which their pieces lie."""
-        text, origins = self.normalizer.normalize(source)
-        ids = self.segmenter.encode_as_numpy(text)
-        widths = self.widths[ids]
-        if self.segmenter.unk_id() in ids:
-            widths = [len(piece.encode()) for piece in self.segmenter.encode(text.decode(), out_type=str)]
-        bounds = origins[np.append(0, np.cumsum(widths))]
-        if add_end:
-            return np.append(ids, np.int32(self.segmenter.eos_id())), np.append(bounds, bounds[-1])
-        return ids, bounds
+    def encode(self, sources: Sequence[bytes], add_end: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each UTF-8 text, its ids and the source offsets between which their pieces lie."""
+        normalized = list(map(self.normalizer.normalize, sources))
+        for (text, origins), ids in zip(normalized, self._segment([text for text, _ in normalized])):
+            widths = self.widths[ids]
+            if self.segmenter.unk_id() in ids:
+                widths = [len(piece.encode()) for piece in self.segmenter.encode(text.decode(), out_type=str)]
+            bounds = origins[offsets_of(widths)]
+            if add_end:
+                ids, bounds = np.append(ids, np.int32(self.segmenter.eos_id())), np.append(bounds, bounds[-1])
+            yield ids, bounds
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that some ids spell."""
         return self.decoder.decode(ids) if len(ids) else ""
 
+    def _segment(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of normalised texts. Where no piece can span two words, each distinct word is segmented once."""
+        joined, ends = b"".join(texts), offsets_of([len(text) for text in texts])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        if self.by_word:
+            # No UTF-8 text has the byte 0xFF, so it can stand for the bytes of a space.
+            spaces = np.frombuffer(joined.replace(SPACE_SYMBOL, b"\xff" * len(SPACE_SYMBOL)), np.uint8) == 0xFF
+            is_cut[1:-1] = spaces[1:] & ~spaces[:-1]
+        is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        spellings = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self.segmenter.encode(spellings, num_threads=1), pa.large_list(pa.int32())).take(words.indices)
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, ends[1:-1])])
+
 
 def encode_pieces(
     docs: DataFrame, tokenizer: PieceTokenizer, add_end: bool = True, round_trip: bool = False
@@ -62,11 +79,11 @@ def encode_pieces(
 
     def encode(texts: pa.Array) -> list:
         sources = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        ids, bounds = zip(*(tokenizer.encode(source, add_end) for source in sources))
+        ids, bounds = zip(*tokenizer.encode(sources, add_end))
         return [ids, bounds, list(map(tokenizer.decode, ids))] if round_trip else [ids, bounds]
 
     schema = "ids array<int>, bounds array<int>" + (", decoded string" if round_trip else "")
-    return with_fields(docs, map_texts(encode, schema, slice_bytes=1 << 20))
+    return with_fields(docs, map_texts(encode, schema, 2 * SLICE_BYTES))
 
 
 def decode_pieces(encoded: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,14 @@ def field(number, content):
     return bytes([*encoded, size]) + content
 
 
+def assert_aligned_like_the_library(model):
+    library, rng = SentencePieceProcessor(model_proto=model), random.Random(1)
+    sources = [b"the Word", *("".join(rng.choices(PARTS, k=rng.randrange(9))).encode() for _ in range(1000))]
+    for source, (ids, bounds) in zip(sources, PieceTokenizer(model).encode(sources, add_end=False), strict=True):
+        expected = library.encode_as_offset_mapping(source)
+        assert (ids.tolist(), list(pairwise(bounds.tolist()))) == (expected["ids"], expected["offsets"])
+
+
 @pytest.mark.parametrize("rule", ["identity", "nmt_nfkc", "nfkc_cf"])
 @pytest.mark.parametrize("squeeze", [False, True])
 @pytest.mark.parametrize("prefix", [False, True])
@@ -37,12 +46,11 @@ def test_alignment_equals_the_librarys(model, rule, squeeze, prefix):
     )
     user_defined = field(1, field(1, "ﬁthe".encode()) + b"\x18\x04")
     changed = model + user_defined + field(3, rules.serialized_normalizer_spec())
-    library, tokenizer, rng = SentencePieceProcessor(model_proto=changed), PieceTokenizer(changed), random.Random(1)
-    for _ in range(300):
-        source = "".join(rng.choices(PARTS, k=rng.randrange(9))).encode()
-        expected = library.encode_as_offset_mapping(source)
-        ids, bounds = tokenizer.encode(source, add_end=False)
-        assert (ids.tolist(), list(zip(bounds.tolist(), bounds[1:].tolist()))) == (expected["ids"], expected["offsets"])
+    assert_aligned_like_the_library(changed)
+
+
+def test_a_piece_that_spans_two_words_is_used(model):
+    assert_aligned_like_the_library(model + field(1, field(1, "the▁Word".encode()) + b"\x18\x04"))
 
 
 def test_whole_texts_are_encoded_and_decoded(spark, model):
