@@ -67,7 +67,11 @@ class PieceTokenizer:
 
 
 def encode_pieces(
-    docs: DataFrame, tokenizer: PieceTokenizer, add_end: bool = True, round_trip: bool = False
+    docs: DataFrame,
+    tokenizer: PieceTokenizer,
+    add_end: bool = True,
+    round_trip: bool = False,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add ``ids`` and ``bounds`` to every row: piece ``i`` came from bytes ``bounds[i]`` up to ``bounds[i + 1]``.
 
@@ -75,6 +79,7 @@ def encode_pieces(
     character, the last has its span and the others an empty one, as do the added space and the end id. A null
     text is empty and has the end id alone. The columns replace any of the same name, and repeated rows
     stay repeated. ``round_trip`` also adds what ``decode_pieces`` would, without a second Python worker per task.
+    Larger slices of text share more words, which saves time but takes more memory.
     """
 
     def encode(texts: pa.Array) -> list:
@@ -83,7 +88,7 @@ def encode_pieces(
         return [ids, bounds, list(map(tokenizer.decode, ids))] if round_trip else [ids, bounds]
 
     schema = "ids array<int>, bounds array<int>" + (", decoded string" if round_trip else "")
-    return with_fields(docs, map_texts(encode, schema, 2 * SLICE_BYTES))
+    return with_fields(docs, map_texts(encode, schema, slice_bytes))
 
 
 def decode_pieces(encoded: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:

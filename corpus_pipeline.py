@@ -41,7 +41,8 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``n_tokens``, ``ids`` and their byte ``bounds`` in its text. A null text has the end id alone."""
-    encoded = encode_pieces(docs, PieceTokenizer.load())
+    # Small slices, since the Python workers of the earlier stages still hold memory.
+    encoded = encode_pieces(docs, PieceTokenizer.load(), slice_bytes=1 << 20)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "bounds")
 
 
