@@ -5,7 +5,7 @@ of similar size, work on every slice in parallel, and carry one small summary pe
 The ``by`` columns must not be null.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -26,11 +26,15 @@ def in_order(rows: DataFrame, order: Sequence[Column | str], slices: int | None
 
 
 def numbered(
-    rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    by: Sequence[str] = (),
+    keep: Callable[[DataFrame], DataFrame] = broadcast_if_small,
 ) -> DataFrame:
     """Add each row's place in the order, counted from 1 within its group, as column ``name``."""
     positioned = with_positions(in_order(rows, [*by, *order]), F.spark_partition_id())
-    return number_positions(positioned, name, by)
+    return number_positions(positioned, name, by, keep)
 
 
 def with_positions(rows: DataFrame, slice_key: Column) -> DataFrame:
@@ -41,8 +45,16 @@ def with_positions(rows: DataFrame, slice_key: Column) -> DataFrame:
     return rows.withColumns({"_slice": slice_key, "_position": F.monotonically_increasing_id()})
 
 
-def number_positions(positioned: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Turn recorded positions into gapless numbers per group, without shuffling the rows."""
+def number_positions(
+    positioned: DataFrame,
+    name: str,
+    by: Sequence[str] = (),
+    keep: Callable[[DataFrame], DataFrame] = broadcast_if_small,
+) -> DataFrame:
+    """Turn recorded positions into gapless numbers per group, without shuffling the rows.
+
+    ``keep`` readies the summary of the slices for its join back to the rows.
+    """
     fixed = materialize(positioned)
     slices = fixed.groupBy(*by, "_slice").agg(
         F.count("*").alias("_rows"), F.max("_position").alias("_last")
@@ -50,7 +62,7 @@ def number_positions(positioned: DataFrame, name: str, by: Sequence[str] = ()) -
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = slices.select(*by, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
     return (
-        fixed.join(broadcast_if_small(shifts), [*by, "_slice"])
+        fixed.join(keep(shifts), [*by, "_slice"])
         .withColumn(name, F.col("_position") + F.col("_shift"))
         .drop("_slice", "_position", "_shift")
     )
