@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.expressions import let, running, whole_text
-from cardsift.operators.skew import lookup
+from cardsift.operators.ordering import numbered
+from cardsift.operators.skew import busy_keys, lookup
 from cardsift.sources.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
+# Sort keys hold this much of a text and a digest of all of it, so they stay small however long it is.
+SORTED_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -28,37 +31,37 @@ class ChatTemplate:
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1_024
 ) -> DataFrame:
-    """Pair conversations ``(conv_id, turn, role, text)`` by id and render their common opening once.
+    """``format_sided_turns`` for two tables of conversations ``(conv_id, turn, role, text)``, paired by id."""
+    first, second = (
+        turns.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    return format_sided_turns(first.unionByName(second), template, turns_per_part)
+
+
+def format_sided_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1_024
+) -> DataFrame:
+    """Pair the conversations in ``(conv_id, side, turn, role, text)`` and render their common opening once.
 
     A row has ``conv_id``, ``part``, ``prompt_turns`` and ``prompt``, the longest run of first turns with equal
     role and text; the completions ``chosen`` and ``rejected``; and ``chosen_mask`` and ``rejected_mask``, the spans
     of code points in them that bear loss: the trained role's texts with their end markers. ``trainable`` says that
     both have such a span, which equal conversations and those with only one side do not.
 
-    No task holds a long conversation whole. Each ``turns_per_part`` turn numbers make one row, compared turn by
-    turn, and the rows of a pair joined in the order of ``part`` give its prompt and completions.
+    No task holds a long conversation whole. Each ``turns_per_part`` turns of a side make one row, however they are
+    numbered, and the rows of a pair joined in the order of ``part`` give its prompt and completions.
 
-    Repeated rows count once. Turns with equal numbers are ordered by role and text, and those without a
-    number come first. A null text is empty and a null role is ``unknown``. Rows without an id pair with nothing
-    and are left out. Markers inside a text are broken by a space, so no text can forge a turn. Other columns are
-    ignored.
+    Repeated rows count once. Turns with equal numbers are ordered by role, by how their texts begin and then by
+    a digest, and those without a number come first. A null text is empty and a null role is ``unknown``. Rows without
+    an id or one of the ``SIDES`` pair with nothing and are left out, and an empty table gives no row. Markers inside
+    a text are broken by a space, so no text can forge a turn. Other columns are ignored.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    message = F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), whole_text().alias("text"))
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    first, second = (
-        turns.dropna(subset="conv_id").select("conv_id", part.alias("part"), message.alias(side))
-        for side, turns in zip(SIDES, (chosen, rejected))
+    turns = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).select(
+        "conv_id", "side", F.col("turn").cast("long"), role.alias("role"), whole_text().alias("text")
     )
-    turns = first.unionByName(second, allowMissingColumns=True)
-
-    # Only a part after the first can lie wholly behind the fork, so only long conversations need a second look.
-    placed = _compared_parts(turns.where(F.col("part") == 0)).withColumn("forked_part", F.lit(0))
-    long_pairs = materialize(turns.where(F.col("part") > 0).select("conv_id").distinct())
-    if not long_pairs.isEmpty():
-        parts = materialize(_compared_parts(lookup(turns, long_pairs, "conv_id", "left_semi")))
-        forks = parts.dropna(subset="fork").groupBy("conv_id").agg(F.min("part").alias("forked_part"))
-        placed = placed.unionByName(lookup(parts.where(F.col("part") > 0), forks, "conv_id"))
+    placed = _parts(turns, turns_per_part)
     shared = F.when(F.col("part") > F.col("forked_part"), 0).otherwise(F.coalesce(F.col("fork") - 1, F.size("chosen")))
     shared = shared.cast("int")
     rendered = placed.select(
@@ -79,12 +82,45 @@ def format_preferences(
     )
 
 
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The compared parts of every pair, with ``forked_part``, the first of them in which its sides differ."""
+
+    def whole(short: DataFrame) -> DataFrame:
+        return _compared_parts(short.withColumn("part", F.lit(0).cast("long"))).withColumn("forked_part", F.lit(0))
+
+    sizes = turns.groupBy("conv_id").agg(F.greatest(*(F.count_if(F.col("side") == s) for s in SIDES)).alias("turns"))
+    long_pairs = materialize(sizes.where(F.col("turns") > turns_per_part).select("conv_id"))
+    if long_pairs.isEmpty():
+        return whole(turns)
+
+    # Every turn of a short pair lies in its first part, so only those of long pairs need to be counted off.
+    busy = busy_keys(turns, "conv_id")
+    short, long = (lookup(turns, long_pairs, "conv_id", how, busy) for how in ("left_anti", "left_semi"))
+    order = _order(*map(F.col, ("turn", "role", "text")))
+    counted = numbered(long.distinct(), order, "place", by=["conv_id", "side"], keep=materialize)
+    parts = materialize(_compared_parts(counted.withColumn("part", F.floor((F.col("place") - 1) / turns_per_part))))
+    forks = parts.dropna(subset="fork").groupBy("conv_id").agg(F.min("part").alias("forked_part"))
+    return whole(short).unionByName(lookup(parts, forks, "conv_id"))
+
+
+def _order(turn: Column, role: Column, text: Column) -> list[Column]:
+    return [turn, role, F.substring(text, 1, SORTED_CHARACTERS), F.xxhash64(text)]
+
+
 def _compared_parts(turns: DataFrame) -> DataFrame:
     """Per part of a pair, the messages of each side in order, and as ``fork`` the first place at which they differ."""
-    sides = (F.transform(F.sort_array(F.collect_set(s)), lambda m: m.dropFields("turn")).alias(s) for s in SIDES)
+
+    def keyed(own: Column) -> Column:
+        message = F.struct(own.role.alias("role"), own.text.alias("text"))
+        return F.struct(*_order(own.turn, own.role, own.text), message.alias("message"))
+
+    def messages(side: str) -> Column:
+        distinct = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
+        return F.sort_array(F.transform(distinct, keyed)).message.alias(side)
+
     differences = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
     fork = F.nullif(F.array_position(differences, True), F.lit(0))
-    return turns.groupBy("conv_id", "part").agg(*sides).withColumn("fork", fork)
+    return turns.groupBy("conv_id", "part").agg(*map(messages, SIDES)).withColumn("fork", fork)
 
 
 def _render(messages: Column, template: ChatTemplate) -> Column:

@@ -7,7 +7,7 @@ from os.path import commonprefix
 
 import pytest
 
-from cardsift.llm.preferences import format_preferences
+from cardsift.llm.preferences import format_preferences, format_sided_turns
 from cardsift.llm.tables import CORPUS_SCHEMAS
 from cardsift.session import local_frame
 from tests.llm.corpus import with_clashing_columns
@@ -59,5 +59,30 @@ def test_nulls_ties_and_forged_markers(spark):
     assert (first.trainable, second.trainable, second.chosen, second.chosen_mask) == (True, False, "", [])
 
 
+def test_turns_are_paired_by_their_place_and_not_by_their_number(spark):
+    said = [("user", "a"), ("assistant", "b"), ("user", "c")]
+    chosen = [(1, 5_000 * place, *message) for place, message in enumerate([*said, ("assistant", "x")])]
+    rejected = [(1, place + 1, *message) for place, message in enumerate([*said, ("assistant", "y")])]
+    (pair,) = format_preferences(turns(spark, chosen), turns(spark, rejected)).collect()
+    assert (pair.prompt, pair.chosen, pair.trainable) == (rendered(said), rendered([("assistant", "x")]), True)
+
+
+@pytest.mark.parametrize("number", [None, 7])
+def test_turns_that_share_a_number_fill_bounded_parts_in_the_same_order(spark, number):
+    tied = [(1, number, "user", f"{'same opening ' * 10}{n}") for n in range(25)]
+    chosen, rejected = (turns(spark, [*tied, *tied, (1, 8, "assistant", text)]) for text in "xy")
+    (whole,) = format_preferences(chosen, rejected).collect()
+    parts = sorted(format_preferences(chosen, rejected, turns_per_part=10).collect())
+    assert [(row.part, row.prompt_turns) for row in parts] == [(0, 10), (1, 10), (2, 5)]
+    assert ("".join(row.prompt for row in parts), parts[-1].rejected) == (whole.prompt, whole.rejected)
+
+
+def test_rows_of_neither_side_are_left_out(spark):
+    rows = [(1, side, 0, "assistant", str(side)) for side in ("chosen", "rejected", "other", None)]
+    sided = local_frame(spark, rows, "conv_id bigint, side string, turn bigint, role string, text string")
+    (pair,) = format_sided_turns(with_clashing_columns(sided)).collect()
+    assert [pair.chosen, pair.rejected] == [rendered([("assistant", side)]) for side in ("chosen", "rejected")]
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
