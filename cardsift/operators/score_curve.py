@@ -5,6 +5,7 @@ non-null ``by`` columns, and treat each ``by`` group, such as a model, on its ow
 """
 
 from collections.abc import Sequence
+from math import inf, nextafter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,30 +47,34 @@ def score_curve(scores: DataFrame, by: Sequence[str], wanted: Column) -> DataFra
     """The exact steps of the curve that meet ``wanted``: one row per group and distinct score.
 
     Scores are cut at their quantiles into bands, and the bands form a small, coarse curve with the
-    same columns. Only rows of bands that meet ``wanted`` are shuffled and sorted, each band in a
-    task of its own. So ``wanted`` must hold for a band whenever it holds for a score inside it.
+    same columns. A band of one score, as every heavily tied score gets, is a finished step. Of the
+    other bands, only those that meet ``wanted`` are shuffled, once, and sorted, each in a task of its
+    own. So ``wanted`` must hold for a band whenever it holds for a score inside it.
     """
     rows = _with_bands(judged(scores))
-    band = [*by, "band"]
-    coarse = accumulate(rows.groupBy(*band).agg(*step_measures()), by, "band").where(wanted)
+    band, columns = [*by, "band"], [*by, "p", *STEP, *FROM_TOP, *IN_ALL]
+    spread = F.max("p").alias("p"), (F.min("p") < F.max("p")).alias("mixed")
+    bands = rows.groupBy(*band).agg(*step_measures(), *spread)
+    coarse = broadcast_if_small(accumulate(bands, by, "band").where(wanted))
     above = ((F.col(name) - F.col(own)).alias(name) for own, name in zip(STEP, FROM_TOP))
-    offsets = broadcast_if_small(coarse.select(*band, *above, *IN_ALL))
+    offsets = coarse.where("mixed").select(*band, *above, *IN_ALL)
 
     inside = Window.partitionBy(*band).orderBy(F.desc("p")).rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    refined = (
         rows.join(offsets, band, "left_semi")
+        .repartition(*band)
         .groupBy(*band, "p")
         .agg(*step_measures())
         .withColumn("inside", F.struct(*(F.sum(own).over(inside).alias(own) for own in STEP)))
         .join(offsets, band)
         .withColumns({name: F.col(name) + F.col("inside")[own] for own, name in zip(STEP, FROM_TOP)})
         .where(wanted)
-        .select(*by, "p", *STEP, *FROM_TOP, *IN_ALL)
     )
+    return refined.select(*columns).unionByName(coarse.where(~F.col("mixed")).select(*columns))
 
 
 def _with_bands(scores: DataFrame) -> DataFrame:
-    """Add a ``band`` that rises with the score. The edges decide balance only, never results."""
+    """Add a ``band`` that rises with the score. Each quantile has one to itself. Edges never affect results."""
     count = min(max(shuffle_partitions(scores.sparkSession), MIN_BANDS), MAX_BANDS)
     quantiles = for_sketching(scores).approxQuantile("p", [i / count for i in range(1, count)], 0.25 / count)
-    return with_band(scores, F.col("p"), quantiles, "band")
+    return with_band(scores, F.col("p"), [*quantiles, *(nextafter(p, inf) for p in quantiles)], "band")

@@ -71,3 +71,8 @@ def test_the_export_is_sorted_once(spark, small_dir, monkeypatch):
     by_range = frame_class.repartitionByRange
     monkeypatch.setattr(frame_class, "repartitionByRange", lambda *arguments: sorts.append(1) or by_range(*arguments))
     assert "rangepartitioning" not in plan_of(JOBS["time_ordered_export"](spark, small_dir)) and len(sorts) == 1
+
+
+def test_scores_are_shuffled_once_by_band_for_the_exact_curve(plan):
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan("score_auc_exact"))
+    assert [re.findall(r"(\w+)#", keys) for keys in exchanges if "band" in keys] == [["model", "band"]]
