@@ -7,18 +7,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardsift.llm.expressions import whole_text
 
+# Work on a slice takes some twenty times its size. Small ones suit the work that gains little from shared words.
 SLICE_BYTES = 4 << 20
+SMALL_SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(compute: Callable[[pa.Array], Sequence], schema: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """A struct column computed from ``text``. ``compute`` gets texts without nulls and returns one array per field."""
+    """A struct column computed from ``text``. ``compute`` gets texts without nulls and returns one array per field.
+
+    A session without a limit of its own is set to send its Python workers ``SLICE_BYTES`` at a time.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(SLICE_BYTES)))
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -27,6 +35,9 @@ def map_texts(compute: Callable[[pa.Array], Sequence], schema: str, slice_bytes:
             for texts in slices(batch, slice_bytes):
                 columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        # Workers outlive their tasks, and would carry what their allocators have freed into every later job.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Marked so that a filter on the result does not make Spark compute it a second time.
     return F.arrow_udf(each_text, result_type).asNondeterministic()(whole_text())
@@ -34,8 +45,8 @@ def map_texts(compute: Callable[[pa.Array], Sequence], schema: str, slice_bytes:
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, none larger than ``slice_bytes`` plus one text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
+    bytes_before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    starts = np.flatnonzero(np.diff(bytes_before // slice_bytes, prepend=-1))
     return (texts[start:stop] for start, stop in pairwise([*starts, len(texts)]))
 
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from cardsift.llm.batches import Words, map_texts, scramble
+from cardsift.llm.batches import SMALL_SLICE_BYTES, Words, map_texts, scramble
 
 LABEL_BYTES = 2
 # Shingles hashed at a time, so that the matrix of all their hashes stays in the processor's cache.
@@ -17,7 +17,11 @@ HASH_BLOCK = 512
 
 def shingle_set(width: int) -> Column:
     """The distinct shingles of ``text`` as 64-bit hashes."""
-    return map_texts(lambda texts: [[s.view(np.int64) for s in _sets(texts, width)]], "shingles array<bigint>").shingles
+
+    def hashed(texts: pa.Array) -> list[list[np.ndarray]]:
+        return [[shingles.view(np.int64) for shingles in _sets(texts, width)]]
+
+    return map_texts(hashed, "shingles array<bigint>", SMALL_SLICE_BYTES).shingles
 
 
 def min_hash(width: int, labels: int) -> Column:
@@ -37,7 +41,7 @@ def min_hash(width: int, labels: int) -> Column:
         return len(shingles), xxhash.xxh3_128_hexdigest(shingles), scramble(least).astype(f"<u{LABEL_BYTES}").tobytes()
 
     schema = "n_shingles bigint, fingerprint string, signature binary"
-    return map_texts(lambda texts: list(zip(*map(sign, _sets(texts, width)))), schema)
+    return map_texts(lambda texts: list(zip(*map(sign, _sets(texts, width)))), schema, SMALL_SLICE_BYTES)
 
 
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.batches import Words, map_texts, ranges, scramble
+from cardsift.llm.batches import SMALL_SLICE_BYTES, Words, map_texts, ranges, scramble
 from cardsift.llm.expressions import whole_text
 from cardsift.operators.skew import broadcast_if_small
 from cardsift.sources.scratch import materialize
@@ -92,7 +92,7 @@ def find_overlaps(
     found = []
     for items in _blocks(benchmark, block_bytes):
         seeds = SeedTable(items, rule)
-        searched = docs.select("doc_id", map_texts(seeds.search, OVERLAPS).alias("found"))
+        searched = docs.select("doc_id", map_texts(seeds.search, OVERLAPS, SMALL_SLICE_BYTES).alias("found"))
         found.append(materialize(searched.select("doc_id", F.inline("found.overlaps"))))
     return reduce(DataFrame.unionByName, found)
 
@@ -117,7 +117,7 @@ class SeedTable:
         codes = pc.index_in(tokens.vocabulary, self.tokens.vocabulary).fill_null(-1).to_numpy()[tokens.codes]
         owners = tokens.owners
         places, hashes = self._seeds(codes, owners)
-        shared = pc.is_in(pa.array(hashes), pa.array(self.hashes)).to_numpy(zero_copy_only=False)
+        shared = np.searchsorted(self.hashes, hashes) < np.searchsorted(self.hashes, hashes, "right")
         seeded, starts = np.unique(owners[places[shared]], return_index=True)
 
         overlaps = [[] for _ in range(len(texts))]

@@ -8,6 +8,7 @@ table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.llm.batches import SMALL_SLICE_BYTES
 from cardsift.llm.compression import drop_low_quality
 from cardsift.llm.forest import drop_near_duplicates
 from cardsift.llm.jobs import quality_model
@@ -41,8 +42,8 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``n_tokens``, ``ids`` and their byte ``bounds`` in its text. A null text has the end id alone."""
-    # Small slices, since the Python workers of the earlier stages still hold memory.
-    encoded = encode_pieces(docs, PieceTokenizer.load(), slice_bytes=1 << 20)
+    # Small slices, since the earlier stages have grown each executor's heap to its full size.
+    encoded = encode_pieces(docs, PieceTokenizer.load(), slice_bytes=SMALL_SLICE_BYTES)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "bounds")
 
 
