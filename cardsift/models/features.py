@@ -110,6 +110,25 @@ class FeatureEncoding:
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(frame)
         return assembled.select(*transactions.columns, "features")
 
+    @property
+    def indexed_columns(self) -> list[str]:
+        """The columns that ``index`` adds: the numeric features, then the categorical ones."""
+        return [f"_{name}" for name in (*NUMERIC_FEATURES, *self.vocabularies)]
+
+    def index(self, transactions: DataFrame) -> DataFrame:
+        """Add what ``encode`` puts in the vector as one column per feature.
+
+        A category becomes its place in the vocabulary; a null or unseen one takes the place after the last.
+        """
+        numbers = {f"_{name}": value for name, value in self._filled_numbers(transactions).items()}
+        frame = transactions.withColumns(numbers)
+        for column, vocabulary in self.vocabularies.items():
+            if vocabulary:
+                frame = _indexed(frame, column, list(vocabulary), f"_{column}")
+            else:
+                frame = frame.withColumn(f"_{column}", F.lit(0.0))
+        return frame.select(*transactions.columns, *self.indexed_columns)
+
     def dot(self, transactions: DataFrame, slot_weights: Sequence[float]) -> Column:
         """The dot product of one weight per slot with the vector that ``encode`` would give a row."""
         weights = dict(zip(self.slots, slot_weights, strict=True))
@@ -138,10 +157,15 @@ def learn_vocabularies(training: DataFrame, max_slots: int = MAX_CATEGORY_SLOTS)
     return {name: {row.segment: row.rows for row in values if row.dimension == name} for name in CATEGORICAL_FEATURES}
 
 
+def _indexed(frame: DataFrame, column: str, values: list[str], output: str) -> DataFrame:
+    # MLlib refuses an empty label, so every value is indexed behind a prefix.
+    token = f"{output}_token"
+    indexer = StringIndexerModel.from_labels([f"={value}" for value in values], token, output, "keep")
+    return indexer.transform(frame.withColumn(token, F.concat(F.lit("="), column)))
+
+
 def _one_hot(frame: DataFrame, column: str, values: list[str], output: str) -> DataFrame:
     """One slot per value. The indexer puts all else last, and the encoder drops that last slot."""
-    # MLlib refuses an empty label, so every value is indexed behind a prefix.
-    token, index = f"{output}_token", f"{output}_index"
-    indexer = StringIndexerModel.from_labels([f"={value}" for value in values], token, index, "keep")
-    indexed = indexer.transform(frame.withColumn(token, F.concat(F.lit("="), column)))
+    index = f"{output}_index"
+    indexed = _indexed(frame, column, values, index)
     return OneHotEncoder(inputCol=index, outputCol=output).fit(indexed).transform(indexed)

@@ -4,13 +4,16 @@ from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.models.binning import bin_counts
 from cardsift.models.features import FeatureEncoding
+from cardsift.models.trees import Tree, leaf_sums, to_bins
 from cardsift.sources import filesystem
 
 _DESCRIPTION_FILE = "model.json"
@@ -84,12 +87,42 @@ class TreeModel(FraudModel):
         return {"trees": folder}
 
 
+@dataclass(frozen=True)
+class BinnedTreeModel(FraudModel):
+    """Trees fitted on binned rows. A forest's leaves are averaged; boosted ones add up to half the log-odds."""
+
+    thresholds: list[list[float]]
+    ensemble: list[Tree]
+    importances: list[float]
+    is_boosted: bool
+
+    @property
+    def slot_weights(self) -> list[float]:
+        return self.importances
+
+    def score(self, transactions: DataFrame) -> DataFrame:
+        ensemble, thresholds, sizes = self.ensemble, self.thresholds, bin_counts(self.encoding, self.thresholds)
+
+        @F.arrow_udf("double")
+        def leaf_sum(*columns: pa.Array) -> pa.Array:
+            return pa.array(leaf_sums(ensemble, to_bins([column.to_numpy() for column in columns], thresholds, sizes)))
+
+        total = leaf_sum(*self.encoding.indexed_columns)
+        probability = 1 / (1 + F.exp(-2 * total)) if self.is_boosted else total / len(ensemble)
+        return self.encoding.index(transactions).select(*transactions.columns, probability.alias("p"))
+
+    def _save_parameters(self, path: str) -> dict:
+        return {name: getattr(self, name) for name in ("thresholds", "ensemble", "importances", "is_boosted")}
+
+
 def load_model(spark: SparkSession, path: str) -> FraudModel:
     """The model that was last saved in a folder."""
     if not filesystem.exists(spark, f"{path}/{_DESCRIPTION_FILE}"):
         raise FileNotFoundError(f"no model is saved at {path}")
     saved = filesystem.read_json(spark, f"{path}/{_DESCRIPTION_FILE}")
     saved["encoding"] = FeatureEncoding(**saved["encoding"])
+    if "ensemble" in saved:
+        return BinnedTreeModel(**saved)
     if "trees" not in saved:
         return RegressionModel(**saved)
     (classifier,) = PipelineModel.load(f"{path}/{saved.pop('trees')}").stages

@@ -1,4 +1,4 @@
-"""Fitting the three class-weighted fraud models with MLlib."""
+"""Fitting the three class-weighted fraud models."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import signals
+from cardsift.models.binning import BinnedRows, binned
+from cardsift.models.boosting import fit_boosted_trees
 from cardsift.models.features import CATEGORICAL_FEATURES, MAX_CATEGORY_SLOTS, NUMERIC_FEATURES, FeatureEncoding
 from cardsift.models.fitted import FraudModel, RegressionModel, TreeModel
+from cardsift.models.forest import fit_forest
 from cardsift.operators.ordering import numbered
 from cardsift.operators.skew import spread_by
 from cardsift.session import cached, concurrently
@@ -26,10 +29,19 @@ MODEL_NAMES = (LOGISTIC, FOREST, BOOSTED)
 
 # Each model's estimator with its settings.
 L2_STRENGTH = 0.001
+SEED = 7
 _ESTIMATORS = {
     LOGISTIC: partial(LogisticRegression, maxIter=40, regParam=L2_STRENGTH),
-    FOREST: partial(RandomForestClassifier, numTrees=60, maxDepth=8, seed=7),
-    BOOSTED: partial(GBTClassifier, maxIter=40, maxDepth=4, stepSize=0.1, seed=7),
+    FOREST: partial(RandomForestClassifier, numTrees=60, maxDepth=8, seed=SEED),
+    BOOSTED: partial(GBTClassifier, maxIter=40, maxDepth=4, stepSize=0.1, seed=SEED),
+}
+
+# MLlib caches over half a kilobyte of objects per row for each tree model, and crawls once those spill.
+# Beyond this many rows, the trees are grown with the same settings and thresholds on binned rows instead.
+MAX_MLLIB_TREE_ROWS = 250_000
+_BINNED_ESTIMATORS = {
+    FOREST: partial(fit_forest, trees=60, depth=8, seed=SEED),
+    BOOSTED: partial(fit_boosted_trees, rounds=40, depth=4, step=0.1),
 }
 
 # Tree models pass over the examples hundreds of times, so their partitions are evened out first:
@@ -69,9 +81,14 @@ def trainer(training: DataFrame, limits: TrainingLimits = TrainingLimits()) -> I
     if not context.getCheckpointDir():
         # Boosting cuts its own lineage every few trees, if it has a folder to do so in.
         context.setCheckpointDir(shared_folder(training.sparkSession))
-    with cached(_examples_for_trees(training, encoding)) as examples:
-        examples.count()
-        yield partial(_fit, examples, encoding)
+    rows = _rows_for_trees(training, encoding)
+    if encoding.rows > MAX_MLLIB_TREE_ROWS:
+        with cached(rows), binned(rows, encoding, SEED) as blocks:
+            yield partial(_fit_binned, rows, blocks)
+    else:
+        with cached(_weighted_examples(rows, encoding)) as examples:
+            examples.count()
+            yield partial(_fit, examples, encoding)
 
 
 def train_models(
@@ -119,18 +136,23 @@ def _fit(examples: DataFrame, encoding: FeatureEncoding, name: str) -> FraudMode
     return RegressionModel(name, encoding, intercept, fitted.coefficients.toArray().tolist())
 
 
-def _weighted_examples(training: DataFrame, encoding: FeatureEncoding, *keep: str) -> DataFrame:
-    """``(label, weight, features, *keep)``, with both classes weighing the same in total."""
+def _fit_binned(rows: DataFrame, blocks: BinnedRows, name: str) -> FraudModel:
+    if name == LOGISTIC:
+        return _fit(_weighted_examples(rows, blocks.encoding), blocks.encoding, name)
+    return _BINNED_ESTIMATORS[name](name, blocks)
+
+
+def _weighted_examples(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    """``(label, weight, features)``, with both classes weighing the same in total."""
     return _without_constants(encoding.encode(training), encoding).select(
         F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
         encoding.row_weight().alias("weight"),
         "features",
-        *keep,
     )
 
 
-def _examples_for_trees(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
-    """The examples in even, sorted partitions.
+def _rows_for_trees(training: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    """The features and labels in even, sorted partitions.
 
     A seeded fit depends on where each row stands, so rows are placed by their content rather than by
     the files they came from. Sorting also speeds up the forest: neighbours take the same branches.
@@ -139,9 +161,8 @@ def _examples_for_trees(training: DataFrame, encoding: FeatureEncoding) -> DataF
     partitions = max(min(cores, encoding.rows // MIN_PARTITION_ROWS), encoding.rows // MAX_PARTITION_ROWS + 1)
     inputs = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "is_fraud")
     rows = training.select(*(signals.dimension(training, name) for name in inputs))
-    order = [*_SORT_FEATURES, "_content"]
-    examples = _weighted_examples(rows.withColumn("_content", F.xxhash64(*inputs)), encoding, *order)
-    return spread_by(examples, "_content", partitions).sortWithinPartitions(*order, F.xxhash64("features")).drop(*order)
+    placed = spread_by(rows.withColumn("_content", F.xxhash64(*inputs)), "_content", partitions)
+    return placed.sortWithinPartitions(*dict.fromkeys((*_SORT_FEATURES, "_content", *inputs))).drop("_content")
 
 
 def _without_constants(encoded: DataFrame, encoding: FeatureEncoding) -> DataFrame:
