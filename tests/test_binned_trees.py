@@ -1,18 +1,22 @@
 """Trees grown on binned rows are the models that MLlib fits, at a small part of its memory."""
 
+import json
 import random
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from cardsift.models import training
-from cardsift.models.features import held_out_rows, training_rows
-from cardsift.models.fitted import BinnedTreeModel, TreeModel
-from cardsift.models.training import BOOSTED, FOREST, LOGISTIC, train_models
+from cardsift.models import binning, training
+from cardsift.models.explain import ranked_features
+from cardsift.models.features import FeatureEncoding, held_out_rows, training_rows
+from cardsift.models.fitted import BinnedTreeModel, TreeModel, load_model
+from cardsift.models.training import BOOSTED, FOREST, LOGISTIC, train_model, train_models
+from cardsift.plans.ingest.landing import land_and_analyze
+from cardsift.plans.reports.analysis import METRICS_FILE, analyze, model_overview
 from cardsift.sources.tables import read_table
 from tests.measures import auc_roc
-from tests.support import txn, write_tables
+from tests.support import csv_line, file_lines, frame, stop, txn, write_tables
 
 
 def payments(count=16_000):
@@ -81,3 +85,67 @@ def test_there_are_as_many_trees_as_in_mllib_and_as_deep(by_bins, by_mllib, name
     ensemble, classifier = by_bins[name].ensemble, by_mllib[name].classifier
     assert len(ensemble) == len(classifier.treeWeights)
     assert max(node.bit_length() for splits, _ in ensemble for node, _, _ in splits) == classifier.getMaxDepth()
+
+
+@pytest.mark.parametrize(("name", "tolerance"), [(BOOSTED, 0.001), (FOREST, 0.05)])
+def test_importances_are_shares_that_fall_on_the_same_slots_as_in_mllib(by_bins, by_mllib, name, tolerance):
+    found = dict(ranked_features(by_bins[name]))
+    assert found == pytest.approx(dict(ranked_features(by_mllib[name])), abs=tolerance)
+    assert min(found.values()) == found["customer_age"] == 0 and sum(found.values()) == pytest.approx(1)
+
+
+def test_a_large_analysis_judges_all_models_and_leaves_nothing_cached(spark, transactions, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "MAX_MLLIB_TREE_ROWS", 0)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    overview = model_overview(spark, analyze(transactions, str(tmp_path)).metrics).collect()
+    assert [row.model for row in overview] == [LOGISTIC, FOREST, BOOSTED]
+    assert all(row.auc_roc > 0.8 and 0 < row.recall_top1pct <= row.recall_top5pct for row in overview)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("name", [FOREST, BOOSTED])
+def test_a_reloaded_model_gives_any_row_the_same_probability(spark, by_bins, tmp_path, name):
+    rows = frame(spark, [*payments(50), {}, txn(amount=1e15, merchant_category="Toys", channel="Phone")])
+    by_bins[name].save(spark, str(tmp_path))
+    found = scores(load_model(spark, str(tmp_path)), rows).tolist()
+    assert found == scores(by_bins[name], rows).tolist()
+    assert len(found) == 52 and all(0 <= p <= 1 for p in found)
+
+
+def test_tasks_hold_a_bounded_share_of_all_rows_at_a_byte_per_value(transactions, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 50)
+    encoding = FeatureEncoding.fit(transactions)
+    with binning.binned(transactions, encoding, seed=7) as rows:
+        tasks = [np.hstack(blocks) for blocks in rows.blocks.values().glom().collect()]
+    labels = np.hstack(tasks)[-1]
+    assert (len(labels), labels.sum()) == (encoding.rows, encoding.frauds)
+    assert max(bins.nbytes for bins in tasks) <= 14 * (500 + 50)
+
+
+def test_a_binned_forest_does_not_depend_on_the_order_or_layout_of_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_MLLIB_TREE_ROWS", 0)
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 400)
+    layouts = [frame(spark, payments(1000)), frame(spark, reversed(payments(1000))).repartition(3)]
+    first, second = (train_model(rows, FOREST).ensemble for rows in layouts)
+    assert first == second
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_binned_trees_that_saw_one_class_and_no_category_lean_towards_it(spark, monkeypatch, label):
+    monkeypatch.setattr(training, "MAX_MLLIB_TREE_ROWS", 0)
+    rows = frame(spark, [txn(is_fraud=label, merchant_category=None, channel=None)] * 20)
+    for model in train_models(rows, [FOREST, BOOSTED]):
+        assert scores(model, frame(spark, payments(5))) == pytest.approx(label, abs=0.05)
+
+
+def test_a_large_delivery_is_analysed_without_the_row_caches_of_mllib_trees(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "MAX_MLLIB_TREE_ROWS", 100)
+    for name in (FOREST, BOOSTED):
+        monkeypatch.setitem(training._ESTIMATORS, name, stop)
+    lines = [",".join(txn()), *(csv_line(**payment) for payment in payments(2000))]
+    delivery = write_tables(tmp_path / "tables", txn_lines=file_lines("payments.csv", lines))
+    totals = land_and_analyze(spark, delivery, str(tmp_path / "base"))
+    assert totals.where("output_name = 'processed'").first().row_count == 2000
+    models = json.loads((tmp_path / "base" / "results" / METRICS_FILE).read_text())["models"]
+    assert len(models) == 3 and all(model["auc_roc"] > 0.7 for model in models)
