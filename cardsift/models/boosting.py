@@ -10,7 +10,18 @@ from pyspark import RDD, StorageLevel, cloudpickle
 
 from cardsift.models.binning import BinnedRows
 from cardsift.models.fitted import BinnedTreeModel
-from cardsift.models.trees import Splits, Tree, best_split, histograms, leaf_sums, leaves, mean_target, shares, slot_of
+from cardsift.models.trees import (
+    Splits,
+    Tree,
+    best_split,
+    histograms,
+    leaf_sums,
+    mean_target,
+    rows_in,
+    shares,
+    slot_of,
+    smaller_child,
+)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,8 +43,8 @@ def fit_boosted_trees(name: str, rows: BinnedRows, rounds: int, depth: int, step
             if len(recent) == TREES_PER_REFRESH:
                 blocks, recent = blocks.map(partial(_advance, recent)).persist(StorageLevel.MEMORY_AND_DISK), []
                 held.append(blocks)
-            tally = partial(_tally, sizes, encoding.fraud_weight or 1.0, tuple(recent), not ensemble)
-            splits, means, won = _grow(blocks, tally, sizes, depth)
+            tally = partial(_tally, sizes, tuple(recent), not ensemble)
+            splits, means, won = _grow(blocks, tally, sizes, encoding.fraud_weight or 1.0, depth)
             recent.append((splits, (means * (step if ensemble else 1.0)).tolist()))
             ensemble.append(recent[-1])
             for (_, feature, cut), gain in zip(splits, won):
@@ -46,43 +57,50 @@ def fit_boosted_trees(name: str, rows: BinnedRows, rounds: int, depth: int, step
     return BinnedTreeModel(name, encoding, rows.thresholds, ensemble, shares(gains).tolist(), is_boosted=True)
 
 
-def _grow(blocks: RDD, tally: partial, sizes: list[int], depth: int) -> tuple[Splits, np.ndarray, list[float]]:
+def _grow(
+    blocks: RDD, tally: partial, sizes: list[int], fraud_weight: float, depth: int
+) -> tuple[Splits, np.ndarray, list[float]]:
     """One regression tree: its splits, each node's mean and each split's gain."""
-    splits, means, gains, nodes = [], np.zeros(2 << depth), [], [1]
+    splits, means, gains, sums, counted = [], np.zeros(2 << depth), [], {}, [1]
     merges = max(ceil(log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)), 1)
-    while nodes and nodes[0] < 1 << depth:
-        sums = blocks.mapPartitions(partial(tally, tuple(splits), nodes[-1] + 1)).treeReduce(np.add, merges)
-        level, nodes = nodes, []
-        for node in level:
-            means[node] = mean_target(sums[:, node])
-            if best := best_split(sums[:, node], sizes):
+    while counted and counted[0] < 1 << depth:
+        found = blocks.mapPartitions(partial(tally, tuple(splits), counted)).treeReduce(np.add, merges)
+        sums, counted = _with_siblings(dict(zip(counted, found)), sums), []
+        for node, (genuine, frauds) in sorted(sums.items()):
+            histogram = genuine + fraud_weight * frauds
+            means[node] = mean_target(histogram)
+            if best := best_split(histogram, sizes):
                 feature, cut, means[2 * node : 2 * node + 2], gain = best
                 splits.append((node, feature, cut))
                 gains.append(gain)
-                nodes += [2 * node, 2 * node + 1]
+                counted.append(smaller_child(node, feature, cut, genuine[0] + frauds[0], sizes))
     return splits, means, gains
 
 
+def _with_siblings(found: dict[int, np.ndarray], parents: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Give each node's sibling the rest of their parent's sums. Rounding leaves nothing in a bin without rows."""
+    rests = {node ^ 1: parents[node // 2] - sums for node, sums in found.items() if node > 1}
+    return found | {node: sums * (sums[:, :1] > 0) for node, sums in rests.items()}
+
+
 def _advance(recent: Sequence[Tree], block: Block) -> Block:
     bins, margins = block
     return bins, leaf_sums(recent, bins, margins)
 
 
 def _tally(
-    sizes: list[int],
-    fraud_weight: float,
-    recent: Sequence[Tree],
-    is_first: bool,
-    splits: Splits,
-    nodes: int,
-    blocks: Iterable[Block],
+    sizes: list[int], recent: Sequence[Tree], is_first: bool, splits: Splits, nodes: list[int], blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:
-    """A task's histograms of weights and of weighted targets, by node."""
+    """A task's histograms of rows and of their targets, for each of the nodes and each label."""
 
     def measured(block: Block) -> tuple:
-        bins, margins = _advance(recent, block)
-        signs, weights = 2.0 * bins[-1] - 1, np.where(bins[-1], fraud_weight, 1.0)
-        targets = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
-        return bins, leaves(splits, bins), weights, weights * targets
-
-    yield histograms(map(measured, blocks), sizes, nodes, measures=2)
+        (bins, margins), places = block, 0
+        if splits:
+            positions, places = rows_in(nodes, splits, bins)
+            bins, margins = bins.take(positions, axis=1), np.broadcast_to(margins, bins.shape[1])[positions]
+        signs = 2.0 * bins[-1] - 1
+        targets = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * leaf_sums(recent, bins, margins)))
+        return bins, 2 * places + bins[-1], None, targets
+
+    sums = histograms(map(measured, blocks), sizes, 2 * len(nodes), measures=2)
+    yield np.moveaxis(sums, 0, 1).reshape(len(nodes), 2, 2, -1)

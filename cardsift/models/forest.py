@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 
 from cardsift.models.binning import BinnedRows
 from cardsift.models.fitted import BinnedTreeModel
-from cardsift.models.trees import Splits, best_split, histograms, leaves, mean_target, shares, slot_of
+from cardsift.models.trees import Splits, best_split, histograms, mean_target, rows_in, shares, slot_of, smaller_child
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,23 +23,25 @@ def fit_forest(name: str, rows: BinnedRows, trees: int, depth: int, seed: int) -
     choose = partial(_choose, sizes, len(encoding.slots), encoding.fraud_weight or 1.0, seed)
     splits = [[] for _ in range(trees)]
     means, gains = np.zeros((2, trees, 2 << depth))
-    growing = {tree: [1] for tree in range(trees)}
+    growing = counted = {tree: [1] for tree in range(trees)}
+    counts = rows.blocks.context.emptyRDD()
     for level in range(depth):
         if not growing:
             break
-        chosen = (
-            rows.blocks.mapPartitions(partial(_tally, sizes, seed, level, {tree: splits[tree] for tree in growing}))
+        counts = (
+            rows.blocks.mapPartitions(partial(_tally, sizes, seed, level, [*map(tuple, splits)], counted))
+            .union(counts.flatMap(partial(_inherit, level, counted)))
             .reduceByKey(np.add, min(trees, rows.blocks.getNumPartitions()), int)
-            .flatMap(partial(choose, level, growing))
-            .collect()
         )
-        growing = {}
-        for tree, node, mean, best in chosen:
+        chosen = counts.flatMap(partial(choose, level, growing)).collect()
+        growing, counted = {}, {}
+        for tree, node, mean, best, smaller in chosen:
             means[tree, node] = mean
             if best:
                 feature, cut, means[tree, 2 * node : 2 * node + 2], gains[tree, node] = best
                 splits[tree].append((node, feature, cut))
                 growing.setdefault(tree, []).extend([2 * node, 2 * node + 1])
+                counted.setdefault(tree, []).append(smaller)
 
     ensemble = [(_pruned(grown, values), values.clip(0, 1).tolist()) for grown, values in zip(splits, means)]
     by_slot = np.zeros((trees, len(encoding.slots)))
@@ -51,10 +53,16 @@ def fit_forest(name: str, rows: BinnedRows, trees: int, depth: int, seed: int) -
 
 
 def _tally(
-    sizes: list[int], seed: int, level: int, growing: dict[int, Splits], blocks: Iterable[tuple[int, np.ndarray]]
+    sizes: list[int],
+    seed: int,
+    level: int,
+    splits: list[Splits],
+    counted: dict[int, list[int]],
+    blocks: Iterable[tuple[int, np.ndarray]],
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Per tree, a task's counts of drawn rows by node of the level, by label and by bin.
 
+    Only the rows of the ``counted`` nodes are added up, and they are taken off those nodes' siblings.
     A tree takes each row a Poisson number of times. The draws follow from the block's number, so that every pass
     makes the same ones and none are stored.
     """
@@ -64,13 +72,28 @@ def _tally(
 
     def drawn(tree: int, number: int, bins: np.ndarray) -> tuple:
         tickets = np.random.default_rng([seed, tree, number]).integers(_TICKETS, size=bins.shape[1], dtype=np.uint16)
-        # Rows that ended above the level take place 0.
-        places = np.maximum(leaves(growing[tree], bins).astype(np.uint16), first - 1) - (first - 1)
-        return bins, 2 * places + bins[-1], times_drawn.take(tickets).astype(float)
-
-    for tree in growing:
-        counts = histograms((drawn(tree, *block) for block in blocks), sizes, 2 * (first + 1), measures=1)
-        yield tree, counts.reshape(first + 1, 2, -1)[1:]
+        positions, places = rows_in(counted[tree], splits[tree], bins)
+        times = times_drawn.take(tickets.take(positions))
+        taken = np.flatnonzero(times > 0)
+        bins = bins.take(positions.take(taken), axis=1)
+        return bins, 2 * places.take(taken) + bins[-1], times.take(taken).astype(float)
+
+    for tree, nodes in counted.items():
+        found = histograms((drawn(tree, *block) for block in blocks), sizes, 2 * len(nodes), measures=1)
+        counts, places = np.zeros((first, 2, sum(sizes))), np.array(nodes) - first
+        counts[places] = found.reshape(len(nodes), 2, -1)
+        if level:
+            counts[places ^ 1] = -counts[places]
+        yield tree, counts
+
+
+def _inherit(level: int, counted: dict[int, list[int]], tally: tuple[int, np.ndarray]) -> Iterator[tuple]:
+    """A tree's counts of the level above, each handed down to the child that is not counted."""
+    tree, parents = tally
+    if tree in counted:
+        counts, places = np.zeros((1 << level, *parents.shape[1:])), np.array(counted[tree]) - (1 << level)
+        counts[places ^ 1] = parents[places // 2]
+        yield tree, counts
 
 
 def _choose(
@@ -82,14 +105,15 @@ def _choose(
     growing: dict[int, list[int]],
     tally: tuple[int, np.ndarray],
 ) -> Iterator[tuple]:
-    """Each growing node of a tree with its weighted share of fraud and its best split, if it has one."""
+    """Each growing node of a tree with its weighted share of fraud and, if it splits, how and its smaller child."""
     tree, counts = tally
     rng = np.random.default_rng(np.random.SeedSequence(seed, spawn_key=(tree, level)))
     for node in growing[tree]:
         genuine, frauds = counts[node - (1 << level)]
         histogram = np.array([genuine + fraud_weight * frauds, fraud_weight * frauds])
         offered = set(rng.choice(slots, ceil(sqrt(slots)), replace=False).tolist())
-        yield tree, node, mean_target(histogram), best_split(histogram, sizes, offered)
+        best = best_split(histogram, sizes, offered)
+        yield tree, node, mean_target(histogram), best, best and smaller_child(node, *best[:2], genuine + frauds, sizes)
 
 
 def _pruned(splits: Splits, means: np.ndarray) -> Splits:

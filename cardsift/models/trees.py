@@ -2,6 +2,8 @@
 
 import sys
 from collections.abc import Iterable, Sequence
+from functools import cache
+from itertools import groupby
 from math import prod
 
 import numpy as np
@@ -28,15 +30,49 @@ def to_bins(columns: Sequence[np.ndarray], thresholds: Sequence[Sequence[float]]
 
 
 def leaves(splits: Splits, bins: np.ndarray) -> np.ndarray:
-    """The node in which each row ends. A number goes right above the cut, a category if it is the cut."""
-    kind = np.min_scalar_type(2 * splits[-1][0] + 1 if splits else 1).type
-    nodes = np.ones(bins.shape[1], kind)
-    for node, feature, cut in splits:
-        goes_right = bins[feature] > cut if feature < _NUMBERS else bins[feature] == cut
-        nodes += (nodes == node).view(np.uint8) * (goes_right.view(np.uint8) + kind(node))
+    """The node in which each row ends. A number goes right above the cut, a category if it is the cut.
+
+    A node's rows are held as a bit each, and all rows move down together, once per level.
+    """
+
+    @cache
+    def goes_right(feature: int, cut: int) -> np.ndarray:
+        return np.packbits(bins[feature] > cut if feature < _NUMBERS else bins[feature] == cut)
+
+    rows = bins.shape[1]
+    nodes = np.ones(rows, np.min_scalar_type(2 * splits[-1][0] + 1 if splits else 1))
+    members = {1: np.packbits(nodes > 0)}
+    for _, level in groupby(splits, lambda split: split[0].bit_length()):
+        moving = turning = 0
+        for node, feature, cut in level:
+            here = members.pop(node)
+            right = here & goes_right(feature, cut)
+            members[2 * node], members[2 * node + 1] = here ^ right, right
+            moving, turning = moving | here, turning | right
+        nodes += nodes * np.unpackbits(moving, count=rows) + np.unpackbits(turning, count=rows)
     return nodes
 
 
+def rows_in(nodes: Sequence[int], splits: Splits, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the rows that end in one of the nodes, and for each its node's place among those."""
+    ends = leaves(splits, bins)
+    places = np.zeros(2 * max(nodes) + 2, np.min_scalar_type(2 * len(nodes)))
+    places[list(nodes)] = range(1, len(nodes) + 1)
+    by_row = places.take(ends)
+    positions = np.flatnonzero(by_row > 0)
+    return positions, by_row.take(positions) - 1
+
+
+def smaller_child(node: int, feature: int, cut: int, counts: np.ndarray, sizes: Sequence[int]) -> int:
+    """The side of a split that gets fewer of the node's rows, which ``counts`` gives by bin.
+
+    Only that side needs adding up: the histogram of the other is what it leaves of the node's own.
+    """
+    by_bin = counts[sum(sizes[:feature]) :][: sizes[feature]]
+    right = by_bin[cut + 1 :].sum() if feature < _NUMBERS else by_bin[cut]
+    return 2 * node + int(2 * right < by_bin.sum())
+
+
 def leaf_sums(trees: Iterable[Tree], bins: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
     """``start`` plus the value that each of the trees gives a row."""
     return sum((np.take(values, leaves(splits, bins)) for splits, values in trees), start)
@@ -45,8 +81,8 @@ def leaf_sums(trees: Iterable[Tree], bins: np.ndarray, start: np.ndarray | float
 def histograms(parts: Iterable[tuple], sizes: Sequence[int], keys: int, measures: int) -> np.ndarray:
     """Sums by measure, by key, and by the bins of one feature after another.
 
-    A part is a block's bins, each row's key, and its measures. Neighbouring features are counted jointly and
-    told apart at the end, which takes fewer sweeps over the rows.
+    A part is a block's bins, each row's key, and its measures, of which None counts the rows. Neighbouring features
+    are counted jointly and told apart at the end, which takes fewer sweeps over the rows.
     """
     groups: list[dict[int, int]] = []
     for feature, size in enumerate(sizes):

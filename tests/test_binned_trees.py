@@ -3,11 +3,12 @@
 import json
 import random
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
 
-from cardsift.models import binning, training
+from cardsift.models import binning, boosting, forest, training, trees
 from cardsift.models.explain import ranked_features
 from cardsift.models.features import FeatureEncoding, held_out_rows, training_rows
 from cardsift.models.fitted import BinnedTreeModel, TreeModel, load_model
@@ -149,3 +150,46 @@ def test_a_large_delivery_is_analysed_without_the_row_caches_of_mllib_trees(spar
     assert totals.where("output_name = 'processed'").first().row_count == 2000
     models = json.loads((tmp_path / "base" / "results" / METRICS_FILE).read_text())["models"]
     assert len(models) == 3 and all(model["auc_roc"] > 0.7 for model in models)
+
+
+@pytest.mark.parametrize(
+    ("module", "fit"),
+    [
+        (forest, partial(forest.fit_forest, trees=1, depth=4, seed=7)),
+        (boosting, partial(boosting.fit_boosted_trees, rounds=1, depth=4, step=0.1)),
+    ],
+    ids=[FOREST, BOOSTED],
+)
+def test_levels_below_the_root_add_up_at_most_half_of_its_rows(spark, transactions, monkeypatch, module, fit):
+    added, histograms = spark.sparkContext.accumulator(0), trees.histograms
+
+    def watched(parts, *shape, **options):
+        parts = list(parts)
+        added.add(sum(bins.shape[1] if times is None else times.sum() for bins, _, times, *_ in parts))
+        return histograms(parts, *shape, **options)
+
+    monkeypatch.setattr(module, "histograms", watched)
+    with binning.binned(transactions, FeatureEncoding.fit(transactions), seed=7) as rows:
+        fit("stump", rows, depth=1)
+        at_root, added.value = added.value, 0
+        ((splits, _),) = fit("tree", rows).ensemble
+    assert splits[-1][0].bit_length() > 2 and at_root < added.value <= at_root * (1 + 3 / 2)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 1003])
+@pytest.mark.parametrize("depth", [0, 3, 8])
+def test_rows_end_where_walking_the_tree_one_by_one_takes_them(rows, depth):
+    rng, tests = random.Random(depth), {}
+    for node in range(1, 1 << depth):
+        if node == 1 or (node // 2 in tests and rng.random() < 0.9):
+            tests[node] = rng.randrange(13), rng.randrange(3)
+    bins = np.random.default_rng(0).integers(4, size=(14, rows), dtype=np.uint8)
+
+    def walk(row, node=1):
+        while node in tests:
+            feature, cut = tests[node]
+            node = 2 * node + int(row[feature] > cut if feature < 11 else row[feature] == cut)
+        return node
+
+    splits = [(node, *test) for node, test in tests.items()]
+    assert trees.leaves(splits, bins).tolist() == [walk(row) for row in bins.T]
