@@ -15,6 +15,7 @@ from cardsift.models.fitted import BinnedTreeModel, TreeModel, load_model
 from cardsift.models.training import BOOSTED, FOREST, LOGISTIC, train_model, train_models
 from cardsift.plans.ingest.landing import land_and_analyze
 from cardsift.plans.reports.analysis import METRICS_FILE, analyze, model_overview
+from cardsift.plans.scoring import trained
 from cardsift.sources.tables import read_table
 from tests.measures import auc_roc
 from tests.support import csv_line, file_lines, frame, stop, txn, write_tables
@@ -193,3 +194,23 @@ def test_rows_end_where_walking_the_tree_one_by_one_takes_them(rows, depth):
 
     splits = [(node, *test) for node, test in tests.items()]
     assert trees.leaves(splits, bins).tolist() == [walk(row) for row in bins.T]
+
+
+@pytest.fixture
+def large_dir(tmp_path, monkeypatch):
+    """A data folder that counts as too large for MLlib's trees, which end the run if they are used."""
+    monkeypatch.setattr(training, "MAX_MLLIB_TREE_ROWS", 100)
+    for name in (FOREST, BOOSTED):
+        monkeypatch.setitem(training._ESTIMATORS, name, stop)
+    return write_tables(tmp_path / "tables", card_txns=payments(2000))
+
+
+def held_out_ids(count):
+    return sorted(payment["transaction_id"] for payment in payments(count) if payment["transaction_ts"].month >= 10)
+
+
+def test_the_best_of_three_large_models_is_saved_and_fills_the_queue(spark, large_dir, tmp_path):
+    queue = trained.best_model_selection(spark, large_dir, str(tmp_path)).orderBy("queue_rank").collect()
+    aucs = {LOGISTIC: queue[0].auc_logistic, FOREST: queue[0].auc_forest, BOOSTED: queue[0].auc_boosted}
+    assert load_model(spark, f"{tmp_path}/best_model").name == queue[0].model == max(aucs, key=aucs.get)
+    assert len(queue) == np.ceil(len(held_out_ids(2000)) / 100) and min(aucs.values()) > 0.7
