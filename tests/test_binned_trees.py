@@ -214,3 +214,9 @@ def test_the_best_of_three_large_models_is_saved_and_fills_the_queue(spark, larg
     aucs = {LOGISTIC: queue[0].auc_logistic, FOREST: queue[0].auc_forest, BOOSTED: queue[0].auc_boosted}
     assert load_model(spark, f"{tmp_path}/best_model").name == queue[0].model == max(aucs, key=aucs.get)
     assert len(queue) == np.ceil(len(held_out_ids(2000)) / 100) and min(aucs.values()) > 0.7
+
+
+def test_large_boosted_trees_score_every_held_out_row(spark, large_dir):
+    rows = trained.boosted_trees_scores(spark, large_dir).collect()
+    assert sorted(row.transaction_id for row in rows) == held_out_ids(2000)
+    assert auc_roc([(row.p, row.is_fraud) for row in rows]) > 0.7
