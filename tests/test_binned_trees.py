@@ -220,3 +220,9 @@ def test_large_boosted_trees_score_every_held_out_row(spark, large_dir):
     rows = trained.boosted_trees_scores(spark, large_dir).collect()
     assert sorted(row.transaction_id for row in rows) == held_out_ids(2000)
     assert auc_roc([(row.p, row.is_fraud) for row in rows]) > 0.7
+
+
+def test_large_forests_score_every_held_out_row(spark, large_dir):
+    rows = trained.random_forest_scores(spark, large_dir).collect()
+    assert sorted(row.transaction_id for row in rows) == held_out_ids(2000)
+    assert auc_roc([(row.p, row.is_fraud) for row in rows]) > 0.7
