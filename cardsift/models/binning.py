@@ -18,6 +18,8 @@ QUANTILE_ROWS = 10_000
 
 BLOCK_ROWS = 65_536
 MAX_TASK_ROWS = 2_000_000
+# Blocks are bytes already. At a serialized level Spark would decompress and copy them again on every pass.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def binned(training: DataFrame, encoding: FeatureEncoding, seed: int) -> Iterato
         rows.mapInArrow(pack, "number long, kind string, bins binary")
         .rdd.map(lambda row: (row.number, np.frombuffer(row.bins, row.kind).reshape(len(sizes) + 1, -1)))
         .partitionBy(tasks, int)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(BLOCK_STORAGE)
     )
     try:
         blocks.count()

@@ -6,9 +6,9 @@ from functools import partial
 from math import ceil, log
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, cloudpickle
 
-from cardsift.models.binning import BinnedRows
+from cardsift.models.binning import BLOCK_STORAGE, BinnedRows
 from cardsift.models.fitted import BinnedTreeModel
 from cardsift.models.trees import (
     Splits,
@@ -41,7 +41,7 @@ def fit_boosted_trees(name: str, rows: BinnedRows, rounds: int, depth: int, step
     try:
         for _ in range(rounds):
             if len(recent) == TREES_PER_REFRESH:
-                blocks, recent = blocks.map(partial(_advance, recent)).persist(StorageLevel.MEMORY_AND_DISK), []
+                blocks, recent = blocks.map(partial(_advance, recent)).persist(BLOCK_STORAGE), []
                 held.append(blocks)
             tally = partial(_tally, sizes, tuple(recent), not ensemble)
             splits, means, won = _grow(blocks, tally, sizes, encoding.fraud_weight or 1.0, depth)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cardsift.functions.exact import percent
 from cardsift.models.explain import LEADING_FEATURES, ranked_features
 from cardsift.models.fitted import FraudModel
-from cardsift.operators.queues import confusion_counts, queue_cuts, queue_metrics
-from cardsift.operators.ranking import exact_auc
+from cardsift.operators.queues import confusion_counts, cuts_of_curve, is_queue_step, queue_cuts, queue_metrics
+from cardsift.operators.ranking import auc_of_curve, exact_auc, is_auc_step
+from cardsift.operators.score_curve import score_curve
 from cardsift.session import concurrently, local_frame
 from cardsift.sources.scratch import materialize
 
@@ -22,21 +23,25 @@ def held_out_scores(model: FraudModel, held_out: DataFrame, *keep: str) -> DataF
 
 def ranking_quality(scores: DataFrame) -> dict:
     """``scored``, ``frauds``, ``auc_roc`` and ``auc_pr`` of one model's ``held_out_scores``."""
-    found = exact_auc(scores, ["model"]).drop("model").collect()
+    return _quality(exact_auc(scores, ["model"]))
+
+
+def _quality(areas: DataFrame) -> dict:
+    found = areas.drop("model").collect()
     return found[0].asDict() if found else {"scored": 0, "frauds": 0, "auc_roc": None, "auc_pr": None}
 
 
 def evaluate_model(model: FraudModel, held_out: DataFrame) -> dict:
     """Both AUCs, each review queue with its confusion counts, and the leading features. All are exact."""
-    scores = held_out_scores(model, held_out)
-    quality, queues = concurrently(scores.sparkSession, [partial(ranking_quality, scores), partial(_queues, scores)])
+    curve = materialize(score_curve(held_out_scores(model, held_out), ["model"], is_auc_step() | is_queue_step()))
+    areas, cuts = auc_of_curve(curve, ["model"]), cuts_of_curve(curve, ())
+    quality, queues = concurrently(curve.sparkSession, [partial(_quality, areas), partial(_queues, cuts)])
     leading = dict(ranked_features(model)[:LEADING_FEATURES])
     return {"model": model.name, **quality, "queues": queues, "leading_features": leading}
 
 
-def _queues(scores: DataFrame) -> dict[str, dict]:
-    cuts = queue_cuts(scores, ["model"]).drop("model")
-    cuts = local_frame(scores.sparkSession, cuts.collect(), cuts.schema)
+def _queues(cuts: DataFrame) -> dict[str, dict]:
+    cuts = local_frame(cuts.sparkSession, cuts.collect(), cuts.schema)
     queues = {row.queue_pct: row.asDict() | {"confusion": {}} for row in sorted(queue_metrics(cuts).collect())}
     for cell in confusion_counts(cuts, ["queue_pct"]).collect():
         queues[cell.queue_pct]["confusion"][f"actual{cell.actual}_predicted{cell.predicted}"] = cell.txns

@@ -10,7 +10,18 @@ from pyspark import cloudpickle
 
 from cardsift.models.binning import BinnedRows
 from cardsift.models.fitted import BinnedTreeModel
-from cardsift.models.trees import Splits, best_split, histograms, mean_target, rows_in, shares, slot_of, smaller_child
+from cardsift.models.trees import (
+    Splits,
+    Turns,
+    best_split,
+    histograms,
+    mean_target,
+    rows_in,
+    shares,
+    slot_of,
+    smaller_child,
+    turns_of,
+)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,17 +77,16 @@ def _tally(
     A tree takes each row a Poisson number of times. The draws follow from the block's number, so that every pass
     makes the same ones and none are stored.
     """
-    blocks, first = list(blocks), 1 << level
+    blocks, first = [(number, bins, turns_of(bins)) for number, bins in blocks], 1 << level
     at_most = np.cumsum([1 / (e * factorial(times)) for times in range(12)])
     times_drawn = np.searchsorted(at_most, (np.arange(_TICKETS) + 0.5) / _TICKETS).astype(np.uint8)
+    blanks = int(np.sum(times_drawn == 0))
 
-    def drawn(tree: int, number: int, bins: np.ndarray) -> tuple:
+    def drawn(tree: int, number: int, bins: np.ndarray, turns: Turns) -> tuple:
         tickets = np.random.default_rng([seed, tree, number]).integers(_TICKETS, size=bins.shape[1], dtype=np.uint16)
-        positions, places = rows_in(counted[tree], splits[tree], bins)
-        times = times_drawn.take(tickets.take(positions))
-        taken = np.flatnonzero(times > 0)
-        bins = bins.take(positions.take(taken), axis=1)
-        return bins, 2 * places.take(taken) + bins[-1], times.take(taken).astype(float)
+        positions, places = rows_in(counted[tree], splits[tree], bins, turns, among=tickets >= blanks)
+        bins = bins.take(positions, axis=1)
+        return bins, 2 * places + bins[-1], times_drawn.take(tickets.take(positions)).astype(float)
 
     for tree, nodes in counted.items():
         found = histograms((drawn(tree, *block) for block in blocks), sizes, 2 * len(nodes), measures=1)

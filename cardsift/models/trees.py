@@ -1,8 +1,8 @@
 """The steps that forests and boosting share: sending binned rows down a tree, adding them up, and splitting."""
 
 import sys
-from collections.abc import Iterable, Sequence
-from functools import cache
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
 from itertools import groupby
 from math import prod
 
@@ -16,11 +16,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NUMBERS = len(NUMERIC_FEATURES)
 _MAX_JOINT_CELLS = 20_000
+_MAX_KEPT_CUTS = 256
 
 # Each inner node with its feature and bin, parents first. The root is 1, and node n leads to 2n and 2n + 1.
 Splits = Sequence[tuple[int, int, int]]
 # The splits, and by node the value of the rows that end there.
 Tree = tuple[Splits, Sequence[float]]
+# For a feature and a cut, the rows of one block that go right, as a bit each.
+Turns = Callable[[int, int], np.ndarray]
 
 
 def to_bins(columns: Sequence[np.ndarray], thresholds: Sequence[Sequence[float]], sizes: Sequence[int]) -> np.ndarray:
@@ -29,37 +32,47 @@ def to_bins(columns: Sequence[np.ndarray], thresholds: Sequence[Sequence[float]]
     return np.array(lines).astype(np.min_scalar_type(max(sizes)))
 
 
-def leaves(splits: Splits, bins: np.ndarray) -> np.ndarray:
-    """The node in which each row ends. A number goes right above the cut, a category if it is the cut.
+def turns_of(bins: np.ndarray) -> Turns:
+    """A number goes right above the cut, a category if it is the cut. Trees share most cuts, so answers are kept."""
 
-    A node's rows are held as a bit each, and all rows move down together, once per level.
-    """
-
-    @cache
+    @lru_cache(_MAX_KEPT_CUTS)
     def goes_right(feature: int, cut: int) -> np.ndarray:
         return np.packbits(bins[feature] > cut if feature < _NUMBERS else bins[feature] == cut)
 
-    rows = bins.shape[1]
-    nodes = np.ones(rows, np.min_scalar_type(2 * splits[-1][0] + 1 if splits else 1))
-    members = {1: np.packbits(nodes > 0)}
+    return goes_right
+
+
+def leaves(splits: Splits, bins: np.ndarray, by_node: Sequence | None = None, turns: Turns | None = None) -> np.ndarray:
+    """The node in which each row ends, or that node's entry in ``by_node``.
+
+    A node's rows are held as a bit each. All rows move down together and note one bit of their path per level.
+    """
+    goes_right, rows = turns or turns_of(bins), bins.shape[1]
+    paths = np.zeros(rows, np.min_scalar_type(splits[-1][0] if splits else 0))
+    members, ends = {1: 0xFF}, [1]
     for _, level in groupby(splits, lambda split: split[0].bit_length()):
-        moving = turning = 0
+        turning = 0
         for node, feature, cut in level:
             here = members.pop(node)
             right = here & goes_right(feature, cut)
             members[2 * node], members[2 * node + 1] = here ^ right, right
-            moving, turning = moving | here, turning | right
-        nodes += nodes * np.unpackbits(moving, count=rows) + np.unpackbits(turning, count=rows)
-    return nodes
+            turning |= right
+        paths += paths + np.unpackbits(turning, count=rows)
+        ends = [child if child in members else end for end in ends for child in (2 * end, 2 * end + 1)]
+    return np.take(ends if by_node is None else np.take(by_node, ends), paths)
 
 
-def rows_in(nodes: Sequence[int], splits: Splits, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the rows that end in one of the nodes, and for each its node's place among those."""
-    ends = leaves(splits, bins)
+def rows_in(
+    nodes: Sequence[int], splits: Splits, bins: np.ndarray, turns: Turns | None = None, among: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the rows that end in one of the nodes, and for each its node's place among those.
+
+    ``among`` marks the rows that may be named; by default all may.
+    """
     places = np.zeros(2 * max(nodes) + 2, np.min_scalar_type(2 * len(nodes)))
     places[list(nodes)] = range(1, len(nodes) + 1)
-    by_row = places.take(ends)
-    positions = np.flatnonzero(by_row > 0)
+    by_row = leaves(splits, bins, places, turns)
+    positions = np.flatnonzero(by_row > 0 if among is None else among & (by_row > 0))
     return positions, by_row.take(positions) - 1
 
 
@@ -75,7 +88,8 @@ def smaller_child(node: int, feature: int, cut: int, counts: np.ndarray, sizes:
 
 def leaf_sums(trees: Iterable[Tree], bins: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
     """``start`` plus the value that each of the trees gives a row."""
-    return sum((np.take(values, leaves(splits, bins)) for splits, values in trees), start)
+    turns = turns_of(bins)
+    return sum((leaves(splits, bins, values, turns) for splits, values in trees), start)
 
 
 def histograms(parts: Iterable[tuple], sizes: Sequence[int], keys: int, measures: int) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Review queues: the highest-scoring payments, which analysts have time to look at."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +22,14 @@ RECALL_TARGETS = tuple(range(10, 101, 10))
 SKETCH_ACCURACY = 10_000
 
 
-def _cuts(
-    scores: DataFrame, by: Sequence[str], name: str, values: Sequence[int], falls_here: Callable[[Column], Column]
-) -> DataFrame:
-    """For each value, the one step of the curve on which it falls, with its score as ``threshold``."""
-    hits = F.filter(F.lit(list(values)), falls_here)
-    return score_curve(scores, by, F.size(hits) > 0).select(
-        *by, F.explode(hits).alias(name), F.col("p").alias("threshold"), *FROM_TOP, *IN_ALL
-    )
+def _cuts(curve: DataFrame, by: Sequence[str], name: str, hits: Column) -> DataFrame:
+    """Each step of the curve once for each of its ``hits``, the values that fall on it, with its ``threshold``."""
+    return curve.select(*by, F.explode(hits).alias(name), F.col("p").alias("threshold"), *FROM_TOP, *IN_ALL)
+
+
+def _ends_queue(pct: Column | int) -> Column:
+    place = F.least(floor_percent(F.col("scored"), pct) + 1, "scored")
+    return place.between(F.col("flagged") - F.col("txns") + 1, F.col("flagged"))
 
 
 def queue_cuts(scores: DataFrame, by: Sequence[str], percents: Sequence[int] = QUEUE_PERCENTS) -> DataFrame:
@@ -35,12 +37,17 @@ def queue_cuts(scores: DataFrame, by: Sequence[str], percents: Sequence[int] = Q
 
     The threshold is the score quantile that leaves the rest below. Ties with it are all flagged.
     """
+    return cuts_of_curve(score_curve(scores, by, is_queue_step(percents)), by, percents)
+
+
+def is_queue_step(percents: Sequence[int] = QUEUE_PERCENTS) -> Column:
+    """Whether one of the queues ends on a step of the curve."""
+    return reduce(or_, map(_ends_queue, percents), F.lit(False))
 
-    def falls_here(pct: Column) -> Column:
-        place = F.least(floor_percent(F.col("scored"), pct) + 1, "scored")
-        return place.between(F.col("flagged") - F.col("txns") + 1, F.col("flagged"))
 
-    return _cuts(scores, by, "queue_pct", percents, falls_here)
+def cuts_of_curve(curve: DataFrame, by: Sequence[str], percents: Sequence[int] = QUEUE_PERCENTS) -> DataFrame:
+    """``queue_cuts`` from a ``score_curve`` that has at least the steps of ``is_queue_step``."""
+    return _cuts(curve, by, "queue_pct", F.filter(F.lit(list(percents)), _ends_queue))
 
 
 def queue_metrics(cuts: DataFrame) -> DataFrame:
@@ -117,7 +124,8 @@ def queues_for_recall(scores: DataFrame, by: Sequence[str], targets: Sequence[in
     def falls_here(pct: Column) -> Column:
         return ceil_percent(F.col("all_frauds"), pct).between(caught - F.col("frauds") + 1, caught)
 
-    return _cuts(scores, by, "target_pct", targets, falls_here).select(
+    hits = F.filter(F.lit(list(targets)), falls_here)
+    return _cuts(score_curve(scores, by, F.size(hits) > 0), by, "target_pct", hits).select(
         *by,
         "target_pct",
         "threshold",

@@ -51,8 +51,17 @@ def exact_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     Tied scores count half in the first; the second is the trapezoid area from recall 0. Both are
     null unless the group has both labels.
     """
-    is_last = F.col("flagged") == F.col("scored")
-    return score_curve(scores, by, (F.col("frauds") > 0) | is_last).groupBy(*by).agg(*_quality())
+    return auc_of_curve(score_curve(scores, by, is_auc_step()), by)
+
+
+def is_auc_step() -> Column:
+    """Whether the areas need a step of the curve: it has a fraud or is the last."""
+    return (F.col("frauds") > 0) | (F.col("flagged") == F.col("scored"))
+
+
+def auc_of_curve(curve: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``exact_auc`` from a ``score_curve`` that has at least the steps of ``is_auc_step``."""
+    return curve.groupBy(*by).agg(*_quality())
 
 
 def with_best(aucs: DataFrame) -> DataFrame:

@@ -196,6 +196,15 @@ def test_rows_end_where_walking_the_tree_one_by_one_takes_them(rows, depth):
     assert trees.leaves(splits, bins).tolist() == [walk(row) for row in bins.T]
 
 
+def test_trees_that_share_a_cut_compare_the_rows_with_it_once(monkeypatch):
+    packbits, compared = np.packbits, []
+    monkeypatch.setattr(np, "packbits", lambda marks: compared.append(1) or packbits(marks))
+    bins = np.random.default_rng(0).integers(4, size=(14, 100), dtype=np.uint8)
+    stump = ([(1, 2, 1)], [0.0, 0.0, 1.0, 3.0])
+    assert trees.leaf_sums([stump] * 5, bins).tolist() == np.where(bins[2] > 1, 15.0, 5.0).tolist()
+    assert len(compared) == 1
+
+
 @pytest.fixture
 def large_dir(tmp_path, monkeypatch):
     """A data folder that counts as too large for MLlib's trees, which end the run if they are used."""

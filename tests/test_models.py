@@ -13,6 +13,7 @@ from cardsift.models.explain import ranked_features
 from cardsift.models.features import FeatureEncoding, held_out_rows, training_rows
 from cardsift.models.fitted import load_model
 from cardsift.models.training import FOREST, LOGISTIC, MODEL_NAMES, TrainingLimits, train_model, train_models
+from cardsift.operators import score_curve
 from tests.awkward import ODD_TEXT, TEXT_UNFIT_FOR_LINES
 from tests.measures import auc_pr, auc_roc, queue_threshold
 from tests.support import ORDINARY, assert_same_rows, frame, txn
@@ -116,6 +117,13 @@ def test_evaluation_equals_the_brute_force_measures(models, transactions, name):
         assert queue["confusion"] == {cell: cells.count(cell) for cell in set(cells)}
 
 
+def test_areas_and_queues_come_from_one_curve(models, transactions, monkeypatch):
+    with_bands, curves = score_curve._with_bands, []
+    monkeypatch.setattr(score_curve, "_with_bands", lambda scores: curves.append(1) or with_bands(scores))
+    report = evaluate_model(models[LOGISTIC], held_out_rows(transactions))
+    assert len(curves) == 1 and report["auc_roc"] > 0.7 and list(report["queues"]) == ["top1pct", "top5pct"]
+
+
 def test_an_empty_test_period_is_reported_as_such(spark, models):
     report = evaluate_model(models[LOGISTIC], frame(spark, []))
     assert (report["scored"], report["auc_roc"], report["queues"]) == (0, None, {})
