@@ -1,6 +1,7 @@
 """Fitted fraud models: applying them to transactions, saving them and loading them again."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -11,9 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.models.binning import bin_counts
+from cardsift.models.binning import BLOCK_ROWS, bin_counts
 from cardsift.models.features import FeatureEncoding
-from cardsift.models.trees import Tree, leaf_sums, to_bins
+from cardsift.models.trees import Tree, in_blocks, leaf_sums, to_bins
 from cardsift.sources import filesystem
 
 _DESCRIPTION_FILE = "model.json"
@@ -104,8 +105,10 @@ class BinnedTreeModel(FraudModel):
         ensemble, thresholds, sizes = self.ensemble, self.thresholds, bin_counts(self.encoding, self.thresholds)
 
         @F.arrow_udf("double")
-        def leaf_sum(*columns: pa.Array) -> pa.Array:
-            return pa.array(leaf_sums(ensemble, to_bins([column.to_numpy() for column in columns], thresholds, sizes)))
+        def leaf_sum(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            parts = (to_bins([column.to_numpy() for column in columns], thresholds, sizes) for columns in batches)
+            for bins in in_blocks(parts, BLOCK_ROWS):
+                yield pa.array(leaf_sums(ensemble, bins))
 
         total = leaf_sum(*self.encoding.indexed_columns)
         probability = 1 / (1 + F.exp(-2 * total)) if self.is_boosted else total / len(ensemble)

@@ -1,7 +1,7 @@
 """The steps that forests and boosting share: sending binned rows down a tree, adding them up, and splitting."""
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 from math import prod
@@ -32,6 +32,19 @@ def to_bins(columns: Sequence[np.ndarray], thresholds: Sequence[Sequence[float]]
     return np.array(lines).astype(np.min_scalar_type(max(sizes)))
 
 
+def in_blocks(parts: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """Join consecutive parts until they have so many rows. A split costs a few calls per block, however small."""
+    waiting, held = [], 0
+    for bins in parts:
+        waiting.append(bins)
+        held += bins.shape[1]
+        if held >= rows:
+            yield np.hstack(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield np.hstack(waiting)
+
+
 def turns_of(bins: np.ndarray) -> Turns:
     """A number goes right above the cut, a category if it is the cut. Trees share most cuts, so answers are kept."""
 

@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from cardsift.models import binning, boosting, forest, training, trees
+from cardsift.models import binning, boosting, fitted, forest, training, trees
 from cardsift.models.explain import ranked_features
 from cardsift.models.features import FeatureEncoding, held_out_rows, training_rows
 from cardsift.models.fitted import BinnedTreeModel, TreeModel, load_model
@@ -205,6 +205,24 @@ def test_trees_that_share_a_cut_compare_the_rows_with_it_once(monkeypatch):
     assert len(compared) == 1
 
 
+def test_small_batches_are_scored_together_and_each_row_keeps_its_score(spark, transactions, by_bins, monkeypatch):
+    model, rows, passes = by_bins[FOREST], transactions.coalesce(1), spark.sparkContext.accumulator(0)
+    leaf_sums = trees.leaf_sums
+    monkeypatch.setattr(fitted, "leaf_sums", lambda *block: passes.add(1) or leaf_sums(*block))
+    columns = np.array(model.encoding.index(rows).select(*model.encoding.indexed_columns).collect()).T
+    bins = trees.to_bins(columns, model.thresholds, binning.bin_counts(model.encoding, model.thresholds))
+    assert bins.shape[1] > int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert scores(model, rows).tolist() == (leaf_sums(model.ensemble, bins) / len(model.ensemble)).tolist()
+    assert passes.value == 1
+
+
+def test_joined_blocks_are_bounded_and_keep_all_rows_in_order():
+    bins = np.arange(46).reshape(2, 23)
+    blocks = list(trees.in_blocks(np.array_split(bins, 8, axis=1), rows=7))
+    assert [block.shape[1] for block in blocks] == [9, 9, 5] and np.array_equal(np.hstack(blocks), bins)
+    assert not list(trees.in_blocks([], rows=7))
+
+
 @pytest.fixture
 def large_dir(tmp_path, monkeypatch):
     """A data folder that counts as too large for MLlib's trees, which end the run if they are used."""
