@@ -1,6 +1,7 @@
 """The raw, processed and results zones under one base location."""
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from cardsift.functions.parsing import is_blank
 from cardsift.operators.lines import parse_lines
 from cardsift.operators.skew import broadcast_if_small
 from cardsift.schemas import TRANSACTION
-from cardsift.session import local_frame
+from cardsift.session import local_frame, shuffle_partitions
 from cardsift.sources import delimited, filesystem
 from cardsift.sources.scratch import materialize, scratch_scope
 
@@ -105,11 +106,16 @@ class Zones:
         return files.agg(F.sum("length").alias("size_bytes"), _parts_hash())
 
     def _table_parts(self, source: str, skipped: DataFrame | None, part_lines: int) -> tuple[DataFrame, DataFrame]:
-        """The first lines and the sorted later ones of a delivery that comes as numbered rows."""
+        """The first lines and the sorted later ones of a delivery that comes as numbered rows.
+
+        Once the session's shuffle partitions would average more than a part each, more lines make more tasks.
+        """
         lines = _without(delimited.read_lines(self.spark, source), skipped).withColumnRenamed("line", "value")
         later = _placed(lines.where(F.col("line_no") > 1).withColumn("block", F.floor(F.col("line_no") / part_lines)))
         part = ["file_name", delimited.REST]
-        return lines.where(F.col("line_no") == 1), later.repartition(*part).sortWithinPartitions(*part, "line_no")
+        tasks = ceil(later.count() / part_lines)
+        dealt = later.repartition(tasks, *part) if tasks > shuffle_partitions(self.spark) else later.repartition(*part)
+        return lines.where(F.col("line_no") == 1), dealt.sortWithinPartitions(*part, "line_no")
 
     def _text_parts(self, source: str, skipped: DataFrame | None) -> tuple[DataFrame, DataFrame] | None:
         """The same for text files. Their paths, which Spark's file index holds anyway, are all that is collected."""

@@ -4,6 +4,7 @@ The damaged lines in this module are made up for the tests.
 """
 
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -100,6 +101,16 @@ def test_a_table_of_lines_lands_in_ordered_parts(spark, inbox, base, tmp_path):
     assert len(parts_of(base, "long.csv")) == 15 and landed_bytes(base, "long.csv") == (inbox / "long.csv").read_bytes()
 
 
+def test_a_longer_table_of_lines_is_landed_by_more_tasks(spark, base, tmp_path):
+    lines = [HEADER, *(f"T{n},,,,,,,,,,,,,,,1" for n in range(599))]
+    frame(spark, file_lines("long.csv", lines), "txn_lines").write.parquet(str(tmp_path / "lines.parquet"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        Zones(spark, str(base)).land(str(tmp_path / "lines.parquet"), part_lines=20)
+    parts_by_task = Counter(part.name.split("-")[1] for part in base.glob("raw/*/rest=*/part-*"))
+    assert sum(parts_by_task.values()) == 31 and max(parts_by_task.values()) <= 5
+    assert landed_bytes(base, "long.csv") == "\n".join([*lines, ""]).encode()
+
+
 def test_every_reader_of_the_zone_finds_the_same_data_lines(spark, inbox, base):
     raw = write_files(base / "raw", {})
     opened_early, inventory = line_stream(spark, raw), land(spark, str(inbox), str(base))
