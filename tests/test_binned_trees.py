@@ -125,6 +125,14 @@ def test_tasks_hold_a_bounded_share_of_all_rows_at_a_byte_per_value(transactions
     assert max(bins.nbytes for bins in tasks) <= 14 * (500 + 50)
 
 
+@pytest.mark.parametrize("copies", [1, 6])
+def test_more_training_rows_make_more_tasks_instead_of_larger_ones(spark, transactions, monkeypatch, copies):
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 2000)
+    rows = transactions.crossJoin(spark.range(copies))
+    sizes = training._rows_for_trees(rows, FeatureEncoding.fit(rows)).rdd.glom().map(len).collect()
+    assert sum(sizes) == copies * transactions.count() and max(sizes) <= 1.25 * 2000
+
+
 def test_a_binned_forest_does_not_depend_on_the_order_or_layout_of_its_rows(spark, monkeypatch):
     monkeypatch.setattr(training, "MAX_MLLIB_TREE_ROWS", 0)
     monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 400)
